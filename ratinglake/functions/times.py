@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -31,6 +32,12 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def periods_between(timestamp: str, cuts: Iterable[datetime]) -> list[Column]:
+    """A condition for each of the periods that ``cuts`` divide time into. A period includes its start."""
+    reached = [F.lit(True), *(F.col(timestamp) >= instant(cut) for cut in sorted(cuts)), F.lit(False)]
+    return [started & ~ended for started, ended in zip(reached, reached[1:])]
+
+
 def label_of(moment: datetime) -> str:
     """The label of a snapshot taken at ``moment``. Labels sort in time order."""
     return as_utc(moment).strftime(_LABEL_FORMAT)

@@ -25,12 +25,26 @@ from ratinglake.models.forecast import category_volume_forecast
 from ratinglake.models.ratings import bias_adjusted_ratings, rating_prediction
 from ratinglake.models.recommendations import business_recommendations
 from ratinglake.models.segments import reviewer_segments
+from ratinglake.models.suspicion import suspicious_reviewer_detection
 from ratinglake.models.usefulness import review_usefulness_model
 from ratinglake.network.agreement import friend_rating_agreement
 from ratinglake.network.groups import friend_communities, friend_components
 from ratinglake.network.influence import friend_influence_rank
 from ratinglake.network.links import friend_network_stats
 from ratinglake.plans.aggregates import business_category_bridge, daily_aggregate, daily_aggregate_incremental
+from ratinglake.plans.backfills import (
+    append_review_snapshots,
+    archive_review_topic,
+    backfill_review_table,
+    business_changes,
+    compacted_user_table,
+    entries_at_load_time,
+    export_businesses_in_all_formats,
+    log_business_rows,
+    quarantined_user_messages,
+    republish_reviews,
+    roll_businesses_forward,
+)
 from ratinglake.plans.change_capture import change_feed_apply, snapshot_catalog, snapshot_change_capture
 from ratinglake.plans.daily_clean import dimension_daily_clean, review_daily_clean
 from ratinglake.plans.end_to_end import files_to_dashboard
@@ -52,6 +66,24 @@ from ratinglake.plans.loads import (
 from ratinglake.plans.maintenance import business_table_rebuild, review_table_merge, review_table_restore
 from ratinglake.plans.publish import business_file_publish, review_file_publish, user_file_publish
 from ratinglake.plans.refresh import daily_refresh
+from ratinglake.plans.steps import (
+    business_decimals,
+    change_labels,
+    changed_business_rows,
+    cleaning_outcomes,
+    decoded_business_messages,
+    encoded_reviews,
+    flat_review_messages,
+    friend_counts,
+    friend_list_pieces,
+    latest_business_records,
+    listed_categories,
+    located_businesses,
+    named_states,
+    repeated_user_ids,
+    review_items,
+    stored_user_columns,
+)
 from ratinglake.quality.files import source_file_audit
 from ratinglake.quality.listings import duplicate_listing_clusters
 from ratinglake.quality.records import (
@@ -97,6 +129,17 @@ JOBS = {
         daily_aggregate,
         daily_aggregate_incremental,
         business_category_bridge,
+        republish_reviews,
+        archive_review_topic,
+        log_business_rows,
+        quarantined_user_messages,
+        backfill_review_table,
+        compacted_user_table,
+        export_businesses_in_all_formats,
+        entries_at_load_time,
+        append_review_snapshots,
+        business_changes,
+        roll_businesses_forward,
         snapshot_catalog,
         snapshot_change_capture,
         change_feed_apply,
@@ -107,6 +150,22 @@ JOBS = {
         business_table_rebuild,
         review_table_merge,
         review_table_restore,
+        encoded_reviews,
+        decoded_business_messages,
+        flat_review_messages,
+        stored_user_columns,
+        located_businesses,
+        listed_categories,
+        friend_list_pieces,
+        friend_counts,
+        business_decimals,
+        named_states,
+        latest_business_records,
+        repeated_user_ids,
+        change_labels,
+        review_items,
+        changed_business_rows,
+        cleaning_outcomes,
         source_file_audit,
         duplicate_listing_clusters,
         duplicate_key_audit,
@@ -159,6 +218,7 @@ JOBS = {
         rating_prediction,
         business_recommendations,
         reviewer_segments,
+        suspicious_reviewer_detection,
         review_usefulness_model,
     )
 }

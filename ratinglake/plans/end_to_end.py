@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglake.entities import BUSINESS, REVIEW, USER, Entity
+from ratinglake.entities import BUSINESS, ENTITIES, REVIEW, USER, Entity
 from ratinglake.functions.ratings import is_rating
 from ratinglake.functions.times import utc
 from ratinglake.operators.shaping import ShapingRules
@@ -54,14 +55,22 @@ def state_summary(fact_review: DataFrame, dim_business: DataFrame, dim_user: Dat
     )
 
 
+def run_flow(lines: Mapping[str, DataFrame], lake: Lake, run_time: datetime, rules: ShapingRules) -> DataFrame:
+    """Take each entity's ``lines`` to the warehouse, side by side, and summarise it per state.
+
+    Running again with the same lines republishes them, which leaves the warehouse as it is.
+    """
+
+    def to_warehouse(entity: Entity) -> DataFrame:
+        return lines_to_warehouse(lines[entity.name], entity, lake, run_time, rules)
+
+    return state_summary(*side_by_side(lake.spark, to_warehouse, (REVIEW, BUSINESS, USER)))
+
+
 def files_to_dashboard(
     spark: SparkSession, data_dir: str, root: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Take the three sources through every stage and summarise the warehouse per state."""
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, root)
-    rules = ShapingRules(state_names=data.state_names())
-
-    def to_warehouse(entity: Entity) -> DataFrame:
-        return lines_to_warehouse(data.lines(entity), entity, lake, run_time, rules)
-
-    return state_summary(*side_by_side(spark, to_warehouse, (REVIEW, BUSINESS, USER)))
+    data = Dataset(spark, data_dir)
+    lines = {entity.name: data.lines(entity) for entity in ENTITIES}
+    return run_flow(lines, Lake.at(spark, root), run_time, ShapingRules(state_names=data.state_names()))

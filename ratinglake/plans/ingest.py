@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratinglake.entities import BUSINESS, ENTITIES, REVIEW, USER, Entity
-from ratinglake.functions.times import instant, utc
+from ratinglake.functions.times import periods_between, utc
 from ratinglake.operators.frames import count_rows
 from ratinglake.operators.shaping import ShapingRules
 from ratinglake.session import side_by_side
@@ -89,25 +89,25 @@ def all_topics_ingest_restart(
     the size of the table after it.
     """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, root)
-    topics = {
-        lake_consumer(lake, entity, with_receipts=True): FolderTopic(spark, lake.topic(entity))
-        for entity in ENTITIES
-    }
-    run_of_message = sum(((F.col("sent_at") >= instant(pause)).cast("int") for pause in pauses), F.lit(1))
-    idle_run = len(pauses) + 2
+    consumers = [lake_consumer(lake, entity, with_receipts=True) for entity in ENTITIES]
+    topics = {consumer: FolderTopic(spark, lake.topic(consumer.entity)) for consumer in consumers}
+
+    def deliver(in_stage: Column) -> None:
+        side_by_side(spark, lambda each: topics[each].replay(data.messages(each.entity).where(in_stage)), consumers)
 
     states = {}
-    for run_no in range(1, idle_run + 1):
-        if run_no < idle_run:
-            arriving = [(topic, data.messages(c.entity).where(run_of_message == run_no)) for c, topic in topics.items()]
-            side_by_side(spark, lambda pair: pair[0].replay(pair[1]), arriving)
-        before = {consumer: (consumer.receipts.read(), consumer.quarantine.read()) for consumer in topics}
-        await_all(*start_consumers(lake, topics))
-        for consumer, (receipts, quarantine) in before.items():
+    for run_no, in_stage in enumerate([*periods_between("sent_at", pauses), None], start=1):
+        if in_stage is not None:
+            deliver(in_stage)
+        for consumer in consumers:
             states[run_no, consumer.entity.topic] = {
-                "read_before": receipts,
+                "read_before": consumer.receipts.read(),
+                "quarantined_before": consumer.quarantine.read(),
+            }
+        await_all(*start_consumers(lake, topics))
+        for consumer in consumers:
+            states[run_no, consumer.entity.topic] |= {
                 "read_after": consumer.receipts.read(),
-                "quarantined_before": quarantine,
                 "quarantined_after": consumer.quarantine.read(),
                 "table_rows": consumer.table.read(),
             }

@@ -40,6 +40,16 @@ def load_snapshot(
     return snapshot.label
 
 
+def load_if_present(
+    snapshots: SnapshotSource, target: WarehouseTable, as_of: datetime, set_aside: str, append: bool = False
+) -> None:
+    """``load_snapshot``, except that a missing snapshot is only reported in the log."""
+    try:
+        load_snapshot(snapshots, target, as_of, set_aside, append)
+    except MissingSnapshotError as error:
+        log.warning("%s The target is left as it is.", error)
+
+
 def append_through_csv(rows: DataFrame, staging: str, target: WarehouseTable) -> None:
     """Stage each snapshot in ``rows`` as CSV files, then bulk-append them to ``target``, one load each."""
     spark = rows.sparkSession
@@ -54,10 +64,7 @@ def _load(spark: SparkSession, data_dir: str, entity: Entity, root: str | None,
     lake = Lake.at(spark, root)
     archive = SnapshotArchive(Dataset(spark, data_dir).snapshot_entries(), entity)
     target = Table(spark, lake.warehouse(entity.warehouse_table), entity.stored_schema)
-    try:
-        load_snapshot(archive, target, as_of, lake.quarantine(f"{entity.name}_items"))
-    except MissingSnapshotError as error:
-        log.warning("%s %s is left as it is.", error, entity.warehouse_table)
+    load_if_present(archive, target, as_of, lake.quarantine(f"{entity.name}_items"))
     return target.read()
 
 

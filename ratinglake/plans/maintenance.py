@@ -14,7 +14,7 @@ from ratinglake.functions.times import instant, time_of_label, utc
 from ratinglake.operators.dedup import current_rows
 from ratinglake.operators.json_records import decode_records
 from ratinglake.operators.shaping import ShapingRules, shape_records
-from ratinglake.sources.dataset import Dataset, record_schema
+from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.entity_tables import EntityTable
 from ratinglake.sources.lake import Lake
 from ratinglake.sources.snapshots import MissingSnapshotError, SnapshotArchive, SnapshotSource
@@ -35,32 +35,22 @@ def rebuild_businesses(records: DataFrame, state_names: Mapping[str, str]) -> Da
 
 
 def merge_records(table: KeyedTable, records: DataFrame, entity: Entity) -> DataFrame:
-    """Upsert ``records`` and return the table with the ``outcome`` for each key.
+    """Upsert the latest of ``records`` per key, and return the table with the ``outcome`` for each key.
 
     That is ``inserted``, ``updated``, ``unchanged`` (sent again as it was) or ``untouched`` (not sent).
     """
-    key = entity.key
-    records = records.where(F.col(key).isNotNull())
-    stored = table.read()
-    table.upsert(records)
-
-    # Both sides meet in one aggregation, which repeats the table's choice of the higher seq.
-    version = F.struct("seq", F.struct(*entity.fields[1:]).alias("fields"))
-    versions = stored.select(key, version.alias("old")).unionByName(
-        records.select(key, version.alias("new")), allowMissingColumns=True
-    )
-    old, new, kept = F.col("old"), F.col("new"), F.col("kept")
-    outcome = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "untouched")
-        .when(kept == old["fields"], "unchanged")
-        .otherwise("updated")
-    )
+    key, *values = entity.fields
+    batch = table.next_batch()
+    table.upsert(current_rows(records, key), batch)
+
+    stored = table.read(before=batch).select(key, F.struct(*values).alias("old"))
+    merged = table.written_in(batch).select(key, F.struct(*values).alias("new"))
+    old, new = F.col("old"), F.col("new")
+    outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "untouched").when(old == new, "unchanged")
     return (
-        versions.groupBy(key)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .withColumn("kept", F.greatest(old, new)["fields"])
-        .select(key, "kept.*", outcome.alias("outcome"))
+        stored.join(merged, key, "full")
+        .withColumn("row", F.coalesce(new, old))
+        .select(key, "row.*", outcome.otherwise("updated").alias("outcome"))
     )
 
 
@@ -90,18 +80,18 @@ def business_table_rebuild(spark: SparkSession, data_dir: str, root: str | None
     """Replace business_table with one rebuilt in batch from the archived records."""
     data = Dataset(spark, data_dir)
     rebuilt = rebuild_businesses(data.records(BUSINESS), data.state_names())
-    return store(rebuilt, Lake.at(spark, root).table(f"batch/{BUSINESS.table}"))
+    return store(rebuilt, Lake.at(spark, root).table(f"rebuilt/{BUSINESS.table}"))
 
 
 def review_table_merge(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = MERGE_CUTOFF
 ) -> DataFrame:
     """Store the reviews that arrived before ``cutoff``, merge in the rest and report each key's outcome."""
-    records = Dataset(spark, data_dir).records(REVIEW).where(F.col(REVIEW.key).isNotNull())
-    path = Lake.at(spark, root).table(f"batch/{REVIEW.table}")
-    table = KeyedTable(spark, path, record_schema(REVIEW), [REVIEW.key], ["seq"])
+    records = Dataset(spark, data_dir).records(REVIEW)
+    table = KeyedTable(spark, Lake.at(spark, root).table(f"merged/{REVIEW.table}"), REVIEW.schema, [REVIEW.key])
     is_old = F.col("arrived_at") < instant(cutoff)
-    table.replace(records.where(is_old))
+    if not table.is_written():
+        table.replace(current_rows(records.where(is_old), REVIEW.key))
     return merge_records(table, records.where(~is_old), REVIEW)
 
 

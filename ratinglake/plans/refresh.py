@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from ratinglake.operators.frames import count_rows
 from ratinglake.plans.exports import table_at
 from ratinglake.session import side_by_side
 from ratinglake.sources.dataset import Dataset
+from ratinglake.sources.entity_tables import open_entity_table
 from ratinglake.sources.lake import Lake
 from ratinglake.sources.snapshots import SnapshotFolder
 from ratinglake.sources.tables import store
@@ -37,7 +39,7 @@ def refresh_entity(table: DataFrame, entity: Entity, lake: Lake, run_time: datet
     export and load, and repeating a finished day loads the same rows, even if the table has moved on.
     """
     snapshots = SnapshotFolder(lake.spark, lake.snapshots(entity, "parquet"), table.schema, "parquet")
-    if label_of(run_time) not in snapshots.labels():
+    if label_of(run_time) not in snapshots.folders():
         snapshots.export(table, run_time)
     snapshot = snapshots.latest(run_time)
     cleaned = clean_rows(snapshot.rows, entity)
@@ -48,19 +50,37 @@ def refresh_entity(table: DataFrame, entity: Entity, lake: Lake, run_time: datet
     )
 
 
+def refresh_days(
+    lake: Lake, run_times: Sequence[datetime], table_of: Callable[[Entity, datetime], DataFrame]
+) -> DataFrame:
+    """Refresh the three entities side by side, day after day, and count each refresh's rows."""
+
+    def refresh_each_day(entity: Entity) -> dict[tuple, dict]:
+        return {
+            (label_of(day), entity.warehouse_table): refresh_entity(table_of(entity, day), entity, lake, day)._asdict()
+            for day in sorted(run_times)
+        }
+
+    outcomes = ChainMap(*side_by_side(lake.spark, refresh_each_day, ENTITIES))
+    return count_rows(outcomes, ["snapshot_label", "warehouse_table"])
+
+
+def refresh_lake(lake: Lake, run_time: datetime) -> DataFrame:
+    """Run the daily batch on the keyed tables that the lake's consumers fill."""
+
+    def live_table(entity: Entity, _: datetime) -> DataFrame:
+        return open_entity_table(lake.spark, lake.table(entity.table), entity).current()
+
+    return refresh_days(lake, [run_time], live_table)
+
+
 def daily_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, run_times: Sequence[datetime] = REFRESH_TIMES
 ) -> DataFrame:
-    """Run the daily batch for each of ``run_times`` and count the rows exported, rejected and loaded."""
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, root)
-    outcomes = {}
-
-    def refresh_each_day(entity: Entity) -> None:
-        for run_time in sorted(run_times):
-            refresh = refresh_entity(
-                table_at(data.records(entity), entity, run_time).select(*entity.fields), entity, lake, run_time
-            )
-            outcomes[label_of(run_time), entity.warehouse_table] = refresh._asdict()
-
-    side_by_side(spark, refresh_each_day, ENTITIES)
-    return count_rows(outcomes, ["snapshot_label", "warehouse_table"])
+    """Run the daily batch for past days from the archive, and count the rows exported, rejected and loaded."""
+    data = Dataset(spark, data_dir)
+
+    def past_table(entity: Entity, run_time: datetime) -> DataFrame:
+        return table_at(data.records(entity), entity, run_time).select(*entity.fields)
+
+    return refresh_days(Lake.at(spark, root), run_times, past_table)

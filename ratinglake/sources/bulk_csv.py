@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 _DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write null as an empty cell and empty text as ``""``, keeping outer spaces."""
-    writer = rows.write.mode(mode).partitionBy(*partition_by).options(**_DIALECT)
+    writer = rows.write.partitionBy(*partition_by).options(**_DIALECT)
     writer.csv(path, emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -34,7 +34,7 @@ def scan_lines(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     lines = _physical_lines(spark, path)
     if entity.file_format == "csv":
         lines = _join_quoted_breaks(lines)
-    lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    lines = lines.withColumn("line", _without_carriage_return())
     return _with_header(lines) if entity.file_format == "csv" else lines
 
 
@@ -61,12 +61,17 @@ def parse_lines(
     return parsed.withColumn(STATUS, status).drop(readable)
 
 
+def _without_carriage_return() -> Column:
+    """``line`` without what is left of a Windows line ending."""
+    return F.regexp_replace("line", r"\r\z", "")
+
+
 def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text between line feeds, with consecutive ``line_id`` values within each file."""
     block = ["file_name", "block_start"]
     # Row ids are consecutive within a file block, but only for one scan, so the scan is written down.
     scanned = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
@@ -108,7 +113,7 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
             F.array_join("parts.line", "\n").alias("line"),
             F.col("parts.line_id").alias("part_ids"),
         )
-        .where(is_well_quoted(F.col("line")))
+        .where(is_well_quoted(_without_carriage_return()))
     )
     absorbed = records.select(F.explode("part_ids").alias("line_id"))
     return lines.join(absorbed, "line_id", "left_anti").unionByName(records.drop("part_ids"))

@@ -90,48 +90,55 @@ class SnapshotFolder:
         if self.file_format not in FORMATS:
             raise ValueError(f"The snapshot format must be one of {FORMATS}, not {self.file_format!r}.")
 
-    def folder(self, label: str) -> str:
-        return f"{self.path}/snapshot-{label}"
-
     def export(self, rows: DataFrame, taken_at: datetime) -> str:
-        """Write ``rows`` under the label of ``taken_at``, replacing only that label, and return it."""
+        """Write ``rows`` under the label of ``taken_at``, and return it.
+
+        An earlier export of the same label is superseded, but only once the new one is complete.
+        """
         label = label_of(taken_at)
+        attempt = max((number + 1 for other, number in self._attempts() if other == label), default=1)
+        folder = self._folder(label, attempt)
         rows = rows.select(*self.schema.names)
         if self.file_format == "json":
-            rows.select(encode_item(self.schema)).write.mode("overwrite").text(self.folder(label))
+            rows.select(encode_item(self.schema)).write.text(folder)
         elif self.file_format == "csv":
-            write_csv(rows, self.folder(label), mode="overwrite")
+            write_csv(rows, folder)
         else:
-            rows.write.mode("overwrite").parquet(self.folder(label))
+            rows.write.parquet(folder)
         return label
 
-    def labels(self) -> list[str]:
-        """The labels of the complete snapshots, oldest first."""
-        matches = (re.fullmatch(f"snapshot-({_LABEL})", name) for name in child_names(self.spark, self.path))
-        return [match[1] for match in matches if match and is_complete(self.spark, self.folder(match[1]))]
+    def folders(self) -> dict[str, str]:
+        """The folder of each complete snapshot by label, oldest first."""
+        folders = ((label, self._folder(label, attempt)) for label, attempt in self._attempts())
+        return {label: folder for label, folder in folders if is_complete(self.spark, folder)}
 
-    def read(self, label: str) -> Snapshot:
-        rows = self._scan(label)
+    def latest(self, as_of: datetime | None = None) -> Snapshot:
+        """The last complete snapshot at or before ``as_of``. Only its own folder is scanned."""
+        folders = self.folders()
+        label = _latest_label(list(folders), self.path, as_of)
+        rows = self._scan(folders[label])
         if self.file_format == "json":
             return _from_items(label, rows, self.schema)
         return Snapshot(label, self.schema, rows)
 
-    def latest(self, as_of: datetime | None = None) -> Snapshot:
-        """The last complete snapshot at or before ``as_of``. Only its own folder is scanned."""
-        return self.read(_latest_label(self.labels(), self.path, as_of))
-
     def all_rows(self) -> DataFrame:
         """The rows of every complete snapshot, led by ``snapshot_label``."""
-        labels = self.labels()
-        if not labels:
+        scans = [self._scan(folder).withColumn("snapshot_label", F.lit(label)) for label, folder in self.folders().items()]
+        if not scans:
             raise MissingSnapshotError(self.path, None)
-        rows = union_all(self._scan(label).withColumn("snapshot_label", F.lit(label)) for label in labels)
+        rows = union_all(scans)
         if self.file_format == "json":
             rows = decode_items(rows, "item", self.schema).where(F.col(IS_OBJECT))
         return rows.select("snapshot_label", *self.schema.names)
 
-    def _scan(self, label: str) -> DataFrame:
-        folder = self.folder(label)
+    def _folder(self, label: str, attempt: int) -> str:
+        return f"{self.path}/snapshot-{label}.{attempt}"
+
+    def _attempts(self) -> list[tuple[str, int]]:
+        matches = (re.fullmatch(rf"snapshot-({_LABEL})\.(\d+)", name) for name in child_names(self.spark, self.path))
+        return sorted((match[1], int(match[2])) for match in matches if match)
+
+    def _scan(self, folder: str) -> DataFrame:
         if self.file_format == "json":
             return self.spark.read.text(folder, lineSep="\n").toDF("item")
         if self.file_format == "csv":

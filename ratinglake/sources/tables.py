@@ -1,14 +1,15 @@
 """Stored tables: one Parquet folder per write, combined by a Spark query when the table is read.
 
-Writes are numbered, and a folder ``batches-A-B`` holds the outcome of writes A to B. It counts once
-Spark has marked it complete, and from then on hides the folders within its range. That makes every
+Writes are numbered, and a folder ``batches-A-B-<attempt>`` holds the outcome of writes A to B. It counts
+once Spark has marked it complete, and from then on hides the folders within its range. That makes every
 write all or nothing, lets a retried write be recognised by its number, and leaves running readers
-undisturbed, since no finished file is ever changed. A table takes one writer at a time.
+undisturbed, since no file is ever changed or removed. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -22,13 +23,14 @@ from ratinglake.sources.folders import child_names, is_complete
 
 MAX_FOLDERS = 32
 
-_FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
+_FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)-\w+")
 _BATCH, _DELETED = "_batch", "_deleted"
 
 
 class _Span(NamedTuple):
     first: int
     last: int
+    folder: str
 
 
 class Table:
@@ -57,7 +59,8 @@ class Table:
 
     def written_in(self, batch: int) -> DataFrame:
         """The rows of one write, as they were stored."""
-        return self._combined([_Span(batch, batch)])
+        attempts = [span for span in self._listed() if span.first == span.last == batch]
+        return self._combined([span for span in attempts if is_complete(self.spark, span.folder)])
 
     def is_written(self, before: int | None = None) -> bool:
         return bool(self._spans(before))
@@ -72,12 +75,12 @@ class Table:
         expected = self.next_batch()
         batch = expected if batch is None else batch
         if batch >= expected:
-            self._write(self._to_stored(rows, batch), _Span(batch, batch))
+            self._write(self._to_stored(rows, batch), batch, batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. If the write fails, the old content stays."""
         batch = self.next_batch()
-        self._write(self._to_stored(rows, batch), _Span(0, batch))
+        self._write(self._to_stored(rows, batch), 0, batch)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, after which reading it needs no shuffle."""
@@ -91,9 +94,8 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that reads of the current table no longer use, for a retention job to expire."""
-        live = self._spans()
-        hidden = [span for span in self._listed() if span not in live and live and span.last <= live[-1].last]
-        return [self._folder(span) for span in hidden]
+        live, end = self._spans(), self.next_batch()
+        return [span.folder for span in self._listed() if span.last < end and span not in live]
 
     def _to_stored(self, rows: DataFrame, batch: int) -> DataFrame:
         """The rows of one write as they go into its folder."""
@@ -103,18 +105,15 @@ class Table:
         """The rows of several folders as they would stand in one."""
         return rows
 
-    def _folder(self, span: _Span) -> str:
-        return f"{self.path}/batches-{span.first:09d}-{span.last:09d}"
-
     def _listed(self) -> list[_Span]:
         matches = map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
-        return [_Span(int(match[1]), int(match[2])) for match in matches if match]
+        return [_Span(int(match[1]), int(match[2]), f"{self.path}/{match[0]}") for match in matches if match]
 
     def _spans(self, before: int | None = None) -> list[_Span]:
         """The complete folders that no other hides, oldest first."""
         spans = []
         for span in sorted(self._listed(), key=lambda span: (-span.last, span.first)):
-            if (before is None or span.last < before) and is_complete(self.spark, self._folder(span)):
+            if (before is None or span.last < before) and is_complete(self.spark, span.folder):
                 spans.append(span)
                 before = span.first
         return spans[::-1]
@@ -126,21 +125,21 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        folders = [self._folder(span) for span in spans]
+        folders = [span.folder for span in spans]
         # Spark discovers partitions below one root folder per scan.
         rows = union_all(map(reader.parquet, folders)) if self.partition_by else reader.parquet(*folders)
         return self._fold(rows) if len(spans) > 1 else rows
 
     def _merge(self, spans: Sequence[_Span]) -> None:
         if len(spans) > 1:
-            self._write(self._combined(spans), _Span(spans[0].first, spans[-1].last))
+            self._write(self._combined(spans), spans[0].first, spans[-1].last)
 
-    def _write(self, rows: DataFrame, span: _Span) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
         if self.schema is not None:
-            rows = rows.select(*self.schema.names).to(self.schema)
-        # The folder is new, or holds what a failed attempt at this very write left behind.
-        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._folder(span))
-        if not is_complete(self.spark, self._folder(span)):
+            rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema))
+        folder = f"{self.path}/batches-{first:09d}-{last:09d}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        if not is_complete(self.spark, folder):
             raise RuntimeError("Tables need mapreduce.fileoutputcommitter.marksuccessfuljobs to be true.")
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ratinglake.sources.tables import Table
 from ratinglake.streaming.runner import await_all, start_stream
@@ -38,3 +40,24 @@ class LiveReport(ABC):
         """``start``, wait for the query to end, and return the report."""
         await_all(self.start(stream, interval))
         return self.read()
+
+
+class StreamCopy(LiveReport):
+    """Appends every micro-batch to a table, after ``transform``, which may be any batch query."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self.transform = transform
+        self.rows = Table(spark, f"{folder}/rows", schema)
+        super().__init__(folder, self.rows)
+
+    def update(self, rows: DataFrame, batch: int) -> None:
+        self.rows.append(self.transform(rows), batch)
+
+    def read(self) -> DataFrame:
+        return self.rows.read()

@@ -24,7 +24,6 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_FIRST_BATCH = "first-batch-"
 _POLL_SECONDS = 1
 
 
@@ -45,12 +44,11 @@ def start_stream(
     handles what is there and ends.
     """
     spark = stream.sparkSession
-    first_batch = _first_batch(spark, checkpoint, tables)
 
     def run(rows: DataFrame, epoch: int) -> None:
         with cached(rows):
             if rows.count() > 0:
-                handle(rows, first_batch + epoch)
+                handle(rows, _batch_number(spark, f"{checkpoint}/table-writes/{epoch}", tables))
                 for table in tables:
                     table.compact_recent()
 
@@ -71,18 +69,17 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _first_batch(spark: SparkSession, checkpoint: str, tables: Sequence[Table]) -> int:
-    """The table write that the checkpoint's micro-batch 0 stands for.
+def _batch_number(spark: SparkSession, note: str, tables: Sequence[Table]) -> int:
+    """The number of a micro-batch's table writes, kept in the folder ``note`` so that a retry finds it.
 
-    Every new checkpoint counts from 0, though its tables may have been filled by a restore or an earlier
-    stream. The difference is noted in the checkpoint when it is first used.
+    The micro-batch's own id won't do: it starts at 0 with every new checkpoint, and doesn't know of writes
+    that a restore or a backfill has made to the tables.
     """
-    for name in child_names(spark, checkpoint):
-        if name.startswith(_FIRST_BATCH):
-            return int(name.removeprefix(_FIRST_BATCH))
-    first = max((table.next_batch() for table in tables), default=0)
-    make_folder(spark, f"{checkpoint}/{_FIRST_BATCH}{first}")
-    return first
+    for name in child_names(spark, note):
+        return int(name)
+    number = max((table.next_batch() for table in tables), default=0)
+    make_folder(spark, f"{note}/{number}")
+    return number
 
 
 @contextmanager
