@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegerType, StringType
+from pyspark.sql.types import DecimalType
 
 # Plain or scientific notation. Spark's own casts would also take "NaN", "inf", "1d" and hexadecimal.
 _NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})? *\z"
@@ -21,7 +21,8 @@ def finite(number: Column) -> Column:
 
 def whole_int(number: Column) -> Column:
     """A double as an int if it is whole and fits 32 bits: 5.0 gives 5, while 4.5 and 3e9 give null."""
-    return F.when((number == F.rint(number)) & number.between(-(2**31), 2**31 - 1), number.try_cast("int"))
+    truncated = number.try_cast("int")
+    return F.when(truncated == number, truncated)
 
 
 def to_decimal(number: Column, decimal_type: DecimalType) -> Column:
@@ -29,18 +30,9 @@ def to_decimal(number: Column, decimal_type: DecimalType) -> Column:
     return number.try_cast(decimal_type)
 
 
-def from_text(text: Column, data_type: DataType) -> Column:
-    """Read text as ``data_type``, ignoring spaces around numbers. Unreadable numbers give null."""
-    if isinstance(data_type, StringType):
-        return text
-    digits = F.when(text.rlike(_NUMBER), text)
-    if isinstance(data_type, DecimalType):
-        return to_decimal(digits, data_type)
-    if isinstance(data_type, DoubleType):
-        return finite(digits.try_cast("double"))
-    if isinstance(data_type, IntegerType):
-        return whole_int(digits.try_cast("double"))
-    raise TypeError(f"Records can't hold a field of type {data_type.simpleString()}.")
+def number_text(text: Column) -> Column:
+    """``text`` if it is a number, possibly with spaces around it; otherwise null."""
+    return F.when(text.rlike(_NUMBER), text)
 
 
 def or_zero(number: Column | str) -> Column:

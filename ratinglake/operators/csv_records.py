@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from ratinglake.functions.numbers import from_text
+from ratinglake.operators.text_columns import parse_columns
 
 IS_RECORD = "is_record"
 
@@ -43,17 +43,19 @@ def decode_csv(rows: DataFrame, line: str, header: str, schema: Iterable[StructF
     Empty cells, missing trailing cells and absent columns give null; other text is unchanged. A line
     with broken quoting or more cells than its header is no record, and all its fields are null.
     """
-    names, cells = F.col("_names"), F.col("_cells")
+    fields = list(schema)
 
-    def value(field: StructField) -> Column:
-        cell = F.get(cells, F.array_position(names, field.name).cast("int") - 1)
-        return from_text(F.when(F.col(IS_RECORD) & (cell != ""), cell), field.dataType)
+    def cell_of(name: str) -> Column:
+        return F.get("_cells", F.array_position("_names", name).cast("int") - 1)
 
     # Behind a generator the line is split once; otherwise every later filter would split it again.
     split = F.struct(split_cells(F.col(header)).alias("_names"), split_cells(F.col(line)).alias("_cells"))
-    return (
+    filled_cells = F.transform("_cells", lambda cell: F.when(cell != "", cell))
+    texts = (
         rows.select("*", F.inline(F.array(split)))
-        .withColumn(IS_RECORD, F.coalesce(F.array_size(cells) <= F.array_size(names), F.lit(False)))
-        .withColumns({field.name: value(field) for field in schema})
+        .withColumn(IS_RECORD, F.coalesce(F.array_size("_cells") <= F.array_size("_names"), F.lit(False)))
+        .withColumn("_cells", F.when(F.col(IS_RECORD), filled_cells))
+        .withColumns({field.name: cell_of(field.name) for field in fields})
         .drop("_names", "_cells")
     )
+    return parse_columns(texts, fields)

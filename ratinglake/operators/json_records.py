@@ -2,18 +2,18 @@
 
 ``from_json`` with the record's schema is too forgiving in some places and too harsh in others: it reads
 the number 42 as the text "42", accepts anything after the closing brace, and drops the integer 5.0.
-Fields are therefore parsed as variants, which keep the JSON type, and converted afterwards.
+Text is therefore parsed as a variant, which keeps the JSON type, and integers as doubles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from ratinglake.functions.numbers import nan_to_null, whole_int
+from ratinglake.functions.numbers import finite, whole_int
 
 IS_OBJECT = "is_object"
 
@@ -36,29 +36,28 @@ def utf8_text(payload: str) -> Column:
     return F.try_validate_utf8(F.col(payload).cast("string"))
 
 
-def with_json_object(rows: DataFrame, source: str, name: str, fields: Iterable[str] | None) -> DataFrame:
+def with_json_object(rows: DataFrame, source: str, name: str, fields: Mapping[str, str] | None) -> DataFrame:
     """Add ``name``: the JSON object in ``source``, or null unless that is exactly one complete object.
 
-    The object is a struct with a variant for each of ``fields``, or, if that is None, a map of all
-    its fields. A bare NaN value is allowed.
+    ``fields`` gives the SQL type of each field to read; one of another type is null. If it is None, the
+    object is a map with a variant for each of its fields. A bare NaN value is allowed.
     """
     if fields is None:
         object_type = "map<string, variant>"
     else:
-        object_type = f"struct<{', '.join(f'`{field}`: variant' for field in [*fields, _SEAL])}>"
+        members = ", ".join(f"`{field}`: {kind}" for field, kind in {**fields, _SEAL: "int"}.items())
+        object_type = f"struct<{members}>"
 
     # The text is parsed inside a list whose second item is the text's own hash. The parser reaches that
     # seal in second place only if the text is one value with nothing missing and nothing after it.
-    seal = F.hash(source).cast("string")
+    seal = F.hash(source)
     sealed = F.concat(F.lit('{"items":['), utf8_text(source), F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
     parsed = F.from_json(sealed, f"items array<{object_type}>, error string", _OPTIONS)
 
+    # The parser reports a mistyped field and bad syntax alike. Reading no fields tells them apart.
+    is_well_formed = F.col(f"{name}.error").isNull() | F.from_json(sealed, "error string", _OPTIONS)["error"].isNull()
     items = F.col(f"{name}.items")
-    intact = (
-        F.col(f"{name}.error").isNull()
-        & (F.array_size(items) == 2)
-        & (F.get(items, 1)[_SEAL].try_cast("string") == seal)
-    )
+    intact = (F.array_size(items) == 2) & (F.get(items, 1)[_SEAL].try_cast("int") == seal) & is_well_formed
     # Behind a generator the text is parsed once; otherwise every later filter would parse it again.
     return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(name, F.when(intact, F.get(items, 0)))
 
@@ -76,23 +75,25 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def _field_value(value: Column, field: StructField, strict_ints: bool, nan_as_null: bool) -> Column:
-    spark_type = F.schema_of_variant(value)
+def _parsed_type(field: StructField, strict_ints: bool) -> str:
+    if isinstance(field.dataType, StringType):
+        return "variant"
+    return "int" if strict_ints and isinstance(field.dataType, IntegerType) else "double"
+
+
+def _field_value(value: Column, field: StructField, nan_as_null: bool) -> Column:
     if isinstance(field.dataType, StringType):
-        text = F.when(spark_type == "STRING", value.cast("string"))
+        text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
         return text if nan_as_null else text.when(json_kind(value) == "nan", '"NaN"')
-    number = F.when(~spark_type.isin("STRING", "BOOLEAN"), value.try_cast("double"))
     if isinstance(field.dataType, IntegerType):
-        return whole_int(F.when(spark_type == "BIGINT", number) if strict_ints else number)
-    if isinstance(field.dataType, DoubleType):
-        return nan_to_null(number) if nan_as_null else number
-    raise TypeError(f"Messages can't hold a field of type {field.dataType.simpleString()}.")
+        return whole_int(value)
+    return finite(value) if nan_as_null else value
 
 
 def decode_records(
     rows: DataFrame,
     source: str,
-    schema: Iterable[StructField],
+    schema: StructType | Sequence[StructField],
     strict_ints: bool = False,
     nan_as_null: bool = True,
 ) -> DataFrame:
@@ -104,11 +105,10 @@ def decode_records(
     Two options match tables that were filled by a plain ``from_json``: ``strict_ints`` makes 5.0 null,
     and without ``nan_as_null`` a NaN stays NaN, or becomes ``"NaN"`` in a text field.
     """
-    fields = list(schema)
-    record = F.col("_record")
-    values = {field.name: _field_value(record[field.name], field, strict_ints, nan_as_null) for field in fields}
+    types = {field.name: _parsed_type(field, strict_ints) for field in schema}
+    values = {field.name: _field_value(F.col(f"_record.`{field.name}`"), field, nan_as_null) for field in schema}
     return (
-        with_json_object(rows, source, "_record", values)
-        .withColumns({IS_OBJECT: record.isNotNull(), **values})
+        with_json_object(rows, source, "_record", types)
+        .withColumns({IS_OBJECT: F.isnotnull("_record"), **values})
         .drop("_record")
     )

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from ratinglake.functions.numbers import from_text
 from ratinglake.operators.json_records import IS_OBJECT, with_json_object
+from ratinglake.operators.text_columns import parse_columns
+
+_ATTRIBUTE_TYPE = "struct<S: string, N: string>"
 
 
 def encode_item(schema: Iterable[StructField]) -> Column:
@@ -28,27 +30,23 @@ def encode_item(schema: Iterable[StructField]) -> Column:
     return F.to_json(F.struct(*map(attribute, schema)), {"ignoreNullFields": "true"})
 
 
-def _attribute_text(attribute: Column) -> Column:
-    return F.coalesce(*(F.try_variant_get(attribute, f"$.{tag}", "string") for tag in "SN"))
-
-
 def decode_items(rows: DataFrame, source: str, schema: Iterable[StructField]) -> DataFrame:
     """Add the attributes of the item in ``source`` as typed columns, and ``is_object``.
 
     Null and absent attributes give null, and so do numbers that the column's type can't hold.
     """
-    types = {field.name: field.dataType for field in schema}
-    item = F.col("_item")
-    return (
-        with_json_object(rows, source, "_item", types)
-        .withColumns({IS_OBJECT: item.isNotNull(), **{name: _attribute_text(item[name]) for name in types}})
-        .withColumns({name: from_text(F.col(name), data_type) for name, data_type in types.items()})
-        .drop("_item")
-    )
+    fields = list(schema)
+    texts = {field.name: F.coalesce(f"_item.`{field.name}`.S", f"_item.`{field.name}`.N") for field in fields}
+    items = with_json_object(rows, source, "_item", dict.fromkeys(texts, _ATTRIBUTE_TYPE))
+    return parse_columns(items.withColumns({IS_OBJECT: F.isnotnull("_item"), **texts}).drop("_item"), fields)
 
 
 def with_attributes(rows: DataFrame, source: str, name: str) -> DataFrame:
     """Add ``name``: the (key, value) pairs of an item's non-null attributes, whatever its schema."""
-    texts = F.transform_values(name, lambda _, attribute: _attribute_text(attribute))
+
+    def text_of(_: Column, attribute: Column) -> Column:
+        return F.coalesce(*(F.try_variant_get(attribute, f"$.{tag}", "string") for tag in "SN"))
+
+    texts = F.transform_values(name, text_of)
     pairs = F.filter(F.map_entries(texts), lambda pair: pair["value"].isNotNull())
     return with_json_object(rows, source, name, None).withColumn(name, F.coalesce(pairs, F.array()))

@@ -76,6 +76,8 @@ def test_mistyped_fields_are_null_and_leave_the_others(spark):
         b'{"id": 4.5, "text": NaN, "number": NaN}': (True, None, None, None),
         b'{"id": 3000000000, "text": "NaN", "number": 2}': (True, None, "NaN", 2.0),
         b'{"id": [1], "Text": "a", "number": true}': (True, None, None, None),
+        b'{"id": "", "text": {"a": 1, "a": 2}, "number": "Infinity"}': (True, None, None, None),
+        b'{"id": {"number": 9}, "number": 1}': (True, None, None, 1.0),
         b' {"text": "first", "text": "last"}\n': (True, None, "last", None),
     }
     assert decode(spark, list(cases)) == list(cases.values())

@@ -7,9 +7,11 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from ratinglake.entities import DOUBLE, INTEGER, USER_STARS
 from ratinglake.functions import numbers, ratings, text, times
+from ratinglake.operators.text_columns import parse_columns
 from tests.builders import frame
 from tests.comparing import rows_of
 
@@ -25,6 +27,11 @@ def check(spark, expression, kind: str, cases: dict) -> None:
     assert dict(zip(cases, evaluate(spark, expression, kind, cases))) == cases
 
 
+def check_parsing(spark, data_type, cases: dict) -> None:
+    rows = frame(spark, zip(cases, cases), "text string, value string")
+    assert dict(rows_of(parse_columns(rows, [StructField("value", data_type)]))) == cases
+
+
 @pytest.fixture(params=["true", "false"])
 def either_ansi_mode(request, spark):
     spark.conf.set("spark.sql.ansi.enabled", request.param)
@@ -35,12 +42,12 @@ def either_ansi_mode(request, spark):
 def test_integers_must_be_whole_and_fit(spark, either_ansi_mode):
     unreadable = dict.fromkeys(["4.5", "2147483648", "many", "", "NaN", "1d", "0x1p3", "1 2", None])
     readable = {"5": 5, " 12.0 ": 12, "1e2": 100, "+7.": 7, "-2147483648": -(2**31)}
-    check(spark, lambda value: numbers.from_text(value, INTEGER), "string", readable | unreadable)
+    check_parsing(spark, INTEGER, readable | unreadable)
 
 
 def test_doubles_must_be_finite(spark, either_ansi_mode):
     cases = {".5": 0.5, "-1E-2": -0.01, "1e999": None, "inf": None, "NaN": None}
-    check(spark, lambda value: numbers.from_text(value, DOUBLE), "string", cases)
+    check_parsing(spark, DOUBLE, cases)
 
 
 def test_decimals_go_half_away_from_zero(spark, either_ansi_mode):
@@ -50,7 +57,7 @@ def test_decimals_go_half_away_from_zero(spark, either_ansi_mode):
 
 def test_decimals_are_read_from_any_number_of_digits(spark):
     cases = {str(Decimal(3.91)): Decimal("3.91"), "1.004" + "9" * 70: Decimal("1.00"), "1e50": None, "NaN": None}
-    check(spark, lambda value: numbers.from_text(value, USER_STARS), "string", cases)
+    check_parsing(spark, USER_STARS, cases)
 
 
 def test_state_names_keep_what_they_do_not_know(spark):
