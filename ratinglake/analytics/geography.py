@@ -47,8 +47,6 @@ def competition(businesses: DataFrame, metres: float = 500.0) -> DataFrame:
     much as one. A site is compared only with those in the grid cubes its circle touches, and the matches
     are summed where they are found instead of being shuffled.
     """
-    radius = geo.chord_of(metres)
-    side = 2 * radius
     site = F.struct(geo.point().alias("point"), category_set("categories").alias("offered"))
     members = materialize(
         businesses.where(geo.is_located() & (F.col("is_open") == 1)).select(
@@ -58,28 +56,10 @@ def competition(businesses: DataFrame, metres: float = 500.0) -> DataFrame:
     sites = materialize(
         members.where(F.array_size("site.offered") > 0)
         .groupBy("site")
-        .agg(
-            F.min("business_id").alias("site_id"),
-            F.count("*").alias("size"),
-            F.count("stars").alias("ratings"),
-            F.sum("stars").alias("star_sum"),
-        )
-    )
-    centres = sites.select("site", "site_id", F.explode(geo.cubes_near(geo.box_of("site.point"), radius, side)).alias("cube"))
-    others = sites.withColumn("cube", geo.cube_of("site.point", side))
-    others = others.withColumnsRenamed({"site": "other", "site_id": "other_id"})
-
-    chord = geo.chord_between("site.point", "other.point")
-    holds_competitor = (F.col("site_id") != F.col("other_id")) | (F.col("size") > 1)
-    surroundings = (
-        tiled_join(centres, others, ["cube"], "site_id", "other_id")
-        .where((chord <= radius) & F.arrays_overlap("site.offered", "other.offered"))
-        .groupBy("site")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("size", "ratings", "star_sum")),
-            F.min(F.when(holds_competitor, chord)).alias("nearest"),
-        )
+        .agg(F.count("*").alias("size"), F.count("stars").alias("ratings"), F.sum("stars").alias("star_sum"))
+        .withColumn("site_id", F.monotonically_increasing_id())
     )
+    surroundings = sites.select("site", "site_id").join(_surroundings(sites, geo.chord_of(metres)), "site_id")
     # A site's surroundings include the business itself, which is taken out again here.
     own_stars = F.col("stars")
     return balanced_join(members, surroundings, ["site"], ["business_id"]).select(
@@ -92,6 +72,30 @@ def competition(businesses: DataFrame, metres: float = 500.0) -> DataFrame:
     )
 
 
+def _surroundings(sites: DataFrame, radius: float) -> DataFrame:
+    """Per site: the totals of the sites in reach that share a category, itself included, and the nearest."""
+    side = 2 * radius
+    flat = sites.select("*", "site.*").drop("site")
+    centres = flat.select("site_id", "point", "offered")
+    centres = centres.withColumn("cube", F.explode(geo.cubes_near(geo.box_of("point"), radius, side)))
+    others = flat.withColumn("cube", geo.cube_of("point", side))
+    others = others.withColumnsRenamed({name: f"other_{name}" for name in ("site_id", "point", "offered")})
+
+    chord = geo.chord_between("point", "other_point")
+    # Most matches already agree in their first category, which is far cheaper to test than two whole lists.
+    competes = (F.get("offered", 0) == F.get("other_offered", 0)) | F.arrays_overlap("offered", "other_offered")
+    holds_competitor = (F.col("site_id") != F.col("other_site_id")) | (F.col("size") > 1)
+    return (
+        tiled_join(centres, others, ["cube"], "site_id", "other_site_id")
+        .where((chord <= radius) & competes)
+        .groupBy("site_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("size", "ratings", "star_sum")),
+            F.min(F.when(holds_competitor, chord)).alias("nearest"),
+        )
+    )
+
+
 def business_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's map layer at three zoom levels."""
     data = Dataset(spark, data_dir)

@@ -113,7 +113,7 @@ def audience_overlaps(sketches: DataFrame, tile: int = OVERLAP_TILE) -> DataFram
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch", "other_sketch"))
     either = F.theta_sketch_estimate(F.theta_union("sketch", "other_sketch", OVERLAP_LOG_SIZE + 2))
     return (
-        rows.join(columns, tile_key)
+        rows.join(columns.hint("merge"), tile_key)
         .where(F.col("category") < F.col("other_category"))
         .select("category", "other_category", F.least(shared / either, F.lit(1.0)).alias("overlap"))
     )

@@ -29,7 +29,8 @@ def rolling_ratings(reviews: DataFrame, days: int = 90) -> DataFrame:
 
     def figures(period: WindowSpec, suffix: str) -> list[Column]:
         count = F.sum("reviews").over(period)
-        return [count.alias(f"reviews_{suffix}"), (F.sum("star_sum").over(period) / count).alias(f"mean_stars_{suffix}")]
+        mean = F.sum("star_sum").over(period) / count
+        return [count.alias(f"reviews_{suffix}"), mean.alias(f"mean_stars_{suffix}")]
 
     daily = star_totals(_counted(reviews), "business_id", "review_date")
     return daily.withColumn("day_number", F.unix_date("review_date")).select(

@@ -52,7 +52,10 @@ def bounding_box(points: str) -> Column:
     """An aggregate: the least box around the points, as a struct of its ``low`` and ``high`` corner."""
     corners = {"low": F.min, "high": F.max}
     return F.struct(
-        *(F.struct(*(bound(f"{points}.{axis}").alias(axis) for axis in AXES)).alias(name) for name, bound in corners.items())
+        *(
+            F.struct(*(bound(f"{points}.{axis}").alias(axis) for axis in AXES)).alias(name)
+            for name, bound in corners.items()
+        )
     )
 
 

@@ -62,7 +62,8 @@ def _forecast_totals(past: DataFrame, days: int) -> list[float]:
     """The forecast for all categories together, for each day from 0."""
 
     def total(first_day: int, length: int, condition: Column | bool = True) -> Column:
-        return or_zero(F.sum(F.when(F.col("day").between(first_day, first_day + length - 1) & condition, F.col("reviews"))))
+        counts = F.col("day").between(first_day, first_day + length - 1) & condition
+        return or_zero(F.sum(F.when(counts, F.col("reviews"))))
 
     weekdays = [total(-YEAR_DAYS, YEAR_DAYS, F.pmod("day", F.lit(7)) == weekday) for weekday in range(7)]
     before_last_year = -YEAR_DAYS - LEVEL_DAYS

@@ -73,7 +73,8 @@ def fit_offsets(reviews: DataFrame, penalty: float = 5.0, max_error: float = 0.0
         constant = unexplained / damping - F.col("generosity")
         system = system.select("business_id", constant, constant, max_error * (1 - F.col("row_sum")))
         solution = solve_fixed_point(
-            system.toDF("node", "constant", "start", "tolerance"), lambda vector: to_businesses(summed(to_users(vector)))
+            system.toDF("node", "constant", "start", "tolerance"),
+            lambda offsets: to_businesses(summed(to_users(offsets))),
         )
         users = with_vector(users, "user_id", "quality", to_users(solution))
     return RatingOffsets(

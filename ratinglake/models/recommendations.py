@@ -46,9 +46,11 @@ def recommend(
     )
     town = F.concat(comparable_name("city"), F.lit(", "), comparable_name("state"))
     popularity = visits.groupBy("business_id").agg(F.sum("weight").alias("popularity"))
-    listed = materialize(businesses.select("business_id", "is_open", town.alias("town")).join(popularity, "business_id", "left"))
+    listed = businesses.select("business_id", "is_open", town.alias("town"))
+    listed = materialize(listed.join(popularity, "business_id", "left"))
 
-    wanted = spread(_interests(visits, listed)).withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("visited") + places)))
+    ranks = F.sequence(F.lit(1), F.col("visited") + places)
+    wanted = spread(_interests(visits, listed)).withColumn("rank", F.explode(ranks))
     scored = (
         balanced_join(wanted, _charts(listed), ["chart", "rank"], ["user_id"], "inner")
         .groupBy("user_id", "business_id")
@@ -71,7 +73,8 @@ def _charts(listed: DataFrame) -> DataFrame:
     entries = _in_charts(listed.where(F.col("is_open") == 1)).select("chart", "business_id", weight.alias("weight"))
     totals = entries.groupBy("chart").agg(F.sum("weight").alias("total"))
     ranked = Sequences.of(entries.withColumn("order", -F.col("weight")), ["chart"], ["order", "business_id"])
-    charts = balanced_join(ranked.with_position("rank").to_frame(), totals, ["chart"], ["business_id"], "inner", entries)
+    charts = ranked.with_position("rank").to_frame()
+    charts = balanced_join(charts, totals, ["chart"], ["business_id"], "inner", count_in=entries)
     return materialize(charts.select("chart", "rank", "business_id", (F.col("weight") / F.col("total")).alias("share")))
 
 

@@ -20,16 +20,20 @@ def segment_users(users: DataFrame, segments: int = 5, seed: int = 7) -> DataFra
     spreads = logs.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in MEASURES)
     ).first()
-    scaled = {name: (F.col(name) - mean) / deviation for name, (mean, deviation, varies) in zip(MEASURES, spreads) if varies}
+    scaled = {
+        name: (F.col(name) - mean) / deviation for name, (mean, deviation, varies) in zip(MEASURES, spreads) if varies
+    }
     if not scaled:
         return logs.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     points = logs.withColumns(scaled).withColumn("features", array_to_vector(F.array(*scaled)))
     members = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points).transform(points)
-    # The model's centres are one update behind its final assignment, so the means are taken afresh.
+    # The model's centres are one update behind its final assignment, so the means are taken afresh. They
+    # have one row per segment.
     means = members.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in scaled))
     squared_distance = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in scaled)
-    return members.join(F.broadcast(means), "segment").select("user_id", "segment", F.sqrt(squared_distance).alias("distance"))
+    with_means = members.join(F.broadcast(means), "segment")
+    return with_means.select("user_id", "segment", F.sqrt(squared_distance).alias("distance"))
 
 
 def reviewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def suspicion_scores(reviews: DataFrame, businesses: DataFrame, network: FriendN
         return SIGNAL_WEIGHTS[name] * F.greatest(surplus, F.lit(0.0)) / (F.col("reviews") + PRIOR_REVIEWS)
 
     total = sum(map(evidence, SIGNAL_WEIGHTS))
-    strongest = F.greatest(*(F.struct(evidence(name).alias("size"), F.lit(name).alias("name")) for name in SIGNAL_WEIGHTS))
+    strongest = F.greatest(
+        *(F.struct(evidence(name).alias("size"), F.lit(name).alias("name")) for name in SIGNAL_WEIGHTS)
+    )
     return counts.select(
         "user_id",
         "reviews",
@@ -56,7 +58,9 @@ def suspicion_scores(reviews: DataFrame, businesses: DataFrame, network: FriendN
 
 def _signal_counts(reviews: DataFrame, businesses: DataFrame, network: FriendNetwork) -> DataFrame:
     """Each user's number of ``reviews``, and how many of them show each signal."""
-    counted = materialize(rated_and_dated(reviews).select("review_id", "user_id", "business_id", "stars", "date", "review_date"))
+    counted = materialize(
+        rated_and_dated(reviews).select("review_id", "user_id", "business_id", "stars", "date", "review_date")
+    )
     written = counted.where(F.col("user_id").isNotNull())
 
     means = counted.groupBy("business_id").agg(F.avg("stars").alias("business_mean"))
@@ -78,7 +82,8 @@ def _signal_counts(reviews: DataFrame, businesses: DataFrame, network: FriendNet
         .groupBy("user_id")
         .agg(*(F.sum(name).alias(name) for name in per_day))
     )
-    repeats = written.groupBy("user_id").agg((F.count("business_id") - F.count_distinct("business_id")).alias("repeated"))
+    return_visits = F.count("business_id") - F.count_distinct("business_id")
+    repeats = written.groupBy("user_id").agg(return_visits.alias("repeated"))
 
     verdicts = (
         written.where(is_extreme() & F.col("business_id").isNotNull())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.functions.text import friend_pieces
+from ratinglake.operators.graphs import both_ways
 from ratinglake.operators.skew import balanced_join
 from ratinglake.scratch import materialize
 from ratinglake.sources.dataset import Dataset
@@ -32,11 +33,10 @@ class FriendNetwork:
 
 def network_stats(network: FriendNetwork) -> DataFrame:
     """Per user: how many they list, are listed by, both, either, and the triangles they are part of."""
-    ends = F.array(F.struct("node", "neighbour"), F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")))
     links = materialize(
-        network.listings.select(F.posexplode(ends).alias("side", "ends"))
-        .groupBy("ends.node", "ends.neighbour")
-        .agg(F.bool_or(F.col("side") == 0).alias("lists"), F.bool_or(F.col("side") == 1).alias("is_listed"))
+        both_ways(network.listings)
+        .groupBy("node", "neighbour")
+        .agg(F.bool_or("forward").alias("lists"), F.bool_or(~F.col("forward")).alias("is_listed"))
     )
     degrees = materialize(
         links.groupBy("node").agg(

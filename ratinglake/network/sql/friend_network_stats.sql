@@ -11,5 +11,6 @@ WITH links AS (
     GROUP BY a.user_id
 )
 SELECT user_id, count(*) FILTER (lists) AS listed, count(*) FILTER (is_listed) AS listed_by,
-    count(*) FILTER (lists AND is_listed) AS mutual, count(friend_id) AS linked, coalesce(max(triangles), 0) AS triangles
+    count(*) FILTER (lists AND is_listed) AS mutual, count(friend_id) AS linked,
+    coalesce(max(triangles), 0) AS triangles
 FROM current_users LEFT JOIN links USING (user_id) LEFT JOIN corners USING (user_id) GROUP BY user_id

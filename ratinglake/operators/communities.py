@@ -21,7 +21,7 @@ def find_communities(edges: DataFrame, levels: int = 3, sweeps: int = 3) -> Data
     hash, so the same edges give the same groups however they are partitioned.
     """
     scratch = Scratch()
-    links = scratch.save(both_ways(edges).distinct().withColumn("weight", F.lit(1).cast("bigint")))
+    links = scratch.save(both_ways(edges).drop("forward").distinct().withColumn("weight", F.lit(1).cast("bigint")))
     total_weight = links.count()
     nodes = links.groupBy("node").agg(F.sum("weight").alias("degree"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from ratinglake.operators.frames import computed_once
 from ratinglake.operators.text_columns import parse_columns
 
 IS_RECORD = "is_record"
@@ -21,6 +22,8 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r'[^",]*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_RECORD_START = rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
+_RECORD_END = rf'\A{_QUOTED_TEXT}"(?:,{_CELL})*+\z'
 _CELL_TEXT = rf'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
 
 
@@ -29,6 +32,16 @@ def is_well_quoted(line: Column) -> Column:
     return line.rlike(_RECORD)
 
 
+def can_start_record(line: Column) -> Column:
+    """Whether the text could be a record up to a line break inside a quoted cell."""
+    return line.rlike(_RECORD_START)
+
+
+def can_end_record(line: Column) -> Column:
+    """Whether the text could be a record from a line break inside a quoted cell onwards."""
+    return line.rlike(_RECORD_END)
+
+
 def split_cells(line: Column) -> Column:
     """The cells of a record with their quoting undone; null if the quoting is broken."""
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_TEXT))
@@ -48,13 +61,12 @@ def decode_csv(rows: DataFrame, line: str, header: str, schema: Iterable[StructF
     def cell_of(name: str) -> Column:
         return F.get("_cells", F.array_position("_names", name).cast("int") - 1)
 
-    # Behind a generator the line is split once; otherwise every later filter would split it again.
-    split = F.struct(split_cells(F.col(header)).alias("_names"), split_cells(F.col(line)).alias("_cells"))
     filled_cells = F.transform("_cells", lambda cell: F.when(cell != "", cell))
     texts = (
-        rows.select("*", F.inline(F.array(split)))
+        rows.withColumn("_names", computed_once(split_cells(F.col(header))))
+        .withColumn("_cells", computed_once(split_cells(F.col(line))))
         .withColumn(IS_RECORD, F.coalesce(F.array_size("_cells") <= F.array_size("_names"), F.lit(False)))
-        .withColumn("_cells", F.when(F.col(IS_RECORD), filled_cells))
+        .withColumn("_cells", computed_once(F.when(F.col(IS_RECORD), filled_cells)))
         .withColumns({field.name: cell_of(field.name) for field in fields})
         .drop("_names", "_cells")
     )

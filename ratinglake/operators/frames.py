@@ -1,23 +1,33 @@
-"""Combining frames."""
+"""Small helpers for building and combining frames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """``value``, for use in ``withColumn``, such that it is computed once per row.
+
+    The optimizer moves filters in front of projections by copying the projected expression into them, so a
+    costly parse would run again for every mention. It can't move them past a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames with the same columns, matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``others``, with null equal to null."""
-    wanted = others.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys)).distinct()
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], "left_semi")
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``wanted`` in all of its columns, with null equal to null."""
+    renamed = wanted.distinct().toDF(*(f"_wanted_{name}" for name in wanted.columns))
+    agrees = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
+    return rows.join(renamed, agrees, "left_semi")
 
 
 def count_rows(frames: Mapping[tuple, Mapping[str, DataFrame]], labels: Sequence[str]) -> DataFrame:

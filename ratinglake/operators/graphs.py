@@ -12,10 +12,9 @@ from ratinglake.scratch import Scratch, materialize
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge as seen from either end."""
-    forward = F.struct("node", "neighbour")
-    backward = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    return edges.select(F.inline(F.array(forward, backward)))
+    """Each edge as seen from either end. ``forward`` is true for the direction in which it was given."""
+    ends = F.stack(F.lit(2), "node", "neighbour", F.lit(True), "neighbour", "node", F.lit(False))
+    return edges.select(ends.alias("node", "neighbour", "forward"))
 
 
 def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -47,26 +46,28 @@ def name_groups(members: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, group_id, group_size)`` for every node that has an edge.
 
-    In each pass every node joins the group of the first node around it in a pseudo-random order, and the
-    groups become the nodes of the next pass. That removes a constant share of the nodes whatever the
-    graph's shape, so even a long chain takes only logarithmically many passes, each smaller than the last
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass every node joins the group of the first node within two steps of it, in a pseudo-random order,
+    and the groups become the nodes of the next pass. A star collapses at once, and even a long chain takes only
+    logarithmically many passes, each smaller than the last (Lacki, Mirrokni and Wlodarczyk, "Connected
+    components at scale via local contractions", 2018).
     """
     scratch = Scratch()
-    edges = scratch.save(edges.select("node", "neighbour"))
+    ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
+    edges = scratch.save(edges.select(*ends).distinct())
     levels: list[DataFrame] = []
     while not levels or not edges.isEmpty():
-        own, other = (
-            F.struct(F.xxhash64(end, F.lit(len(levels))).alias("turn"), F.col(end).alias("id"))
-            for end in ("node", "neighbour")
-        )
-        leader = F.min(F.least(own, other))["id"]
-        levels.append(scratch.save(both_ways(edges).groupBy("node").agg(leader.alias("group"))))
-
-        ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
+        levels.append(scratch.save(_first_within_two_steps(edges, seed=len(levels))))
         finer, edges = edges, scratch.save(contract(edges, levels[-1]).select(*ends).distinct())
         scratch.release(finer)
 
     components = name_groups(flatten_levels(levels))
     scratch.release(edges, *levels)
     return components
+
+
+def _first_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
+    own, other = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in ("node", "neighbour"))
+    links = both_ways(edges)
+    adjacent = links.groupBy("neighbour").agg(F.min(F.least(own, other)).alias("first"))
+    two_steps = balanced_join(links, adjacent, ["neighbour"], ["node"], "inner")
+    return two_steps.groupBy("node").agg(F.min("first")["id"].alias("group"))

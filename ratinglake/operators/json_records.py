@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ratinglake.functions.numbers import finite, whole_int
+from ratinglake.operators.frames import computed_once
 
 IS_OBJECT = "is_object"
 
@@ -58,8 +59,8 @@ def with_json_object(rows: DataFrame, source: str, name: str, fields: Mapping[st
     is_well_formed = F.col(f"{name}.error").isNull() | F.from_json(sealed, "error string", _OPTIONS)["error"].isNull()
     items = F.col(f"{name}.items")
     intact = (F.array_size(items) == 2) & (F.get(items, 1)[_SEAL].try_cast("int") == seal) & is_well_formed
-    # Behind a generator the text is parsed once; otherwise every later filter would parse it again.
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(name, F.when(intact, F.get(items, 0)))
+    record = F.when(intact, F.get(items, 0))
+    return rows.withColumn(name, computed_once(parsed)).withColumn(name, computed_once(record))
 
 
 def json_kind(value: Column) -> Column:

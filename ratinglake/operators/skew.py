@@ -38,7 +38,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], limit: int | None = None)
     return key_hash.isin([row.key_hash for row in largest]) if largest else None
 
 
-def will_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is under the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
@@ -77,7 +77,7 @@ def balanced_join(
 ) -> DataFrame:
     """Join on ``keys`` where one key may hold a large share of ``many``.
 
-    A small ``few`` is broadcast by Spark, which makes skew harmless. Otherwise the rows of each hot key
+    A ``few`` under the broadcast threshold is broadcast, which makes skew harmless. Otherwise the rows of each hot key
     are scattered over all tasks by the hash of ``spread_by`` (columns that differ within a key), and
     that key's rows of ``few`` are repeated for each of them.
 
@@ -86,8 +86,8 @@ def balanced_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join can't repeat rows of its right side.")
-    if will_broadcast(few):
-        return many.join(few, list(keys), how)
+    if fits_broadcast(few):
+        return many.join(F.broadcast(few), list(keys), how)
     salting = Salting.of(many if count_in is None else count_in, keys)
     return salting.scatter(many, spread_by).join(salting.repeat(few), salting.keys, how).drop(_SALT)
 
@@ -111,4 +111,5 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
         left = left.withColumn("_row", F.pmod(F.hash(left_id), side)).withColumn("_column", whole_line)
         right = right.withColumn("_column", F.pmod(F.hash(right_id), side)).withColumn("_row", whole_line)
         keys = [*keys, "_row", "_column"]
-    return spread(left, *keys).join(spread(right, *keys), list(keys)).drop("_row", "_column")
+    # Spark's size estimates don't grow when rows are repeated, so it mustn't choose to broadcast here.
+    return spread(left, *keys).join(spread(right, *keys).hint("merge"), list(keys)).drop("_row", "_column")

@@ -1,5 +1,2 @@
-SELECT change_seq, source_table, strftime(timezone('UTC', changed_at), '%Y-%m-%d-%H-%M-%S') AS label,
-    coalesce(last_label >= label, false) AS in_snapshot
-FROM table_changes LEFT JOIN (
-    SELECT source_table, max(snapshot_label) AS last_label FROM item_fields WHERE taken_at IS NOT NULL GROUP BY ALL
-) USING (source_table)
+SELECT change_seq, source_table, strftime(timezone('UTC', changed_at), '%Y-%m-%d-%H-%M-%S') AS label
+FROM table_changes

@@ -5,7 +5,8 @@ WITH versions AS (
     SELECT 'dim_user', user_id, seq, arrived_at, average_stars BETWEEN 1 AND 5 FROM user_records
     UNION ALL
     SELECT 'fact_review', review_id, seq, arrived_at,
-        stars BETWEEN 1 AND 5 AND strftime(try_cast(trim(date, ' ') AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = trim(date, ' ')
+        stars BETWEEN 1 AND 5
+            AND strftime(try_cast(trim(date, ' ') AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = trim(date, ' ')
     FROM review_records
 ), runs AS (
     SELECT run_time, unnest(['dim_business', 'fact_review', 'dim_user']) AS warehouse_table

@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from ratinglake.entities import BUSINESS, ENTITIES, REVIEW, USER
 from ratinglake.functions.text import FRIEND_SEPARATOR, friends_count, split_list, state_name
-from ratinglake.functions.times import parse_label, snapshot_label
+from ratinglake.functions.times import snapshot_label
 from ratinglake.operators.cleaning import REJECT_REASON, clean_rows
 from ratinglake.operators.dedup import count_duplicates, latest_per_key
 from ratinglake.operators.frames import union_all
 from ratinglake.operators.json_records import IS_OBJECT, decode_records, encode_record
 from ratinglake.operators.shaping import explode_categories, keep_located, shape_records, with_decimals
-from ratinglake.operators.skew import balanced_join
 from ratinglake.operators.typed_json import decode_items, encode_item
-from ratinglake.scratch import materialize
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.topics import POSITION
 
@@ -93,15 +91,9 @@ def repeated_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change's time as a snapshot label, and whether its table has a snapshot from then or later."""
-    data = Dataset(spark, data_dir)
-    label = F.col("snapshot_label")
-    last_labels = data.snapshot_entries().where(parse_label(label).isNotNull()).groupBy("source_table")
-    last_labels = last_labels.agg(F.max(label).alias("last_label"))
-    changes = data.table_changes().select("change_seq", "source_table", snapshot_label(F.col("changed_at")).alias("label"))
-    return balanced_join(changes, materialize(last_labels), ["source_table"], ["change_seq"]).select(
-        *changes.columns, (F.col("last_label") >= F.col("label")).eqNullSafe(True).alias("in_snapshot")
-    )
+    """The time of each event of the change feed as a snapshot label, to place it among the snapshots."""
+    label = snapshot_label(F.col("changed_at")).alias("label")
+    return Dataset(spark, data_dir).table_changes().select("change_seq", "source_table", label)
 
 
 def review_items(spark: SparkSession, data_dir: str) -> DataFrame:

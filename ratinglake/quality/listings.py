@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.functions import geo
@@ -53,10 +53,17 @@ def listing_clusters(businesses: DataFrame, metres: float = 100.0, edits: int =
     return clusters.toDF("business_id", "cluster_id", "cluster_size")
 
 
-def _piece(length: Column, number: int, edits: int, shift: int = 0) -> Column:
-    """A hash of piece ``number`` of a name of ``length`` cut in ``edits + 1``, read ``shift`` places on."""
+def _with_pieces(clumps: DataFrame, cuts: list[tuple[int, int, int]], edits: int) -> DataFrame:
+    """A row with the hash of a ``piece`` of the name for each ``(shorter_by, number, shift)`` in ``cuts``.
+
+    It is read ``shift`` places after where piece ``number`` of a name that is ``shorter_by`` would stand.
+    """
+    shorter_by, number, shift = (F.get("cut", index) for index in range(3))
+    length = F.length("name") - shorter_by
     start, end = (F.floor(length * boundary / (edits + 1)) for boundary in (number, number + 1))
-    return F.xxhash64(length, F.lit(number), F.substr("name", start + 1 + shift, end - start))
+    piece = F.xxhash64(length, number, F.substr("name", start + 1 + shift, end - start))
+    every_cut = F.explode(F.lit([list(cut) for cut in cuts]))
+    return clumps.withColumn("cut", every_cut).withColumn("piece", piece).drop("cut")
 
 
 def _similar_clumps(clumps: DataFrame, radius: float, edits: int) -> DataFrame:
@@ -65,28 +72,23 @@ def _similar_clumps(clumps: DataFrame, radius: float, edits: int) -> DataFrame:
     If a name is cut into one piece more than there are edits, some piece stands unchanged in the other name,
     and near its old place (Li et al., "Pass-Join", 2011). Only clumps that share a block and a piece meet.
     """
-    length = F.length("name")
-    own_pieces = [_piece(length, number, edits) for number in range(edits + 1)]
-    pieces_of_shorter = [
-        _piece(length - shorter_by, number, edits, shift)
+    own_cuts = [(0, number, 0) for number in range(edits + 1)]
+    cuts_of_shorter = [
+        (shorter_by, number, shift)
         for shorter_by in range(edits + 1)
         for number in range(edits + 1)
         for shift in range(-number, number + 1)
         if abs(shorter_by - shift) <= edits - number
     ]
     side = radius * _CLUMP_SIDE * _CLUMPS_PER_BLOCK
-    columns = ["clump", "name", "anchor", "box"]
-    longer = clumps.select(
-        *columns,
-        geo.cube_of("anchor", side).alias("block"),
-        F.explode(F.array_distinct(F.array(*pieces_of_shorter))).alias("piece"),
-    )
-    shorter = clumps.withColumn("block", F.explode(geo.cubes_near(F.col("box"), radius, side))).select(
-        *(F.col(name).alias(f"other_{name}") for name in columns), "block", F.explode(F.array(*own_pieces)).alias("piece")
-    )
+    clumps = clumps.select("clump", "name", "anchor", "box")
+    longer = _with_pieces(clumps.withColumn("block", geo.cube_of("anchor", side)), cuts_of_shorter, edits)
+    reaching = clumps.withColumn("block", F.explode(geo.cubes_near(F.col("box"), radius, side)))
+    shorter = _with_pieces(reaching, own_cuts, edits)
+    shorter = shorter.withColumnsRenamed({name: f"other_{name}" for name in clumps.columns})
     return (
         tiled_join(longer, shorter, ["block", "piece"], "clump", "other_clump")
-        .where((length > F.length("other_name")) | (F.col("clump") > F.col("other_clump")))
+        .where((F.length("name") > F.length("other_name")) | (F.col("clump") > F.col("other_clump")))
         .where(geo.gap_between(F.col("box"), F.col("other_box")) <= radius)
         .where(F.levenshtein("name", "other_name", edits) >= 0)
         .drop("block", "piece", "name", "other_name")
@@ -98,7 +100,8 @@ def _in_different_clusters(pairs: DataFrame, clusters: DataFrame) -> DataFrame:
     for end, far_end in (("clump", "other_clump"), ("other_clump", "clump")):
         labels = clusters.select(F.col("node").alias(end), F.col("group_id").alias(f"{end}_cluster"))
         pairs = balanced_join(pairs, labels, [end], [far_end])
-    return materialize(pairs.where(F.coalesce("clump_cluster", "clump") != F.coalesce("other_clump_cluster", "other_clump")))
+    apart = F.coalesce("clump_cluster", "clump") != F.coalesce("other_clump_cluster", "other_clump")
+    return materialize(pairs.where(apart))
 
 
 def _touching(pairs: DataFrame, members: DataFrame, radius: float) -> DataFrame:

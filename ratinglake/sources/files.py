@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from ratinglake.entities import Entity
-from ratinglake.operators.csv_records import IS_RECORD, decode_csv, is_well_quoted
+from ratinglake.operators.csv_records import IS_RECORD, can_end_record, can_start_record, decode_csv, is_well_quoted
 from ratinglake.operators.json_records import IS_OBJECT, decode_records
 from ratinglake.operators.sequences import Sequences
 from ratinglake.operators.skew import balanced_join
@@ -90,18 +90,36 @@ def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Put together the records that span several physical lines.
+def _multi_line_spans(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line id of what look like records of several physical lines.
 
-    Only the first and the last line of such a record have an odd number of quotes, so those few lines
-    are paired off in order. If a stray quote upsets the pairing, the lines between a pair don't form a
-    record and stay separate, each to be parsed or set aside on its own.
+    Only those two lines have an odd number of quotes, so only such lines are sorted. Neighbours among them
+    are paired off from the front wherever one can start a record and the next can end it. A line with a stray
+    quote finds no partner, and the pairing starts afresh behind it.
     """
-    odd = lines.where(F.regexp_count("line", F.lit('"')) % 2 == 1).select("file_name", "line_id")
-    pairs = Sequences.of(odd, ["file_name"], ["line_id"]).with_position("place").with_next("closing").to_frame()
-    length = F.col("closing.line_id") - F.col("line_id") + 1
-    members = pairs.where((F.col("place") % 2 == 1) & (length <= MAX_LINES_PER_RECORD)).select(
-        F.col("line_id").alias("record_id"), F.explode(F.sequence("line_id", "closing.line_id")).alias("line_id")
+    line = _without_carriage_return()
+    odd = materialize(
+        lines.where(F.regexp_count("line", F.lit('"')) % 2 == 1).select(
+            "file_name", "line_id", can_start_record(line).alias("starts"), can_end_record(line).alias("ends")
+        )
+    )
+    is_near = F.col("next.line_id") - F.col("line_id") < MAX_LINES_PER_RECORD
+    fits_next = (F.col("starts") & F.col("next.ends") & is_near).eqNullSafe(True)
+    return (
+        Sequences.of(odd, ["file_name"], ["line_id"])
+        .with_position("place")
+        .with_next("next", "ends")
+        .with_last_match("misfit", ~fits_next, "place")
+        .to_frame()
+        .where((F.col("place") - F.zeroifnull("misfit.place")) % 2 == 1)
+        .select(F.col("line_id").alias("first"), F.col("next.line_id").alias("last"))
+    )
+
+
+def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Put together the records that span several physical lines. Lines that don't form one stay separate."""
+    members = _multi_line_spans(lines).select(
+        F.col("first").alias("record_id"), F.explode(F.sequence("first", "last")).alias("line_id")
     )
     records = materialize(
         lines.join(materialize(members), "line_id")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglake.operators.frames import matching
 from ratinglake.sources.tables import KeyedTable
 
 COUNTED = "counted"
@@ -20,9 +19,10 @@ class ReviewTotals:
     review's version in force is stored, so that it can be taken out again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, groups: Mapping[str, str], sums: list[str]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, groups: Mapping[str, str], sums: Sequence[str]) -> None:
         self.groups, self.sums = list(groups), ["reviews", *sums]
-        columns = ", ".join(f"{name} {kind}" for name, kind in {**groups, **dict.fromkeys(self.sums, "bigint")}.items())
+        types = {**groups, **dict.fromkeys(self.sums, "bigint")}
+        columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
         self.totals = KeyedTable(spark, f"{folder}/totals", columns, self.groups)
         self.versions = KeyedTable(
             spark, f"{folder}/versions", f"review_id string, seq bigint, {columns}", ["review_id"], ["seq"]
@@ -35,9 +35,8 @@ class ReviewTotals:
         true if the version belongs in the totals. Returns the groups that changed, with each sum as
         ``old_<name>`` and ``new_<name>``. Groups left without reviews are removed from the table.
         """
-        counts = F.col(COUNTED).eqNullSafe(True)
-        arriving = records.where(F.col("review_id").isNotNull()).withColumn("reviews", counts.cast("bigint"))
-        self.versions.upsert(arriving, batch)
+        reviews = F.col(COUNTED).eqNullSafe(True).cast("bigint")
+        self.versions.upsert(records.where(F.col("review_id").isNotNull()).withColumn("reviews", reviews), batch)
 
         changes = self._changes(batch)
         totals = changes.select(*self.groups, *(F.col(f"new_{name}").alias(name) for name in self.sums))
@@ -46,34 +45,29 @@ class ReviewTotals:
 
     def _changes(self, batch: int) -> DataFrame:
         moves = self._moves(batch).where(F.col("reviews") > 0)
-        stored = matching(self.totals.read(before=batch), moves, self.groups)
-        old = [F.sum(F.when(F.col("sign").isNull(), F.col(name)).otherwise(0)) for name in self.sums]
-        new = [F.sum(F.coalesce("sign", F.lit(1)) * F.col(name)) for name in self.sums]
-        old_names, new_names = ([f"{side}_{name}" for name in self.sums] for side in ("old", "new"))
+        stored = self.totals.lookup(moves.select(*self.groups), before=batch)
+        # A stored total has no sign. It is all of the old value, and the new one starts from it.
+        is_stored, sign = F.col("sign").isNull().cast("int"), F.coalesce("sign", F.lit(1))
+        old = {f"old_{name}": F.sum(is_stored * F.col(name)) for name in self.sums}
+        new = {f"new_{name}": F.sum(sign * F.col(name)) for name in self.sums}
         return (
             moves.unionByName(stored, allowMissingColumns=True)
             .groupBy(*self.groups)
-            .agg(*old, *new)
-            .toDF(*self.groups, *old_names, *new_names)
-            .where(F.array(*old_names) != F.array(*new_names))
+            .agg(*(total.alias(name) for name, total in (old | new).items()))
+            .where(F.array(*old) != F.array(*new))
         )
 
     def _moves(self, batch: int) -> DataFrame:
         """The contributions that the write brings (``sign`` 1) and those it displaces (``sign`` -1)."""
-        columns = [*self.groups, *self.sums]
-        arrived = self.versions.written_in(batch)
-        if not self.versions.is_written(before=batch):
-            return arrived.select(*columns, F.lit(1).alias("sign"))
 
         def move(sign: int) -> Column:
-            return F.struct(*columns, F.lit(sign).alias("sign"))
+            return F.struct(*self.groups, *self.sums, F.lit(sign).alias("sign"))
 
-        # The semi-join lets a small batch be broadcast, so the stored versions are scanned but not shuffled.
-        replaced = self.versions.read(before=batch).join(arrived, "review_id", "left_semi")
-        replaced = replaced.select("review_id", F.col("seq").alias("stored_seq"), move(-1).alias("out"))
+        arrived = self.versions.written_in(batch).select("review_id", "seq", move(1).alias("coming"))
+        stored = self.versions.lookup(arrived.select("review_id"), before=batch)
+        stored = stored.select("review_id", F.col("seq").alias("stored_seq"), move(-1).alias("going"))
         return (
-            arrived.select("review_id", "seq", move(1).alias("in"))
-            .join(replaced, "review_id", "left")
+            arrived.join(stored, "review_id", "left")
             .where(F.col("stored_seq").isNull() | (F.col("stored_seq") < F.col("seq")))
-            .select(F.inline(F.array_compact(F.array("in", "out"))))
+            .select(F.inline(F.array_compact(F.array("coming", "going"))))
         )

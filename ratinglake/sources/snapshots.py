@@ -123,7 +123,9 @@ class SnapshotFolder:
 
     def all_rows(self) -> DataFrame:
         """The rows of every complete snapshot, led by ``snapshot_label``."""
-        scans = [self._scan(folder).withColumn("snapshot_label", F.lit(label)) for label, folder in self.folders().items()]
+        scans = [
+            self._scan(folder).withColumn("snapshot_label", F.lit(label)) for label, folder in self.folders().items()
+        ]
         if not scans:
             raise MissingSnapshotError(self.path, None)
         rows = union_all(scans)

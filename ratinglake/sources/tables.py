@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ratinglake.operators.dedup import latest_per_key
-from ratinglake.operators.frames import union_all
+from ratinglake.operators.frames import matching, union_all
 from ratinglake.sources.folders import child_names, is_complete
 
 MAX_FOLDERS = 32
@@ -55,12 +55,20 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was ``before`` the write of that number."""
-        return self._combined(self._spans(before))
+        return self._from_stored(self._combined(self._spans(before)))
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that match a row of ``wanted``, whose columns are some or all of the table's keys.
+
+        Rows are picked out before the folders are combined. For a small ``wanted``, the table is therefore
+        scanned but not shuffled.
+        """
+        return self._from_stored(self._combined(self._spans(before), wanted))
 
     def written_in(self, batch: int) -> DataFrame:
-        """The rows of one write, as they were stored."""
+        """The rows that one write added."""
         attempts = [span for span in self._listed() if span.first == span.last == batch]
-        return self._combined([span for span in attempts if is_complete(self.spark, span.folder)])
+        return self._from_stored(self._combined([span for span in attempts if is_complete(self.spark, span.folder)]))
 
     def is_written(self, before: int | None = None) -> bool:
         return bool(self._spans(before))
@@ -101,6 +109,10 @@ class Table:
         """The rows of one write as they go into its folder."""
         return rows
 
+    def _from_stored(self, rows: DataFrame) -> DataFrame:
+        """Stored rows as readers see them."""
+        return rows
+
     def _fold(self, rows: DataFrame) -> DataFrame:
         """The rows of several folders as they would stand in one."""
         return rows
@@ -118,7 +130,7 @@ class Table:
                 before = span.first
         return spans[::-1]
 
-    def _combined(self, spans: Sequence[_Span]) -> DataFrame:
+    def _combined(self, spans: Sequence[_Span], wanted: DataFrame | None = None) -> DataFrame:
         if not spans:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}.")
@@ -128,6 +140,8 @@ class Table:
         folders = [span.folder for span in spans]
         # Spark discovers partitions below one root folder per scan.
         rows = union_all(map(reader.parquet, folders)) if self.partition_by else reader.parquet(*folders)
+        if wanted is not None:
+            rows = matching(rows, wanted)
         return self._fold(rows) if len(spans) > 1 else rows
 
     def _merge(self, spans: Sequence[_Span]) -> None:
@@ -136,7 +150,8 @@ class Table:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         if self.schema is not None:
-            rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema))
+            types = {field.name: field.dataType.simpleString() for field in self.schema}
+            rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()))
         folder = f"{self.path}/batches-{first:09d}-{last:09d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*self.partition_by).parquet(folder)
         if not is_complete(self.spark, folder):
@@ -168,8 +183,8 @@ class KeyedTable(Table):
         """Insert or replace rows. Those that meet ``delete_if`` remove their key instead."""
         self.append(rows if delete_if is None else rows.withColumn(_DELETED, delete_if.eqNullSafe(True)), batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return super().read(before).where(~F.col(_DELETED)).drop(_BATCH, _DELETED)
+    def _from_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_DELETED)).drop(_BATCH, _DELETED)
 
     def _to_stored(self, rows: DataFrame, batch: int) -> DataFrame:
         if _DELETED not in rows.columns:

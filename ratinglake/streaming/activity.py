@@ -30,8 +30,11 @@ class TrendingBusinesses(LiveReport):
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, min_reviews: int = 5) -> None:
         self.period_days, self.min_reviews = days, min_reviews
         figures = "business_id string, reviews bigint, last_review timestamp"
-        self.days = TotalsTable(spark, f"{folder}/days", f"day date, {figures}", {"reviews": F.sum, "last_review": F.max})
-        self.periods = KeyedTable(spark, f"{folder}/periods", f"period_start date, {figures}", ["period_start", "business_id"])
+        totals = {"reviews": F.sum, "last_review": F.max}
+        self.days = TotalsTable(spark, f"{folder}/days", f"day date, {figures}", totals)
+        self.periods = KeyedTable(
+            spark, f"{folder}/periods", f"period_start date, {figures}", ["period_start", "business_id"]
+        )
         super().__init__(folder, self.days, self.periods)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -41,10 +44,12 @@ class TrendingBusinesses(LiveReport):
         self.days.append(rows.withColumns({"reviews": F.lit(1), "last_review": F.col("review_ts")}), batch)
 
         reach = self.period_days - 1
-        touched = rows.groupBy("business_id").agg(F.date_sub(F.min("day"), reach).alias("first"), F.max("day").alias("last"))
+        touched = rows.groupBy("business_id").agg(
+            F.date_sub(F.min("day"), reach).alias("first"), F.max("day").alias("last")
+        )
         starts = F.sequence(F.greatest(F.date_sub("day", reach), "first"), F.least("day", "last"))
         periods = (
-            self.days.read()
+            self.days.lookup(rows.select("business_id"))
             .join(touched, "business_id")
             .where(F.col("day").between(F.col("first"), F.date_add("last", reach)))
             .withColumn("period_start", F.explode(starts))
@@ -76,13 +81,14 @@ class ReviewerSessions(LiveReport):
             rows.groupBy("user_id", F.floor(F.unix_seconds("review_ts") / self.gap_seconds).alias("slot"))
             .agg(F.min("review_ts").alias("start"), F.max("review_ts").alias("end"), F.count("*").alias("reviews"))
         )
-        stored = self.sessions.read(before=batch).join(rows.select("user_id").distinct(), "user_id", "left_semi")
+        stored = self.sessions.lookup(rows.select("user_id"), before=batch)
         stored = stored.toDF("user_id", "start", "end", "reviews")
         merged = self._merge(pieces.unionByName(stored, allowMissingColumns=True))
 
         # A grown session is written under its start, and the stored ones it swallowed are deleted.
         keys = F.explode(F.array_union(F.array("start"), "stored_starts"))
-        self.sessions.upsert(merged.withColumn("session_start", keys), batch, delete_if=F.col("session_start") != F.col("start"))
+        is_swallowed = F.col("session_start") != F.col("start")
+        self.sessions.upsert(merged.withColumn("session_start", keys), batch, delete_if=is_swallowed)
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """The sessions that contain a new piece. Stored spans are those without a ``slot``."""

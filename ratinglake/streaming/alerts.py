@@ -40,7 +40,7 @@ class NegativeStreakAlerts(LiveReport):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         # A stored streak goes in front as one review that weighs its length and arrived when it started.
-        carried = self.streaks.read(before=batch).join(rows.select("business_id").distinct(), "business_id", "left_semi")
+        carried = self.streaks.lookup(rows.select("business_id"), before=batch)
         carried = carried.withColumnsRenamed({"length": "negatives", "started_at": "arrived_at"})
 
         negatives = F.col("negatives")

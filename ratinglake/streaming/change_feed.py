@@ -35,7 +35,7 @@ class ChangeFeed(LiveReport):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         key, *values = self.entity.fields
-        stored = self.latest.read(before=batch).join(rows.select(key).distinct(), key, "left_semi")
+        stored = self.latest.lookup(rows.select(key), before=batch)
         versions = rows.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
         old, new = F.col("previous.new"), F.col("new")
         events = (

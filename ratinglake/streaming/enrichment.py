@@ -11,6 +11,7 @@ from ratinglake.functions.ratings import sentiment
 from ratinglake.functions.times import SECONDS_PER_DAY, seconds_between, within
 from ratinglake.operators.json_records import decode_records
 from ratinglake.operators.skew import balanced_join
+from ratinglake.scratch import materialize
 from ratinglake.session import cached
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.lake import Lake
@@ -80,18 +81,22 @@ class EarlyReviewMatch(LiveReport):
 
         # Only "ready" is final: a business record read later can end or shorten any other review's wait.
         unsettled = self.unsettled.read(before=batch).select(*rows.columns)
-        reopened = balanced_join(unsettled, arrivals.select("business_id").distinct(), ["business_id"], ["seq"], "left_semi")
-        reviews = rows.where(is_review).unionByName(reopened.withColumn("reopened", F.lit(True)), allowMissingColumns=True)
+        arrived_ids = arrivals.select("business_id").distinct()
+        reopened = balanced_join(unsettled, arrived_ids, ["business_id"], ["seq"], "left_semi")
+        reopened = reopened.withColumn("reopened", F.lit(True))
+        reviews = rows.where(is_review).unionByName(reopened, allowMissingColumns=True)
 
         status = F.col("status")
-        with cached(self._judge(reviews)) as judged:
+        with cached(self._judge(reviews, rows.select("business_id"))) as judged:
             self.matched.upsert(judged.where(status != "unmatched"), batch)
-            self.unsettled.upsert(judged.where((status != "ready") | F.col("reopened")), batch, delete_if=status == "ready")
+            is_final = status == "ready"
+            self.unsettled.upsert(judged.where(~is_final | F.col("reopened")), batch, delete_if=is_final)
 
-    def _judge(self, reviews: DataFrame) -> DataFrame:
+    def _judge(self, reviews: DataFrame, business_ids: DataFrame) -> DataFrame:
         is_ready = F.col("known_since") <= F.col("arrived_at")
         in_time = within("arrived_at", "known_since", self.patience_seconds)
-        return balanced_join(reviews, self.known_since.read(), ["business_id"], ["seq"]).withColumns(
+        known_since = materialize(self.known_since.lookup(business_ids))
+        return balanced_join(reviews, known_since, ["business_id"], ["seq"]).withColumns(
             {
                 "status": F.when(is_ready, "ready").when(in_time, "waited").otherwise("unmatched"),
                 "wait_seconds": F.when(is_ready, 0).when(in_time, seconds_between("arrived_at", "known_since")),

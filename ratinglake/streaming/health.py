@@ -32,7 +32,8 @@ class TopicHealth(LiveReport):
     """Traffic, redelivery and undecodable messages per topic and hour of sending."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.seen = Table(spark, f"{folder}/seen", "topic string, hour bigint, topic_partition int, topic_offset bigint")
+        position = "topic string, hour bigint, topic_partition int, topic_offset bigint"
+        self.seen = Table(spark, f"{folder}/seen", position)
         schema = ", ".join(["topic string", "hour_start timestamp", *(f"{name} bigint" for name in METRICS)])
         self.hours = TotalsTable(spark, f"{folder}/hours", schema, METRICS)
         super().__init__(folder, self.seen, self.hours)

@@ -84,7 +84,8 @@ class _Maker:
             return self.pick([None, "{}", *BAD_JSON])
         record = self.record(entity)
         name = self.pick(entity.fields)
-        record[self.pick([name, name, name.title(), "extra"])] = self.pick([5.0, 4.5, 3e9, "7", True, [1], {"a": 1}, NAN])
+        odd_value = self.pick([5.0, 4.5, 3e9, "7", True, [1], {"a": 1}, NAN])
+        record[self.pick([name, name, name.title(), "extra"])] = odd_value
         fields = self.random.sample(list(record.items()), len(record) - self.pick([0, 0, 1]))
         return json.dumps(dict(fields), ensure_ascii=self.pick([True, False]))
 
@@ -110,7 +111,8 @@ class _Maker:
             file_number = line_id % 2
             header = [entity.fields, ["extra", *reversed(entity.fields[:2] + entity.fields[3:])]][file_number]
             line = self.json_text(entity) if entity == REVIEW else self.csv_text(entity, header)
-            made.append({"line_id": 2 * line_id - 9, "file_name": f"f{file_number}", "header": ",".join(header), "line": line})
+            place = {"line_id": 2 * line_id - 9, "file_name": f"f{file_number}"}
+            made.append({**place, "header": ",".join(header), "line": line})
         return made
 
     def csv_text(self, entity: Entity, header: list[str]) -> str | None:

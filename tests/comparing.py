@@ -53,7 +53,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:

@@ -42,7 +42,8 @@ def test_stage_by_stage(spark, command, tmp_path):
     command(load, "2024-01-03")
     command("restore user --snapshots @snapshots --topic @topic --table @restored --real-friends")
     for table in ("dim_user", "restored"):
-        assert_same_rows(Table(spark, str(tmp_path / table)).read().select("user_id", "friends_count"), [("u1", 2), ("u2", 0)])
+        stored = Table(spark, str(tmp_path / table)).read()
+        assert_same_rows(stored.select("user_id", "friends_count"), [("u1", 2), ("u2", 0)])
 
 
 def test_a_whole_lake(spark, command, tmp_path):
@@ -54,7 +55,8 @@ def test_a_whole_lake(spark, command, tmp_path):
     counts = spark.read.parquet(str(tmp_path / "counts")).drop("snapshot_label")
     assert_same_rows(counts, [("dim_business", 1, 0, 1), ("dim_user", 2, 1, 1), ("fact_review", 2, 1, 1)])
 
-    command("sql --lake @lake --output @answer", "SELECT review_id, category FROM fact_review JOIN dim_business USING (business_id)")
+    statement = "SELECT review_id, category FROM fact_review JOIN dim_business USING (business_id)"
+    command("sql --lake @lake --output @answer", statement)
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [("r1", "Tea")])
 
 

@@ -124,7 +124,8 @@ def test_unusable_business_messages_replace_nothing(spark, tmp_path, require_cat
 
 def test_every_record_is_published_and_later_ones_get_later_offsets(spark, tmp_path):
     lake, header = Lake(spark, str(tmp_path)), "business_id,name"
-    lines = frame(spark, [(n, "f.csv", header, line) for n, line in enumerate(["1,a", "2,b", "3,c,d", ""])], LINE_SCHEMAS["csv"])
+    texts = ["1,a", "2,b", "3,c,d", ""]
+    lines = frame(spark, [(n, "f.csv", header, text) for n, text in enumerate(texts)], LINE_SCHEMAS["csv"])
     publish_to_lake(lines, BUSINESS, lake)
     assert_same_rows(Table(spark, lake.quarantine("business_lines")).read(), [("f.csv", 2, "3,c,d")])
     sent = publish_to_lake(lines, BUSINESS, lake).read().orderBy("topic_offset").collect()
@@ -142,7 +143,8 @@ def test_kafka_locations_and_rows(spark):
     assert (topic.name, topic.settings(failOnDataLoss="true")) == ("users", settings)
 
     outgoing = frame(spark, [("k", b"2", 2), ("k", b"1", 1)], "key string, payload binary, sequence bigint")
-    assert [row.asDict() for row in to_kafka_rows(outgoing).collect()] == [{"key": "k", "value": value} for value in (b"1", b"2")]
+    sent = [row.asDict() for row in to_kafka_rows(outgoing).collect()]
+    assert sent == [{"key": "k", "value": b"1"}, {"key": "k", "value": b"2"}]
 
     incoming = frame(spark, [(b"1", 0, 7, START)], "value binary, partition int, offset bigint, timestamp timestamp")
     assert from_kafka_rows(incoming).schema == ENVELOPE

@@ -9,7 +9,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratinglake.entities import BUSINESS, REVIEW
@@ -25,7 +24,7 @@ SCHEMA = "id int, text string, number double"
 
 
 def random_texts(count: int) -> list[str]:
-    pieces = ["a", " ", ",", '"', '""', "\\", "\n", "\r", "\r\n", "\t", "#", "é", "😀", "\u2028", "null", "NaN", "\\N", "'"]
+    pieces = [*"a ,\"'\\\n\r\t#é😀 ", '""', "\r\n", "null", "NaN", "\\N"]
     generator = random.Random(5)
     return [*pieces, *("".join(generator.choices(pieces, k=generator.randint(2, 6))) for _ in range(count))]
 
@@ -106,12 +105,14 @@ def test_csv_cells_are_found_by_header_name(spark):
         ("id,text", '1,"a'): (False, None, None, None),
     }
     rows = frame(spark, list(cases), "header string, line string")
-    assert_same_rows(decode_csv(rows, "line", "header", StructType.fromDDL(SCHEMA)).drop("header", "line"), cases.values())
+    decoded = decode_csv(rows, "line", "header", StructType.fromDDL(SCHEMA))
+    assert_same_rows(decoded.drop("header", "line"), cases.values())
 
 
 def test_csv_files_are_split_without_breaking_quoted_cells(spark, tmp_path, at_both_sizes):
     names = random_texts(300)
-    for number, (header, ending) in enumerate([(["business_id", "name"], "\r\n"), (["name", "x", "business_id"], "\n")]):
+    layouts = [(["business_id", "name"], "\r\n"), (["name", "x", "business_id"], "\n")]
+    for number, (header, ending) in enumerate(layouts):
         with open(tmp_path / f"{number}.csv", "w", newline="", encoding="utf-8-sig") as file:
             writer = csv.DictWriter(file, header, lineterminator=ending, quoting=csv.QUOTE_ALL)
             writer.writeheader()
@@ -126,14 +127,14 @@ def test_csv_files_are_split_without_breaking_quoted_cells(spark, tmp_path, at_b
 
 
 def test_a_stray_quote_does_not_swallow_later_records(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('business_id,name\nb1,"stray\nb2,NA\n\nb3,"also, stray\nb4,last')
+    (tmp_path / "a.csv").write_text('business_id,name\nb1,"stray\nb2,NA\n\nb3,"a"b\nb4,"last\none"')
     parsed = parse_lines(scan_lines(spark, str(tmp_path), BUSINESS), BUSINESS, null_values=["NA"])
     assert [tuple(row) for row in parsed.orderBy("line_id").select("status", "business_id", "name").collect()] == [
         ("malformed", None, None),
         ("parsed", "b2", None),
         ("blank", None, None),
         ("malformed", None, None),
-        ("parsed", "b4", "last"),
+        ("parsed", "b4", "last\none"),
     ]
 
 

@@ -51,7 +51,8 @@ def test_doubles_must_be_finite(spark, either_ansi_mode):
 
 
 def test_decimals_go_half_away_from_zero(spark, either_ansi_mode):
-    cases = {3.91: Decimal("3.91"), 1.125: Decimal("1.13"), -1.125: Decimal("-1.13"), 9.996: None, NAN: None, None: None}
+    cases = {3.91: Decimal("3.91"), 1.125: Decimal("1.13"), -1.125: Decimal("-1.13")}
+    cases |= dict.fromkeys([9.996, NAN, None])
     check(spark, lambda value: numbers.to_decimal(value, USER_STARS), "double", cases)
 
 
@@ -91,7 +92,8 @@ def test_only_real_times_in_the_exact_format_are_parsed(spark, at_both_sizes):
 def test_calendar_arithmetic_is_in_utc(spark, at_both_sizes):
     moments = [times.utc("2023-12-31 23:59:58"), times.utc("1969-12-31 23:30:00.5")]
     assert evaluate(spark, times.utc_date, "timestamp", moments) == [date(2023, 12, 31), date(1969, 12, 31)]
-    assert [hour.time().isoformat() for hour in evaluate(spark, times.utc_hour, "timestamp", moments)] == ["23:00:00"] * 2
+    hours = [datetime(2023, 12, 31, 23), datetime(1969, 12, 31, 23)]
+    assert evaluate(spark, times.utc_hour, "timestamp", moments) == hours
     assert evaluate(spark, times.snapshot_label, "timestamp", moments) == [times.label_of(moment) for moment in moments]
 
 

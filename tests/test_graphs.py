@@ -26,7 +26,8 @@ def network_of(spark, friends: dict[str, list[str] | None]) -> FriendNetwork:
 
 
 def links_of(friends: dict[str, list[str] | None]) -> set[tuple[str, str]]:
-    return {(user, other) for user, listed in friends.items() for other in listed or [] if other in friends and other != user}
+    named = {(user, other) for user, listed in friends.items() for other in listed or []}
+    return {(user, other) for user, other in named if other in friends and other != user}
 
 
 def flood_fill(nodes, links) -> list[tuple]:
@@ -100,8 +101,9 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def metres_between(one: dict, other: dict) -> float:
-    lat, lon, other_lat, other_lon = (math.radians(row[name]) for row in (one, other) for name in ("latitude", "longitude"))
-    haversine = math.sin((lat - other_lat) / 2) ** 2 + math.cos(lat) * math.cos(other_lat) * math.sin((lon - other_lon) / 2) ** 2
+    lat, other_lat = math.radians(one["latitude"]), math.radians(other["latitude"])
+    half_turn = math.radians(one["longitude"] - other["longitude"]) / 2
+    haversine = math.sin((lat - other_lat) / 2) ** 2 + math.cos(lat) * math.cos(other_lat) * math.sin(half_turn) ** 2
     return 2 * 6_371_000 * math.asin(math.sqrt(haversine))
 
 
@@ -113,7 +115,8 @@ def scattered_listings(seed: int) -> list[dict]:
     for _ in range(150):
         name = "".join(generator.choices("abÉ😀", k=generator.choice([1, 2, 3, 5, 6, 7, 8, 9])))
         places.append((name, jitter(-0.002, 0.002), generator.choice([-1, 1]) * jitter(179.998, 180)))
-    places += [(generator.choice(["Pole", " POLE ", "Polar"]), jitter(89.997, 90), jitter(-180, 180)) for _ in range(30)]
+    for _ in range(30):
+        places.append((generator.choice(["Pole", " POLE ", "Polar"]), jitter(89.997, 90), jitter(-180, 180)))
     for step in range(60):
         places += [("Kiosk", 40 + 0.00115 * step + jitter(0, 0.0004), 7 + jitter(0, 0.0004)) for _ in range(4)]
     return [

@@ -189,12 +189,20 @@ def test_a_planted_ring_tops_the_suspicion_scores(spark, at_both_sizes):
     ]
     visits += [(user, target, 100 * target, 5) for user in ring for target in range(3)] + [("one_off", 1, 3, 1)]
     reviews = [
-        {"user_id": user, "business_id": f"id{business}", "date": f"{date(2022, 1, 1) + timedelta(day)} 12:00:00", "stars": stars}
+        {
+            "user_id": user,
+            "business_id": f"id{business}",
+            "date": f"{date(2022, 1, 1) + timedelta(day)} 12:00:00",
+            "stars": stars,
+        }
         for user, business, day, stars in visits
     ]
-    users = [{"user_id": user, "friends": ",".join(generator.sample(group, 4))} for group in (honest, ring) for user in group]
+    users = [
+        {"user_id": user, "friends": ",".join(generator.sample(group, 4))} for group in (honest, ring) for user in group
+    ]
     network = FriendNetwork.of(records(spark, USER, users))
-    scores = suspicion_scores(records(spark, REVIEW, reviews), records(spark, BUSINESS, [{"state": "PA"}] * 25), network)
+    businesses = records(spark, BUSINESS, [{"state": "PA"}] * 25)
+    scores = suspicion_scores(records(spark, REVIEW, reviews), businesses, network)
 
     result = scores.toPandas().sort_values("score", ascending=False)
     assert set(result.user_id) == {*honest, *ring, "one_off"} and result.score.between(0, 1).all()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratinglake.operators.changes import apply_changes, capture_changes
 from ratinglake.operators.dedup import count_duplicates, latest_per_key
 from ratinglake.operators.sequences import Sequences
-from ratinglake.operators.skew import Salting, balanced_join, tiled_join, will_broadcast
+from ratinglake.operators.skew import Salting, balanced_join, fits_broadcast, tiled_join
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 
@@ -20,7 +20,8 @@ from tests.comparing import assert_same_rows
 def lopsided(spark):
     generator = random.Random(3)
     keys = generator.choices(["hot", None, *"abcdefghij"], [40, 20, *[1] * 10], k=300)
-    return frame(spark, [(key, n, generator.randrange(9)) for n, key in enumerate(keys)], "key string, n int, value int")
+    rows = [(key, n, generator.randrange(9)) for n, key in enumerate(keys)]
+    return frame(spark, rows, "key string, n int, value int")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -41,7 +42,7 @@ def test_salting_splits_hot_and_null_keys(lopsided, as_if_large):
 
 
 def test_only_small_frames_count_as_broadcast(spark):
-    assert will_broadcast(spark.range(10)) and not will_broadcast(spark.range(10**9))
+    assert fits_broadcast(spark.range(10)) and not fits_broadcast(spark.range(10**9))
 
 
 def test_tiled_join_finds_every_match_once(lopsided, at_both_sizes):
@@ -83,11 +84,14 @@ def test_sequences_cut_large_groups(lopsided, as_if_large):
 
 
 def test_latest_row_is_taken_whole(spark):
-    rows = frame(spark, [("a", 1, "x"), ("a", 2, None), (None, 3, "y"), (None, 4, "z")], "key string, seq int, v string")
+    versions = [("a", 1, "x"), ("a", 2, None), (None, 3, "y"), (None, 4, "z")]
+    rows = frame(spark, versions, "key string, seq int, value string")
     assert_same_rows(latest_per_key(rows, ["key"], ["seq"]), [("a", 2, None), (None, 4, "z")])
 
 
-@pytest.mark.parametrize(("keys", "expected"), [(["a", None], (2, 2, False)), ([None, None], (2, 1, True)), ([], (0, 0, False))])
+@pytest.mark.parametrize(
+    ("keys", "expected"), [(["a", None], (2, 2, False)), ([None, None], (2, 1, True)), ([], (0, 0, False))]
+)
 def test_null_keys_are_duplicates_of_each_other(spark, keys, expected):
     assert_same_rows(count_duplicates(frame(spark, zip(keys), "key string"), "key"), [expected])
 

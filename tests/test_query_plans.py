@@ -34,7 +34,9 @@ def test_sentiment_reads_only_its_columns_and_drops_old_versions_before_the_shuf
 
 
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, sample_dir, plan_of):
-    assert plan_of(unusable_messages(Dataset(spark, sample_dir).messages(REVIEW), REVIEW)).count("from_json(") == 1
+    plan = plan_of(unusable_messages(Dataset(spark, sample_dir).messages(REVIEW), REVIEW))
+    # The second is the syntax check, which runs only for payloads in which the first met an error.
+    assert re.findall(r"from_json\(StructField\((\w+)", plan) == ["items", "error"]
 
 
 def test_time_and_snapshot_filters_reach_the_scan(spark, sample_dir, plan_of):
@@ -52,7 +54,13 @@ def test_large_dimensions_are_salted_and_never_broadcast(spark, awkward_dir, as_
 
 @pytest.mark.parametrize(
     "name",
-    ["nearby_competitors", "approx_category_audience_overlap", "category_pairs", "review_business_as_of", "source_file_audit"],
+    [
+        "approx_category_audience_overlap",
+        "category_pairs",
+        "nearby_competitors",
+        "review_business_as_of",
+        "source_file_audit",
+    ],
 )
 def test_no_cross_joins_or_python_workers(spark, awkward_dir, as_if_large, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(JOBS[name](spark, awkward_dir)))

@@ -30,8 +30,10 @@ def test_distinct_users_at_every_grain(data):
     for user, business, day in rows_of(dated(data.reviews()).select("user_id", "business_id", "review_date")):
         state, month = states.get(business), day.replace(day=1)
         if user is not None:
-            for group in [("state_month", state, month), ("state", state, None), ("month", None, month), ("total", None, None)]:
-                exact[group].add(user)
+            exact["state_month", state, month].add(user)
+            exact["state", state, None].add(user)
+            exact["month", None, month].add(user)
+            exact["total", None, None].add(user)
     estimates = {row[:3]: row[3] for row in rows_of(sketches.approx_distinct_reviewers(data.spark, data.folder))}
     assert estimates == {group: pytest.approx(len(users), rel=0.04) for group, users in exact.items()}
 
@@ -39,7 +41,8 @@ def test_distinct_users_at_every_grain(data):
 def test_lag_quantiles_have_nearly_the_right_rank(data):
     first_seqs = data.records(REVIEW).dropna(subset="review_id").groupBy("review_id").agg(F.min("seq").alias("seq"))
     lags = defaultdict(list)
-    for arrived, written in rows_of(dated(data.records(REVIEW)).join(first_seqs, "seq").select("arrived_at", "review_ts")):
+    first_rows = dated(data.records(REVIEW)).join(first_seqs, "seq")
+    for arrived, written in rows_of(first_rows.select("arrived_at", "review_ts")):
         lags[arrived.date().replace(day=1)].append((arrived - written).total_seconds() // 1)
 
     estimates = rows_of(sketches.approx_arrival_lag_quantiles(data.spark, data.folder))
