@@ -25,6 +25,7 @@ from ratinglake.sources.entity_tables import EntityTable, open_entity_table
 from ratinglake.sources.files import scan_lines
 from ratinglake.sources.lake import Lake
 from ratinglake.sources.snapshots import FORMATS, MissingSnapshotError, SnapshotFiles, SnapshotFolder
+from ratinglake.sources.tables import Table
 from ratinglake.sources.topics import open_topic
 from ratinglake.sources.warehouse import open_warehouse_table
 from ratinglake.streaming.consumers import BatchRejectingConsumer, Consumer
@@ -58,7 +59,7 @@ ARGUMENTS = {
     "--topic": dict(required=True, help="a folder, or kafka://HOST:PORT/NAME"),
     "--brokers": dict(help="Kafka's HOST:PORT list; without it, the lake's topic folders are read"),
     "--option": dict(type=_setting, action="append", default=[], help="NAME=VALUE for the topic's connector"),
-    "--table": dict(required=True, help="the keyed table's folder"),
+    "--table": dict(required=True, help="the table's folder"),
     "--checkpoint": dict(required=True, help="the folder of this consumer's saved progress"),
     "--quarantine": dict(required=True, help="the folder for what is set aside"),
     "--snapshots": dict(required=True, help="the folder of the table's snapshots"),
@@ -151,10 +152,14 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a keyed table as one folder, and print the folders that may then be expired."""
-    table = open_entity_table(spark, args.table, args.entity)
-    table.compact()
-    print(*table.superseded_folders(), sep="\n")
+    """Rewrite a keyed table as one folder, which makes it faster to read."""
+    open_entity_table(spark, args.table, args.entity).compact()
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of any stored table that its readers no longer use."""
+    for folder in Table(spark, args.table).superseded_folders():
+        print(folder)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -182,6 +187,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     flow: f"--sources --lake --time --output {_RULES}",
     restore: f"entity --snapshots --topic --table --format --option {_RULES}",
     compact: "entity --table",
+    superseded: "--table",
     sql: "statement --lake --output",
     run: "job --data --root --interval --output",
 }

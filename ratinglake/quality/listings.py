@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratinglake.functions import geo
 from ratinglake.functions.text import comparable_name
 from ratinglake.operators.graphs import connected_components
-from ratinglake.operators.skew import balanced_join, tiled_join
+from ratinglake.operators.skew import balanced_join, hot_key_rows, tiled_join
 from ratinglake.scratch import materialize
 from ratinglake.sources.dataset import Dataset
 
@@ -36,6 +36,7 @@ def listing_clusters(businesses: DataFrame, metres: float = 100.0, edits: int =
             F.min("business_id").alias("clump"),
             F.min_by("point", "business_id").alias("anchor"),
             geo.bounding_box("point").alias("box"),
+            F.count("*").alias("size"),
         )
     )
     members = balanced_join(listings, clumps, ["name", "cube"], ["business_id"], "inner")
@@ -43,12 +44,15 @@ def listing_clusters(businesses: DataFrame, metres: float = 100.0, edits: int =
 
     candidates = materialize(_similar_clumps(clumps, radius, edits))
     is_certain = geo.chord_between("anchor", "other_anchor") <= radius
-    certain = stars.union(candidates.where(is_certain).select("clump", "other_clump"))
-    clusters = connected_components(certain.toDF("node", "neighbour"))
-
-    doubtful = candidates.where(~is_certain)
-    if not doubtful.isEmpty():
-        bridges = _touching(_in_different_clusters(doubtful, clusters), members, radius)
+    is_cheap = F.col("size").cast("double") * F.col("other_size") <= hot_key_rows(businesses.sparkSession)
+    links = stars.union(candidates.where(is_certain).select("clump", "other_clump"))
+    links = links.union(_touching(candidates.where(~is_certain & is_cheap), members, radius))
+    clusters = connected_components(links.toDF("node", "neighbour"))
+
+    # Two large clumps are compared point by point only if nothing else has connected them.
+    costly = candidates.where(~is_certain & ~is_cheap)
+    if not costly.isEmpty():
+        bridges = _touching(_in_different_clusters(costly, clusters), members, radius)
         clusters = connected_components(bridges.union(clusters.select("node", "group_id")).toDF("node", "neighbour"))
     return clusters.toDF("business_id", "cluster_id", "cluster_size")
 
@@ -81,7 +85,7 @@ def _similar_clumps(clumps: DataFrame, radius: float, edits: int) -> DataFrame:
         if abs(shorter_by - shift) <= edits - number
     ]
     side = radius * _CLUMP_SIDE * _CLUMPS_PER_BLOCK
-    clumps = clumps.select("clump", "name", "anchor", "box")
+    clumps = clumps.select("clump", "name", "anchor", "box", "size")
     longer = _with_pieces(clumps.withColumn("block", geo.cube_of("anchor", side)), cuts_of_shorter, edits)
     reaching = clumps.withColumn("block", F.explode(geo.cubes_near(F.col("box"), radius, side)))
     shorter = _with_pieces(reaching, own_cuts, edits)
@@ -106,12 +110,13 @@ def _in_different_clusters(pairs: DataFrame, clusters: DataFrame) -> DataFrame:
 
 def _touching(pairs: DataFrame, members: DataFrame, radius: float) -> DataFrame:
     """The pairs of clumps that have two points within ``radius``. Only their facing edges are compared."""
-    points = members.select("clump", "point").distinct()
+    points = members.select("clump", "point", "business_id")
     pair = ["clump", "other_clump"]
 
     def facing(own: str, opposite_box: str, name: str) -> DataFrame:
-        near = balanced_join(points.toDF(own, name), pairs, [own], [name], "inner")
-        return near.where(geo.gap_between(geo.box_of(name), F.col(opposite_box)) <= radius).select(*pair, name)
+        near = balanced_join(points.toDF(own, name, "business_id"), pairs, [own], ["business_id"], "inner")
+        in_reach = geo.gap_between(geo.box_of(name), F.col(opposite_box)) <= radius
+        return materialize(near.where(in_reach).select(*pair, name).distinct())
 
     sides = facing("clump", "other_box", "point"), facing("other_clump", "box", "other_point")
     close = tiled_join(*sides, pair, "point", "other_point").where(geo.chord_between("point", "other_point") <= radius)

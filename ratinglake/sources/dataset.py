@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from ratinglake.entities import BUSINESS, REVIEW, USER, Entity
 from ratinglake.operators.dedup import current_rows
-from ratinglake.sources.topics import ENVELOPE, stream_parquet
+from ratinglake.sources.topics import ENVELOPE, batch_size_limit, stream_parquet
 
 MAX_STATE_NAMES = 1_000
 
@@ -53,14 +53,20 @@ class Dataset:
         return self._read(f"{entity.name}_messages", ENVELOPE)
 
     def message_stream(self, entity: Entity) -> DataFrame:
-        return stream_parquet(self.spark, self.path(f"{entity.name}_messages"), ENVELOPE)
+        return stream_parquet(self.spark, self.path(f"{entity.name}_messages"), ENVELOPE, batch_size_limit(self.spark))
 
     def records(self, entity: Entity) -> DataFrame:
         """Every version of the entity that was ever received, typed but unchecked."""
         return self._read(f"{entity.name}_records", record_schema(entity))
 
-    def record_stream(self, entity: Entity) -> DataFrame:
-        return stream_parquet(self.spark, self.path(f"{entity.name}_records"), record_schema(entity))
+    def record_stream(self, entity: Entity, in_seq_order: bool = False) -> DataFrame:
+        """The records as a stream.
+
+        Stored files are in no particular order. With ``in_seq_order``, a micro-batch therefore takes all
+        files that have arrived, so that it holds no row older than those of the batch before.
+        """
+        options = {} if in_seq_order else batch_size_limit(self.spark)
+        return stream_parquet(self.spark, self.path(f"{entity.name}_records"), record_schema(entity), options)
 
     def current(self, entity: Entity) -> DataFrame:
         """The latest version of every record that has an id."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,10 +96,15 @@ class Table:
         self._merge(self._spans())
 
     def compact_recent(self, max_folders: int = MAX_FOLDERS) -> None:
-        """Once there are too many folders, merge all but the first, which holds the bulk of the table."""
+        """Once there are too many folders, merge the recent ones.
+
+        The first folder, often a large initial load, is left alone. So is any that holds more writes than all
+        later ones together, which keeps the number of times a row is rewritten logarithmic.
+        """
         spans = self._spans()
         if len(spans) > max_folders:
-            self._merge(spans[1:])
+            end = spans[-1].last
+            self._merge(list(dropwhile(lambda span: span.last - span.first >= end - span.last, spans[1:])))
 
     def superseded_folders(self) -> list[str]:
         """The folders that reads of the current table no longer use, for a retention job to expire."""

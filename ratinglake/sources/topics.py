@@ -29,6 +29,14 @@ POSITION = ("topic_partition", "topic_offset")
 # Of two messages about one record, the greater in these columns is the newer.
 MESSAGE_ORDER = ("sent_at", *POSITION)
 
+BATCH_BYTES_SETTING = "spark.ratinglake.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 500 * 2**30
+
+
+def batch_size_limit(spark: SparkSession) -> dict[str, str]:
+    """The file stream option that works off a backlog in steps, each cached and committed by itself."""
+    return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))}
+
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
@@ -83,7 +91,8 @@ class FolderTopic:
         """All messages, past and future, as a stream. A consumer may start before the producer."""
         if not exists(self.spark, self.path):
             make_folder(self.spark, self.path)
-        return stream_parquet(self.spark, self.path, ENVELOPE, self.options)
+        limit = {} if "maxFilesPerTrigger" in self.options else batch_size_limit(self.spark)
+        return stream_parquet(self.spark, self.path, ENVELOPE, {**limit, **self.options})
 
 
 @dataclass(frozen=True)

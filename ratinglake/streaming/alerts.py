@@ -75,4 +75,4 @@ def stream_negative_streak_alerts(
 ) -> DataFrame:
     """Alert as soon as a business receives three negative reviews in a row."""
     alerts = NegativeStreakAlerts(spark, Lake.at(spark, root).stream("negative_streak_alerts"))
-    return alerts.run(Dataset(spark, data_dir).record_stream(REVIEW), interval)
+    return alerts.run(Dataset(spark, data_dir).record_stream(REVIEW, in_seq_order=True), interval)

@@ -64,4 +64,4 @@ def stream_change_feed(
 ) -> DataFrame:
     """Emit an event whenever an arriving business record really changes the keyed table."""
     feed = ChangeFeed(spark, Lake.at(spark, root).stream("change_feed"), BUSINESS)
-    return feed.run(Dataset(spark, data_dir).record_stream(BUSINESS), interval)
+    return feed.run(Dataset(spark, data_dir).record_stream(BUSINESS, in_seq_order=True), interval)

@@ -64,4 +64,4 @@ def stream_review_dedup(
 ) -> DataFrame:
     """Drop the reviews that are resent within a day, while letting real edits through."""
     resends = ResendFilter(spark, Lake.at(spark, root).stream("review_dedup"))
-    return resends.run(Dataset(spark, data_dir).record_stream(REVIEW), interval)
+    return resends.run(Dataset(spark, data_dir).record_stream(REVIEW, in_seq_order=True), interval)

@@ -48,8 +48,8 @@ COUNTS = [None, -1, 0, 0, 1, 2, 7, 2**31 - 1]
 
 
 class _Maker:
-    def __init__(self) -> None:
-        self.random = random.Random(11)
+    def __init__(self, seed: int) -> None:
+        self.random = random.Random(seed)
         self.pick = self.random.choice
 
     def moment(self):
@@ -161,9 +161,9 @@ class _Maker:
         return made + made[::4]
 
 
-def write_awkward_folder(folder: Path, empty: bool = False) -> str:
+def write_awkward_folder(folder: Path, empty: bool = False, seed: int = 11) -> str:
     """Write each table as a folder of three files in no order, or with ``empty`` as files without rows."""
-    maker = _Maker()
+    maker = _Maker(seed)
     tables = {
         "snapshot_entries": ([row for entity in ENTITIES for row in maker.entries(entity)], ENTRY_SCHEMA),
         "table_changes": (maker.changes(40), CHANGE_SCHEMA),

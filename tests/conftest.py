@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from ratinglake.operators.skew import HOT_KEY_ROWS_SETTING
 from ratinglake.session import build_session
+from ratinglake.sources.topics import BATCH_BYTES_SETTING
 from tests.awkward import write_awkward_folder
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -19,6 +20,7 @@ pytest.register_assert_rewrite("tests.comparing")
 # Makes tiny data take the ways meant for huge data, in a time zone that is off by a fraction of an hour.
 LARGE_CLUSTER_SETTINGS = {
     HOT_KEY_ROWS_SETTING: "3",
+    BATCH_BYTES_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }

@@ -46,7 +46,7 @@ def test_stage_by_stage(spark, command, tmp_path):
         assert_same_rows(stored.select("user_id", "friends_count"), [("u1", 2), ("u2", 0)])
 
 
-def test_a_whole_lake(spark, command, tmp_path):
+def test_a_whole_lake(spark, command, tmp_path, capsys):
     command("flow --sources @in --lake @lake --time 2024-01-01 --output @summary")
     assert_same_rows(spark.read.parquet(str(tmp_path / "summary")), [("Pennsylvania", 2, 1, 1, 3.5)])
 
@@ -55,6 +55,9 @@ def test_a_whole_lake(spark, command, tmp_path):
     counts = spark.read.parquet(str(tmp_path / "counts")).drop("snapshot_label")
     assert_same_rows(counts, [("dim_business", 1, 0, 1), ("dim_user", 2, 1, 1), ("fact_review", 2, 1, 1)])
 
+    command("superseded --table @lake/warehouse/dim_user")
+    assert "dim_user/batches-000000000-000000000-" in capsys.readouterr().out
+
     statement = "SELECT review_id, category FROM fact_review JOIN dim_business USING (business_id)"
     command("sql --lake @lake --output @answer", statement)
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [("r1", "Tea")])
