@@ -1,4 +1,13 @@
-"""Businesses that are reviewed by the same people."""
+"""Businesses that are reviewed by the same people.
+
+Pairing up the businesses of each user is hopeless for users who review nearly everything. Two exact
+shortcuts keep such users from forming any pairs, while they still count in every pair's overlap:
+
+* Two businesses with three users in common still have one after each sets its two most active users aside
+  (the prefix filter of Chaudhuri et al., 2006).
+* The most *prolific* users of all become the bits of a mask. Businesses that share nobody else differ only
+  in mask and audience size, so only the smallest few of each mask can be anybody's best match.
+"""
 
 from __future__ import annotations
 
@@ -6,51 +15,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.operators.dedup import top_per_key
-from ratinglake.operators.skew import balanced_join, tiled_join
+from ratinglake.operators.skew import balanced_join, hot_pairing_rows, spread, tiled_join
 from ratinglake.scratch import materialize
 from ratinglake.sources.dataset import Dataset
 
+MASK_BITS = 63
+
 _PAIR = ["business_id", "other_business_id"]
+_SHARED = "shared_reviewers"
 
 
 def similar_audiences(reviews: DataFrame, places: int = 10, min_shared: int = 3) -> DataFrame:
-    """For each business, the others with the highest Jaccard similarity of audience. Exact."""
+    """For each business, the others with the highest Jaccard similarity of audience."""
+    visits = _ranked_visits(reviews)
+    profiles = _profiles(visits, min_shared)
+
+    either_way = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR)
+    pairs = _pairs_through_ordinary_users(visits, profiles, min_shared).select(either_way, _SHARED)
+    masked = profiles.where(F.bit_count("mask") >= min_shared).select("business_id", "size", "mask")
+    if not masked.isEmpty():
+        pairs = pairs.unionByName(_pairs_through_prolific_users(masked, places, min_shared))
+        pairs = pairs.groupBy(*_PAIR).agg(F.max(_SHARED).alias(_SHARED))
+    pairs = materialize(pairs)
+
+    sizes = profiles.select("business_id", "size")
+    sized = balanced_join(pairs, sizes, ["business_id"], ["other_business_id"], "inner")
+    other_sizes = sizes.toDF("other_business_id", "other_size")
+    sized = balanced_join(sized, other_sizes, ["other_business_id"], ["business_id"], "inner", count_in=pairs)
+    scored = sized.withColumn("similarity", F.col(_SHARED) / (F.col("size") + F.col("other_size") - F.col(_SHARED)))
+    best = top_per_key(scored, ["business_id"], [F.desc("similarity"), F.desc(_SHARED), "other_business_id"], places)
+    return best.select("business_id", "place", "other_business_id", _SHARED, "similarity")
+
+
+def _ranked_visits(reviews: DataFrame) -> DataFrame:
+    """Who has reviewed what, with the user's ``rank`` by activity and their ``bit``, which is 0 for most."""
     visits = materialize(reviews.select("business_id", "user_id").dropna().distinct())
-    pairs = materialize(_shared_reviewers(visits, min_shared))
-
-    sizes = visits.groupBy("business_id").count()
-    sized = balanced_join(pairs, sizes.toDF("business_id", "size"), _PAIR[:1], _PAIR[1:], "inner")
-    sized = balanced_join(sized, sizes.toDF("other_business_id", "other_size"), _PAIR[1:], _PAIR[:1], "inner", pairs)
-
-    shared = F.col("shared_reviewers")
-    reverse = F.struct(F.col("other_business_id").alias("business_id"), F.col("business_id").alias("other_business_id"))
-    scored = sized.select(
-        F.inline(F.array(F.struct(*_PAIR), reverse)),
-        shared,
-        (shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"),
-    )
-    best = top_per_key(scored, ["business_id"], [F.desc("similarity"), shared.desc(), "other_business_id"], places)
-    return best.select("business_id", "place", "other_business_id", "shared_reviewers", "similarity")
+    activity = materialize(visits.groupBy("user_id").count())
+    very_active = activity.where(F.col("count") > hot_pairing_rows(reviews.sparkSession))
+    prolific = [row.user_id for row in very_active.orderBy(F.desc("count")).take(MASK_BITS)]
+
+    number = F.array_position(F.lit(prolific).cast("array<string>"), F.col("user_id")).cast("int")
+    bit = F.when(number > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), number - 1)).otherwise(0)
+    users = activity.select("user_id", F.struct("count", bit.alias("bit"), "user_id").alias("rank"), bit.alias("bit"))
+    return materialize(balanced_join(visits, users, ["user_id"], ["business_id"], "inner"))
 
 
-def _shared_reviewers(visits: DataFrame, min_shared: int) -> DataFrame:
-    """Each pair of businesses with at least ``min_shared`` users in common, once, with their number.
+def _profiles(visits: DataFrame, min_shared: int) -> DataFrame:
+    """Per business with enough users: its ``size``, ``mask``, the users it has ``set_aside``, and ``cutoff``.
 
-    Pairing up all businesses of a user is hopeless for one who reviews everything. But two businesses
-    with three users in common still have one after each sets its two most active users aside (the prefix
-    filter of Chaudhuri et al., 2006). So only the remaining visits propose pairs, the most active users
-    propose none at all, and the visits set aside are added to each proposed pair by a lookup.
+    The cutoff is the rank of its most active user who isn't set aside.
     """
-    activity = visits.groupBy("user_id").count().where(F.col("count") > 1)
-    ranked = materialize(
-        balanced_join(visits, activity, ["user_id"], ["business_id"], "inner").select(
-            "business_id", "user_id", F.struct("count", "user_id").alias("rank")
-        )
-    )
-    # A business's cutoff is the rank of its most active user who isn't set aside.
     is_cutoff = F.col("place") == min_shared
-    profiles = materialize(
-        top_per_key(ranked, ["business_id"], [F.desc("rank")], min_shared)
+    leaders = (
+        top_per_key(visits, ["business_id"], [F.desc("rank")], min_shared)
         .groupBy("business_id")
         .agg(
             F.max(F.when(is_cutoff, F.col("rank"))).alias("cutoff"),
@@ -58,32 +75,62 @@ def _shared_reviewers(visits: DataFrame, min_shared: int) -> DataFrame:
         )
         .where(F.col("cutoff").isNotNull())
     )
+    totals = visits.groupBy("business_id").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
+    return materialize(leaders.join(totals, "business_id"))
+
+
+def _pairs_through_ordinary_users(visits: DataFrame, profiles: DataFrame, min_shared: int) -> DataFrame:
+    """Once, each pair with ``min_shared`` or more users in common, unless all of those are prolific."""
+    ordinary = visits.where((F.col("bit") == 0) & (F.col("rank.count") > 1))
     proposing = materialize(
-        balanced_join(ranked, profiles, ["business_id"], ["user_id"], "inner")
+        balanced_join(ordinary, profiles, ["business_id"], ["user_id"], "inner")
         .where(F.col("rank") <= F.col("cutoff"))
-        .select("user_id", "business_id", "cutoff")
+        .select("user_id", "business_id", "cutoff", "mask")
     )
-    others = proposing.toDF("user_id", "other_business_id", "other_cutoff")
+    others = proposing.toDF("user_id", "other_business_id", "other_cutoff", "other_mask")
+    shared_bits = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
     proposed = materialize(
         tiled_join(proposing, others, ["user_id"], *_PAIR)
         .where(F.struct("cutoff", "business_id") < F.struct("other_cutoff", "other_business_id"))
         .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared_reviewers"))
+        .agg((F.count("*") + F.max(shared_bits)).alias(_SHARED))
     )
 
-    # The first business of a pair has the lower cutoff, so the common users not yet counted are all
-    # among those that it set aside.
-    pairs = balanced_join(proposed, profiles.drop("cutoff"), _PAIR[:1], _PAIR[1:], "inner")
-    other_visits = ranked.select("user_id", F.col("business_id").alias("other_business_id"), F.lit(1).alias("found"))
+    # The first business of a pair has the lower cutoff, so the common users not yet counted are all among
+    # those that it set aside. Pairs that can no longer reach the minimum are dropped after each lookup.
+    pairs = balanced_join(proposed, profiles.select("business_id", "set_aside"), _PAIR[:1], _PAIR[1:], "inner")
+    other_visits = ordinary.select("user_id", "business_id", F.lit(1)).toDF("user_id", "other_business_id", "found")
     for index in range(min_shared - 1):
         pairs = (
             pairs.withColumn("user_id", F.col("set_aside")[index])
             .join(other_visits, ["user_id", "other_business_id"], "left")
-            .withColumn("shared_reviewers", F.col("shared_reviewers") + F.zeroifnull("found"))
-            .where(F.col("shared_reviewers") > index + 1)
+            .withColumn(_SHARED, F.col(_SHARED) + F.zeroifnull("found"))
+            .where(F.col(_SHARED) > index + 1)
             .drop("user_id", "found")
         )
-    return pairs.select(*_PAIR, "shared_reviewers")
+    return pairs
+
+
+def _pairs_through_prolific_users(businesses: DataFrame, places: int, min_shared: int) -> DataFrame:
+    """For each business and number of shared prolific users, the partners with the smallest audiences."""
+    # One more than asked for, since a business may be among its own best partners.
+    keep = places + 1
+    smallest = top_per_key(businesses, ["mask"], ["size", "business_id"], keep).drop("place")
+    smallest = materialize(smallest.toDF("other_business_id", "other_size", "other_mask"))
+
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda number: F.getbit("mask", number) == 1)
+    masks = materialize(businesses.select("mask").distinct().withColumn("number", F.explode(set_bits)))
+    common = F.col("mask").bitwiseAND(F.col("other_mask"))
+    is_lowest_common_bit = F.bit_count(common.bitwiseXOR(common - 1)) == F.col("number") + 1
+    related = (
+        tiled_join(masks, masks.toDF("other_mask", "number"), ["number"], "mask", "other_mask")
+        .withColumn(_SHARED, F.bit_count(common))
+        .where(is_lowest_common_bit & (F.col(_SHARED) >= min_shared))
+    )
+    partners = balanced_join(related, smallest, ["other_mask"], ["mask"], "inner")
+    best = materialize(top_per_key(partners, ["mask", _SHARED], ["other_size", "other_business_id"], keep))
+    pairs = balanced_join(spread(businesses), best, ["mask"], ["business_id"], "inner")
+    return pairs.where(F.col("business_id") != F.col("other_business_id")).select(*_PAIR, _SHARED)
 
 
 def co_reviewed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def hot_pairing_rows(spark: SparkSession) -> int:
+    """The same for a key whose rows are paired with each other, which costs their number squared."""
+    return 4 * isqrt(hot_key_rows(spark))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
     """A condition on ``keys`` that holds for the largest groups of ``rows``; None if none exceeds ``limit``.
 
@@ -104,7 +109,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
     to one line of the grid, chosen by the hash of its id, and is sent to the tiles along that line.
     """
     spark = left.sparkSession
-    is_hot = hot_key_test(left.select(*keys).union(right.select(*keys)), keys, 4 * isqrt(hot_key_rows(spark)))
+    is_hot = hot_key_test(left.select(*keys).union(right.select(*keys)), keys, hot_pairing_rows(spark))
     if is_hot is not None:
         side = F.when(is_hot, 2 * isqrt(4 * shuffle_partitions(spark))).otherwise(1)
         whole_line = F.explode(F.sequence(F.lit(0), side - 1))
