@@ -11,7 +11,6 @@ from ratinglake.functions.text import category_set
 from ratinglake.functions.times import seconds_between, utc_date, utc_month
 from ratinglake.operators.dedup import earliest_per_key
 from ratinglake.operators.reviews import dated
-from ratinglake.operators.sequences import Sequences
 from ratinglake.operators.skew import balanced_join, spread
 from ratinglake.scratch import materialize
 from ratinglake.sources.dataset import Dataset
@@ -98,15 +97,15 @@ def audience_overlaps(sketches: DataFrame, tile: int = OVERLAP_TILE) -> DataFram
     """The estimated Jaccard overlap of every two ``audience_sketches``.
 
     The result is a full triangular matrix by definition. It is computed in square tiles, each a join key
-    of its own, so a sketch is shipped once per tile and no task sees more than two tile edges of them.
+    of its own, so a sketch is shipped once per tile and only about ``tile`` of them meet at a time.
     """
-    numbered = Sequences.of(materialize(sketches), [], ["category"]).with_position("number").to_frame()
-    blocks = materialize(numbered.select("category", "sketch", F.floor(F.col("number") / tile).alias("block")))
-    last_block = F.lit(blocks.agg(F.max("block")).first()[0]).cast("bigint")
+    sketches = materialize(sketches)
+    blocks = sketches.count() // tile + 1
+    block = F.pmod(F.hash("category"), F.lit(blocks))
 
     tile_key = ["row_block", "column_block"]
-    rows = blocks.select("category", "sketch", "block", F.explode(F.sequence("block", last_block)))
-    columns = blocks.select("category", "sketch", F.explode(F.sequence(F.lit(0), "block")), "block")
+    rows = sketches.select("category", "sketch", block, F.explode(F.sequence(block, F.lit(blocks - 1))))
+    columns = sketches.select("category", "sketch", F.explode(F.sequence(F.lit(0), block)), block)
     rows = spread(rows.toDF("category", "sketch", *tile_key), *tile_key)
     columns = columns.toDF("other_category", "other_sketch", *tile_key)
 
@@ -114,8 +113,12 @@ def audience_overlaps(sketches: DataFrame, tile: int = OVERLAP_TILE) -> DataFram
     either = F.theta_sketch_estimate(F.theta_union("sketch", "other_sketch", OVERLAP_LOG_SIZE + 2))
     return (
         rows.join(columns.hint("merge"), tile_key)
-        .where(F.col("category") < F.col("other_category"))
-        .select("category", "other_category", F.least(shared / either, F.lit(1.0)).alias("overlap"))
+        .where((F.col("row_block") < F.col("column_block")) | (F.col("category") < F.col("other_category")))
+        .select(
+            F.least("category", "other_category").alias("category"),
+            F.greatest("category", "other_category").alias("other_category"),
+            F.least(shared / either, F.lit(1.0)).alias("overlap"),
+        )
     )
 
 

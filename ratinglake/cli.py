@@ -218,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ratinglake").setLevel(logging.INFO)
     try:
         args.command(build_session(settings=dict(args.conf)), args)
-    except MissingSnapshotError as error:
+    except (MissingSnapshotError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -35,9 +35,10 @@ class Sequences:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
         """Prepare ``rows``, which runs one counting job. Without ``keys`` they form a single sequence."""
-        if not keys:
-            rows, keys = rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE]
-        is_hot = hot_key_test(rows, keys)
+        if keys:
+            is_hot = hot_key_test(rows, keys)
+        else:
+            rows, keys, is_hot = rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE], F.lit(True)
         if is_hot is None:
             return cls(rows, keys, order, sliced=False)
         # Range boundaries come from a sample, so the slices are written down once for all later readers.

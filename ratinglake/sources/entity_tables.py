@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from ratinglake.entities import Entity
 from ratinglake.operators.dedup import latest_per_key
 from ratinglake.operators.skew import balanced_join
+from ratinglake.sources.folders import exists
 from ratinglake.sources.tables import KeyedTable
 from ratinglake.sources.topics import ENVELOPE, MESSAGE_ORDER, POSITION
 
@@ -47,6 +48,11 @@ class RevocableEntityTable(EntityTable):
 
 
 def open_entity_table(spark: SparkSession, path: str, entity: Entity) -> EntityTable:
-    """The entity table at ``path``, whichever kind of consumer fills it."""
+    """The entity table at ``path``, whichever kind of consumer fills it.
+
+    A wrong path raises an error. Taken for an empty table, it would be exported and empty the warehouse.
+    """
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is no table at {path}.")
     revocable = RevocableEntityTable(spark, path, entity)
     return revocable if revocable.rejected_batches.is_written() else EntityTable(spark, path, entity)

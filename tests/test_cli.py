@@ -37,6 +37,7 @@ def test_stage_by_stage(spark, command, tmp_path):
     command("consume user --topic @topic --table @table --checkpoint @progress --quarantine @messages --real-friends")
     command("compact user --table @table")
     command("export user --table @table --snapshots @snapshots --time 2024-01-02")
+    command("export user --table @mistyped --snapshots @snapshots --time 2024-01-03", status=1)
     load = "load user --snapshots @snapshots --target @dim_user --quarantine @items --time"
     command(load, "2024-01-01", status=1)
     command(load, "2024-01-03")

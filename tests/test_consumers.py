@@ -57,7 +57,8 @@ def test_each_user_keeps_their_latest_message(spark, tmp_path):
 
 def test_an_empty_batch_writes_nothing(spark, tmp_path):
     assert Harness(spark, tmp_path).fans_after() == {}
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["checkpoints", "topics"]
+    assert not list((tmp_path / "tables" / USER.table).iterdir())
+    assert not (tmp_path / "quarantine").exists()
 
 
 def test_messages_without_an_id_are_quarantined_once_with_their_payload(spark, tmp_path):
