@@ -27,12 +27,13 @@ QUANTILE_ACCURACY = 5_000
 QUANTILES = {"p50_lag": 0.5, "p90_lag": 0.9, "p99_lag": 0.99}
 # With this many counters, a count is off by less than 0.05 percent of all rows.
 FREQUENT_ITEM_COUNTERS = 6_000
+MERGE_BRANCHES = 512
 
 
-def reviewer_sketches(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+def reviewer_sketches(reviews: DataFrame, businesses: DataFrame, count_in: DataFrame | None = None) -> DataFrame:
     """A HyperLogLog sketch of the users who wrote a dated review, per state and month."""
     return (
-        with_state(dated(reviews).where(F.col("user_id").isNotNull()), businesses)
+        with_state(dated(reviews).where(F.col("user_id").isNotNull()), businesses, count_in)
         .groupBy("state", F.trunc("review_date", "month").alias("review_month"))
         # Sketches skip empty text, which is a valid id, so they are given hashes.
         .agg(F.hll_sketch_agg(F.xxhash64("user_id"), DISTINCT_LOG_SIZE).alias("sketch"))
@@ -71,22 +72,29 @@ def dominant_businesses(records: DataFrame, min_share: float = 0.0045) -> DataFr
 
     The default reports every business with 0.5 percent of the rows and none with less than 0.4.
     """
-    most_possible = F.lit(int(1 / min_share) + 1)
-    frequent = F.call_function("approx_top_k", "business_id", most_possible, F.lit(FREQUENT_ITEM_COUNTERS))
+    counters, most_possible = F.lit(FREQUENT_ITEM_COUNTERS), F.lit(int(1 / min_share) + 1)
+    sketch = F.call_function("approx_top_k_accumulate", "business_id", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    # There are few years and very many input splits, so their sketches are merged in two steps.
+    branch = F.spark_partition_id() % MERGE_BRANCHES
     return (
         records.where(F.col("business_id").isNotNull())
-        .groupBy(F.year(utc_date("arrived_at")).alias("arrival_year"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("year_rows"))
+        .withColumns({"arrival_year": F.year(utc_date("arrived_at")), "branch": branch})
+        .groupBy("arrival_year", "branch")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("arrival_year")
+        .agg(merged.alias("sketch"), F.sum("rows").alias("year_rows"))
+        .withColumn("frequent", F.call_function("approx_top_k_estimate", "sketch", most_possible))
         .select("arrival_year", F.inline("frequent").alias("business_id", "estimated_rows"), "year_rows")
         .where(F.col("estimated_rows") >= min_share * F.col("year_rows"))
     )
 
 
-def audience_sketches(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+def audience_sketches(reviews: DataFrame, businesses: DataFrame, count_in: DataFrame | None = None) -> DataFrame:
     """A theta sketch of the users who reviewed a business of each category."""
     offered = businesses.select("business_id", category_set("categories").alias("offered"))
     return (
-        balanced_join(reviews.where(F.col("user_id").isNotNull()), offered, ["business_id"], ["review_id"], "inner")
+        balanced_join(reviews.dropna(subset="user_id"), offered, ["business_id"], ["review_id"], "inner", count_in)
         .select(F.xxhash64("user_id").alias("user"), F.explode("offered").alias("category"))
         .groupBy("category")
         .agg(F.theta_sketch_agg("user", OVERLAP_LOG_SIZE).alias("sketch"))
@@ -125,7 +133,7 @@ def audience_overlaps(sketches: DataFrame, tile: int = OVERLAP_TILE) -> DataFram
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a sketch of the users per state and month, and estimate distinct users at four grains from it."""
     data = Dataset(spark, data_dir)
-    sketches = reviewer_sketches(data.reviews(), data.businesses())
+    sketches = reviewer_sketches(data.reviews(), data.businesses(), count_in=data.records(REVIEW))
     return distinct_reviewers(store(sketches, Lake.at(spark, root).warehouse("reviewer_sketches")))
 
 
@@ -142,4 +150,4 @@ def approx_most_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_category_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how far the audiences of any two categories overlap, for cross-promotion."""
     data = Dataset(spark, data_dir)
-    return audience_overlaps(audience_sketches(data.reviews(), data.businesses()))
+    return audience_overlaps(audience_sketches(data.reviews(), data.businesses(), count_in=data.records(REVIEW)))

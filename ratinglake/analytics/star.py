@@ -1,4 +1,8 @@
-"""The star schema's wide review table, and the dashboard's pre-aggregated cube."""
+"""The star schema's wide review table, and the dashboard's pre-aggregated cube.
+
+Where a function takes ``count_in``, that is where ``balanced_join`` looks for hot keys. The jobs pass the raw
+review records, so that the current versions have to be picked out only once.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +24,11 @@ CUBE_DIMENSIONS = ("state", "review_year", "stars")
 
 
 def join_dimensions(
-    reviews: DataFrame, businesses: DataFrame, users: DataFrame, row_id: Sequence[str] = ("review_id",)
+    reviews: DataFrame,
+    businesses: DataFrame,
+    users: DataFrame,
+    row_id: Sequence[str] = ("review_id",),
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Every review with the attributes of its business and its user, which are null where there is none."""
     business_columns = businesses.select(
@@ -40,25 +48,27 @@ def join_dimensions(
         "fans",
         nan_to_null("average_stars").alias("user_average_stars"),
     )
-    wide = balanced_join(reviews, business_columns, ["business_id"], row_id)
-    wide = balanced_join(wide, user_columns, ["user_id"], row_id, count_in=reviews)
+    count_in = reviews if count_in is None else count_in
+    wide = balanced_join(reviews, business_columns, ["business_id"], row_id, count_in=count_in)
+    wide = balanced_join(wide, user_columns, ["user_id"], row_id, count_in=count_in)
     wide = wide.fillna({"business_found": False, "user_found": False})
     return wide.select(*reviews.columns, *business_columns.columns[1:], *user_columns.columns[1:])
 
 
-def with_state(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+def with_state(reviews: DataFrame, businesses: DataFrame, count_in: DataFrame | None = None) -> DataFrame:
     """Add the ``state`` of each review's business; null if that is unknown."""
-    return balanced_join(reviews, businesses.select("business_id", "state"), ["business_id"], ["review_id"])
+    states = businesses.select("business_id", "state")
+    return balanced_join(reviews, states, ["business_id"], ["review_id"], count_in=count_in)
 
 
-def review_cube(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+def review_cube(reviews: DataFrame, businesses: DataFrame, count_in: DataFrame | None = None) -> DataFrame:
     """The dashboard's measures for every combination of state, year and stars, totals included.
 
     One ``cube`` with two distinct counts would turn each review into 24 rows. Instead the reviews are
     first reduced to a row per cell and business, and a row per cell and user, and only those are cubed.
     """
     sums = {"reviews": F.lit(1), "star_sum": F.col("stars"), **{f"{vote}_sum": or_zero(vote) for vote in VOTES}}
-    facts = with_state(rated_and_dated(reviews), businesses).withColumn("review_year", F.year("review_date"))
+    facts = with_state(rated_and_dated(reviews), businesses, count_in).withColumn("review_year", F.year("review_date"))
 
     is_business = F.col("role") == 0
     members = (
@@ -94,10 +104,12 @@ def review_cube(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current review with the attributes of its business and its user."""
     data = Dataset(spark, data_dir)
-    return join_dimensions(data.reviews().select(*REVIEW.fields), data.businesses(), data.users())
+    reviews = data.reviews().select(*REVIEW.fields)
+    return join_dimensions(reviews, data.businesses(), data.users(), count_in=data.records(REVIEW))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the dashboard's measures by state, year and star rating, with all subtotals."""
     data = Dataset(spark, data_dir)
-    return store(review_cube(data.reviews(), data.businesses()), Lake.at(spark, root).warehouse("dashboard_cube"))
+    cube = review_cube(data.reviews(), data.businesses(), count_in=data.records(REVIEW))
+    return store(cube, Lake.at(spark, root).warehouse("dashboard_cube"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglake.operators.graphs import both_ways, contract, flatten_levels, name_groups
+from ratinglake.operators.graphs import both_ways, flatten_levels, merge_nodes, name_groups
 from ratinglake.operators.skew import balanced_join
 from ratinglake.scratch import Scratch
 
@@ -33,7 +33,7 @@ def find_communities(edges: DataFrame, levels: int = 3, sweeps: int = 3) -> Data
             scratch.release(before)
         groupings.append(members)
         if level + 1 < levels:
-            merged = contract(links, members).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+            merged = merge_nodes(links, members).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
             finer, links = links, scratch.save(merged)
             scratch.release(finer)
             nodes = members.groupBy(F.col("group").alias("node")).agg(F.sum("degree").alias("degree"))

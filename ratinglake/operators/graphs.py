@@ -17,7 +17,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(ends.alias("node", "neighbour", "forward"))
 
 
-def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def merge_nodes(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges between different ``(node, group)`` groups, each end replaced by its group."""
     renamed = edges
     for end, far_end in (("node", "neighbour"), ("neighbour", "node")):
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     while not levels or not edges.isEmpty():
         levels.append(scratch.save(_first_within_two_steps(edges, seed=len(levels))))
-        finer, edges = edges, scratch.save(contract(edges, levels[-1]).select(*ends).distinct())
+        finer, edges = edges, scratch.save(merge_nodes(edges, levels[-1]).select(*ends).distinct())
         scratch.release(finer)
 
     components = name_groups(flatten_levels(levels))

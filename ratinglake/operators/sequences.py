@@ -33,10 +33,15 @@ class Sequences:
     sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Prepare ``rows``, which runs one counting job. Without ``keys`` they form a single sequence."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_in: DataFrame | None = None
+    ) -> Sequences:
+        """Prepare ``rows``. Without ``keys`` they form a single sequence.
+
+        The large groups are found by counting ``rows``, or ``count_in``, a cheaper frame with about the same keys.
+        """
         if keys:
-            is_hot = hot_key_test(rows, keys)
+            is_hot = hot_key_test(rows if count_in is None else count_in, keys)
         else:
             rows, keys, is_hot = rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE], F.lit(True)
         if is_hot is None:

@@ -82,9 +82,9 @@ def balanced_join(
 ) -> DataFrame:
     """Join on ``keys`` where one key may hold a large share of ``many``.
 
-    A ``few`` under the broadcast threshold is broadcast, which makes skew harmless. Otherwise the rows of each hot key
-    are scattered over all tasks by the hash of ``spread_by`` (columns that differ within a key), and
-    that key's rows of ``few`` are repeated for each of them.
+    A ``few`` under the broadcast threshold is broadcast, which makes skew harmless. Otherwise the rows of
+    each hot key are scattered over all tasks by the hash of ``spread_by`` (columns that differ within a
+    key), and that key's rows of ``few`` are repeated for each of them.
 
     Finding the hot keys computes ``many``. Where that is costly, ``count_in`` names a cheaper frame with
     about the same keys, such as the table that ``many`` is derived from. The result is the same.

@@ -16,7 +16,7 @@ from ratinglake.operators.shaping import explode_categories
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.lake import Lake
 from ratinglake.sources.review_totals import COUNTED, ReviewTotals
-from ratinglake.sources.tables import store
+from ratinglake.sources.tables import store, store_by_month
 
 INCREMENT_CUTOFF = utc("2023-12-01")
 
@@ -49,7 +49,7 @@ def fold_into_days(totals: ReviewTotals, records: DataFrame, batch: int) -> Data
 def daily_aggregate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store review counts, stars and votes per day and business."""
     days = aggregate_days(Dataset(spark, data_dir).reviews())
-    return store(days, Lake.at(spark, root).warehouse("daily_aggregate"))
+    return store_by_month(days, Lake.at(spark, root).warehouse("daily_aggregate")).select(*days.columns)
 
 
 def daily_aggregate_incremental(

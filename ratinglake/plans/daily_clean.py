@@ -10,13 +10,13 @@ from ratinglake.operators.cleaning import REJECT_REASON, accepted, clean_rows, r
 from ratinglake.session import side_by_side
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.lake import Lake
-from ratinglake.sources.tables import store
+from ratinglake.sources.tables import store, store_by_month
 
 
 def clean_into(lake: Lake, records: DataFrame, entity: Entity) -> DataFrame:
     """Store the entity's accepted and rejected rows apart, and return both as stored."""
     cleaned = clean_rows(records, entity)
-    good = store(accepted(cleaned), lake.table(f"clean_{entity.name}"))
+    good = store_by_month(accepted(cleaned), lake.table(f"clean_{entity.name}"))
     bad = store(rejected(cleaned), lake.quarantine(f"{entity.name}_records"))
     return good.unionByName(bad, allowMissingColumns=True)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglake.entities import BUSINESS
+from ratinglake.entities import BUSINESS, REVIEW
 from ratinglake.functions.numbers import nan_to_null
+from ratinglake.operators.frames import union_all
 from ratinglake.operators.reviews import dated
 from ratinglake.operators.sequences import Sequences
 from ratinglake.sources.dataset import Dataset
@@ -40,7 +41,9 @@ def history_dimension(records: DataFrame) -> DataFrame:
     )
 
 
-def with_business_as_of(reviews: DataFrame, business_records: DataFrame) -> DataFrame:
+def with_business_as_of(
+    reviews: DataFrame, business_records: DataFrame, count_in: DataFrame | None = None
+) -> DataFrame:
     """Each dated review with the last version of its business that had arrived when it was written.
 
     Reviews and versions are merged into one timeline per business, so the work is their sum rather than
@@ -54,7 +57,7 @@ def with_business_as_of(reviews: DataFrame, business_records: DataFrame) -> Data
     )
     events = review_events.unionByName(version_events, allowMissingColumns=True)
     is_version = F.col("seq").isNotNull()
-    timelines = Sequences.of(events, ["business_id"], ["at", "review_id", "seq"])
+    timelines = Sequences.of(events, ["business_id"], ["at", "review_id", "seq"], count_in)
     return (
         timelines.with_last_match("known", is_version, "business")
         .where(~is_version)
@@ -81,4 +84,5 @@ def business_history(spark: SparkSession, data_dir: str, root: str | None = None
 def review_business_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each review its business as it was known at the time of writing."""
     data = Dataset(spark, data_dir)
-    return with_business_as_of(data.reviews(), data.records(BUSINESS))
+    traffic = union_all(data.records(entity).select("business_id") for entity in (REVIEW, BUSINESS))
+    return with_business_as_of(data.reviews(), data.records(BUSINESS), count_in=traffic)

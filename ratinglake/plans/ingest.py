@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,22 +99,13 @@ def all_topics_ingest_restart(
     for run_no, in_stage in enumerate([*periods_between("sent_at", pauses), None], start=1):
         if in_stage is not None:
             deliver(in_stage)
-        for consumer in consumers:
-            states[run_no, consumer.entity.topic] = {
-                "read_before": consumer.receipts.read(),
-                "quarantined_before": consumer.quarantine.read(),
-            }
         await_all(*start_consumers(lake, topics))
         for consumer in consumers:
-            states[run_no, consumer.entity.topic] |= {
-                "read_after": consumer.receipts.read(),
-                "quarantined_after": consumer.quarantine.read(),
+            states[run_no, consumer.entity.topic] = {
+                "messages_read": consumer.receipts.read(),
+                "quarantined": consumer.quarantine.read(),
                 "table_rows": consumer.table.read(),
             }
-    return count_rows(states, ["run_no", "topic"]).select(
-        "run_no",
-        "topic",
-        (F.col("read_after") - F.col("read_before")).alias("messages_read"),
-        (F.col("quarantined_after") - F.col("quarantined_before")).alias("quarantined"),
-        "table_rows",
-    )
+    runs = Window.partitionBy("topic").orderBy("run_no")
+    growth = {name: F.col(name) - F.lag(name, default=0).over(runs) for name in ("messages_read", "quarantined")}
+    return count_rows(states, ["run_no", "topic"]).withColumns(growth)

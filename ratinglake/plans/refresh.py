@@ -19,7 +19,7 @@ from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.entity_tables import open_entity_table
 from ratinglake.sources.lake import Lake
 from ratinglake.sources.snapshots import SnapshotFolder
-from ratinglake.sources.tables import store
+from ratinglake.sources.tables import store, store_by_month
 
 REFRESH_TIMES = (utc("2023-12-30"), utc("2023-12-31"), utc("2024-01-01"))
 
@@ -46,7 +46,7 @@ def refresh_entity(table: DataFrame, entity: Entity, lake: Lake, run_time: datet
     return Refresh(
         exported=snapshot.rows,
         rejected=store(rejected(cleaned), lake.quarantine(f"{entity.warehouse_table}/{snapshot.label}")),
-        loaded=store(accepted(cleaned), lake.warehouse(entity.warehouse_table)),
+        loaded=store_by_month(accepted(cleaned), lake.warehouse(entity.warehouse_table)),
     )
 
 

@@ -34,6 +34,14 @@ class _Span(NamedTuple):
     folder: str
 
 
+def _write_partitioned(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
+    # Rebalancing gathers a partition's rows into few files, but still splits one that is too large for a task.
+    rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(folder)
+    if not any("=" in name for name in child_names(rows.sparkSession, folder)):
+        # Without rows no file was written, and readers need one to learn the columns.
+        rows.limit(0).write.mode("append").parquet(folder)
+
+
 class Table:
     """A table that is appended to or replaced whole.
 
@@ -159,7 +167,10 @@ class Table:
             types = {field.name: field.dataType.simpleString() for field in self.schema}
             rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()))
         folder = f"{self.path}/batches-{first:09d}-{last:09d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        if self.partition_by:
+            _write_partitioned(rows, folder, self.partition_by)
+        else:
+            rows.write.parquet(folder)
         if not is_complete(self.spark, folder):
             raise RuntimeError("Tables need mapreduce.fileoutputcommitter.marksuccessfuljobs to be true.")
 
@@ -227,8 +238,15 @@ class TotalsTable(Table):
         return rows.groupBy(*keys).agg(*(total(name).alias(name) for name, total in self.totals.items()))
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored."""
-    table = Table(rows.sparkSession, path, rows.schema)
+    table = Table(rows.sparkSession, path, rows.schema, partition_by)
     table.replace(rows)
     return table.read()
+
+
+def store_by_month(rows: DataFrame, path: str) -> DataFrame:
+    """``store``, but rows with a ``review_date`` go into a folder per ``review_month`` that queries can skip."""
+    if "review_date" not in rows.columns:
+        return store(rows, path)
+    return store(rows.withColumn("review_month", F.trunc("review_date", "month")), path, ["review_month"])

@@ -11,7 +11,6 @@ from ratinglake.functions.ratings import sentiment
 from ratinglake.functions.times import SECONDS_PER_DAY, seconds_between, within
 from ratinglake.operators.json_records import decode_records
 from ratinglake.operators.skew import balanced_join
-from ratinglake.scratch import materialize
 from ratinglake.session import cached
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.lake import Lake
@@ -64,7 +63,7 @@ class EarlyReviewMatch(LiveReport):
             spark, f"{folder}/known_since", "business_id string, known_since timestamp", {"known_since": F.min}
         )
         self.matched = KeyedTable(spark, f"{folder}/matched", MATCH_SCHEMA, ["seq"])
-        self.unsettled = KeyedTable(spark, f"{folder}/unsettled", MATCH_SCHEMA, ["seq"])
+        self.unsettled = KeyedTable(spark, f"{folder}/unsettled", MATCH_SCHEMA, ["business_id", "seq"])
         super().__init__(folder, self.known_since, self.matched, self.unsettled)
 
     @staticmethod
@@ -80,23 +79,20 @@ class EarlyReviewMatch(LiveReport):
         self.known_since.append(arrivals, batch)
 
         # Only "ready" is final: a business record read later can end or shorten any other review's wait.
-        unsettled = self.unsettled.read(before=batch).select(*rows.columns)
-        arrived_ids = arrivals.select("business_id").distinct()
-        reopened = balanced_join(unsettled, arrived_ids, ["business_id"], ["seq"], "left_semi")
-        reopened = reopened.withColumn("reopened", F.lit(True))
+        reopened = self.unsettled.lookup(arrivals.select("business_id"), before=batch)
+        reopened = reopened.select(*rows.columns, F.lit(True).alias("reopened"))
         reviews = rows.where(is_review).unionByName(reopened, allowMissingColumns=True)
+        known_since = self.known_since.lookup(rows.select("business_id"))
 
-        status = F.col("status")
-        with cached(self._judge(reviews, rows.select("business_id"))) as judged:
-            self.matched.upsert(judged.where(status != "unmatched"), batch)
-            is_final = status == "ready"
+        is_final = F.col("status") == "ready"
+        with cached(self._judge(balanced_join(reviews, known_since, ["business_id"], ["seq"]))) as judged:
+            self.matched.upsert(judged.where(F.col("status") != "unmatched"), batch)
             self.unsettled.upsert(judged.where(~is_final | F.col("reopened")), batch, delete_if=is_final)
 
-    def _judge(self, reviews: DataFrame, business_ids: DataFrame) -> DataFrame:
+    def _judge(self, reviews: DataFrame) -> DataFrame:
         is_ready = F.col("known_since") <= F.col("arrived_at")
         in_time = within("arrived_at", "known_since", self.patience_seconds)
-        known_since = materialize(self.known_since.lookup(business_ids))
-        return balanced_join(reviews, known_since, ["business_id"], ["seq"]).withColumns(
+        return reviews.withColumns(
             {
                 "status": F.when(is_ready, "ready").when(in_time, "waited").otherwise("unmatched"),
                 "wait_seconds": F.when(is_ready, 0).when(in_time, seconds_between("arrived_at", "known_since")),

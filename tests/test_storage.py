@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from ratinglake.functions.times import utc
 from ratinglake.plans.loads import load_snapshot
 from ratinglake.scratch import Scratch, new_folder
 from ratinglake.sources.snapshots import FORMATS, MissingSnapshotError, SnapshotFiles, SnapshotFolder
-from ratinglake.sources.tables import KeyedTable, Table, TotalsTable
+from ratinglake.sources.tables import KeyedTable, Table, TotalsTable, store_by_month
 from ratinglake.sources.warehouse import JdbcTable, open_warehouse_table
 from tests.builders import frame
 from tests.comparing import assert_same_rows
@@ -167,3 +168,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_facts_are_filed_by_month_and_readable_when_empty(spark, tmp_path):
+    facts = frame(spark, [(date(2023, 1, 31), 1), (date(2023, 2, 1), 2)], "review_date date, stars int")
+    february = store_by_month(facts, str(tmp_path)).where("review_month = '2023-02-01'")
+    assert_same_rows(february.select("stars", F.input_file_name().contains("review_month=2023-02-01")), [(2, True)])
+    store_by_month(facts.where("stars > 5"), str(tmp_path))
+    assert Table(spark, str(tmp_path)).read().columns == ["review_date", "stars", "review_month"]
