@@ -12,11 +12,15 @@ from ratinglake.functions.numbers import or_zero
 from ratinglake.functions.ratings import rating_or_null
 from ratinglake.functions.text import category_set
 from ratinglake.operators.reviews import pooled_mean_stars, rated, star_totals
+from ratinglake.operators.sequences import Sequences
 from ratinglake.operators.skew import balanced_join, tiled_join
 from ratinglake.scratch import materialize
 from ratinglake.sources.dataset import Dataset
 
 CELLS_PER_DEGREE = (1, 16, 128)
+PATCH_SITES = 64
+
+_TOTALS = ("size", "ratings", "star_sum")
 
 
 def map_grid(reviews: DataFrame, businesses: DataFrame, levels: Sequence[int] = CELLS_PER_DEGREE) -> DataFrame:
@@ -43,9 +47,9 @@ def map_grid(reviews: DataFrame, businesses: DataFrame, levels: Sequence[int] =
 def competition(businesses: DataFrame, metres: float = 500.0) -> DataFrame:
     """For each open, located business: the others within ``metres`` that share a category.
 
-    Businesses with the same place and categories form one weighted *site*, so any number of them costs as
-    much as one. A site is compared only with those in the grid cubes its circle touches, and the matches
-    are summed where they are found instead of being shuffled.
+    Crowds are counted in bulk. Businesses with the same place and categories form one weighted *site*, and
+    neighbouring sites with the same categories form a *patch*. A site meets only the patches in the grid cubes
+    that its circle touches, and looks inside only those that its circle cuts or that may hold its nearest.
     """
     site = F.struct(geo.point().alias("point"), category_set("categories").alias("offered"))
     members = materialize(
@@ -75,27 +79,52 @@ def competition(businesses: DataFrame, metres: float = 500.0) -> DataFrame:
 def _surroundings(sites: DataFrame, radius: float) -> DataFrame:
     """Per site: the totals of the sites in reach that share a category, itself included, and the nearest."""
     side = 2 * radius
-    flat = sites.select("*", "site.*").drop("site")
-    centres = flat.select("site_id", "point", "offered")
-    centres = centres.withColumn("cube", F.explode(geo.cubes_near(geo.box_of("point"), radius, side)))
-    others = flat.withColumn("cube", geo.cube_of("point", side))
-    others = others.withColumnsRenamed({name: f"other_{name}" for name in ("site_id", "point", "offered")})
-
-    chord = geo.chord_between("point", "other_point")
-    # Most matches already agree in their first category, which is far cheaper to test than two whole lists.
-    competes = (F.get("offered", 0) == F.get("other_offered", 0)) | F.arrays_overlap("offered", "other_offered")
-    holds_competitor = (F.col("site_id") != F.col("other_site_id")) | (F.col("size") > 1)
+    placed = sites.select("site_id", "site.*", *_TOTALS)
+    placed = placed.withColumns({"cube": geo.cube_of("point", side), "curve": geo.z_order("point", side)})
+    # The site before on the curve is a competitor, so the nearest one is no further away than that.
+    lined_up = materialize(
+        Sequences.of(placed, ["cube", "offered"], ["curve", "site_id"])
+        .with_position("place")
+        .with_previous("previous", "point")
+        .to_frame()
+        .withColumn("nearest_at_most", geo.chord_between("point", "previous.point"))
+        .drop("curve", "previous")
+    )
+    centre = geo.box_of("point")
+    centres = lined_up.select("site_id", "point", "offered", "nearest_at_most")
+    centres = centres.withColumn("cube", F.explode(geo.cubes_near(centre, radius, side)))
+
+    gap = geo.gap_between(centre, F.col("box"))
+    counts_whole = (geo.span_between(centre, F.col("box")) <= radius) & (gap > F.col("nearest_at_most"))
+    chord = geo.chord_between("point", "other.point")
+    holds_competitor = (F.col("site_id") != F.col("other.site_id")) | (F.col("other.size") > 1)
     return (
-        tiled_join(centres, others, ["cube"], "site_id", "other_site_id")
-        .where((chord <= radius) & competes)
+        tiled_join(centres, _patches(lined_up), ["cube"], "site_id", "whole.site_id")
+        .where((gap <= radius) & F.arrays_overlap("offered", "other_offered"))
+        .withColumn("other", F.explode(F.when(counts_whole, F.array("whole")).otherwise(F.col("sites"))))
+        .where(chord <= radius)
         .groupBy("site_id")
         .agg(
-            *(F.sum(name).alias(name) for name in ("size", "ratings", "star_sum")),
+            *(F.sum(f"other.{name}").alias(name) for name in _TOTALS),
             F.min(F.when(holds_competitor, chord)).alias("nearest"),
         )
     )
 
 
+def _patches(lined_up: DataFrame) -> DataFrame:
+    """Runs of at most ``PATCH_SITES`` ``sites``, each with its ``box`` and one site that weighs as the ``whole``."""
+    stand_in = [F.min("site_id").alias("site_id"), F.min_by("point", "site_id").alias("point")]
+    return materialize(
+        lined_up.groupBy("cube", F.col("offered").alias("other_offered"), F.ceil(F.col("place") / PATCH_SITES))
+        .agg(
+            geo.bounding_box("point").alias("box"),
+            F.collect_list(F.struct("site_id", "point", *_TOTALS)).alias("sites"),
+            F.struct(*stand_in, *(F.sum(name).alias(name) for name in _TOTALS)).alias("whole"),
+        )
+        .select("cube", "other_offered", "box", "sites", "whole")
+    )
+
+
 def business_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's map layer at three zoom levels."""
     data = Dataset(spark, data_dir)

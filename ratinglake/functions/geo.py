@@ -74,11 +74,28 @@ def gap_between(one: Column, other: Column) -> Column:
     )
 
 
+def span_between(one: Column, other: Column) -> Column:
+    """The greatest straight-line distance between two boxes."""
+    return _length(
+        [F.greatest(one["high"][axis] - other["low"][axis], other["high"][axis] - one["low"][axis]) for axis in AXES]
+    )
+
+
 def cube_of(point_column: str, side: float) -> Column:
     """The number of a point's cube along each axis, in a grid of cubes with sides of ``side`` metres."""
     return F.struct(*(F.floor(F.col(f"{point_column}.{axis}") / side).alias(axis) for axis in AXES))
 
 
+def z_order(point_column: str, side: float, bits: int = 16) -> Column:
+    """A point's place on a curve through its cube. Points close on the curve are mostly close in space."""
+
+    def add_octant(place: Column, level: Column) -> Column:
+        x, y, z = (F.getbit(F.floor(F.col(point_column)[axis] / side * 2**bits), bits - level) for axis in AXES)
+        return 8 * place + 4 * x + 2 * y + z
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(bits)), F.lit(0).cast("bigint"), add_octant)
+
+
 def cubes_near(box: Column, reach: float, side: float) -> Column:
     """The cubes of the same grid that hold every point within ``reach`` of a box."""
     xs, ys, zs = (
