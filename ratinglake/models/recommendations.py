@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.functions.text import comparable_name
@@ -12,7 +12,7 @@ from ratinglake.models.training import TRAINING_CUTOFF
 from ratinglake.operators.dedup import top_per_key
 from ratinglake.operators.reviews import rated_and_dated
 from ratinglake.operators.sequences import Sequences
-from ratinglake.operators.skew import balanced_join, spread
+from ratinglake.operators.skew import balanced_join, hot_key_rows, spread
 from ratinglake.scratch import materialize
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.lake import Lake
@@ -49,8 +49,7 @@ def recommend(
     listed = businesses.select("business_id", "is_open", town.alias("town"))
     listed = materialize(listed.join(popularity, "business_id", "left"))
 
-    ranks = F.sequence(F.lit(1), F.col("visited") + places)
-    wanted = spread(_interests(visits, listed)).withColumn("rank", F.explode(ranks))
+    wanted = _first_ranks(_interests(visits, listed), F.col("visited") + places)
     scored = (
         balanced_join(wanted, _charts(listed), ["chart", "rank"], ["user_id"], "inner")
         .groupBy("user_id", "business_id")
@@ -62,6 +61,13 @@ def recommend(
     return best.select("user_id", "place", "business_id", "score")
 
 
+def _first_ranks(rows: DataFrame, count: Column) -> DataFrame:
+    """Each row with every ``rank`` from 1 to ``count``. A long run is produced in pieces, by several tasks."""
+    piece = hot_key_rows(rows.sparkSession)
+    pieces = spread(rows.withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(piece)))))
+    return pieces.withColumn("rank", F.explode(F.sequence("first", F.least(F.col("first") + piece - 1, count))))
+
+
 def _in_charts(rows: DataFrame) -> DataFrame:
     """Each row once for its town's chart, if it has a town, and once for the chart of everywhere."""
     return rows.withColumn("chart", F.explode(F.array_compact(F.array("town", F.lit(_EVERYWHERE)))))
