@@ -24,6 +24,16 @@ _OPTIONS = {
     "allowNonNumericNumbers": "true",
     "columnNameOfCorruptRecord": "error",
 }
+# The JSON kind of a variant by the start of its type's name. A DOUBLE may be NaN, so it isn't listed.
+_JSON_KINDS = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "ARR": "array",
+    "OBJ": "object",
+}
 
 
 def encode_record(fields: Sequence[str]) -> Column:
@@ -65,15 +75,10 @@ def with_json_object(rows: DataFrame, source: str, name: str, fields: Mapping[st
 
 def json_kind(value: Column) -> Column:
     """``string``, ``number``, ``nan``, ``boolean``, ``null``, ``array`` or ``object``, for a variant."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | (spark_type == "VOID"), "null")
-        .when(spark_type.isin("STRING", "BOOLEAN"), F.lower(spark_type))
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(F.isnan(value.try_cast("double")), "nan")
-        .otherwise("number")
-    )
+    kinds = F.map_from_arrays(F.lit(list(_JSON_KINDS)), F.lit(list(_JSON_KINDS.values())))
+    by_type = F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
+    by_value = F.when(value.isNull(), "null").when(F.isnan(value.try_cast("double")), "nan").otherwise("number")
+    return F.coalesce(by_type, by_value)
 
 
 def _parsed_type(field: StructField, strict_ints: bool) -> str:

@@ -53,8 +53,8 @@ def solve_fixed_point(system: DataFrame, transform: LinearMap) -> DataFrame:
     search ends when one more step would move no value by more than its tolerance.
 
     Each guess is the mix of the last few steps that makes their residuals cancel best (Anderson, 1965),
-    which needs about a third of the passes of plain repetition. Should that stall, plain repetition, which
-    always converges, takes over.
+    which needs far fewer passes than plain repetition. Should that stall, plain repetition, which always
+    converges, takes over.
     """
     scratch = Scratch()
     state = scratch.save(system.select("node", "constant", "tolerance", "start"))
