@@ -9,5 +9,6 @@ SELECT business_id, CASE WHEN old_row IS NULL THEN 'insert' ELSE 'update' END AS
     array_to_string(list_sort([
         k FOR k IN json_keys(old_row)
         IF k NOT IN ('seq', 'arrived_at') AND (old_row ->> k) IS DISTINCT FROM (new_row ->> k)
+            AND NOT list_has_all([(old_row -> k)::VARCHAR, (new_row -> k)::VARCHAR], ['0.0', '-0.0'])
     ]), ',') AS changed_fields
 FROM sides WHERE old_row IS NULL OR changed_fields <> ''

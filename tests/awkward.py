@@ -38,7 +38,7 @@ VALUES = {
     "city": [None, "Ash", "Ash", "Ash", "ash", " Ash", "Birch"],
     "state": [None, "", "PA", "PA", "PA", "pa", "XMS"],
     "latitude": [None, NAN, 4012.5, 90.0, -0.00000004, 40.0, 40.0, 40.0, 40.001, 40.00400005, 40.12345675],
-    "longitude": [None, NAN, 180.0, -180.0, -179.999, -179.999, 179.9995],
+    "longitude": [None, NAN, 180.0, -180.0, -179.999, -179.999, 179.9995, 0.0, -0.0],
     "stars": [None, NAN, 0.0, 45.0, 5.04, 9.95, 1.0, 2.25, 3.5, 5.0],
     "average_stars": [None, NAN, 9.995, -1.005, 3.915, 1.0, 4.2],
     "is_open": [None, 0, 1, 1, 1, 1, 2],
