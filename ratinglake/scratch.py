@@ -1,9 +1,16 @@
-"""Working folders on the storage that all executors share."""
+"""Working folders on the storage that all executors share.
+
+An intermediate result is freed when it is released, when the ``scratch_scope`` it was saved in ends, or at the
+latest when the application does. Only folders that were made here, in this run, are ever removed.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +18,15 @@ from ratinglake.sources.folders import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ratinglake-"))
     return context.getCheckpointDir()
@@ -28,29 +37,71 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class _Step:
+    """One intermediate result, in a new folder."""
+
+    def __init__(self, rows: DataFrame, scope: Scope | None) -> None:
+        spark = rows.sparkSession
+        folder = new_folder(spark, "step")
+        self._file_system, self._path = hadoop_path(spark, folder)
+        if scope is not None:
+            scope.steps.append(self)
+        rows.write.parquet(folder)
+        self._file_system.deleteOnExit(self._path)
+        self.rows = spark.read.schema(rows.schema).parquet(folder)
+
+    def free(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
+
 class Scratch:
-    """Intermediate results, written as Parquet so that they outlive any executor and have no lineage."""
+    """Intermediate results, written as Parquet so that they outlive any executor and have no lineage.
+
+    They belong to the scope in which the ``Scratch`` was made.
+    """
 
     def __init__(self) -> None:
-        self._saved: dict[int, tuple[DataFrame, str]] = {}
+        self._scope = _current_scope.get()
+        self._steps: dict[int, _Step] = {}
 
     def save(self, rows: DataFrame) -> DataFrame:
-        spark = rows.sparkSession
-        folder = new_folder(spark, "step")
-        rows.write.parquet(folder)
-        saved = spark.read.schema(rows.schema).parquet(folder)
-        self._saved[id(saved)] = (saved, folder)
-        return saved
+        step = _Step(rows, self._scope)
+        self._steps[id(step.rows)] = step
+        return step.rows
 
     def release(self, *frames: DataFrame) -> None:
         """Free the space of results of ``save`` that nothing reads any more. Other frames are ignored."""
         for frame in frames:
-            if id(frame) in self._saved:
-                _, folder = self._saved.pop(id(frame))
-                file_system, path = hadoop_path(frame.sparkSession, folder)
-                file_system.delete(path, True)
+            if id(frame) in self._steps:
+                self._steps.pop(id(frame)).free()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for plans that read them several times."""
-    return Scratch().save(rows)
+    return _Step(rows, _current_scope.get()).rows
+
+
+class Scope:
+    """The intermediate results of one job, operator or micro-batch."""
+
+    def __init__(self, outer: Scope | None) -> None:
+        self.outer = outer
+        self.steps: list[_Step] = []
+
+    def export(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` a result that is to outlive this scope."""
+        return _Step(rows, self.outer).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scope]:
+    """Free everything that is saved inside the block when it ends, also by an error."""
+    scope = Scope(_current_scope.get())
+    token = _current_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _current_scope.reset(token)
+        for step in scope.steps:
+            step.free()

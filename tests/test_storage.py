@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from ratinglake.entities import BUSINESS
 from ratinglake.functions.times import utc
 from ratinglake.plans.loads import load_snapshot
-from ratinglake.scratch import Scratch, new_folder
+from ratinglake.scratch import Scratch, materialize, new_folder, scratch_scope
+from ratinglake.session import side_by_side
 from ratinglake.sources.snapshots import FORMATS, MissingSnapshotError, SnapshotFiles, SnapshotFolder
 from ratinglake.sources.tables import KeyedTable, Table, TotalsTable, store_by_month
 from ratinglake.sources.warehouse import JdbcTable, open_warehouse_table
@@ -164,6 +165,18 @@ def test_scratch_lives_in_the_shared_folder_and_frees_only_its_own_results(spark
     assert not own_file.exists() and foreign.count() == 3
 
 
+def test_a_scope_frees_what_its_threads_saved_but_not_what_it_exports(spark):
+    def is_stored(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    with scratch_scope():
+        with scratch_scope() as inner:
+            steps = side_by_side(spark, materialize, [spark.range(2), spark.range(3)])
+            exported = inner.export(steps[0].union(steps[1]))
+        assert not any(map(is_stored, steps)) and exported.count() == 5
+    assert not is_stored(exported)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
