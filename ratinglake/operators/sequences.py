@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratinglake.operators.skew import hot_key_test
+from ratinglake.operators.skew import PIECES, HotKeys
 from ratinglake.scratch import materialize
 from ratinglake.session import shuffle_partitions
 
@@ -31,6 +31,7 @@ class Sequences:
     keys: Sequence[str]
     order: Sequence[str]
     sliced: bool
+    few_slices: bool = True
 
     @classmethod
     def of(
@@ -40,17 +41,17 @@ class Sequences:
 
         The large groups are found by counting ``rows``, or ``count_in``, a cheaper frame with about the same keys.
         """
-        if keys:
-            is_hot = hot_key_test(rows if count_in is None else count_in, keys)
+        if not keys:
+            rows, keys, few_slices = rows.withColumns({_WHOLE: F.lit(0), PIECES: F.lit(2)}), [_WHOLE], True
+        elif hot := HotKeys.find(rows if count_in is None else count_in, keys):
+            rows, few_slices = hot.mark(rows, order), hot.further is None
         else:
-            rows, keys, is_hot = rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE], F.lit(True)
-        if is_hot is None:
             return cls(rows, keys, order, sliced=False)
+        large, small = (rows.where(condition).drop(PIECES) for condition in (F.col(PIECES) > 1, F.col(PIECES) == 1))
         # Range boundaries come from a sample, so the slices are written down once for all later readers.
-        ranges = rows.where(is_hot).repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order)
-        large = materialize(ranges.withColumn(_SLICE, F.spark_partition_id() + 1))
-        small = rows.where(~is_hot).withColumn(_SLICE, F.lit(0))
-        return cls(small.unionByName(large), keys, order, sliced=True)
+        ranges = large.repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order)
+        slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id() + 1))
+        return cls(small.withColumn(_SLICE, F.lit(0)).unionByName(slices), keys, order, True, few_slices)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(_SLICE, _WHOLE)
@@ -109,13 +110,13 @@ class Sequences:
             .orderBy(F.desc(_SLICE) if look_ahead else F.asc(_SLICE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        # At most one row per range plus one per hot key, whatever the size of the data.
+        # At most one row per range plus one per hot key, so it is broadcast unless the hot keys are many.
         carried = (
             self.rows.where(F.col(_SLICE) > 0)
             .groupBy(*self.keys, _SLICE)
             .agg(summarize(value).alias("_summary"))
             .select(slice_id.alias("_slice_id"), summarize("_summary").over(other_slices).alias("_carried"))
         )
-        rows = rows.join(F.broadcast(carried), slice_id == F.col("_slice_id"), "left")
+        rows = rows.join(F.broadcast(carried) if self.few_slices else carried, slice_id == F.col("_slice_id"), "left")
         rows = rows.withColumn(name, combine(F.col(name), F.col("_carried")))
         return replace(self, rows=rows.drop("_slice_id", "_carried"))

@@ -9,14 +9,16 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratinglake.scratch import materialize
 from ratinglake.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.ratinglake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key outside the largest 1,000 holds under a thousandth of the rows, so it needs no splitting.
-MAX_HOT_KEYS = 1_000
+# So many of the largest keys are written into the plan. Any further hot keys stay in a table and are joined.
+LISTED_HOT_KEYS = 1_000
 
+PIECES = "_pieces"
 _SALT = "_salt"
 
 
@@ -30,46 +32,80 @@ def hot_pairing_rows(spark: SparkSession) -> int:
     return 4 * isqrt(hot_key_rows(spark))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
-    """A condition on ``keys`` that holds for the largest groups of ``rows``; None if none exceeds ``limit``.
-
-    Runs one counting job. Keys are known by their hash: a collision only makes a small group take the
-    way of a large one, and both ways give the same result.
-    """
-    limit = limit or hot_key_rows(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-    largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return key_hash.isin([row.key_hash for row in largest]) if largest else None
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is under the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that have too many rows for one task.
+
+    Keys are known by their hash: a collision only makes a small group take the way of a large one, and both
+    ways give the same result.
+    """
+
+    keys: Sequence[str]
+    listed: list[int]
+    further: DataFrame | None
+
+    @classmethod
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None, count: Column | None = None
+    ) -> HotKeys | None:
+        """The keys with over ``limit`` rows, or whose aggregate ``count`` is over it; None if there are none."""
+        limit = limit or hot_key_rows(rows.sparkSession)
+        size = F.count("*") if count is None else count
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(size.alias("size")).where(F.col("size") > limit)
+        listed = [row["_hash"] for row in sizes.orderBy(F.desc("size")).take(LISTED_HOT_KEYS)]
+        if len(listed) < LISTED_HOT_KEYS:
+            return cls(keys, listed, None) if listed else None
+        pieces = F.least(F.ceil(F.col("size") / limit), F.lit(_most_pieces(rows))).cast("int")
+        return cls(keys, listed, materialize(sizes.select("_hash", pieces.alias(PIECES))))
+
+    def mark(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add ``PIECES``, the number of tasks to split a row's key over. ``spread_by`` differs within a key."""
+        key_hash, most = F.xxhash64(*self.keys), _most_pieces(rows)
+        of_listed = F.when(key_hash.isin(self.listed), most)
+        if self.further is None:
+            return rows.withColumn(PIECES, of_listed.otherwise(1))
+        # This join mustn't be skewed either. A key that isn't listed is smaller than each of those that are.
+        lanes = most // LISTED_HOT_KEYS + 1
+        further = self.further.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        lane = F.pmod(F.hash(*spread_by), of_listed.otherwise(lanes))
+        marked = rows.join(further, [key_hash == F.col("_hash"), lane == F.col("_lane")], "left")
+        return marked.withColumn(PIECES, F.coalesce(of_listed, PIECES, F.lit(1))).drop("_hash", "_lane")
+
+
+def _most_pieces(rows: DataFrame) -> int:
+    return 4 * shuffle_partitions(rows.sparkSession)
+
+
 @dataclass(frozen=True)
 class Salting:
     """Prepares the two sides of a join on ``keys``, which include a salt if any key is hot."""
 
     keys: list[str]
-    salts: Column | None
+    hot: HotKeys | None
 
     @classmethod
-    def of(cls, many: DataFrame, keys: Sequence[str]) -> Salting:
-        is_hot = hot_key_test(many, keys)
-        if is_hot is None:
-            return cls(list(keys), None)
-        return cls([*keys, _SALT], F.when(is_hot, 4 * shuffle_partitions(many.sparkSession)).otherwise(1))
+    def of(cls, many: DataFrame, keys: Sequence[str], count: Column | None = None) -> Salting:
+        hot = HotKeys.find(many, keys, count=count)
+        return cls([*keys, _SALT] if hot else list(keys), hot)
 
     def scatter(self, many: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Give each row one of its key's salts."""
-        return many if self.salts is None else many.withColumn(_SALT, F.pmod(F.hash(*spread_by), self.salts))
+        if self.hot is None:
+            return many
+        return self.hot.mark(many, spread_by).withColumn(_SALT, F.pmod(F.hash(*spread_by), PIECES)).drop(PIECES)
 
     def repeat(self, few: DataFrame) -> DataFrame:
         """Repeat each row with every salt of its key."""
-        return few if self.salts is None else few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.salts - 1)))
+        if self.hot is None:
+            return few
+        salts = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
+        return self.hot.mark(few, self.hot.keys).withColumn(_SALT, salts).drop(PIECES)
 
 
 def balanced_join(
@@ -79,6 +115,7 @@ def balanced_join(
     spread_by: Sequence[str],
     how: str = "left",
     count_in: DataFrame | None = None,
+    count: Column | None = None,
 ) -> DataFrame:
     """Join on ``keys`` where one key may hold a large share of ``many``.
 
@@ -87,13 +124,14 @@ def balanced_join(
     key), and that key's rows of ``few`` are repeated for each of them.
 
     Finding the hot keys computes ``many``. Where that is costly, ``count_in`` names a cheaper frame with
-    about the same keys, such as the table that ``many`` is derived from. The result is the same.
+    about the same keys, such as the table that ``many`` is derived from, and ``count`` the aggregate that
+    gives a key's size there if that isn't its number of rows. The result is the same.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join can't repeat rows of its right side.")
     if fits_broadcast(few):
         return many.join(F.broadcast(few), list(keys), how)
-    salting = Salting.of(many if count_in is None else count_in, keys)
+    salting = Salting.of(many if count_in is None else count_in, keys, count)
     return salting.scatter(many, spread_by).join(salting.repeat(few), salting.keys, how).drop(_SALT)
 
 
@@ -109,12 +147,15 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
     to one line of the grid, chosen by the hash of its id, and is sent to the tiles along that line.
     """
     spark = left.sparkSession
-    is_hot = hot_key_test(left.select(*keys).union(right.select(*keys)), keys, hot_pairing_rows(spark))
-    if is_hot is not None:
-        side = F.when(is_hot, 2 * isqrt(4 * shuffle_partitions(spark))).otherwise(1)
-        whole_line = F.explode(F.sequence(F.lit(0), side - 1))
-        left = left.withColumn("_row", F.pmod(F.hash(left_id), side)).withColumn("_column", whole_line)
-        right = right.withColumn("_column", F.pmod(F.hash(right_id), side)).withColumn("_row", whole_line)
+    hot = HotKeys.find(left.select(*keys).union(right.select(*keys)), keys, hot_pairing_rows(spark))
+    if hot is not None:
+        side = F.least(PIECES, F.lit(2 * isqrt(_most_pieces(left))))
+
+        def along_line(rows: DataFrame, row_id: str, line: str, across: str) -> DataFrame:
+            on_line = hot.mark(rows, [row_id]).withColumn(line, F.pmod(F.hash(row_id), side))
+            return on_line.withColumn(across, F.explode(F.sequence(F.lit(0), side - 1))).drop(PIECES)
+
+        left, right = along_line(left, left_id, "_row", "_column"), along_line(right, right_id, "_column", "_row")
         keys = [*keys, "_row", "_column"]
     # Spark's size estimates don't grow when rows are repeated, so it mustn't choose to broadcast here.
     return spread(left, *keys).join(spread(right, *keys).hint("merge"), list(keys)).drop("_row", "_column")

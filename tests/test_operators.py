@@ -41,6 +41,17 @@ def test_salting_splits_hot_and_null_keys(lopsided, as_if_large):
     assert largest < 40
 
 
+def test_any_number_of_hot_keys_is_split(spark, as_if_large):
+    rows = spark.range(60_000).select((F.col("id") % 1_500).alias("key"), F.col("id").alias("n"))
+    few = spark.range(1_400).toDF("key")
+    salts = Salting.of(rows, ["key"]).scatter(rows, ["n"]).groupBy("key").agg(F.count_distinct("_salt").alias("salts"))
+    assert salts.where("salts > 1").count() == 1_500
+    assert_same_rows(balanced_join(rows, few, ["key"], ["n"], "inner"), rows.join(few, "key"))
+    assert tiled_join(rows, rows.toDF("key", "m"), ["key"], "n", "m").count() == 1_500 * 40 * 40
+    numbered = Sequences.of(rows, ["key"], ["n"]).with_position("position").to_frame()
+    assert numbered.where("position = n DIV 1500 + 1").count() == 60_000
+
+
 def test_only_small_frames_count_as_broadcast(spark):
     assert fits_broadcast(spark.range(10)) and not fits_broadcast(spark.range(10**9))
 
