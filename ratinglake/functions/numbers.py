@@ -25,6 +25,15 @@ def whole_int(number: Column) -> Column:
     return F.when(truncated == number, truncated)
 
 
+def rounds_to_whole(text: Column) -> Column:
+    """Whether a written number is no 32-bit integer although, as a double, it may look like one.
+
+    That takes more significant digits than such an integer has, or an exponent so low that nothing is left.
+    """
+    digits = F.btrim(F.replace(F.substring_index(F.lower(text), "e", 1), F.lit(".")), F.lit(" +-0"))
+    return (F.length(digits) > 10) | ((digits != "") & (text.try_cast("double") == 0))
+
+
 def to_decimal(number: Column, decimal_type: DecimalType) -> Column:
     """Rounded half away from zero; null for NaN and for values too large for the type."""
     return number.try_cast(decimal_type)

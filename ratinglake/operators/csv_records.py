@@ -23,6 +23,7 @@ _BARE_TEXT = r'[^",]*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _RECORD_START = rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
+_RECORD_MIDDLE = rf'\A{_QUOTED_TEXT}(?:",(?:{_CELL},)*+"{_QUOTED_TEXT})?\z'
 _RECORD_END = rf'\A{_QUOTED_TEXT}"(?:,{_CELL})*+\z'
 _CELL_TEXT = rf'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
 
@@ -37,6 +38,11 @@ def can_start_record(line: Column) -> Column:
     return line.rlike(_RECORD_START)
 
 
+def can_continue_record(line: Column) -> Column:
+    """Whether the text could be the part of a record between two line breaks inside quoted cells."""
+    return line.rlike(_RECORD_MIDDLE)
+
+
 def can_end_record(line: Column) -> Column:
     """Whether the text could be a record from a line break inside a quoted cell onwards."""
     return line.rlike(_RECORD_END)

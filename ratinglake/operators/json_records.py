@@ -13,13 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from ratinglake.functions.numbers import finite, whole_int
+from ratinglake.functions.numbers import finite, rounds_to_whole, whole_int
 from ratinglake.operators.frames import computed_once
 
 IS_OBJECT = "is_object"
 
+# By default the parser takes a long string, a long number or deep nesting for bad syntax.
+NO_PARSER_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
+# With NaN the parser also allows INF and Infinity. Nothing else puts a capital I outside a string.
+_BARE_INFINITY = r'\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
+# A double can turn a fraction into an integer only by losing a run of nines or zeros, or through an exponent.
+_MAY_ROUND = r"[0-9][eE]|\.(?:0000|9999)"
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|([-0-9][-+.0-9eE]*+)'
+
 _SEAL = "_seal"
 _OPTIONS = {
+    **NO_PARSER_LIMITS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
     "columnNameOfCorruptRecord": "error",
@@ -69,7 +79,9 @@ def with_json_object(rows: DataFrame, source: str, name: str, fields: Mapping[st
     is_well_formed = F.col(f"{name}.error").isNull() | F.from_json(sealed, "error string", _OPTIONS)["error"].isNull()
     items = F.col(f"{name}.items")
     intact = (F.array_size(items) == 2) & (F.get(items, 1)[_SEAL].try_cast("int") == seal) & is_well_formed
-    record = F.when(intact, F.get(items, 0))
+    text = F.col(source).cast("string")
+    has_infinity = (text.contains("INF") | text.contains("Infinity")) & text.rlike(_BARE_INFINITY)
+    record = F.when(intact & ~has_infinity, F.get(items, 0))
     return rows.withColumn(name, computed_once(parsed)).withColumn(name, computed_once(record))
 
 
@@ -92,10 +104,18 @@ def _field_value(value: Column, field: StructField, nan_as_null: bool) -> Column
         text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
         return text if nan_as_null else text.when(json_kind(value) == "nan", '"NaN"')
     if isinstance(field.dataType, IntegerType):
-        return whole_int(value)
+        return F.when(~F.array_contains("_rounded", field.name), whole_int(value))
     return finite(value) if nan_as_null else value
 
 
+def _rounded_fields(source: str) -> Column:
+    """The fields whose numbers aren't what they seem as doubles. Few records need the second parse this takes."""
+    text = F.col(source).cast("string")
+    written = F.from_json(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'), "map<string, string>", NO_PARSER_LIMITS)
+    rounded = F.filter(F.map_entries(written), lambda entry: rounds_to_whole(entry["value"]))["key"]
+    return F.coalesce(F.when(text.rlike(_MAY_ROUND), rounded), F.array())
+
+
 def decode_records(
     rows: DataFrame,
     source: str,
@@ -113,8 +133,10 @@ def decode_records(
     """
     types = {field.name: _parsed_type(field, strict_ints) for field in schema}
     values = {field.name: _field_value(F.col(f"_record.`{field.name}`"), field, nan_as_null) for field in schema}
+    has_integers = any(isinstance(field.dataType, IntegerType) for field in schema)
     return (
         with_json_object(rows, source, "_record", types)
+        .withColumn("_rounded", computed_once(_rounded_fields(source) if has_integers else F.array()))
         .withColumns({IS_OBJECT: F.isnotnull("_record"), **values})
-        .drop("_record")
+        .drop("_record", "_rounded")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, StringType, StructField
 
-from ratinglake.functions.numbers import finite, number_text, to_decimal, whole_int
+from ratinglake.functions.numbers import finite, number_text, rounds_to_whole, to_decimal, whole_int
 
 
 def parse_columns(rows: DataFrame, schema: Iterable[StructField]) -> DataFrame:
@@ -18,9 +18,12 @@ def parse_columns(rows: DataFrame, schema: Iterable[StructField]) -> DataFrame:
         column = F.col(field.name)
         if isinstance(field.dataType, DecimalType):
             parsed[field.name] = to_decimal(number_text(column), field.dataType)
-        elif isinstance(field.dataType, (DoubleType, IntegerType)):
-            parsed[field.name] = number_text(column).try_cast("double")
-            checked[field.name] = whole_int(column) if isinstance(field.dataType, IntegerType) else finite(column)
+        elif isinstance(field.dataType, DoubleType):
+            parsed[field.name], checked[field.name] = number_text(column).try_cast("double"), finite(column)
+        elif isinstance(field.dataType, IntegerType):
+            is_faithful = (F.length(column) < len("1e-400")) | ~rounds_to_whole(column)
+            parsed[field.name] = F.when(is_faithful, number_text(column)).try_cast("double")
+            checked[field.name] = whole_int(column)
         elif not isinstance(field.dataType, StringType):
             raise TypeError(f"Records can't hold a field of type {field.dataType.simpleString()}.")
     # The checks use their input several times. In a projection of their own, the text is parsed only once.

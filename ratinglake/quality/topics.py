@@ -11,6 +11,7 @@ from ratinglake.operators.json_records import decode_records, json_kind, utf8_te
 from ratinglake.operators.sequences import Sequences
 from ratinglake.operators.skew import balanced_join
 from ratinglake.scratch import materialize
+from ratinglake.session import default_settings
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.lake import Lake
 from ratinglake.sources.tables import store
@@ -51,11 +52,14 @@ def sent_fields(deliveries: DataFrame, entity: Entity) -> DataFrame:
 def field_usage(messages: DataFrame) -> DataFrame:
     """From ``sent_fields``: how often and when each field and kind was sent, and its share of the topic."""
     # Every message also gets a null field, whose count is the number of the topic's messages.
-    counts = materialize(
+    counts = (
         messages.select("topic", "sent_at", F.inline(F.array_append("fields", F.lit(None))))
         .groupBy("topic", "field_name", "json_kind", "declared")
         .agg(F.count("*").alias("messages"), F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))
     )
+    # The payloads are parsed now. A key that repeats inside a nested object mustn't hide its message.
+    with default_settings(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        counts = materialize(counts)
     is_total = F.col("field_name").isNull()
     totals = counts.where(is_total).select("topic", F.col("messages").alias("usable"))
     return balanced_join(counts.where(~is_total), totals, ["topic"], ["field_name"], "inner").select(

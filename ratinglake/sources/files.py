@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from ratinglake.entities import Entity
-from ratinglake.operators.csv_records import IS_RECORD, can_end_record, can_start_record, decode_csv, is_well_quoted
+from ratinglake.operators.csv_records import (
+    IS_RECORD,
+    can_continue_record,
+    can_end_record,
+    can_start_record,
+    decode_csv,
+)
 from ratinglake.operators.json_records import IS_OBJECT, decode_records
 from ratinglake.operators.sequences import Sequences
 from ratinglake.operators.skew import balanced_join
@@ -22,9 +28,6 @@ from ratinglake.scratch import materialize
 STATUS = "status"
 BLANK, MALFORMED, PARSED = "blank", "malformed", "parsed"
 
-# A quote that stays open for more lines than this is taken for a stray one.
-MAX_LINES_PER_RECORD = 10_000
-
 
 def scan_lines(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     """The lines of the entity's files under ``path``. ``line_id`` ascends by file name and position.
@@ -103,8 +106,7 @@ def _multi_line_spans(lines: DataFrame) -> DataFrame:
             "file_name", "line_id", can_start_record(line).alias("starts"), can_end_record(line).alias("ends")
         )
     )
-    is_near = F.col("next.line_id") - F.col("line_id") < MAX_LINES_PER_RECORD
-    fits_next = (F.col("starts") & F.col("next.ends") & is_near).eqNullSafe(True)
+    fits_next = (F.col("starts") & F.col("next.ends")).eqNullSafe(True)
     return (
         Sequences.of(odd, ["file_name"], ["line_id"])
         .with_position("place")
@@ -118,23 +120,15 @@ def _multi_line_spans(lines: DataFrame) -> DataFrame:
 
 def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     """Put together the records that span several physical lines. Lines that don't form one stay separate."""
-    members = _multi_line_spans(lines).select(
-        F.col("first").alias("record_id"), F.explode(F.sequence("first", "last")).alias("line_id")
-    )
-    records = materialize(
-        lines.join(materialize(members), "line_id")
-        .groupBy("file_name", "record_id")
-        .agg(F.sort_array(F.collect_list(F.struct("line_id", "line"))).alias("parts"))
-        .select(
-            F.col("record_id").alias("line_id"),
-            "file_name",
-            F.array_join("parts.line", "\n").alias("line"),
-            F.col("parts.line_id").alias("part_ids"),
-        )
-        .where(is_well_quoted(_without_carriage_return()))
-    )
-    absorbed = records.select(F.explode("part_ids").alias("line_id"))
-    return lines.join(absorbed, "line_id", "left_anti").unionByName(records.drop("part_ids"))
+    line_ids = F.explode(F.sequence("first", "last")).alias("line_id")
+    members = materialize(lines.join(materialize(_multi_line_spans(lines).select("*", line_ids)), "line_id"))
+    # Two stray quotes may enclose much of a file, so a span is checked line by line before it is gathered.
+    fits = F.col("line_id").isin(F.col("first"), F.col("last")) | can_continue_record(F.col("line"))
+    broken = materialize(members.where(~fits).select("first").distinct())
+    parts = balanced_join(members, broken, ["first"], ["line_id"], "left_anti")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
+    records = parts.groupBy("first", "file_name").agg(text.alias("line")).withColumnRenamed("first", "line_id")
+    return lines.join(parts.select("line_id"), "line_id", "left_anti").unionByName(records)
 
 
 def _with_header(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from ratinglake.entities import Entity
 from ratinglake.functions.times import label_of, parse_label
 from ratinglake.operators.frames import union_all
-from ratinglake.operators.json_records import IS_OBJECT
+from ratinglake.operators.json_records import IS_OBJECT, NO_PARSER_LIMITS
 from ratinglake.operators.typed_json import decode_items, encode_item
 from ratinglake.sources.bulk_csv import read_csv, write_csv
 from ratinglake.sources.folders import child_names, is_complete
@@ -164,7 +164,8 @@ class SnapshotFiles:
         names = {match[1]: match[0] for match in matches if match}
         label = _latest_label(list(names), self.path, as_of)
         attributes = ", ".join(f"`{name}` variant" for name in self.schema.names)
-        items = self.spark.read.json(f"{self.path}/{names[label]}", attributes, multiLine=True, mode="FAILFAST")
+        reader = self.spark.read.options(**NO_PARSER_LIMITS)
+        items = reader.json(f"{self.path}/{names[label]}", attributes, multiLine=True, mode="FAILFAST")
         return _from_items(label, items.select(F.to_json(F.struct("*")).alias("item")), self.schema)
 
 
@@ -179,15 +180,15 @@ class SnapshotArchive:
         own = self.entries.where(F.col("source_table") == self.entity.table)
         return own.select("snapshot_label", F.col("item_key").alias(self.entity.key), "item")
 
+    def labels(self) -> list[str]:
+        """The labels that are real times, oldest first. There is one per export."""
+        labels = self._items().select("snapshot_label").distinct()
+        return sorted(label for label, real in labels.select("*", parse_label(labels[0]).isNotNull()).collect() if real)
+
     def latest(self, as_of: datetime | None = None) -> Snapshot:
         """The last snapshot whose label is a real time at or before ``as_of``."""
-        label = F.col("snapshot_label")
-        eligible = self._items() if as_of is None else self._items().where(label <= label_of(as_of))
-        labels = eligible.select(label).distinct()
-        chosen = labels.agg(F.max(F.when(parse_label(label).isNotNull(), label))).first()[0]
-        if chosen is None:
-            raise MissingSnapshotError(self.entity.table, as_of)
-        return _from_items(chosen, self._items().where(label == chosen), self.entity.stored_schema)
+        label = _latest_label(self.labels(), self.entity.table, as_of)
+        return _from_items(label, self._items().where(F.col("snapshot_label") == label), self.entity.stored_schema)
 
     def all_rows(self) -> DataFrame:
         """The readable rows of every snapshot, whatever its label, led by ``snapshot_label``."""

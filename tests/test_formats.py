@@ -15,9 +15,10 @@ from ratinglake.entities import BUSINESS, REVIEW
 from ratinglake.operators.csv_records import decode_csv
 from ratinglake.operators.json_records import decode_records, encode_record
 from ratinglake.operators.typed_json import decode_items, encode_item
+from ratinglake.quality.topics import field_usage, sent_fields
 from ratinglake.sources.bulk_csv import read_csv, write_csv
 from ratinglake.sources.files import parse_lines, scan_lines
-from tests.builders import frame
+from tests.builders import frame, message, messages
 from tests.comparing import assert_same_rows
 
 SCHEMA = "id int, text string, number double"
@@ -88,6 +89,38 @@ def test_only_one_complete_object_is_decoded(spark):
     assert decode(spark, payloads) == [(False, None, None, None)] * len(payloads)
 
 
+def test_long_and_deep_values_cost_only_their_own_field(spark):
+    long_text, deep = "f" * 21_000_000, "[" * 1100 + "]" * 1100
+    cases = {
+        f'{{"id": 1, "text": "{long_text}"}}': (True, 1, long_text, None),
+        f'{{"id": {"7" * 1200}, "text": "a"}}': (True, None, "a", None),
+        f'{{"id": 1, "text": {deep}, "other": {deep}}}': (True, 1, None, None),
+    }
+    assert decode(spark, [payload.encode() for payload in cases]) == list(cases.values())
+
+
+def test_nan_is_the_only_bare_word_beyond_json(spark):
+    payloads = [b'{"number": -INF}', b'{"other": [Infinity]}', b'{"text": "\\"INF", "number": NaN}']
+    assert [row[0] for row in decode(spark, payloads)] == [False, False, True]
+
+
+def test_fractions_too_fine_for_a_double_are_no_integers(spark):
+    cases = dict.fromkeys(["2.99999999999999999999", "3.00000000000000000001", "1e-400", "29999999999999999e-16"])
+    cases |= {"3.00000000000000000000": 3, "0e-400": 0, "-21474836.48E2": -(2**31)}
+    assert [row[1] for row in decode(spark, [f'{{"id": {text}}}'.encode() for text in cases])] == list(cases.values())
+    written = [(text, "id", json.dumps({"id": {"N": text}})) for text in cases]
+    rows = frame(spark, written, "n string, h string, item string")
+    fields = StructType.fromDDL("id int")
+    for decoded in (decode_items(rows, "item", fields), decode_csv(rows, "n", "h", fields)):
+        assert_same_rows(decoded.select("n", "id"), cases.items())
+
+
+def test_a_repeated_nested_key_does_not_hide_a_message_from_the_drift_report(spark):
+    sent = sent_fields(messages(spark, message(0, b'{"review_id": "c", "x": {"k": 1, "k": 2}}')), REVIEW)
+    usage = field_usage(sent).select("field_name", "json_kind", "share")
+    assert_same_rows(usage, [("review_id", "string", 1.0), ("x", "object", 1.0)])
+
+
 def test_options_match_a_plain_json_parser(spark):
     payloads = [b'{"id": 5.0, "text": NaN, "number": NaN}', b'{"id": 5}']
     (_, whole, text, number), (_, integer, _, _) = decode(spark, payloads, strict_ints=True, nan_as_null=False)
@@ -138,6 +171,13 @@ def test_a_stray_quote_does_not_swallow_later_records(spark, tmp_path):
     ]
 
 
+def test_a_cell_of_any_number_of_lines_is_one_record(spark, tmp_path):
+    cell = "\n".join(f"inner{n},x" for n in range(10_001))
+    (tmp_path / "a.csv").write_text(f'business_id,name\nb1,"{cell}"\nb2,"stray\nb3,"quoted"\nb4,stray"\n')
+    parsed = parse_lines(scan_lines(spark, str(tmp_path), BUSINESS), BUSINESS).select("business_id", "name")
+    assert_same_rows(parsed, [("b1", cell), (None, None), ("b3", "quoted"), (None, None)])
+
+
 def test_json_lines_may_be_compressed(spark, tmp_path):
     (tmp_path / "a.json.gz").write_bytes(gzip.compress(b'{"review_id": "r1", "stars": 5.0}\r\noops\n'))
     parsed = parse_lines(scan_lines(spark, str(tmp_path), REVIEW), REVIEW)
