@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType
 from ratinglake.entities import BUSINESS, USER, Entity
 from ratinglake.functions.numbers import to_decimal
 from ratinglake.functions.text import STATE_NAMES, category_list, friends_count, state_name
+from ratinglake.operators.skew import balanced_join
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class ShapingRules:
     without a category list. ``raw_friend_tokens`` counts blanks and placeholders as friends.
     """
 
-    state_names: Mapping[str, str] = field(default_factory=lambda: STATE_NAMES)
+    state_names: Mapping[str, str] | DataFrame = field(default_factory=lambda: STATE_NAMES)
     require_category: bool = True
     raw_friend_tokens: bool = True
 
@@ -37,6 +38,14 @@ def explode_categories(businesses: DataFrame) -> DataFrame:
     return businesses.select("*", F.posexplode(category_list("categories")).alias("list_position", "category"))
 
 
+def with_state_names(businesses: DataFrame, names: Mapping[str, str] | DataFrame) -> DataFrame:
+    """Expand the ``state`` codes that a mapping, or a table of ``(state, state_name)``, has names for."""
+    if isinstance(names, Mapping):
+        return businesses.withColumn("state", state_name(F.col("state"), names))
+    named = balanced_join(businesses, names, ["state"], [BUSINESS.key])
+    return named.withColumn("state", F.coalesce("state_name", "state")).select(*businesses.columns)
+
+
 def with_decimals(records: DataFrame, entity: Entity) -> DataFrame:
     """Convert the doubles that the entity's table stores as decimals."""
     decimals = [column for column in entity.stored_schema if isinstance(column.dataType, DecimalType)]
@@ -49,12 +58,8 @@ def shape_records(records: DataFrame, entity: Entity, rules: ShapingRules = Shap
     if entity == BUSINESS:
         if rules.require_category:
             records = records.where(F.col("categories").isNotNull())
-        records = keep_located(records).withColumns(
-            {
-                "state": state_name(F.col("state"), rules.state_names),
-                "category": F.get(category_list("categories"), 0),
-            }
-        )
+        records = with_state_names(keep_located(records), rules.state_names)
+        records = records.withColumn("category", F.get(category_list("categories"), 0))
     elif entity == USER:
         records = records.withColumn("friends_count", friends_count("friends", rules.raw_friend_tokens))
     return with_decimals(records, entity)

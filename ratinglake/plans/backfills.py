@@ -3,32 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglake.entities import BUSINESS, REVIEW, USER, Entity
-from ratinglake.functions.times import label_of, parse_label, periods_between, utc
+from ratinglake.entities import BUSINESS, ENTITIES, REVIEW, USER, Entity
+from ratinglake.functions.times import periods_between, time_of_label, utc
 from ratinglake.operators.changes import apply_changes, capture_changes
 from ratinglake.operators.frames import union_all
 from ratinglake.operators.json_records import decode_records, encode_record
 from ratinglake.operators.shaping import ShapingRules, shape_records
-from ratinglake.plans.change_capture import latest_items
 from ratinglake.plans.exports import table_at
 from ratinglake.plans.ingest import consume, lake_consumer
-from ratinglake.plans.loads import LOAD_TIME, load_if_present
+from ratinglake.plans.loads import LOAD_TIME, load_snapshot
 from ratinglake.session import side_by_side
 from ratinglake.sources.dataset import Dataset, record_schema
 from ratinglake.sources.lake import Lake
-from ratinglake.sources.snapshots import FORMATS, SnapshotArchive, SnapshotFolder
+from ratinglake.sources.snapshots import FORMATS, MissingSnapshotError, SnapshotArchive, SnapshotFolder
 from ratinglake.sources.tables import KeyedTable, Table, store
 from ratinglake.sources.topics import ENVELOPE, POSITION, FolderTopic
 from ratinglake.streaming.consumers import REASON, BatchRejectingConsumer
 from ratinglake.streaming.live import StreamCopy
 
 YEAR_STARTS = (utc("2022-01-01"), utc("2023-01-01"))
-APPEND_TIMES = (utc("2024-01-01 12:00"), utc("2024-01-02 12:00"))
 
 
 def upsert_in_increments(records: DataFrame, entity: Entity, path: str, cuts: Sequence[datetime]) -> KeyedTable:
@@ -113,20 +112,21 @@ def export_businesses_in_all_formats(
 def entries_at_load_time(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME) -> DataFrame:
     """The entries of the snapshot that a load at ``as_of`` would choose for each table."""
     entries = Dataset(spark, data_dir).snapshot_entries()
-    label = F.col("snapshot_label")
-    chosen = latest_items(entries.where((label <= label_of(as_of)) & parse_label(label).isNotNull()))
-    return chosen.select("source_table", "snapshot_label", "item_key", "item")
+    chosen = [entries.limit(0)]
+    for entity in ENTITIES:
+        with suppress(MissingSnapshotError):
+            items = SnapshotArchive(entries, entity).latest(as_of).entries
+            chosen.append(items.withColumns({"source_table": F.lit(entity.table), "item_key": F.col(entity.key)}))
+    return union_all(items.select("source_table", "snapshot_label", "item_key", "item") for items in chosen)
 
 
-def append_review_snapshots(
-    spark: SparkSession, data_dir: str, root: str | None = None, load_times: Sequence[datetime] = APPEND_TIMES
-) -> DataFrame:
-    """Append the review snapshot of each load time to the history table review_dest."""
+def append_review_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append every review snapshot, oldest first, to the history table review_dest."""
     lake = Lake.at(spark, root)
     archive = SnapshotArchive(Dataset(spark, data_dir).snapshot_entries(), REVIEW)
     target = Table(spark, lake.warehouse("review_dest"), REVIEW.stored_schema)
-    for as_of in load_times:
-        load_if_present(archive, target, as_of, lake.quarantine("review_items"), append=True)
+    for label in archive.labels():
+        load_snapshot(archive, target, time_of_label(label), lake.quarantine("review_items"), append=True)
     return target.read()
 
 

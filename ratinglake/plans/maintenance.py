@@ -24,7 +24,7 @@ from ratinglake.sources.topics import MESSAGE_ORDER, FolderTopic, Topic
 MERGE_CUTOFF = utc("2023-12-01")
 
 
-def rebuild_businesses(records: DataFrame, state_names: Mapping[str, str]) -> DataFrame:
+def rebuild_businesses(records: DataFrame, state_names: Mapping[str, str] | DataFrame) -> DataFrame:
     """The latest located version of every business, categorised or not, with its whole category list."""
     shaped = shape_records(records, BUSINESS, ShapingRules(state_names, require_category=False))
     return current_rows(shaped, BUSINESS.key).select(

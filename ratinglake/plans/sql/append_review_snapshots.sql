@@ -1,4 +1,3 @@
 SELECT review_id, user_id, business_id, stars, date, useful, funny, cool
 FROM review_items
-JOIN unnest(['2024-01-01 12:00:00', '2024-01-02 12:00:00']::TIMESTAMP[]) AS loads(load_time) ON taken_at <= load_time
-QUALIFY taken_at = max(taken_at) OVER (PARTITION BY load_time) AND readable
+WHERE taken_at IS NOT NULL AND readable

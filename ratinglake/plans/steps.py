@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.entities import BUSINESS, ENTITIES, REVIEW, USER
-from ratinglake.functions.text import FRIEND_SEPARATOR, friends_count, split_list, state_name
+from ratinglake.functions.text import FRIEND_SEPARATOR, friends_count, split_list
 from ratinglake.functions.times import snapshot_label
 from ratinglake.operators.cleaning import REJECT_REASON, clean_rows
 from ratinglake.operators.dedup import count_duplicates, latest_per_key
 from ratinglake.operators.frames import union_all
 from ratinglake.operators.json_records import IS_OBJECT, decode_records, encode_record
-from ratinglake.operators.shaping import explode_categories, keep_located, shape_records, with_decimals
+from ratinglake.operators.shaping import explode_categories, keep_located, shape_records, with_decimals, with_state_names
 from ratinglake.operators.typed_json import decode_items, encode_item
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.topics import POSITION
@@ -76,7 +76,8 @@ def business_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business record's state code beside the name that it is stored under."""
     data = Dataset(spark, data_dir)
-    return data.records(BUSINESS).select("seq", "state", state_name(F.col("state"), data.state_names()).alias("name"))
+    named = with_state_names(data.records(BUSINESS).withColumn("code", F.col("state")), data.state_names())
+    return named.select("seq", "code", "state").toDF("seq", "state", "name")
 
 
 def latest_business_records(spark: SparkSession, data_dir: str) -> DataFrame:

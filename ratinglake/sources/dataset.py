@@ -11,8 +11,6 @@ from ratinglake.entities import BUSINESS, REVIEW, USER, Entity
 from ratinglake.operators.dedup import current_rows
 from ratinglake.sources.topics import ENVELOPE, batch_size_limit, stream_parquet
 
-MAX_STATE_NAMES = 1_000
-
 LINE_SCHEMAS = {
     "csv": "line_id bigint, file_name string, header string, line string",
     "jsonl": "line_id bigint, file_name string, line string",
@@ -63,7 +61,8 @@ class Dataset:
         """The records as a stream.
 
         Stored files are in no particular order. With ``in_seq_order``, a micro-batch therefore takes all
-        files that have arrived, so that it holds no row older than those of the batch before.
+        files that have arrived, so that it holds no row older than those of the batch before. The stream runner
+        then commits it range by range.
         """
         options = {} if in_seq_order else batch_size_limit(self.spark)
         return stream_parquet(self.spark, self.path(f"{entity.name}_records"), record_schema(entity), options)
@@ -89,9 +88,6 @@ class Dataset:
         """The keyed tables' change feed."""
         return self._read("table_changes", CHANGE_SCHEMA)
 
-    def state_names(self) -> dict[str, str]:
-        """The name of each state code: a short, fixed list that becomes part of the query plan."""
-        pairs = self._read("state_names", STATE_SCHEMA).take(MAX_STATE_NAMES + 1)
-        if len(pairs) > MAX_STATE_NAMES:
-            raise ValueError(f"state_names has more than {MAX_STATE_NAMES} rows.")
-        return dict(pairs)
+    def state_names(self) -> DataFrame:
+        """The ``state_name`` of each ``state`` code."""
+        return self._read("state_names", STATE_SCHEMA)
