@@ -23,11 +23,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``wanted`` in all of its columns, with null equal to null."""
+def matching(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that agree with a row of ``wanted`` in all its columns, nulls included; with ``left_anti`` the rest."""
     renamed = wanted.distinct().toDF(*(f"_wanted_{name}" for name in wanted.columns))
     agrees = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
-    return rows.join(renamed, agrees, "left_semi")
+    return rows.join(renamed, agrees, how)
 
 
 def count_rows(frames: Mapping[tuple, Mapping[str, DataFrame]], labels: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from ratinglake.entities import Entity
 from ratinglake.operators.dedup import latest_per_key
 from ratinglake.operators.skew import balanced_join
 from ratinglake.sources.folders import exists
-from ratinglake.sources.tables import KeyedTable
+from ratinglake.sources.tables import KeyedTable, Write
 from ratinglake.sources.topics import ENVELOPE, MESSAGE_ORDER, POSITION
 
 
@@ -41,7 +41,7 @@ class RevocableEntityTable(EntityTable):
         schema = "batch_id bigint, n_rows bigint, n_keys bigint"
         self.rejected_batches = KeyedTable(spark, f"{path}/rejected_batches", schema, ["batch_id"])
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: Write | None = None) -> DataFrame:
         rejected = self.rejected_batches.read(before).select("batch_id")
         standing = balanced_join(super().read(before), rejected, ["batch_id"], POSITION, "left_anti")
         return latest_per_key(standing, [self.entity.key], MESSAGE_ORDER)

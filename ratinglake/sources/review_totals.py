@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglake.sources.tables import KeyedTable
+from ratinglake.sources.tables import KeyedTable, Write
 
 COUNTED = "counted"
 
@@ -23,12 +23,11 @@ class ReviewTotals:
         self.groups, self.sums = list(groups), ["reviews", *sums]
         types = {**groups, **dict.fromkeys(self.sums, "bigint")}
         columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        self.totals = KeyedTable(spark, f"{folder}/totals", columns, self.groups)
-        self.versions = KeyedTable(
-            spark, f"{folder}/versions", f"review_id string, seq bigint, {columns}", ["review_id"], ["seq"]
-        )
+        self.totals = KeyedTable(spark, f"{folder}/totals", columns, self.groups, cluster_by=self.groups)
+        key, versions = ["review_id"], f"review_id string, seq bigint, {columns}"
+        self.versions = KeyedTable(spark, f"{folder}/versions", versions, key, ["seq"], cluster_by=key)
 
-    def fold(self, records: DataFrame, batch: int) -> DataFrame:
+    def fold(self, records: DataFrame, batch: Write) -> DataFrame:
         """Take in review versions as the write ``batch``, in any order and however often they are resent.
 
         ``records`` has ``review_id``, ``seq``, the grouping and summed columns, and ``counted``, which is
@@ -43,7 +42,7 @@ class ReviewTotals:
         self.totals.upsert(totals, batch, delete_if=F.col("reviews") == 0)
         return changes
 
-    def _changes(self, batch: int) -> DataFrame:
+    def _changes(self, batch: Write) -> DataFrame:
         moves = self._moves(batch).where(F.col("reviews") > 0)
         stored = self.totals.lookup(moves.select(*self.groups), before=batch)
         # A stored total has no sign. It is all of the old value, and the new one starts from it.
@@ -57,7 +56,7 @@ class ReviewTotals:
             .where(F.array(*old) != F.array(*new))
         )
 
-    def _moves(self, batch: int) -> DataFrame:
+    def _moves(self, batch: Write) -> DataFrame:
         """The contributions that the write brings (``sign`` 1) and those it displaces (``sign`` -1)."""
 
         def move(sign: int) -> Column:

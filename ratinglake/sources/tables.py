@@ -2,8 +2,10 @@
 
 Writes are numbered, and a folder ``batches-A-B-<attempt>`` holds the outcome of writes A to B. It counts
 once Spark has marked it complete, and from then on hides the folders within its range. That makes every
-write all or nothing, lets a retried write be recognised by its number, and leaves running readers
-undisturbed, since no file is ever changed or removed. A table takes one writer at a time.
+write all or nothing and leaves running readers undisturbed, since no file is ever changed or removed.
+
+A write that may be retried also has a name, at the end of its folder's. It is recognised by that name,
+whatever others have written between the attempts. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,11 +22,16 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ratinglake.operators.dedup import latest_per_key
 from ratinglake.operators.frames import matching, union_all
+from ratinglake.operators.skew import fits_broadcast
+from ratinglake.sources.clustering import read_clusters, write_clustered
 from ratinglake.sources.folders import child_names, is_complete
 
 MAX_FOLDERS = 32
 
-_FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)-\w+")
+# A write is given by its number or by its name, which may consist of letters, digits and hyphens.
+Write = int | str
+
+_FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)-\w+(?:-([\w-]+))?")
 _BATCH, _DELETED = "_batch", "_deleted"
 
 
@@ -32,6 +39,7 @@ class _Span(NamedTuple):
     first: int
     last: int
     folder: str
+    name: str | None
 
 
 def _write_partitioned(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
@@ -46,6 +54,7 @@ class Table:
     """A table that is appended to or replaced whole.
 
     Without a ``schema`` the columns are those of the rows written, and an unwritten table can't be read.
+    ``cluster_by`` names the columns that ``lookup`` will be given.
     """
 
     def __init__(
@@ -54,6 +63,7 @@ class Table:
         path: str,
         schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ) -> None:
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
@@ -61,43 +71,63 @@ class Table:
         self.path = path
         self.schema = None if schema is None else schema.toNullable()
         self.partition_by = partition_by
+        self.cluster_by = cluster_by
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was ``before`` the write of that number."""
+    def read(self, before: Write | None = None) -> DataFrame:
+        """The table now, or as it was ``before`` a write. Before one that is yet to be made, it is as it is now."""
         return self._from_stored(self._combined(self._spans(before)))
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, before: Write | None = None) -> DataFrame:
         """The rows that match a row of ``wanted``, whose columns are some or all of the table's keys.
 
-        Rows are picked out before the folders are combined. For a small ``wanted``, the table is therefore
-        scanned but not shuffled.
+        Rows are picked out before the folders are combined, so for a small ``wanted`` the table isn't shuffled.
+        Of a clustered table, only the pages that may hold them are read.
         """
-        return self._from_stored(self._combined(self._spans(before), wanted))
+        spans = self._spans(before)
+        if spans and self.cluster_by:
+            rows = read_clusters([span.folder for span in spans], self.schema, wanted.select(*self.cluster_by))
+        else:
+            rows = self._scan(spans)
+        rows = matching(rows, wanted)
+        return self._from_stored(self._fold(rows) if len(spans) > 1 else rows)
 
-    def written_in(self, batch: int) -> DataFrame:
+    def written_in(self, batch: Write) -> DataFrame:
         """The rows that one write added."""
-        attempts = [span for span in self._listed() if span.first == span.last == batch]
-        return self._from_stored(self._combined([span for span in attempts if is_complete(self.spark, span.folder)]))
+        return self._from_stored(self._scan(self._own_folder(batch)))
 
-    def is_written(self, before: int | None = None) -> bool:
+    def is_written(self, before: Write | None = None) -> bool:
         return bool(self._spans(before))
 
+    def has_write(self, name: str) -> bool:
+        return bool(self._own_folder(name))
+
+    def last_name(self) -> str | None:
+        """The name of the latest write that has one."""
+        named = sorted((span for span in self._listed() if span.name), key=lambda span: -span.last)
+        return next((span.name for span in named if is_complete(self.spark, span.folder)), None)
+
     def next_batch(self) -> int:
         """The number of the next write."""
         spans = self._spans()
         return spans[-1].last + 1 if spans else 0
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. Nothing happens if the write numbered ``batch`` has been made before."""
-        expected = self.next_batch()
-        batch = expected if batch is None else batch
-        if batch >= expected:
-            self._write(self._to_stored(rows, batch), batch, batch)
+    def number_of(self, batch: Write | None) -> int:
+        """The number that a write has, or will have if it is made next."""
+        if isinstance(batch, int):
+            return batch
+        made = self._own_folder(batch) if batch else []
+        return made[0].last if made else self.next_batch()
 
-    def replace(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch: Write | None = None) -> None:
+        """Add rows. Nothing happens if the write ``batch`` has been made before."""
+        number = self.number_of(batch)
+        if number >= self.next_batch():
+            self._write(self._to_stored(rows, number), number, number, batch if isinstance(batch, str) else None)
+
+    def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Make ``rows`` the whole content. If the write fails, the old content stays."""
         batch = self.next_batch()
-        self._write(self._to_stored(rows, batch), 0, batch)
+        self._write(self._to_stored(rows, batch), 0, batch, name)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, after which reading it needs no shuffle."""
@@ -133,10 +163,17 @@ class Table:
 
     def _listed(self) -> list[_Span]:
         matches = map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
-        return [_Span(int(match[1]), int(match[2]), f"{self.path}/{match[0]}") for match in matches if match]
+        return [_Span(int(found[1]), int(found[2]), f"{self.path}/{found[0]}", found[3]) for found in matches if found]
+
+    def _own_folder(self, batch: Write) -> list[_Span]:
+        """The complete folder of a write, even if it is hidden by now; none if the write hasn't been made."""
+        attempts = [span for span in self._listed() if batch == span.name or batch == span.first == span.last]
+        return [span for span in attempts if is_complete(self.spark, span.folder)][-1:]
 
-    def _spans(self, before: int | None = None) -> list[_Span]:
+    def _spans(self, before: Write | None = None) -> list[_Span]:
         """The complete folders that no other hides, oldest first."""
+        if isinstance(before, str):
+            before = next((span.last for span in self._own_folder(before)), None)
         spans = []
         for span in sorted(self._listed(), key=lambda span: (-span.last, span.first)):
             if (before is None or span.last < before) and is_complete(self.spark, span.folder):
@@ -144,7 +181,10 @@ class Table:
                 before = span.first
         return spans[::-1]
 
-    def _combined(self, spans: Sequence[_Span], wanted: DataFrame | None = None) -> DataFrame:
+    def _combined(self, spans: Sequence[_Span]) -> DataFrame:
+        return self._fold(self._scan(spans)) if len(spans) > 1 else self._scan(spans)
+
+    def _scan(self, spans: Sequence[_Span]) -> DataFrame:
         if not spans:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}.")
@@ -153,22 +193,21 @@ class Table:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         folders = [span.folder for span in spans]
         # Spark discovers partitions below one root folder per scan.
-        rows = union_all(map(reader.parquet, folders)) if self.partition_by else reader.parquet(*folders)
-        if wanted is not None:
-            rows = matching(rows, wanted)
-        return self._fold(rows) if len(spans) > 1 else rows
+        return union_all(map(reader.parquet, folders)) if self.partition_by else reader.parquet(*folders)
 
     def _merge(self, spans: Sequence[_Span]) -> None:
         if len(spans) > 1:
             self._write(self._combined(spans), spans[0].first, spans[-1].last)
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int, name: str | None = None) -> None:
         if self.schema is not None:
             types = {field.name: field.dataType.simpleString() for field in self.schema}
-            rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()))
-        folder = f"{self.path}/batches-{first:09d}-{last:09d}-{uuid.uuid4().hex[:12]}"
+            rows = rows.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in types.items()))
+        folder = f"{self.path}/batches-{first:09d}-{last:09d}-{uuid.uuid4().hex[:12]}" + (f"-{name}" if name else "")
         if self.partition_by:
             _write_partitioned(rows, folder, self.partition_by)
+        elif self.cluster_by:
+            write_clustered(rows, folder, self.cluster_by)
         else:
             rows.write.parquet(folder)
         if not is_complete(self.spark, folder):
@@ -189,14 +228,15 @@ class KeyedTable(Table):
         schema: StructType | str,
         keys: Sequence[str],
         order: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, cluster_by=cluster_by)
         bookkeeping = [StructField(_BATCH, LongType()), StructField(_DELETED, BooleanType())]
         self.schema = StructType([*self.schema, *bookkeeping])
         self.keys = keys
         self.order = order
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, delete_if: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: Write | None = None, delete_if: Column | None = None) -> None:
         """Insert or replace rows. Those that meet ``delete_if`` remove their key instead."""
         self.append(rows if delete_if is None else rows.withColumn(_DELETED, delete_if.eqNullSafe(True)), batch)
 
@@ -213,6 +253,14 @@ class KeyedTable(Table):
     def _fold(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.order, _BATCH])
 
+    def _combined(self, spans: Sequence[_Span]) -> DataFrame:
+        """If the later folders hold few keys, the first one's other rows are passed on without a shuffle."""
+        if len(spans) < 2 or not fits_broadcast(touched := self._scan(spans[1:]).select(*self.keys)):
+            return super()._combined(spans)
+        base = self._scan(spans[:1])
+        contested = matching(base, touched).unionByName(self._scan(spans[1:]))
+        return matching(base, touched, "left_anti").unionByName(self._fold(contested))
+
 
 class TotalsTable(Table):
     """A table of sums, minima or maxima per key. Appended rows are folded into their key's row.
@@ -226,8 +274,9 @@ class TotalsTable(Table):
         path: str,
         schema: StructType | str,
         totals: Mapping[str, Callable[[str], Column]],
+        cluster_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, cluster_by=cluster_by)
         self.totals = totals
 
     def _to_stored(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -238,15 +287,15 @@ class TotalsTable(Table):
         return rows.groupBy(*keys).agg(*(total(name).alias(name) for name, total in self.totals.items()))
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), name: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored."""
     table = Table(rows.sparkSession, path, rows.schema, partition_by)
-    table.replace(rows)
+    table.replace(rows, name)
     return table.read()
 
 
-def store_by_month(rows: DataFrame, path: str) -> DataFrame:
+def store_by_month(rows: DataFrame, path: str, name: str | None = None) -> DataFrame:
     """``store``, but rows with a ``review_date`` go into a folder per ``review_month`` that queries can skip."""
     if "review_date" not in rows.columns:
-        return store(rows, path)
-    return store(rows.withColumn("review_month", F.trunc("review_date", "month")), path, ["review_month"])
+        return store(rows, path, name=name)
+    return store(rows.withColumn("review_month", F.trunc("review_date", "month")), path, ["review_month"], name)

@@ -31,7 +31,7 @@ class TrendingBusinesses(LiveReport):
         self.period_days, self.min_reviews = days, min_reviews
         figures = "business_id string, reviews bigint, last_review timestamp"
         totals = {"reviews": F.sum, "last_review": F.max}
-        self.days = TotalsTable(spark, f"{folder}/days", f"day date, {figures}", totals)
+        self.days = TotalsTable(spark, f"{folder}/days", f"day date, {figures}", totals, cluster_by=["business_id"])
         self.periods = KeyedTable(
             spark, f"{folder}/periods", f"period_start date, {figures}", ["period_start", "business_id"]
         )
@@ -40,7 +40,7 @@ class TrendingBusinesses(LiveReport):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _distinct_reviews(stream, "business_id").withColumn("day", utc_date("review_ts"))
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         self.days.append(rows.withColumns({"reviews": F.lit(1), "last_review": F.col("review_ts")}), batch)
 
         reach = self.period_days - 1
@@ -68,13 +68,15 @@ class ReviewerSessions(LiveReport):
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30 * 60) -> None:
         self.gap_seconds = gap_seconds
         schema = "user_id string, session_start timestamp, session_end timestamp, reviews bigint"
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["user_id", "session_start"])
+        self.sessions = KeyedTable(
+            spark, f"{folder}/sessions", schema, ["user_id", "session_start"], cluster_by=["user_id"]
+        )
         super().__init__(folder, self.sessions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _distinct_reviews(stream, "user_id")
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         # Reviews within one slot as long as the gap always share a session. Joining those first leaves a
         # user with at most one row per slot, so the calendar bounds the window that follows.
         pieces = (

@@ -26,10 +26,14 @@ class NegativeStreakAlerts(LiveReport):
     Micro-batches must come in ``seq`` order; the rows within one may come in any order.
     """
 
+    in_order_of = "seq"
+
     def __init__(self, spark: SparkSession, folder: str, length: int = 3) -> None:
         self.length = length
         self.alerts = Table(spark, f"{folder}/alerts", ALERT_SCHEMA)
-        self.streaks = KeyedTable(spark, f"{folder}/streaks", STREAK_SCHEMA, ["business_id"], ["seq"])
+        self.streaks = KeyedTable(
+            spark, f"{folder}/streaks", STREAK_SCHEMA, ["business_id"], ["seq"], cluster_by=["business_id"]
+        )
         super().__init__(folder, self.alerts, self.streaks)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ class NegativeStreakAlerts(LiveReport):
         reviews = usable.select("business_id", "review_id", "seq", "arrived_at", negatives)
         return first_arrivals(reviews, ["business_id", "review_id"], "seq")
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         # A stored streak goes in front as one review that weighs its length and arrived when it started.
         carried = self.streaks.lookup(rows.select("business_id"), before=batch)
         carried = carried.withColumnsRenamed({"length": "negatives", "started_at": "arrived_at"})

@@ -20,11 +20,15 @@ class ChangeFeed(LiveReport):
     Micro-batches must come in ``seq`` order; the rows within one may come in any order.
     """
 
+    in_order_of = "seq"
+
     def __init__(self, spark: SparkSession, folder: str, entity: Entity) -> None:
         self.entity = entity
         values = entity.schema[1:].simpleString()
         version = f"seq bigint, {entity.key} string, arrived_at timestamp"
-        self.latest = KeyedTable(spark, f"{folder}/latest", f"{version}, new {values}", [entity.key], ["seq"])
+        self.latest = KeyedTable(
+            spark, f"{folder}/latest", f"{version}, new {values}", [entity.key], ["seq"], cluster_by=[entity.key]
+        )
         event = f"{version}, op string, previous_seq bigint, changed_fields string, old {values}, new {values}"
         self.events = Table(spark, f"{folder}/events", event)
         super().__init__(folder, self.latest, self.events)
@@ -33,7 +37,7 @@ class ChangeFeed(LiveReport):
         key, *values = self.entity.fields
         return stream.where(F.col(key).isNotNull()).select("seq", key, "arrived_at", F.struct(*values).alias("new"))
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         key, *values = self.entity.fields
         stored = self.latest.lookup(rows.select(key), before=batch)
         versions = rows.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)

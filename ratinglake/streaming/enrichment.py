@@ -41,7 +41,7 @@ class ReviewEnrichment(LiveReport):
         reviews = decode_records(stream, "payload", fields).where(F.col("review_id").isNotNull())
         return first_arrivals(reviews.select(*POSITION, *fields.names))
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         wide = join_dimensions(rows, self.businesses, self.users, POSITION)
         self.enriched.append(wide.withColumn("sentiment", sentiment()), batch)
 
@@ -59,11 +59,10 @@ class EarlyReviewMatch(LiveReport):
 
     def __init__(self, spark: SparkSession, folder: str, patience_seconds: int = 7 * SECONDS_PER_DAY) -> None:
         self.patience_seconds = patience_seconds
-        self.known_since = TotalsTable(
-            spark, f"{folder}/known_since", "business_id string, known_since timestamp", {"known_since": F.min}
-        )
+        key, arrivals = ["business_id"], "business_id string, known_since timestamp"
+        self.known_since = TotalsTable(spark, f"{folder}/known_since", arrivals, {"known_since": F.min}, cluster_by=key)
         self.matched = KeyedTable(spark, f"{folder}/matched", MATCH_SCHEMA, ["seq"])
-        self.unsettled = KeyedTable(spark, f"{folder}/unsettled", MATCH_SCHEMA, ["business_id", "seq"])
+        self.unsettled = KeyedTable(spark, f"{folder}/unsettled", MATCH_SCHEMA, [*key, "seq"], cluster_by=key)
         super().__init__(folder, self.known_since, self.matched, self.unsettled)
 
     @staticmethod
@@ -73,7 +72,7 @@ class EarlyReviewMatch(LiveReport):
         both = reviews.unionByName(businesses.select("business_id", "arrived_at"), allowMissingColumns=True)
         return both.where(F.col("business_id").isNotNull())
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         is_review = F.col("review_id").isNotNull()
         arrivals = rows.where(~is_review).select("business_id", F.col("arrived_at").alias("known_since"))
         self.known_since.append(arrivals, batch)

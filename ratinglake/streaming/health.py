@@ -52,7 +52,7 @@ class TopicHealth(LiveReport):
             IS_OBJECT,
         )
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         # A redelivery has its message's time, so Parquet can skip the positions seen in other hours.
         in_range = F.col("hour").between(*rows.agg(F.min("hour"), F.max("hour")).first())
         earlier = self.seen.read(before=batch).where(in_range).withColumn("seen", F.lit(True))

@@ -16,6 +16,9 @@ from ratinglake.streaming.runner import await_all, start_stream
 class LiveReport(ABC):
     """A report kept in ``tables`` below ``folder``, with its checkpoint beside them."""
 
+    # The column by which the report needs its batches ordered, if any.
+    in_order_of: str | None = None
+
     def __init__(self, folder: str, *tables: Table) -> None:
         self.folder = folder
         self.tables = tables
@@ -25,7 +28,7 @@ class LiveReport(ABC):
         return stream
 
     @abstractmethod
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         """Bring the tables up to date with one micro-batch of prepared rows."""
 
     @abstractmethod
@@ -34,7 +37,8 @@ class LiveReport(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. With an ``interval`` keep running, else stop when caught up."""
-        return start_stream(self.prepare(stream), self.update, f"{self.folder}/checkpoint", self.tables, interval)
+        checkpoint = f"{self.folder}/checkpoint"
+        return start_stream(self.prepare(stream), self.update, checkpoint, self.tables, interval, self.in_order_of)
 
     def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
         """``start``, wait for the query to end, and return the report."""
@@ -56,7 +60,7 @@ class StreamCopy(LiveReport):
         self.rows = Table(spark, f"{folder}/rows", schema)
         super().__init__(folder, self.rows)
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         self.rows.append(self.transform(rows), batch)
 
     def read(self) -> DataFrame:

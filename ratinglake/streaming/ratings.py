@@ -35,7 +35,7 @@ class LiveBusinessRating(LiveReport):
             has_sentiment("negative").cast("int").alias("negative"),
         )
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         self.ratings.fold(rows, batch)
 
     def read(self) -> DataFrame:
@@ -71,7 +71,7 @@ class DailySentiment(LiveReport):
             .drop("review_id")
         )
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         on_time = F.col("first_on_time")
         per_business = rows.groupBy("business_id", utc_date("review_ts").alias("review_date")).agg(
             *(F.count_if(on_time & has_sentiment(name)).alias(name) for name in SENTIMENTS),

@@ -22,6 +22,8 @@ class ResendFilter(LiveReport):
     come in ``seq`` order; the rows within one may come in any order.
     """
 
+    in_order_of = "seq"
+
     def __init__(self, spark: SparkSession, folder: str, quiet_seconds: int = SECONDS_PER_DAY) -> None:
         self.quiet_seconds = quiet_seconds
         self.passed = Table(spark, f"{folder}/passed", record_schema(REVIEW))
@@ -31,7 +33,7 @@ class ResendFilter(LiveReport):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("review_id").isNotNull())
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame, batch: str) -> None:
         copies = rows.withColumn("is_new", F.lit(True))
         if self.passed.is_written(before=batch):
             copies = copies.unionByName(self._recent(rows, batch), allowMissingColumns=True)
@@ -47,7 +49,7 @@ class ResendFilter(LiveReport):
             self.passed.append(judged.where(~F.col("is_resend")), batch)
             self.dropped.append(judged.where("is_resend"), batch)
 
-    def _recent(self, rows: DataFrame, batch: int) -> DataFrame:
+    def _recent(self, rows: DataFrame, batch: str) -> DataFrame:
         """The tail of the earlier rows that can matter to ``rows``. Parquet skips the files before it."""
         earlier = self.passed.read(before=batch).unionByName(self.dropped.read(before=batch))
         first_arrival = rows.agg(F.min(F.unix_micros("arrived_at"))).first()[0]

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratinglake.session import cached
+from ratinglake.scratch import materialize, scratch_scope
+from ratinglake.session import cached, default_settings
 from ratinglake.sources.folders import child_names, make_folder
 from ratinglake.sources.tables import Table
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, str], None]
+
+COMMIT_ROWS_SETTING = "spark.ratinglake.maxRowsPerCommit"
+DEFAULT_COMMIT_ROWS = 1_000_000_000
 
 # No row is ever dropped for being late, so state only grows. RocksDB keeps it on disk, off the heap, and
 # uploads only each batch's changes. A session's own values for these settings take precedence.
@@ -33,28 +39,43 @@ def start_stream(
     checkpoint: str,
     tables: Sequence[Table],
     interval: str | None = None,
+    in_order_of: str | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, batch)`` for every micro-batch that has rows, resuming from ``checkpoint``.
 
-    ``handle`` passes ``batch`` on as the number of its writes to ``tables``, and reads them as they were
-    before that number. A batch that is retried after a failure then finishes the writes it had not made
-    and repeats none.
+    ``handle`` passes ``batch`` on as the name of its writes to ``tables``, and reads them as they were
+    before that write. A batch that is retried after a failure then finishes the writes it had not made
+    and repeats none, even if a backfill has written to the tables in between.
+
+    With ``in_order_of``, a large micro-batch is handled in ascending ranges of that integer column.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it
     handles what is there and ends.
     """
     spark = stream.sparkSession
+    # A micro-batch's own id starts at 0 with every new checkpoint, so the checkpoint gets a name as well.
+    writer_name = _noted(spark, f"{checkpoint}/writer", uuid.uuid4().hex[:12])
 
-    def run(rows: DataFrame, epoch: int) -> None:
-        with cached(rows):
+    def commit(rows: DataFrame, batch: str) -> None:
+        with scratch_scope(), cached(rows):
             if rows.count() > 0:
-                handle(rows, _batch_number(spark, f"{checkpoint}/table-writes/{epoch}", tables))
+                handle(rows, batch)
                 for table in tables:
                     table.compact_recent()
 
+    def run(rows: DataFrame, epoch: int) -> None:
+        if in_order_of is None:
+            return commit(rows, f"{writer_name}-{epoch}")
+        with scratch_scope():
+            for number, in_range in enumerate(_ranges(rows, in_order_of, f"{checkpoint}/ranges/{epoch}")):
+                batch = f"{writer_name}-{epoch}-{number}"
+                if not all(table.has_write(batch) for table in tables):
+                    commit(in_range, batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(run).trigger(**trigger)
-    with _state_store_defaults(spark):
+    # A query copies the session's settings when it starts, so they are changed only for that moment.
+    with default_settings(spark, STATE_STORE_DEFAULTS):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -69,27 +90,21 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _batch_number(spark: SparkSession, note: str, tables: Sequence[Table]) -> int:
-    """The number of a micro-batch's table writes, kept in the folder ``note`` so that a retry finds it.
-
-    The micro-batch's own id won't do: it starts at 0 with every new checkpoint, and doesn't know of writes
-    that a restore or a backfill has made to the tables.
-    """
+def _noted(spark: SparkSession, note: str, proposal: str) -> str:
+    """The first value ever proposed for the folder ``note``, so that a retry works with the same one."""
     for name in child_names(spark, note):
-        return int(name)
-    number = max((table.next_batch() for table in tables), default=0)
-    make_folder(spark, f"{note}/{number}")
-    return number
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are changed only for that moment."""
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_STORE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        return name
+    make_folder(spark, f"{note}/{proposal}")
+    return proposal
+
+
+def _ranges(rows: DataFrame, column: str, note: str) -> Iterator[DataFrame]:
+    """Stage ``rows`` in sorted files and cut them into equal ranges of ``column``, each of which skips the others."""
+    spark = rows.sparkSession
+    staged = materialize(rows.sortWithinPartitions(column))
+    low, high, count = staged.agg(F.min(column), F.max(column), F.count("*")).first()
+    most = int(spark.conf.get(COMMIT_ROWS_SETTING, str(DEFAULT_COMMIT_ROWS)))
+    ranges = int(_noted(spark, note, str(math.ceil(count / most))))
+    for number in range(ranges):
+        start, stop = (low + (high + 1 - low) * edge // ranges for edge in (number, number + 1))
+        yield staged.where(F.col(column).between(start, stop - 1))

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from ratinglake.operators.skew import HOT_KEY_ROWS_SETTING
 from ratinglake.session import build_session
@@ -69,6 +69,21 @@ def at_both_sizes(request) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """Everything that executors hold is lost before every write."""
+    environment = spark.sparkContext._jsc.sc().env()
+    write = DataFrameWriter.parquet
+
+    def lose_and_write(*args, **kwargs):
+        for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        write(*args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

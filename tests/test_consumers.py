@@ -86,6 +86,14 @@ def test_a_repeat_read_later_withdraws_its_batch(spark, tmp_path):
     assert open_entity_table(spark, users.consumer.table.path, USER).current().first().fans == 1
 
 
+def test_every_rejected_batch_gets_its_warning_and_a_late_message_reopens_only_its_own(spark, tmp_path, caplog):
+    users = Harness(spark, tmp_path, BatchRejectingConsumer)
+    users.deliver(*(user(offset, "u1", 1, offset // 2) for offset in range(2_400)))
+    users.deliver(user(2_400, "u2", 1, 0), user(2_401, "u2", 1, 1_200))
+    assert sum(line.startswith("Rejected batch") for line in caplog.messages) == 1_200
+    assert_same_rows(users.consumer.quarantine.written_in(1).select("topic_offset"), [(0,), (1,), (2_400,)])
+
+
 def test_without_batch_ids_a_micro_batch_is_the_batch(spark, tmp_path):
     users = Harness(spark, tmp_path, BatchRejectingConsumer)
     assert users.fans_after(user(0, "u1", 1, None), user(1, "u1", 2, None)) == {}
@@ -102,6 +110,16 @@ def test_a_batch_that_failed_between_its_writes_is_finished(spark, tmp_path, mon
     assert users.reasons() == [(1, "empty_payload")]
 
 
+def test_a_retried_batch_survives_a_backfill_between_its_attempts(spark, tmp_path, monkeypatch):
+    users, archive = Harness(spark, tmp_path), Harness(spark, tmp_path / "archive")
+    archive.deliver(user(0, "backfilled", 7))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(users.consumer.table, "upsert", None)
+        users.deliver(user(1, "streamed", 1))
+    users.consumer.table.upsert(archive.consumer.table.read())
+    assert users.fans_after() == {"backfilled": 7, "streamed": 1}
+
+
 def test_a_consumer_carries_on_after_a_restore(spark, tmp_path):
     users = Harness(spark, tmp_path)
     snapshots = SnapshotFolder(spark, users.lake.snapshots(USER), USER.stored_schema)

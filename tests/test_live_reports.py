@@ -8,9 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratinglake.entities import REVIEW
 from ratinglake.jobs import JOBS
+from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.tables import Table
 from ratinglake.specs import sql_spec
+from ratinglake.streaming.ratings import LiveBusinessRating
+from ratinglake.streaming.runner import COMMIT_ROWS_SETTING
+from tests.builders import records
 from tests.comparing import assert_matches_sql
 
 IN_SEQ_ORDER = ["stream_change_feed", "stream_review_dedup", "stream_negative_streak_alerts"]
@@ -68,6 +73,33 @@ def test_restarts_and_retries_do_not_change_the_result(spark, awkward_dir, tmp_p
     assert_matches_sql(result, sql_spec(job), awkward_dir)
 
 
+@pytest.mark.parametrize("name", IN_SEQ_ORDER)
+def test_an_unordered_backlog_is_committed_range_by_range(spark, awkward_dir, tmp_path, monkeypatch, name):
+    spark.conf.set(COMMIT_ROWS_SETTING, 40 if name == "stream_change_feed" else 150)
+    try:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+            crash_after_first_write(patch)
+            JOBS[name](spark, awkward_dir, str(tmp_path))
+    finally:
+        spark.conf.unset(COMMIT_ROWS_SETTING)
+    assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path)), sql_spec(JOBS[name]), awkward_dir)
+    assert list(tmp_path.glob("streams/*/*/batches-000000001-*"))
+
+
+def test_a_sum_counts_a_retried_batch_and_a_backfill_once_each(spark, tmp_path, monkeypatch):
+    def reviews(*stars_by_id: tuple[str, int]):
+        return records(spark, REVIEW, [{"review_id": key, "business_id": "b", "stars": n} for key, n in stars_by_id])
+
+    reviews(("r1", 1), ("r2", 2)).write.parquet(str(tmp_path / "review_records.parquet"))
+    report = LiveBusinessRating(spark, str(tmp_path / "report"))
+    stream = Dataset(spark, str(tmp_path)).record_stream(REVIEW)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        crash_after_first_write(patch)
+        report.run(stream)
+    report.update(report.prepare(reviews(("r1", 1), ("r3", 5))), "backfill")
+    assert_same_rows(report.run(stream).select("reviews", "star_sum"), [(3, 8)])
+
+
 def test_state_store_settings_do_not_leak_into_the_session(spark, awkward_dir):
     JOBS["stream_trending_businesses"](spark, awkward_dir)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -3,27 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from ratinglake.jobs import JOBS
 from ratinglake.specs import sql_spec
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
-@pytest.fixture
-def losing_executors(spark, monkeypatch):
-    environment = spark.sparkContext._jsc.sc().env()
-    write = DataFrameWriter.parquet
-
-    def lose_and_write(*args, **kwargs):
-        for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
-            environment.blockManager().master().removeRdd(rdd_id, True)
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        write(*args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)
-
-
 @pytest.mark.parametrize(
     "name", ["stream_negative_streak_alerts", "stream_daily_sentiment", "user_stream_ingest", "nearby_competitors"]
 )

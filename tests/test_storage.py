@@ -34,6 +34,19 @@ def failing(spark):
     return spark.range(6).select(F.col("id").cast("string").alias("user_id"), fans.alias("fans"))
 
 
+def plan_metric(rows, node_name: str, metric: str) -> int:
+    """The sum of a metric over the nodes of one kind, in the plan of rows that have been collected."""
+    total, pending = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().startswith(node_name):
+            total += node.metrics().apply(metric).value()
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    assert total > 0
+    return total
+
+
 def two_snapshots(spark, folder: Path, file_format: str = "json") -> SnapshotFolder:
     snapshots = SnapshotFolder(spark, str(folder / "snapshots"), StructType.fromDDL(SCHEMA), file_format)
     snapshots.export(frame(spark, FIRST, SCHEMA), utc("2024-01-01"))
@@ -76,6 +89,26 @@ def test_upserts_replace_whole_rows_and_delete(spark, tmp_path):
     assert_same_rows(table.read(before=1), FIRST)
 
 
+def test_a_small_upsert_does_not_make_readers_shuffle_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["user_id"])
+    table.upsert(spark.range(50_000).select(F.col("id").alias("user_id"), F.lit(1).alias("fans")))
+    table.upsert(frame(spark, [("7", 2), (None, 3)], SCHEMA))
+    rows = table.read()
+    assert len(rows.collect()) == 50_001
+    assert plan_metric(rows, "Exchange", "shuffleRecordsWritten") < 20
+
+
+def test_a_lookup_reads_only_the_pages_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["user_id"], cluster_by=["user_id"])
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["user_id"]).upsert(frame(spark, [("unclustered", 0)], SCHEMA))
+    table.upsert(spark.range(400_000).select(F.col("id").alias("user_id"), F.lit(1).alias("fans")))
+    table.upsert(frame(spark, [("7", 2), (None, 3)], SCHEMA))
+    expected = [("unclustered", 0), (None, 3), *((str(key), 1 + (key == 7)) for key in range(25))]
+    found = table.lookup(frame(spark, expected, SCHEMA).select("user_id"))
+    assert_same_rows(found.collect(), expected)
+    assert plan_metric(found, "Scan parquet", "numOutputRows") < 20_000
+
+
 def test_an_older_row_does_not_bring_back_a_deleted_key_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["user_id"], order=["fans"])
     table.upsert(frame(spark, [("u1", 1), ("u2", 2), ("u2", 3)], SCHEMA))
