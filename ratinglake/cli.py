@@ -67,6 +67,7 @@ ARGUMENTS = {
     "--time": dict(type=utc, required=True, help="an ISO time; UTC unless it has an offset"),
     "--target": dict(required=True, help="a folder, catalog:NAME or jdbc:URL#NAME"),
     "--append": dict(action="store_true", help="add to the target instead of replacing it"),
+    "--roll-back": dict(action="store_true", help="load the day even if the warehouse holds a later one"),
     "--lake": dict(required=True, help="the lake's root folder"),
     "--root": dict(help="the lake to store the job's tables in; without it, a new one in the shared folder"),
     "--interval": dict(help='keep running, with a batch every so often, such as "1 minute"'),
@@ -136,7 +137,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """The daily batch: export a lake's keyed tables, clean them and replace its warehouse tables."""
-    _deliver(refresh_lake(Lake(spark, args.lake), args.time), args)
+    _deliver(refresh_lake(Lake(spark, args.lake), args.time, args.roll_back), args)
 
 
 def flow(spark: SparkSession, args: Namespace) -> None:
@@ -183,7 +184,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     consume_all: f"--lake --brokers --interval --option {_RULES}",
     export: "entity --table --snapshots --time --format",
     load: "entity --snapshots --target --time --quarantine --format --append",
-    refresh: "--lake --time --output",
+    refresh: "--lake --time --roll-back --output",
     flow: f"--sources --lake --time --output {_RULES}",
     restore: f"entity --snapshots --topic --table --format --option {_RULES}",
     compact: "entity --table",

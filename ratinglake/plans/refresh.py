@@ -19,59 +19,64 @@ from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.entity_tables import open_entity_table
 from ratinglake.sources.lake import Lake
 from ratinglake.sources.snapshots import SnapshotFolder
-from ratinglake.sources.tables import store, store_by_month
+from ratinglake.sources.tables import Table, store, store_by_month
 
 REFRESH_TIMES = (utc("2023-12-30"), utc("2023-12-31"), utc("2024-01-01"))
 
 
 class Refresh(NamedTuple):
-    """What one refresh stored: the snapshot, its quarantined rows and the warehouse table."""
+    """One day's snapshot, and its rows for the quarantine and for the warehouse table."""
 
     exported: DataFrame
     rejected: DataFrame
     loaded: DataFrame
 
 
-def refresh_entity(table: DataFrame, entity: Entity, lake: Lake, run_time: datetime) -> Refresh:
+def refresh_entity(
+    table: DataFrame, entity: Entity, lake: Lake, run_time: datetime, roll_back: bool = False
+) -> Refresh:
     """Refresh the entity's warehouse table from ``table``, the rows of its keyed table at ``run_time``.
 
     A snapshot that exists for ``run_time`` is kept. So running again finishes a run that stopped between
-    export and load, and repeating a finished day loads the same rows, even if the table has moved on.
+    export and load. Repeating the day that is loaded, or an earlier one, changes nothing and reports the same
+    rows as before. Only with ``roll_back`` does the warehouse return to that day.
     """
     snapshots = SnapshotFolder(lake.spark, lake.snapshots(entity, "parquet"), table.schema, "parquet")
     if label_of(run_time) not in snapshots.folders():
         snapshots.export(table, run_time)
     snapshot = snapshots.latest(run_time)
     cleaned = clean_rows(snapshot.rows, entity)
-    return Refresh(
-        exported=snapshot.rows,
-        rejected=store(rejected(cleaned), lake.quarantine(f"{entity.warehouse_table}/{snapshot.label}")),
-        loaded=store_by_month(accepted(cleaned), lake.warehouse(entity.warehouse_table)),
-    )
+    quarantine = lake.quarantine(f"{entity.warehouse_table}/{snapshot.label}")
+    warehouse = lake.warehouse(entity.warehouse_table)
+    bad, good = rejected(cleaned), accepted(cleaned)
+    if not Table(lake.spark, quarantine).is_written():
+        bad = store(bad, quarantine)
+    # A load is named after its snapshot, so the table itself tells which day it holds.
+    if roll_back or snapshot.label > (Table(lake.spark, warehouse).last_name() or ""):
+        good = store_by_month(good, warehouse, snapshot.label)
+    return Refresh(exported=snapshot.rows, rejected=bad, loaded=good)
 
 
 def refresh_days(
-    lake: Lake, run_times: Sequence[datetime], table_of: Callable[[Entity, datetime], DataFrame]
+    lake: Lake, run_times: Sequence[datetime], table_of: Callable[[Entity, datetime], DataFrame], **options: bool
 ) -> DataFrame:
     """Refresh the three entities side by side, day after day, and count each refresh's rows."""
 
     def refresh_each_day(entity: Entity) -> dict[tuple, dict]:
-        return {
-            (label_of(day), entity.warehouse_table): refresh_entity(table_of(entity, day), entity, lake, day)._asdict()
-            for day in sorted(run_times)
-        }
+        days = {day: refresh_entity(table_of(entity, day), entity, lake, day, **options) for day in sorted(run_times)}
+        return {(label_of(day), entity.warehouse_table): refresh._asdict() for day, refresh in days.items()}
 
     outcomes = ChainMap(*side_by_side(lake.spark, refresh_each_day, ENTITIES))
     return count_rows(outcomes, ["snapshot_label", "warehouse_table"])
 
 
-def refresh_lake(lake: Lake, run_time: datetime) -> DataFrame:
+def refresh_lake(lake: Lake, run_time: datetime, roll_back: bool = False) -> DataFrame:
     """Run the daily batch on the keyed tables that the lake's consumers fill."""
 
     def live_table(entity: Entity, _: datetime) -> DataFrame:
         return open_entity_table(lake.spark, lake.table(entity.table), entity).current()
 
-    return refresh_days(lake, [run_time], live_table)
+    return refresh_days(lake, [run_time], live_table, roll_back=roll_back)
 
 
 def daily_refresh(

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
+from string import ascii_lowercase, digits
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratinglake.sources.tables import Table
 
+# Formats that are only files in a folder. Spark overwrites them by deleting the old files first.
+_PLAIN_FORMATS = ("parquet", "orc", "json", "csv", "avro", "hive")
+
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A table of the session's catalog. Writes are as atomic as the catalog's table format makes them."""
+    """A table of the session's catalog."""
 
     spark: SparkSession
     name: str
@@ -21,7 +31,20 @@ class CatalogTable:
         rows.write.mode("append").saveAsTable(self.name)
 
     def replace(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").saveAsTable(self.name)
+        """All or nothing. A Parquet or ORC table is pointed to a new folder once that is complete; the old one stays."""
+        if not self.spark.catalog.tableExists(self.name):
+            return self.append(rows)
+        rows = rows.to(self.read().schema)
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+        provider = details.get("Provider", "").lower()
+        if provider not in _PLAIN_FORMATS:
+            return rows.writeTo(self.name).overwrite(F.lit(True))
+        if provider not in ("parquet", "orc") or {"# Partition Information", "Num Buckets"} & details.keys():
+            raise ValueError(f"{self.name} can't be replaced all at once; use plain Parquet or a transactional format.")
+        first_location = re.sub(r"-load-[0-9a-f]{12}$", "", details["Location"].rstrip("/"))
+        location = f"{first_location}-load-{uuid.uuid4().hex[:12]}"
+        rows.write.save(location, provider)
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :location", {"location": location})
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -29,7 +52,7 @@ class CatalogTable:
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A table of an external database. Every task commits by itself, so a load isn't all or nothing."""
+    """A table of an external database, whose first column is a text id."""
 
     spark: SparkSession
     url: str
@@ -37,13 +60,48 @@ class JdbcTable:
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.jdbc(self.url, self.name, "append", dict(self.properties))
+        self._load(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        rows.write.jdbc(self.url, self.name, "overwrite", {"truncate": "true", **self.properties})
+        self._load(rows, f"DELETE FROM {self.name}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.name, properties=dict(self.properties))
+        """Read over one connection for each first character of the id."""
+        reader, properties = self.spark.read, dict(self.properties)
+        key = self._quoted(reader.jdbc(self.url, self.name, properties=properties).columns[0])
+        return reader.jdbc(self.url, self.name, predicates=id_ranges(key), properties=properties)
+
+    def _load(self, rows: DataFrame, *first_statements: str) -> None:
+        """Each task commits by itself, so they fill a staging table that one transaction then copies."""
+        staging = f"{self.name}_load_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(map(self._quoted, rows.columns))
+        rows.limit(0).write.jdbc(self.url, self.name, "ignore", dict(self.properties))
+        rows.write.jdbc(self.url, staging, "error", dict(self.properties))
+        copy = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in (*first_statements, copy, f"DROP TABLE {staging}"):
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _quoted(self, column: str) -> str:
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
+
+    def _connect(self) -> JavaObject:
+        properties = getattr(self.spark._jvm, "java.util.Properties")()
+        properties.putAll(dict(self.properties))
+        return getattr(self.spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)
+
+
+def id_ranges(key: str) -> list[str]:
+    """SQL conditions of which exactly one holds for any value of a text column."""
+    cuts, value = digits + ascii_lowercase, f"LOWER({key})"
+    inner = [f"{value} >= '{low}' AND {value} < '{high}'" for low, high in pairwise(cuts)]
+    return [f"{key} IS NULL OR {value} < '{cuts[0]}'", *inner, f"{value} >= '{cuts[-1]}'"]
 
 
 WarehouseTable = Table | CatalogTable | JdbcTable

@@ -12,6 +12,7 @@ from ratinglake.plans.aggregates import daily_aggregate, daily_aggregate_increme
 from ratinglake.plans.change_capture import snapshot_change_capture
 from ratinglake.plans.maintenance import review_table_merge
 from ratinglake.sources.lake import Lake
+from ratinglake.sources.tables import Table
 from tests.builders import records
 from tests.comparing import assert_same_rows, rows_of
 
@@ -50,6 +51,18 @@ def test_a_refresh_that_stopped_after_its_export_loads_that_export(spark, tmp_pa
     assert_same_rows(finished.rejected.select("user_id", "reject_reason"), [("u2", "bad_stars")])
 
 
+def test_repeating_an_earlier_day_rolls_back_only_on_request(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+
+    def users_after(day: int, **options) -> int:
+        table = records(spark, USER, [{"average_stars": 4.0}] * day)
+        assert refresh.refresh_entity(table, USER, lake, utc(f"2024-01-0{day}"), **options).loaded.count() == day
+        return Table(spark, lake.warehouse(USER.warehouse_table)).read().count()
+
+    assert [users_after(1), users_after(3), users_after(1)] == [1, 3, 3]
+    assert [users_after(1, roll_back=True), users_after(3)] == [1, 3]
+
+
 def test_changes_are_filed_by_table_and_snapshot(spark, awkward_dir, tmp_path):
     changes = snapshot_change_capture(spark, awkward_dir, str(tmp_path))
     folders = list(tmp_path.glob("tables/snapshot_changes/*/table=*/snapshot=*"))

@@ -7,8 +7,10 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +21,7 @@ from ratinglake.scratch import Scratch, materialize, new_folder, scratch_scope
 from ratinglake.session import side_by_side
 from ratinglake.sources.snapshots import FORMATS, MissingSnapshotError, SnapshotFiles, SnapshotFolder
 from ratinglake.sources.tables import KeyedTable, Table, TotalsTable, store_by_month
-from ratinglake.sources.warehouse import JdbcTable, open_warehouse_table
+from ratinglake.sources.warehouse import JdbcTable, id_ranges, open_warehouse_table
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 
@@ -173,6 +175,35 @@ def test_loads_replace_or_append(spark, tmp_path, append, in_catalog):
     assert_same_rows(target.read(), FIRST + SECOND if append else SECOND)
 
 
+def test_a_failed_catalog_load_leaves_the_old_rows(spark):
+    target = open_warehouse_table(spark, "catalog:dim_user_replaced")
+    target.replace(frame(spark, FIRST, SCHEMA))
+    with pytest.raises(Exception, match="lost"):
+        target.replace(failing(spark))
+    assert_same_rows(target.read(), FIRST)
+    target.replace(target.read().where("fans = 1"))
+    target.append(frame(spark, SECOND, SCHEMA))
+    assert_same_rows(target.read(), [FIRST[0], *SECOND])
+
+
+def test_a_database_table_is_replaced_in_one_transaction(spark, monkeypatch):
+    connection = Mock()
+    monkeypatch.setattr(DataFrameWriter, "jdbc", Mock())
+    monkeypatch.setattr(JdbcTable, "_connect", lambda _: connection)
+    execute = connection.createStatement.return_value.executeUpdate
+    execute.side_effect = [0, OSError("made-up failure")]
+    with pytest.raises(OSError):
+        JdbcTable(spark, "jdbc:x://host/db", "dim_user").replace(frame(spark, FIRST, SCHEMA))
+    assert [call.args[0].split()[0] for call in execute.call_args_list] == ["DELETE", "INSERT"]
+    assert connection.rollback.called and not connection.commit.called
+
+
+def test_every_id_is_read_over_exactly_one_connection(spark):
+    ids = frame(spark, zip([None, "", "-a", "_", "0", "9z", "Ab", "az", "z", "é"]), "id string")
+    matches = sum(F.expr(condition).eqNullSafe(True).cast("int") for condition in id_ranges("id"))
+    assert_same_rows(ids.select(matches).distinct(), [(1,)])
+
+
 def test_unreadable_items_are_set_aside(spark, tmp_path):
     snapshots = two_snapshots(spark, tmp_path)
     # A made-up damaged file.
