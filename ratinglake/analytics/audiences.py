@@ -1,12 +1,15 @@
 """Businesses that are reviewed by the same people.
 
-Pairing up the businesses of each user is hopeless for users who review nearly everything. Two exact
-shortcuts keep such users from forming any pairs, while they still count in every pair's overlap:
+Pairing up the businesses of each user is hopeless for users who review nearly everything. Three exact
+shortcuts keep such users from forming all their pairs, while they still count in every pair's overlap:
 
 * Two businesses with three users in common still have one after each sets its two most active users aside
   (the prefix filter of Chaudhuri et al., 2006).
-* The most *prolific* users of all become the bits of a mask. Businesses that share nobody else differ only
-  in mask and audience size, so only the smallest few of each mask can be anybody's best match.
+* A business's *prolific* users, however many, are its *circle*. Businesses that share nobody else differ only in
+  circle and audience size, so circles are compared in their place, and only the smallest few businesses of each
+  can be anybody's best match.
+* A business that has all its matches already needs a certain overlap to get a better one. Circles that can't
+  reach it aren't compared at all, and the others only through as few of their users as that overlap allows.
 """
 
 from __future__ import annotations
@@ -15,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.operators.dedup import top_per_key
+from ratinglake.operators.frames import computed_once, union_all
 from ratinglake.operators.skew import balanced_join, hot_pairing_rows, spread, tiled_join
 from ratinglake.scratch import materialize
 from ratinglake.sources.dataset import Dataset
 
-MASK_BITS = 63
-
 _PAIR = ["business_id", "other_business_id"]
+_CIRCLES = ["circle_id", "other_circle_id"]
 _SHARED = "shared_reviewers"
 
 
@@ -30,15 +33,26 @@ def similar_audiences(reviews: DataFrame, places: int = 10, min_shared: int = 3)
     visits = _ranked_visits(reviews)
     profiles = _profiles(visits, min_shared)
 
+    def best_of(*pair_sets: DataFrame) -> DataFrame:
+        pairs = union_all(pairs.select(*_PAIR, _SHARED) for pairs in pair_sets)
+        if len(pair_sets) > 1:
+            pairs = pairs.groupBy(*_PAIR).agg(F.max(_SHARED).alias(_SHARED))
+        return _best_matches(materialize(pairs), profiles.select("business_id", "size"), places)
+
     either_way = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR)
     pairs = _pairs_through_ordinary_users(visits, profiles, min_shared).select(either_way, _SHARED)
-    masked = profiles.where(F.bit_count("mask") >= min_shared).select("business_id", "size", "mask")
-    if not masked.isEmpty():
-        pairs = pairs.unionByName(_pairs_through_prolific_users(masked, places, min_shared))
-        pairs = pairs.groupBy(*_PAIR).agg(F.max(_SHARED).alias(_SHARED))
-    pairs = materialize(pairs)
+    members = profiles.where(F.size("circle") >= min_shared)
+    if members.isEmpty():
+        return best_of(pairs)
+
+    members = materialize(members.withColumn("circle_id", F.unhex(F.md5(F.to_json("circle")))))
+    same_circle = members.select("circle_id", "circle_id", F.size("circle")).toDF(*_CIRCLES, _SHARED).distinct()
+    best = materialize(best_of(pairs, _pairs_through_circles(members, same_circle, places)))
+    overlapping = _overlapping_circles(members, best.where(F.col("place") == places), min_shared)
+    return best_of(best, _pairs_through_circles(members, overlapping, places))
 
-    sizes = profiles.select("business_id", "size")
+
+def _best_matches(pairs: DataFrame, sizes: DataFrame, places: int) -> DataFrame:
     sized = balanced_join(pairs, sizes, ["business_id"], ["other_business_id"], "inner")
     other_sizes = sizes.toDF("other_business_id", "other_size")
     sized = balanced_join(sized, other_sizes, ["other_business_id"], ["business_id"], "inner", count_in=pairs)
@@ -48,20 +62,16 @@ def similar_audiences(reviews: DataFrame, places: int = 10, min_shared: int = 3)
 
 
 def _ranked_visits(reviews: DataFrame) -> DataFrame:
-    """Who has reviewed what, with the user's ``rank`` by activity and their ``bit``, which is 0 for most."""
+    """Who has reviewed what, with the user's ``rank`` by activity and, if they are prolific, a ``number``."""
     visits = materialize(reviews.select("business_id", "user_id").dropna().distinct())
-    activity = materialize(visits.groupBy("user_id").count())
-    very_active = activity.where(F.col("count") > hot_pairing_rows(reviews.sparkSession))
-    prolific = [row.user_id for row in very_active.orderBy(F.desc("count")).take(MASK_BITS)]
-
-    number = F.array_position(F.lit(prolific).cast("array<string>"), F.col("user_id")).cast("int")
-    bit = F.when(number > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), number - 1)).otherwise(0)
-    users = activity.select("user_id", F.struct("count", bit.alias("bit"), "user_id").alias("rank"), bit.alias("bit"))
+    number = F.when(F.col("count") > hot_pairing_rows(reviews.sparkSession), F.monotonically_increasing_id())
+    activity = visits.groupBy("user_id").count()
+    users = materialize(activity.select("user_id", F.struct("count", "user_id").alias("rank"), number.alias("number")))
     return materialize(balanced_join(visits, users, ["user_id"], ["business_id"], "inner"))
 
 
 def _profiles(visits: DataFrame, min_shared: int) -> DataFrame:
-    """Per business with enough users: its ``size``, ``mask``, the users it has ``set_aside``, and ``cutoff``.
+    """Per business with enough users: its ``size``, ``circle``, the users it has ``set_aside``, and ``cutoff``.
 
     The cutoff is the rank of its most active user who isn't set aside.
     """
@@ -75,26 +85,33 @@ def _profiles(visits: DataFrame, min_shared: int) -> DataFrame:
         )
         .where(F.col("cutoff").isNotNull())
     )
-    totals = visits.groupBy("business_id").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
+    # A circle lists its least active users first. Prolific users are few, as each has over a thousand visits.
+    prolific = F.when(F.col("number").isNotNull(), F.struct("rank.count", "number"))
+    circle = F.sort_array(F.collect_list(prolific))["number"]
+    totals = visits.groupBy("business_id").agg(F.count("*").alias("size"), circle.alias("circle"))
     return materialize(leaders.join(totals, "business_id"))
 
 
 def _pairs_through_ordinary_users(visits: DataFrame, profiles: DataFrame, min_shared: int) -> DataFrame:
     """Once, each pair with ``min_shared`` or more users in common, unless all of those are prolific."""
-    ordinary = visits.where((F.col("bit") == 0) & (F.col("rank.count") > 1))
+    ordinary = visits.where(F.col("number").isNull() & (F.col("rank.count") > 1))
     proposing = materialize(
-        balanced_join(ordinary, profiles, ["business_id"], ["user_id"], "inner")
+        balanced_join(ordinary, profiles.select("business_id", "cutoff"), ["business_id"], ["user_id"], "inner")
         .where(F.col("rank") <= F.col("cutoff"))
-        .select("user_id", "business_id", "cutoff", "mask")
+        .select("user_id", "business_id", "cutoff")
     )
-    others = proposing.toDF("user_id", "other_business_id", "other_cutoff", "other_mask")
-    shared_bits = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
     proposed = materialize(
-        tiled_join(proposing, others, ["user_id"], *_PAIR)
+        tiled_join(proposing, proposing.toDF("user_id", "other_business_id", "other_cutoff"), ["user_id"], *_PAIR)
         .where(F.struct("cutoff", "business_id") < F.struct("other_cutoff", "other_business_id"))
         .groupBy(*_PAIR)
-        .agg((F.count("*") + F.max(shared_bits)).alias(_SHARED))
+        .agg(F.count("*").alias(_SHARED))
     )
+    circles = profiles.where(F.size("circle") > 0).select("business_id", "circle")
+    if not circles.isEmpty():
+        both = balanced_join(proposed, circles, _PAIR[:1], _PAIR[1:])
+        both = balanced_join(both, circles.toDF(_PAIR[1], "other_circle"), _PAIR[1:], _PAIR[:1], count_in=proposed)
+        in_both = F.zeroifnull(F.array_size(F.array_intersect("circle", "other_circle")))
+        proposed = materialize(both.select(*_PAIR, (F.col(_SHARED) + in_both).alias(_SHARED)))
 
     # The first business of a pair has the lower cutoff, so the common users not yet counted are all among
     # those that it set aside. Pairs that can no longer reach the minimum are dropped after each lookup.
@@ -111,26 +128,41 @@ def _pairs_through_ordinary_users(visits: DataFrame, profiles: DataFrame, min_sh
     return pairs
 
 
-def _pairs_through_prolific_users(businesses: DataFrame, places: int, min_shared: int) -> DataFrame:
-    """For each business and number of shared prolific users, the partners with the smallest audiences."""
+def _overlapping_circles(members: DataFrame, last_places: DataFrame, min_shared: int) -> DataFrame:
+    """The ordered pairs of different circles that share enough users to improve on a member's last place.
+
+    A similarity is at most the overlap divided by the business's own size. A circle that needs an overlap of
+    ``n`` still shares a user with each such partner after setting its ``n - 1`` most active aside.
+    """
+    needed = F.greatest(F.ceil(F.col("similarity") * F.col("size") - 1e-6), F.lit(min_shared))
+    circles = materialize(
+        members.join(last_places.select("business_id", "similarity"), "business_id", "left")
+        .groupBy("circle_id")
+        .agg(F.first("circle").alias("circle"), F.min(needed).cast("int").alias("needed"))
+    )
+    rarest = F.slice("circle", 1, F.greatest(F.size("circle") - F.col("needed") + 1, F.lit(0)))
+    asking = circles.withColumn("number", F.explode(rarest))
+    others = circles.select("circle_id", "circle", F.explode("circle")).toDF(_CIRCLES[1], "other_circle", "number")
+    return (
+        tiled_join(asking, others, ["number"], *_CIRCLES)
+        .where(F.col("circle_id") != F.col("other_circle_id"))
+        .withColumn("common", computed_once(F.array_intersect("circle", "other_circle")))
+        .where((F.col("common")[0] == F.col("number")) & (F.size("common") >= F.col("needed")))
+        .select(*_CIRCLES, F.size("common").alias(_SHARED))
+    )
+
+
+def _pairs_through_circles(members: DataFrame, related: DataFrame, places: int) -> DataFrame:
+    """For each business and overlap of its circle with ``related`` ones, the partners with the smallest audiences."""
     # One more than asked for, since a business may be among its own best partners.
     keep = places + 1
-    smallest = top_per_key(businesses, ["mask"], ["size", "business_id"], keep).drop("place")
-    smallest = materialize(smallest.toDF("other_business_id", "other_size", "other_mask"))
-
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda number: F.getbit("mask", number) == 1)
-    masks = materialize(businesses.select("mask").distinct().withColumn("number", F.explode(set_bits)))
-    common = F.col("mask").bitwiseAND(F.col("other_mask"))
-    is_lowest_common_bit = F.bit_count(common.bitwiseXOR(common - 1)) == F.col("number") + 1
-    related = (
-        tiled_join(masks, masks.toDF("other_mask", "number"), ["number"], "mask", "other_mask")
-        .withColumn(_SHARED, F.bit_count(common))
-        .where(is_lowest_common_bit & (F.col(_SHARED) >= min_shared))
-    )
-    partners = balanced_join(related, smallest, ["other_mask"], ["mask"], "inner")
-    best = materialize(top_per_key(partners, ["mask", _SHARED], ["other_size", "other_business_id"], keep))
-    pairs = balanced_join(spread(businesses), best, ["mask"], ["business_id"], "inner")
-    return pairs.where(F.col("business_id") != F.col("other_business_id")).select(*_PAIR, _SHARED)
+    businesses = members.select("business_id", "size", "circle_id")
+    smallest = top_per_key(businesses, ["circle_id"], ["size", "business_id"], keep).drop("place")
+    smallest = materialize(smallest.toDF("other_business_id", "other_size", "other_circle_id"))
+    partners = balanced_join(materialize(related), smallest, _CIRCLES[1:], _CIRCLES[:1], "inner")
+    best = materialize(top_per_key(partners, ["circle_id", _SHARED], ["other_size", "other_business_id"], keep))
+    pairs = balanced_join(spread(businesses), best, ["circle_id"], ["business_id"], "inner")
+    return pairs.where(F.col("business_id") != F.col("other_business_id"))
 
 
 def co_reviewed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:

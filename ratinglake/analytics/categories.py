@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratinglake.functions.ratings import rating_or_null
 from ratinglake.functions.text import category_set
 from ratinglake.operators.reviews import pooled_mean_stars, rated_and_dated, star_totals
-from ratinglake.operators.skew import balanced_join, spread
+from ratinglake.operators.skew import balanced_join, tiled_join
 from ratinglake.scratch import materialize
 from ratinglake.sources.dataset import Dataset
 
@@ -60,17 +60,12 @@ def offered_together(businesses: DataFrame, min_businesses: int = 2) -> DataFram
     common = materialize(
         listings.groupBy("category").agg(F.sum("businesses").alias("size")).where(F.col("size") >= min_businesses)
     )
-    # Each regrouped list is a part of one business's own list.
-    lists = (
-        balanced_join(listings, common, ["category"], ["offer"], "inner")
-        .groupBy("offer", "businesses")
-        .agg(F.collect_list(F.struct("category", "size")).alias("offered"))
-    )
-    anchors = spread(lists.withColumn("own", F.explode("offered")), "offer", "own")
+    sized = balanced_join(listings, common, ["category"], ["offer"], "inner")
+    sized = materialize(sized.select("offer", "businesses", F.struct("category", "size").alias("own")))
     confidence = F.col("businesses") / F.col("own.size")
     categorised = offers.agg(F.sum("businesses")).scalar()
     return (
-        anchors.withColumn("other", F.explode("offered"))
+        tiled_join(sized, sized.select("offer", F.col("own").alias("other")), ["offer"], "own", "other")
         .where(F.col("own") != F.col("other"))
         .groupBy("own", "other")
         .agg(F.sum("businesses").alias("businesses"))

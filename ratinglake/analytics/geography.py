@@ -48,8 +48,9 @@ def competition(businesses: DataFrame, metres: float = 500.0) -> DataFrame:
     """For each open, located business: the others within ``metres`` that share a category.
 
     Crowds are counted in bulk. Businesses with the same place and categories form one weighted *site*, and
-    neighbouring sites with the same categories form a *patch*. A site meets only the patches in the grid cubes
-    that its circle touches, and looks inside only those that its circle cuts or that may hold its nearest.
+    neighbouring sites with the same categories form a *patch*. A site meets only the patches that share a
+    category with it, in the grid cubes that its circle touches, and looks inside only those that its circle cuts
+    or that may hold its nearest.
     """
     site = F.struct(geo.point().alias("point"), category_set("categories").alias("offered"))
     members = materialize(
@@ -92,15 +93,17 @@ def _surroundings(sites: DataFrame, radius: float) -> DataFrame:
     )
     centre = geo.box_of("point")
     centres = lined_up.select("site_id", "point", "offered", "nearest_at_most")
-    centres = centres.withColumn("cube", F.explode(geo.cubes_near(centre, radius, side)))
+    centres = _by_category(centres.withColumn("cube", F.explode(geo.cubes_near(centre, radius, side))), "offered")
+    patches = _by_category(_patches(lined_up), "other_offered")
 
     gap = geo.gap_between(centre, F.col("box"))
     counts_whole = (geo.span_between(centre, F.col("box")) <= radius) & (gap > F.col("nearest_at_most"))
     chord = geo.chord_between("point", "other.point")
     holds_competitor = (F.col("site_id") != F.col("other.site_id")) | (F.col("other.size") > 1)
+    is_first_shared = ~F.arrays_overlap("offered", "other_offered")
     return (
-        tiled_join(centres, _patches(lined_up), ["cube"], "site_id", "whole.site_id")
-        .where((gap <= radius) & F.arrays_overlap("offered", "other_offered"))
+        tiled_join(centres, patches, ["cube", "category"], "site_id", "whole.site_id")
+        .where((gap <= radius) & is_first_shared)
         .withColumn("other", F.explode(F.when(counts_whole, F.array("whole")).otherwise(F.col("sites"))))
         .where(chord <= radius)
         .groupBy("site_id")
@@ -111,6 +114,12 @@ def _surroundings(sites: DataFrame, radius: float) -> DataFrame:
     )
 
 
+def _by_category(rows: DataFrame, offered: str) -> DataFrame:
+    """A row for each ``category`` in the sorted list ``offered``, which keeps only the categories before that one."""
+    listed = rows.select("*", F.posexplode(offered).alias("earlier", "category"))
+    return listed.withColumn(offered, F.slice(offered, 1, F.col("earlier"))).drop("earlier")
+
+
 def _patches(lined_up: DataFrame) -> DataFrame:
     """Runs of at most ``PATCH_SITES`` ``sites``, each with its ``box`` and one site that weighs as the ``whole``."""
     stand_in = [F.min("site_id").alias("site_id"), F.min_by("point", "site_id").alias("point")]

@@ -30,7 +30,7 @@ def brute_force(visits: list[tuple[str, str]], places: int) -> list[tuple]:
     return rows
 
 
-# The settings make no user prolific, five of them, and more than a mask has bits for.
+# The settings make no user prolific, five of them, and most of them.
 @pytest.mark.parametrize("hot_key_rows", [100_000, 100, 1])
 def test_the_best_matches_are_exact(spark, hot_key_rows):
     generator = random.Random(4)
@@ -44,6 +44,14 @@ def test_the_best_matches_are_exact(spark, hot_key_rows):
         spark.conf.unset(HOT_KEY_ROWS_SETTING)
 
 
+def test_hundreds_of_prolific_users_form_no_pairs_either(spark):
+    # Each of the 200 users has two million pairs of businesses.
+    business = F.format_string("b%04d", F.floor(F.col("id") / 200)).alias("business_id")
+    reviews = spark.range(400_000).select(business, (F.col("id") % 200).cast("string").alias("user_id"))
+    best = similar_audiences(reviews, places=1).groupBy("other_business_id", "shared_reviewers").count()
+    assert_same_rows(best, [("b0000", 200, 1_999), ("b0001", 200, 1)])
+
+
 def test_a_ring_that_reviews_everything_costs_no_pairs(spark):
     # Pairing these businesses up would give more than a billion rows.
     business = F.format_string("b%05d", F.floor(F.col("id") / 4)).alias("business_id")

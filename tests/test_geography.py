@@ -33,3 +33,16 @@ def test_a_crowd_counted_in_patches_is_counted_exactly(spark, at_both_sizes):
         for place, listed, rating in zip(degrees.tolist(), lists.tolist(), stars.tolist())
     ]
     assert_same_rows(competition(records(spark, BUSINESS, businesses)), map(expected, range(count)))
+
+
+def test_a_crowd_without_common_categories_forms_no_pairs(spark):
+    # Comparing these businesses with each other would take ten billion steps.
+    crowd = spark.range(100_000).selectExpr(
+        "string(id) AS business_id",
+        "string(id) AS categories",
+        "10 + id / 1e8 AS latitude",
+        "20D AS longitude",
+        "3D AS stars",
+        "1 AS is_open",
+    )
+    assert_same_rows(competition(crowd).groupBy("competitors").count(), [(0, 100_000)])
