@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.entities import VOTES
+from ratinglake.models.training import MAX_ITERATIONS, warn_unless_converged
 from ratinglake.scratch import materialize
 from ratinglake.sources.dataset import Dataset
 
@@ -27,7 +28,9 @@ def segment_users(users: DataFrame, segments: int = 5, seed: int = 7) -> DataFra
         return logs.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     points = logs.withColumns(scaled).withColumn("features", array_to_vector(F.array(*scaled)))
-    members = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points).transform(points)
+    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=MAX_ITERATIONS, predictionCol="segment").fit(points)
+    warn_unless_converged("clustering", model.summary.numIter)
+    members = model.transform(points)
     # The model's centres are one update behind its final assignment, so the means are taken afresh. They
     # have one row per segment.
     means = members.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in scaled))

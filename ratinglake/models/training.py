@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -14,8 +15,18 @@ from pyspark.sql import functions as F
 from ratinglake.operators.reviews import rated_and_dated
 from ratinglake.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 TRAINING_CUTOFF = date(2023, 7, 1)
 
+# Fits end when they have converged. This only stops one that never does.
+MAX_ITERATIONS = 1_000
+
+
+def warn_unless_converged(model_name: str, iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        log.warning("The %s had not converged after %d iterations.", model_name, iterations)
+
 
 def split_in_time(reviews: DataFrame, cutoff: date, *extra_columns: str) -> tuple[DataFrame, DataFrame]:
     """The rated, dated reviews written before ``cutoff``, to learn from, and the rest, to predict."""
@@ -34,8 +45,9 @@ def fit_probability(examples: DataFrame, penalty: float) -> Callable[[DataFrame]
     positives, total = examples.agg(F.count_if("label"), F.count("*")).first()
     if positives in (0, total):
         return lambda rows: rows.withColumn("probability", F.lit((positives + 1) / (total + 2)))
-    regression = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4)
     model = regression.fit(examples.select("features", F.col("label").cast("double")))
+    warn_unless_converged("logistic regression", model.summary.totalIterations)
 
     # Only the coefficients go to the executors. The model object carries its training summary and with it
     # the session, which can't be serialised once any query in it has been observed.

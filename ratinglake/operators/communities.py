@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglake.operators.graphs import both_ways, flatten_levels, merge_nodes, name_groups
-from ratinglake.operators.skew import balanced_join
+from ratinglake.operators.skew import Salting, balanced_join
 from ratinglake.scratch import Scratch
 
 # One node in this many sits out each sweep. If all moved at once, neighbours would swap places forever.
 RESTING_ONE_IN = 4
 
 
-def find_communities(edges: DataFrame, levels: int = 3, sweeps: int = 3) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """``(node, group_id, group_size)`` for every node that has an edge.
 
-    Nodes move ``sweeps`` times to the neighbouring group that raises modularity most; the groups then
-    become the nodes of the next of ``levels`` levels. Weights are integers and every choice is made by
-    hash, so the same edges give the same groups however they are partitioned.
+    Nodes move to the neighbouring group that raises modularity most, until a sweep gains less than ``min_gain``.
+    The groups then become the nodes of the next level, until a whole level gains less than that. Weights are
+    integers and every choice is made by hash, so the same edges give the same groups however they are partitioned.
     """
     scratch = Scratch()
     links = scratch.save(both_ways(edges).drop("forward").distinct().withColumn("weight", F.lit(1).cast("bigint")))
@@ -26,44 +28,64 @@ def find_communities(edges: DataFrame, levels: int = 3, sweeps: int = 3) -> Data
     nodes = links.groupBy("node").agg(F.sum("weight").alias("degree"))
 
     groupings = []
-    for level in range(levels):
-        members = scratch.save(nodes.withColumn("group", F.col("node")))
-        for sweep in range(sweeps):
-            before, members = members, scratch.save(_move(links, members, total_weight, level * sweeps + sweep))
-            scratch.release(before)
+    while True:
+        members, gain = _settle(links, nodes, total_weight, min_gain, scratch)
         groupings.append(members)
-        if level + 1 < levels:
-            merged = merge_nodes(links, members).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-            finer, links = links, scratch.save(merged)
-            scratch.release(finer)
-            nodes = members.groupBy(F.col("group").alias("node")).agg(F.sum("degree").alias("degree"))
+        if gain < min_gain:
+            break
+        merged = merge_nodes(links, members).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        finer, links = links, scratch.save(merged)
+        scratch.release(finer)
+        nodes = members.groupBy(F.col("group").alias("node")).agg(F.sum("degree").alias("degree"))
 
     communities = name_groups(flatten_levels(groupings))
     scratch.release(links, *groupings)
     return communities
 
 
-def _move(links: DataFrame, members: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """One sweep over ``(node, degree, group)`` rows: every active node picks its best group."""
+def _settle(
+    links: DataFrame, nodes: DataFrame, total_weight: int, min_gain: float, scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """The best grouping that sweeps find on one level, and by how much it raises modularity."""
+    salting = Salting.of(links, ["neighbour"])
+    members = scratch.save(nodes.withColumn("group", F.col("node")))
+    tried: list[tuple[float, DataFrame]] = []
+    while len(tried) < 2 or tried[-1][0] - tried[-2][0] >= min_gain:
+        moved = scratch.save(_move(links, salting, members, total_weight, seed=len(tried)))
+        tried.append((round(moved.agg(F.zeroifnull(F.sum("fit") / total_weight)).first()[0], 9), members))
+        members = moved
+    modularity, best = max(tried, key=itemgetter(0))
+    scratch.release(members, *(grouping for _, grouping in tried if grouping is not best))
+    return best, modularity - tried[0][0]
+
+
+def _move(links: DataFrame, salting: Salting, members: DataFrame, total_weight: int, seed: int) -> DataFrame:
+    """One sweep over ``(node, degree, group)`` rows: every active node picks its best group.
+
+    ``fit`` is the node's part in the modularity before the sweep, times the total weight and up to a constant.
+    """
+    members = members.select("node", "degree", "group")
     volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
     placed = balanced_join(members, volumes, ["group"], ["node"], "inner")
-
-    is_active = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(RESTING_ONE_IN)) > 0
     neighbours = placed.select(F.col("node").alias("neighbour"), "group", "volume")
-    offers = balanced_join(links.where(is_active), neighbours, ["neighbour"], ["node"], "inner")
+    offers = salting.scatter(links, ["node"]).join(salting.repeat(neighbours), salting.keys)
     options = (
         offers.select("node", "group", "volume", "weight")
         .unionByName(placed.select("node", "group", "volume", F.lit(0).alias("weight")))
-        .groupBy("node", "group", "volume")
+        .groupBy(F.col("node").alias("neighbour"), "group", "volume")
         .agg(F.sum("weight").alias("weight"))
     )
 
+    # Links go both ways, so the nodes with many options are the ones that are salted as neighbours.
+    movers = salting.repeat(members.toDF("neighbour", "degree", "own_group"))
     degree, is_own = F.col("degree"), F.col("group") == F.col("own_group")
     others_volume = F.col("volume") - F.when(is_own, degree).otherwise(0)
     gain = F.col("weight") - degree * (others_volume / total_weight)
-    choice = F.struct(gain, is_own, F.xxhash64("group", F.lit(seed)), "group")
+    is_active = F.pmod(F.xxhash64("neighbour", F.lit(seed)), F.lit(RESTING_ONE_IN)) > 0
+    choice = F.when(is_active | is_own, F.struct(gain, is_own, F.xxhash64("group", F.lit(seed)), "group"))
     return (
-        balanced_join(options, members.withColumnRenamed("group", "own_group"), ["node"], ["group"], "inner", links)
-        .groupBy("node", "degree")
-        .agg(F.max(choice)["group"].alias("group"))
+        salting.scatter(options, ["group"])
+        .join(movers, salting.keys)
+        .groupBy(F.col("neighbour").alias("node"), "degree")
+        .agg(F.max(choice)["group"].alias("group"), F.sum(F.when(is_own, gain)).alias("fit"))
     )
