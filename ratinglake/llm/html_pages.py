@@ -40,6 +40,8 @@ _MARKUP = re.compile(
 )
 _UNREAD_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE) for tag in _UNREAD_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
+# The number in a name such as "post-1234". In one such as "c12", it is what tells the parts of a layout apart.
+_SERIAL_NUMBER = re.compile(r"(?<=[A-Za-z]{3})[-_]?\d+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 
 
@@ -155,7 +157,7 @@ def _kind_of(tag: str, attributes: str) -> Kind:
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
     return Kind(
         tag,
-        re.sub(r"\d+", "", names[0]) if names else "",
+        _SERIAL_NUMBER.sub("", names[0]) if names else "",
         tag in _FURNITURE_TAGS or is_hidden or not words.isdisjoint(_FURNITURE_WORDS),
         tag == "article" or values.get("role") == "article",
     )

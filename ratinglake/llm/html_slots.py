@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import accumulate, islice
+from itertools import accumulate, islice, pairwise, takewhile
 
 from ratinglake.llm.html_pages import Block, Element, Page
 
@@ -14,6 +14,8 @@ CONTAINER_TAGS = frozenset(("", "article", "center", "div", "form", "main", "sec
 
 # How many elements above the article's body its headline is looked for.
 _HEADLINE_LEVELS = 2
+# A slot's text counts this many times if it is marked as an article, and again if it follows the main heading.
+_HINT_FACTOR = 3
 
 
 @dataclass(frozen=True)
@@ -52,14 +54,18 @@ def article_text(page: Page, template: Template) -> str:
     def is_free(block: Block) -> bool:
         return block.element not in furniture and block.token not in template.fixed
 
-    for block in filter(is_free, page.blocks):
+    free = list(filter(is_free, page.blocks))
+    for block in free:
         if slot_of[block.element].token not in template.slots:
             weights[slot_of[block.element]] += prose_chars(block)
 
     marked = _inside_articles(page)
-    body = max(weights, key=lambda slot: (slot in marked and weights[slot] > 0, weights[slot]))
+    introduced = {slot_of[block.element] for before, block in pairwise(free) if before.element.kind.tag == "h1"}
+    body = max(weights, key=lambda slot: weights[slot] * _HINT_FACTOR ** ((slot in marked) + (slot in introduced)))
     frame = next((element for element in _upwards(body) if element.kind.is_article), body)
     headline = _headline(page, frame, furniture, template)
+    if headline is not None and headline >= frame.start and frame not in marked:
+        frame = _column_of(page.blocks[headline], frame, [is_free(block) * prose_chars(block) for block in page.blocks])
     start = frame.start if headline is None else min(headline, frame.start)
 
     def belongs(block: Block) -> bool:
@@ -81,16 +87,35 @@ def furniture_of(page: Page, fixed: frozenset[int] = frozenset()) -> set[Element
     """
     chars = [0, *accumulate(len(block.text) for block in page.blocks)]
     headings = [0, *accumulate(block.element.kind.tag == "h1" for block in page.blocks)]
-    furniture = set()
+    main = next((element for element in page.elements if element.kind.tag in ("article", "main")), None)
+    around_main, furniture = set(_upwards(main)), set()
     for element in page.elements:
         start, stop = element.start, element.stop
-        has_heading_and_more = 0 < headings[stop] - headings[start] < stop - start
-        wraps_page = has_heading_and_more and 2 * (chars[stop] - chars[start]) > chars[-1]
+        wraps_page = (
+            (element.kind.tag in CONTAINER_TAGS or element in around_main)
+            and 0 < headings[stop] - headings[start] < stop - start
+            and 2 * (chars[stop] - chars[start]) > chars[-1]
+        )
         if element.parent in furniture or element.token in fixed or (element.kind.is_furniture and not wraps_page):
             furniture.add(element)
     return furniture
 
 
+def _column_of(headline: Block, frame: Element, prose: list[int]) -> Element:
+    """The innermost unnamed box around ``headline`` with a third or more of the frame's other text; else ``frame``.
+
+    Where the columns of a layout have no names, they look like one repeated element and share a slot.
+    """
+    reached = [0, *accumulate(prose)]
+
+    def held(element: Element) -> int:
+        return reached[element.stop] - reached[element.start] - prose_chars(headline)
+
+    around = takewhile(lambda element: element is not frame, _upwards(headline.element))
+    boxes = (element for element in around if element.kind.tag in ("div", "td") and not element.kind.name)
+    return next((box for box in boxes if 3 * held(box) >= held(frame) > 0), frame)
+
+
 def _inside_articles(page: Page) -> set[Element]:
     inside = set()
     for element in page.elements:
