@@ -8,7 +8,9 @@ proportion to the longest text. Other columns are passed on, except those with t
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Mapping
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +29,17 @@ from ratinglake.llm.workers import byte_slices, ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@cache
+def _newest_letters() -> str:
+    """A pattern for the letters and digits that ``regex`` knows, but Arrow doesn't yet.
+
+    The tiktoken library has the same Unicode version as Arrow, 16.0, and so splits these off as unknown signs.
+    """
+    points = np.setdiff1d(np.arange(sys.maxunicode + 1), np.arange(0xD800, 0xE000), assume_unique=True)
+    letters = pa.array(regex.findall(r"[\p{L}\p{N}]", points.astype("<u4").tobytes().decode("utf-32-le")))
+    return "[\U0010ffff{}]".format("".join(letters.filter(pc.invert(pc.utf8_is_alnum(letters))).to_pylist()))
+
+
 class Vocabulary:
     """Tokens with their ranks, which are their ids. Every single byte must be a token."""
 
@@ -34,7 +47,7 @@ class Vocabulary:
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
         self._pairs = PairTable(ranks)
-        self._pattern = regex.compile(pattern)
+        self._pattern, self._new_letters = regex.compile(pattern), _newest_letters()
         if self._pattern.groups:
             raise ValueError("The split pattern must have no capturing groups.")
 
@@ -47,8 +60,12 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Each different piece of the batch is merged once."""
         pieces, first_pieces = [], [0]
-        for text in texts.to_pylist():
-            pieces += self._pattern.findall(text or "", concurrent=False)
+        for text, has_new in zip(texts.to_pylist(), pc.match_substring_regex(texts, self._new_letters).to_pylist()):
+            if has_new:
+                masked = regex.sub(self._new_letters, "\N{REPLACEMENT CHARACTER}", text)
+                pieces += [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+            else:
+                pieces += self._pattern.findall(text or "", concurrent=False)
             first_pieces.append(len(pieces))
         coded = pa.array(pieces, pa.large_string()).cast(pa.large_binary()).dictionary_encode()
         ids, offsets = merge_pieces(*text_bytes(coded.dictionary), self._pairs)
