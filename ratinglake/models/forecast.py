@@ -80,7 +80,7 @@ def _forecast_totals(past: DataFrame, days: int) -> list[float]:
     return [recent / LEVEL_DAYS * season * weekday_factors[day % 7] for day in range(days)]
 
 
-def category_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_volume_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
     """Forecast each category's daily number of reviews four weeks ahead, beside what happened."""
     data = Dataset(spark, data_dir)
-    return forecast_volumes(data.reviews(), data.businesses())
+    return forecast_volumes(data.reviews(), data.businesses(), start)

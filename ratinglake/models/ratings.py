@@ -103,6 +103,6 @@ def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted_ratings(Dataset(spark, data_dir).reviews())
 
 
-def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_prediction(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Learn users' generosity and businesses' appeal, and predict the stars of later reviews."""
-    return predict_ratings(Dataset(spark, data_dir).reviews())
+    return predict_ratings(Dataset(spark, data_dir).reviews(), cutoff)

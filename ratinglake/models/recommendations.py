@@ -94,7 +94,9 @@ def _interests(visits: DataFrame, listed: DataFrame) -> DataFrame:
     return materialize(interests.withColumn("interest", pull / (F.col("all_visited") + CURIOSITY)))
 
 
-def business_recommendations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def business_recommendations(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Store, for each user with earlier reviews, ten open businesses that they haven't reviewed yet."""
     data = Dataset(spark, data_dir)
-    return store(recommend(data.reviews(), data.businesses()), Lake.at(spark, root).warehouse("recommendations"))
+    return store(recommend(data.reviews(), data.businesses(), cutoff), Lake.at(spark, root).warehouse("recommendations"))

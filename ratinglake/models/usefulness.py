@@ -53,6 +53,6 @@ def predict_usefulness(reviews: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Da
     return scored.select("review_id", F.col("label").alias("was_useful"), "probability")
 
 
-def review_usefulness_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_usefulness_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Predict which new reviews readers will vote useful, so that they can be shown first."""
-    return predict_usefulness(Dataset(spark, data_dir).reviews())
+    return predict_usefulness(Dataset(spark, data_dir).reviews(), cutoff)

@@ -34,21 +34,29 @@ def backfill_snapshots(records: DataFrame, entity: Entity, folder: str, times: S
     return snapshots.all_rows()
 
 
-def _backfill(spark: SparkSession, data_dir: str, entity: Entity, root: str | None) -> DataFrame:
+def _backfill(
+    spark: SparkSession, data_dir: str, entity: Entity, root: str | None, times: Sequence[datetime]
+) -> DataFrame:
     records = Dataset(spark, data_dir).records(entity)
-    return backfill_snapshots(records, entity, Lake.at(spark, root).snapshots(entity), YEAR_END_EXPORTS)
+    return backfill_snapshots(records, entity, Lake.at(spark, root).snapshots(entity), times)
 
 
-def business_snapshot_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def business_snapshot_export(
+    spark: SparkSession, data_dir: str, root: str | None = None, times: Sequence[datetime] = YEAR_END_EXPORTS
+) -> DataFrame:
     """Export business_table as of three year ends and read the snapshots back."""
-    return _backfill(spark, data_dir, BUSINESS, root)
+    return _backfill(spark, data_dir, BUSINESS, root, times)
 
 
-def review_snapshot_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def review_snapshot_export(
+    spark: SparkSession, data_dir: str, root: str | None = None, times: Sequence[datetime] = YEAR_END_EXPORTS
+) -> DataFrame:
     """Export review_table as of three year ends and read the snapshots back."""
-    return _backfill(spark, data_dir, REVIEW, root)
+    return _backfill(spark, data_dir, REVIEW, root, times)
 
 
-def user_snapshot_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def user_snapshot_export(
+    spark: SparkSession, data_dir: str, root: str | None = None, times: Sequence[datetime] = YEAR_END_EXPORTS
+) -> DataFrame:
     """Export user_table as of three year ends and read the snapshots back."""
-    return _backfill(spark, data_dir, USER, root)
+    return _backfill(spark, data_dir, USER, root, times)
