@@ -25,7 +25,11 @@ def rank_in_state(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
             F.avg("stars").alias("mean_stars"),
         )
     )
-    table = materialize(businesses.select("business_id", "name", "state").join(figures, "business_id"))
+    return with_state_rank(materialize(businesses.select("business_id", "name", "state").join(figures, "business_id")))
+
+
+def with_state_rank(table: DataFrame) -> DataFrame:
+    """Number the businesses of each ``state`` from 1: by ``mean_stars`` and ``reviews``, highest first, then by id."""
     best_first = table.withColumns({"by_stars": -F.col("mean_stars"), "by_reviews": -F.col("reviews")})
     ranked = Sequences.of(best_first, ["state"], ["by_stars", "by_reviews", "business_id"]).with_position("state_rank")
     return ranked.to_frame().select(*table.columns, F.col("state_rank").cast("int"))

@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,15 +21,21 @@ from ratinglake.plans.loads import load_snapshot
 from ratinglake.plans.maintenance import restore_table
 from ratinglake.plans.publish import publish_lines
 from ratinglake.plans.refresh import refresh_lake
+from ratinglake.plans.repairs import replay_repairs
+from ratinglake.plans.replication import replicate
+from ratinglake.plans.reports import REPORTED_ENTITIES, publish_reports, topics_to_reports
+from ratinglake.scratch import scratch_scope
 from ratinglake.session import build_session
+from ratinglake.sources.dataset import REPAIR_SCHEMA
 from ratinglake.sources.entity_tables import EntityTable, open_entity_table
 from ratinglake.sources.files import scan_lines
 from ratinglake.sources.lake import Lake
 from ratinglake.sources.snapshots import FORMATS, MissingSnapshotError, SnapshotFiles, SnapshotFolder
 from ratinglake.sources.tables import Table
-from ratinglake.sources.topics import open_topic
+from ratinglake.sources.topics import FolderTopic, Topic, open_topic
 from ratinglake.sources.warehouse import open_warehouse_table
-from ratinglake.streaming.consumers import BatchRejectingConsumer, Consumer
+from ratinglake.streaming.consumers import BatchRejectingConsumer, Consumer, quarantine_table
+from ratinglake.streaming.replication import CapturingConsumer, Replica
 from ratinglake.streaming.runner import await_all
 
 log = logging.getLogger(__name__)
@@ -60,11 +67,16 @@ ARGUMENTS = {
     "--brokers": dict(help="Kafka's HOST:PORT list; without it, the lake's topic folders are read"),
     "--option": dict(type=_setting, action="append", default=[], help="NAME=VALUE for the topic's connector"),
     "--table": dict(required=True, help="the table's folder"),
+    "--feed": dict(required=True, help="the folder of the table's change feed"),
+    "--replica": dict(required=True, help="the folder of the table's replica"),
+    "--repairs": dict(required=True, help="Parquet files of corrected payloads, as in message_repairs"),
+    "--outcomes": dict(required=True, help="the folder for what became of each message and repair"),
     "--checkpoint": dict(required=True, help="the folder of this consumer's saved progress"),
     "--quarantine": dict(required=True, help="the folder for what is set aside"),
     "--snapshots": dict(required=True, help="the folder of the table's snapshots"),
     "--format": dict(choices=[*FORMATS, ARRAY_FORMAT], default="json", help=f"{ARRAY_FORMAT} can only be read"),
     "--time": dict(type=utc, required=True, help="an ISO time; UTC unless it has an offset"),
+    "--at": dict(type=utc, action="append", help="the job's run time or cutoff; repeat it for a job with several"),
     "--target": dict(required=True, help="a folder, catalog:NAME or jdbc:URL#NAME"),
     "--append": dict(action="store_true", help="add to the target instead of replacing it"),
     "--roll-back": dict(action="store_true", help="load the day even if the warehouse holds a later one"),
@@ -87,8 +99,23 @@ def _rules(args: Namespace) -> ShapingRules:
 
 def _snapshots(spark: SparkSession, args: Namespace) -> SnapshotFolder | SnapshotFiles:
     if args.format == ARRAY_FORMAT:
-        return SnapshotFiles(spark, args.snapshots, args.entity.stored_schema)
-    return SnapshotFolder(spark, args.snapshots, args.entity.stored_schema, args.format)
+        return SnapshotFiles(spark, args.snapshots, args.entity.full_schema)
+    return SnapshotFolder(spark, args.snapshots, args.entity.full_schema, args.format)
+
+
+def _lake_topic(lake: Lake, entity: Entity, args: Namespace) -> Topic:
+    location = f"kafka://{args.brokers}/{entity.topic}" if args.brokers else lake.topic(entity)
+    return open_topic(lake.spark, location, dict(args.option))
+
+
+def _time_argument(job: Callable, times: list[datetime]) -> dict:
+    """``times`` as the one parameter of ``job`` that is a time, a day or a list of times."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.annotation.startswith("Sequence[datetime]"):
+            return {name: times}
+        if parameter.annotation in ("datetime", "date") and len(times) == 1:
+            return {name: times[0].date() if parameter.annotation == "date" else times[0]}
+    raise SystemExit(f"{job.__name__} takes no {'further ' * (len(times) > 1)}--at.")
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -114,17 +141,31 @@ def consume(spark: SparkSession, args: Namespace) -> None:
 
 def consume_all(spark: SparkSession, args: Namespace) -> None:
     """Run the three consumers of a lake side by side."""
-    lake, topics = Lake(spark, args.lake), {}
-    for entity in ENTITIES:
-        location = f"kafka://{args.brokers}/{entity.topic}" if args.brokers else lake.topic(entity)
-        topics[lake_consumer(lake, entity, _rules(args))] = open_topic(spark, location, dict(args.option))
+    lake = Lake(spark, args.lake)
+    topics = {lake_consumer(lake, entity, _rules(args)): _lake_topic(lake, entity, args) for entity in ENTITIES}
     await_all(*start_consumers(lake, topics, args.interval))
 
 
+def capture(spark: SparkSession, args: Namespace) -> None:
+    """Consume a topic, append the table's changes to a feed, and bring a replica up to date from that feed."""
+    consumer = CapturingConsumer(spark, args.entity, args.table, args.quarantine, args.feed, _rules(args))
+    messages = open_topic(spark, args.topic, dict(args.option)).subscribe()
+    replicate(consumer, messages, args.checkpoint, Replica(spark, args.replica, args.entity))
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Put repaired messages from a consumer's quarantine back on their topic, which must be a folder."""
+    topic = open_topic(spark, args.topic)
+    if not isinstance(topic, FolderTopic):
+        raise SystemExit("Repairs can be replayed only to a topic in a folder.")
+    repairs = spark.read.schema(REPAIR_SCHEMA).parquet(args.repairs)
+    _deliver(replay_repairs(repairs, args.entity, quarantine_table(spark, args.quarantine), topic, args.outcomes), args)
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write a keyed table as a snapshot labelled with the time."""
-    snapshots = SnapshotFolder(spark, args.snapshots, args.entity.stored_schema, args.format)
-    label = snapshots.export(open_entity_table(spark, args.table, args.entity).current(), args.time)
+    snapshots = SnapshotFolder(spark, args.snapshots, args.entity.full_schema, args.format)
+    label = snapshots.export(open_entity_table(spark, args.table, args.entity).full_rows(), args.time)
     log.info("Exported snapshot %s.", label)
 
 
@@ -146,6 +187,18 @@ def flow(spark: SparkSession, args: Namespace) -> None:
     _deliver(run_flow(lines, Lake(spark, args.lake), args.time, _rules(args)), args)
 
 
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Publish the sentiment, performance and trend reports of a lake's warehouse as it stands."""
+    _deliver(publish_reports(Lake(spark, args.lake)), args)
+
+
+def report_live(spark: SparkSession, args: Namespace) -> None:
+    """Take the business and review topics into a lake's warehouse, and publish its reports."""
+    lake = Lake(spark, args.lake)
+    streams = {entity.name: _lake_topic(lake, entity, args).subscribe() for entity in REPORTED_ENTITIES}
+    _deliver(topics_to_reports(streams, lake, args.time, _rules(args)), args)
+
+
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a keyed table from its latest snapshot and the messages sent since."""
     topic = open_topic(spark, args.topic, dict(args.option))
@@ -175,6 +228,8 @@ def run(spark: SparkSession, args: Namespace) -> None:
     given = {name: getattr(args, name) for name in ("root", "interval") if getattr(args, name)}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{args.job} takes no --{unknown.pop()}.")
+    if args.at:
+        given |= _time_argument(job, args.at)
     _deliver(job(spark, args.data, **given), args)
 
 
@@ -182,15 +237,19 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     publish: "entity --source --topic --quarantine --option",
     consume: f"entity --topic --table --checkpoint --quarantine --interval --option --reject-batches {_RULES}",
     consume_all: f"--lake --brokers --interval --option {_RULES}",
+    capture: f"entity --topic --table --feed --replica --checkpoint --quarantine --option {_RULES}",
+    replay: "entity --quarantine --repairs --topic --outcomes --output",
     export: "entity --table --snapshots --time --format",
     load: "entity --snapshots --target --time --quarantine --format --append",
     refresh: "--lake --time --roll-back --output",
     flow: f"--sources --lake --time --output {_RULES}",
+    report: "--lake --output",
+    report_live: f"--lake --time --brokers --option --output {_RULES}",
     restore: f"entity --snapshots --topic --table --format --option {_RULES}",
     compact: "entity --table",
     superseded: "--table",
     sql: "statement --lake --output",
-    run: "job --data --root --interval --output",
+    run: "job --data --root --at --interval --output",
 }
 
 
@@ -218,7 +277,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratinglake").setLevel(logging.INFO)
     try:
-        args.command(build_session(settings=dict(args.conf)), args)
+        with scratch_scope():
+            args.command(build_session(settings=dict(args.conf)), args)
     except (MissingSnapshotError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

@@ -39,7 +39,8 @@ class Entity:
     """One kind of record.
 
     ``schema`` is the record as files and messages carry it, ``stored_schema`` the row of its keyed
-    table, and ``rating`` the field that holds its 1-to-5 rating.
+    table, and ``rating`` the field that holds its 1-to-5 rating. ``kept_whole`` names the fields that the
+    stored row only sums up, but that a lake keeps beside it for the reports.
     """
 
     name: str
@@ -50,6 +51,7 @@ class Entity:
     rating: str
     schema: StructType
     stored_schema: StructType
+    kept_whole: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -60,6 +62,11 @@ class Entity:
     def fields(self) -> list[str]:
         return list(self.schema.names)
 
+    @property
+    def full_schema(self) -> StructType:
+        """The stored row, followed by the fields that are kept whole."""
+        return StructType([*self.stored_schema, *(self.schema[name] for name in self.kept_whole)])
+
 
 def _fields(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type) for name in names]
@@ -85,6 +92,7 @@ BUSINESS = Entity(
         + _fields(INTEGER, "review_count", "is_open")
         + _fields(TEXT, "category")
     ),
+    kept_whole=("categories",),
 )
 
 _REVIEW_SCHEMA = StructType(

@@ -66,6 +66,10 @@ from ratinglake.plans.loads import (
 from ratinglake.plans.maintenance import business_table_rebuild, review_table_merge, review_table_restore
 from ratinglake.plans.publish import business_file_publish, review_file_publish, user_file_publish
 from ratinglake.plans.refresh import daily_refresh
+from ratinglake.plans.repairs import quarantine_replay
+from ratinglake.plans.replication import live_table_replication
+from ratinglake.plans.reports import live_warehouse_reports
+from ratinglake.plans.star_schema import star_schema_load
 from ratinglake.plans.steps import (
     business_decimals,
     change_labels,
@@ -126,6 +130,10 @@ JOBS = {
         warehouse_csv_append,
         daily_refresh,
         files_to_dashboard,
+        live_table_replication,
+        live_warehouse_reports,
+        quarantine_replay,
+        star_schema_load,
         daily_aggregate,
         daily_aggregate_incremental,
         business_category_bridge,

@@ -25,15 +25,15 @@ from ratinglake.sources.tables import Table
 RUN_TIME = utc("2024-01-15")
 
 
-def lines_to_warehouse(
-    lines: DataFrame, entity: Entity, lake: Lake, run_time: datetime, rules: ShapingRules = ShapingRules()
+def messages_to_warehouse(
+    messages: DataFrame, entity: Entity, lake: Lake, run_time: datetime, rules: ShapingRules = ShapingRules()
 ) -> DataFrame:
-    """Take one entity's source lines through every stage, and return its warehouse table."""
-    topic = publish_to_lake(lines, entity, lake)
-    table = consume(lake, lake_consumer(lake, entity, rules), topic.subscribe())
-    snapshots = SnapshotFolder(lake.spark, lake.snapshots(entity), entity.stored_schema)
-    snapshots.export(table, run_time)
-    target = Table(lake.spark, lake.warehouse(entity.warehouse_table), entity.stored_schema)
+    """Take one entity's message stream through its keyed table and a snapshot, and return its warehouse table."""
+    consumer = lake_consumer(lake, entity, rules)
+    consume(lake, consumer, messages)
+    snapshots = SnapshotFolder(lake.spark, lake.snapshots(entity), entity.full_schema)
+    snapshots.export(consumer.table.full_rows(), run_time)
+    target = Table(lake.spark, lake.warehouse(entity.warehouse_table), entity.full_schema)
     load_snapshot(snapshots, target, run_time, lake.quarantine(f"{entity.name}_items"))
     return target.read()
 
@@ -62,7 +62,8 @@ def run_flow(lines: Mapping[str, DataFrame], lake: Lake, run_time: datetime, rul
     """
 
     def to_warehouse(entity: Entity) -> DataFrame:
-        return lines_to_warehouse(lines[entity.name], entity, lake, run_time, rules)
+        topic = publish_to_lake(lines[entity.name], entity, lake)
+        return messages_to_warehouse(topic.subscribe(), entity, lake, run_time, rules)
 
     return state_summary(*side_by_side(lake.spark, to_warehouse, (REVIEW, BUSINESS, USER)))
 

@@ -69,7 +69,7 @@ def restore_table(
         snapshot = None
     taken_at = time_of_label(snapshot.label) if snapshot else None
     rows = shape_records(decode_records(topic.read(since=taken_at), "payload", entity.schema), entity, rules)
-    rows = rows.select(*entity.stored_schema.names, *MESSAGE_ORDER)
+    rows = rows.select(*entity.full_schema.names, *MESSAGE_ORDER)
     if snapshot:
         saved = snapshot.salvaged.where(F.col(entity.key).isNotNull()).withColumn("sent_at", instant(taken_at))
         rows = rows.unionByName(saved, allowMissingColumns=True)

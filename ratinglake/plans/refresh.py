@@ -74,7 +74,7 @@ def refresh_lake(lake: Lake, run_time: datetime, roll_back: bool = False) -> Dat
     """Run the daily batch on the keyed tables that the lake's consumers fill."""
 
     def live_table(entity: Entity, _: datetime) -> DataFrame:
-        return open_entity_table(lake.spark, lake.table(entity.table), entity).current()
+        return open_entity_table(lake.spark, lake.table(entity.table), entity).full_rows()
 
     return refresh_days(lake, [run_time], live_table, roll_back=roll_back)
 

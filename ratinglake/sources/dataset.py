@@ -20,6 +20,9 @@ CHANGE_SCHEMA = (
     "change_seq bigint, changed_at timestamp, source_table string, event_name string, "
     "item_key string, new_item string"
 )
+REPAIR_SCHEMA = (
+    "repair_seq bigint, repaired_at timestamp, topic string, topic_offset bigint, topic_partition int, payload binary"
+)
 STATE_SCHEMA = "state string, state_name string"
 
 
@@ -88,6 +91,10 @@ class Dataset:
         """The keyed tables' change feed."""
         return self._read("table_changes", CHANGE_SCHEMA)
 
+    def message_repairs(self) -> DataFrame:
+        """The corrected payloads that operators have handed in."""
+        return self._read("message_repairs", REPAIR_SCHEMA)
+
     def state_names(self) -> DataFrame:
         """The ``state_name`` of each ``state`` code."""
         return self._read("state_names", STATE_SCHEMA)

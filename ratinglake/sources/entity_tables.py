@@ -18,15 +18,20 @@ class EntityTable(KeyedTable):
 
     kept_per: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, path: str, entity: Entity) -> None:
-        schema = StructType([*entity.stored_schema, *(ENVELOPE[name] for name in MESSAGE_ORDER + self.kept_per)])
-        super().__init__(spark, path, schema, [entity.key, *self.kept_per], MESSAGE_ORDER)
+    def __init__(self, spark: SparkSession, path: str, entity: Entity, clustered: bool = False) -> None:
+        schema = StructType([*entity.full_schema, *(ENVELOPE[name] for name in MESSAGE_ORDER + self.kept_per)])
+        cluster_by = [entity.key] if clustered else []
+        super().__init__(spark, path, schema, [entity.key, *self.kept_per], MESSAGE_ORDER, cluster_by)
         self.entity = entity
 
     def current(self) -> DataFrame:
         """Every current row, with the entity's stored columns only."""
         return self.read().select(*self.entity.stored_schema.names)
 
+    def full_rows(self) -> DataFrame:
+        """``current``, and the fields that are kept whole."""
+        return self.read().select(*self.entity.full_schema.names)
+
 
 class RevocableEntityTable(EntityTable):
     """An entity table from which a delivery batch can be withdrawn after part of it was stored.

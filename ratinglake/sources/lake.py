@@ -39,6 +39,15 @@ class Lake:
     def warehouse(self, name: str) -> str:
         return f"{self.root}/warehouse/{name}"
 
+    def feed(self, entity: Entity) -> str:
+        return f"{self.root}/feeds/{entity.table}"
+
+    def replica(self, entity: Entity) -> str:
+        return f"{self.root}/replicas/{entity.table}"
+
+    def report(self, name: str) -> str:
+        return f"{self.root}/reports/{name}"
+
     def stream(self, name: str) -> str:
         """The folder of a live report's tables and checkpoint."""
         return f"{self.root}/streams/{name}"

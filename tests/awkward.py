@@ -17,7 +17,14 @@ import pyarrow.parquet as pq
 
 from ratinglake.entities import BUSINESS, ENTITIES, REVIEW, Entity
 from ratinglake.functions.times import utc
-from ratinglake.sources.dataset import CHANGE_SCHEMA, ENTRY_SCHEMA, LINE_SCHEMAS, STATE_SCHEMA, record_schema
+from ratinglake.sources.dataset import (
+    CHANGE_SCHEMA,
+    ENTRY_SCHEMA,
+    LINE_SCHEMAS,
+    REPAIR_SCHEMA,
+    STATE_SCHEMA,
+    record_schema,
+)
 from ratinglake.sources.topics import ENVELOPE
 from tests.builders import arrow_table
 
@@ -160,6 +167,20 @@ class _Maker:
         ]
         return made + made[::4]
 
+    def repairs(self, entity: Entity, sent: list[dict], first_seq: int) -> list[dict]:
+        payloads = [message["payload"] for message in sent]
+        made = [
+            {
+                **self.pick([*sent, {"topic_partition": 99, "topic_offset": 0}]),
+                "repair_seq": seq,
+                "repaired_at": utc("2024-01-15"),
+                "topic": entity.topic,
+                "payload": self.pick(payloads),
+            }
+            for seq in range(first_seq, first_seq + len(sent))
+        ]
+        return made + made[::4]
+
 
 def write_awkward_folder(folder: Path, empty: bool = False, seed: int = 11) -> str:
     """Write each table as a folder of three files in no order, or with ``empty`` as files without rows."""
@@ -173,6 +194,10 @@ def write_awkward_folder(folder: Path, empty: bool = False, seed: int = 11) -> s
         tables[f"{entity.name}_records"] = maker.records(entity, 700 if entity == REVIEW else 90), record_schema(entity)
         tables[f"{entity.name}_messages"] = maker.messages(entity, 150), ENVELOPE
         tables[f"{entity.name}_{entity.file_format}"] = maker.lines(entity, 150), LINE_SCHEMAS[entity.file_format]
+    repairs = []
+    for entity in ENTITIES:
+        repairs += maker.repairs(entity, tables[f"{entity.name}_messages"][0], len(repairs) - 20)
+    tables["message_repairs"] = repairs, REPAIR_SCHEMA
     for name, (rows, schema) in tables.items():
         maker.random.shuffle(rows)
         (folder / f"{name}.parquet").mkdir()

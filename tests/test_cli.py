@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from ratinglake.cli import main
@@ -64,6 +66,36 @@ def test_a_whole_lake(spark, command, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [("r1", "Tea")])
 
 
+def test_reports_run_on_the_warehouse_that_the_flow_fills(spark, command, tmp_path):
+    command("flow --sources @in --lake @lake --time 2024-01-01")
+    command("report --lake @lake --output @stored")
+    command("report-live --lake @lake --time 2024-01-02 --output @live")
+    expected = [("sentiment", "Pennsylvania", 2), ("performance", "b1", 2), ("trends", "Tea", 1), ("trends", "Cake", 1)]
+    for output in ("stored", "live"):
+        assert_same_rows(spark.read.parquet(str(tmp_path / output)).select("report", "subject", "reviews"), expected)
+
+
+def test_capture_and_replay(spark, command, awkward_dir, tmp_path, capsys):
+    command("publish user --source @in/user --topic @topic --quarantine @lines")
+    command("capture user --topic @topic --table @table --feed @feed --replica @copy --checkpoint @c --quarantine @bad")
+    assert_same_rows(Table(spark, str(tmp_path / "copy")).read().select("user_id"), [("u1",), ("u2",)])
+    repairs = f"{awkward_dir}/message_repairs.parquet"
+    command("replay user --quarantine @bad --topic @topic --outcomes @outcomes --repairs", repairs)
+    assert "not_quarantined" in capsys.readouterr().out
+
+
+def test_jobs_take_their_times_and_leave_no_working_data(spark, command, awkward_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("step-*"))
+    command("run daily_refresh --at 2030-01-01 --at 2030-01-02T06:00 --output @counts --data", awkward_dir)
+    labels = spark.read.parquet(str(tmp_path / "counts")).select("snapshot_label").distinct()
+    assert_same_rows(labels, [("2030-01-01-00-00-00",), ("2030-01-02-06-00-00",)])
+    command("run category_volume_forecast --at 2023-06-01 --data", awkward_dir)
+    assert set(shared.glob("step-*")) == before
+    with pytest.raises(SystemExit, match="takes no --at"):
+        command("run customer_sentiment --at 2030-01-01 --data", awkward_dir)
+
+
 def test_jobs_are_listed_and_run(command, awkward_dir, capsys):
     command("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -18,7 +18,15 @@ from tests.comparing import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize(
-    "name", ["files_to_dashboard", "change_feed_apply", "user_warehouse_load", "review_snapshot_export"]
+    "name",
+    [
+        "files_to_dashboard",
+        "change_feed_apply",
+        "user_warehouse_load",
+        "review_snapshot_export",
+        "live_warehouse_reports",
+        "quarantine_replay",
+    ],
 )
 def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, name):
     first = rows_of(JOBS[name](spark, awkward_dir, str(tmp_path)))
