@@ -99,4 +99,5 @@ def business_recommendations(
 ) -> DataFrame:
     """Store, for each user with earlier reviews, ten open businesses that they haven't reviewed yet."""
     data = Dataset(spark, data_dir)
-    return store(recommend(data.reviews(), data.businesses(), cutoff), Lake.at(spark, root).warehouse("recommendations"))
+    recommended = recommend(data.reviews(), data.businesses(), cutoff)
+    return store(recommended, Lake.at(spark, root).warehouse("recommendations"))

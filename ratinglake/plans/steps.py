@@ -15,7 +15,13 @@ from ratinglake.operators.cleaning import REJECT_REASON, clean_rows
 from ratinglake.operators.dedup import count_duplicates, latest_per_key
 from ratinglake.operators.frames import union_all
 from ratinglake.operators.json_records import IS_OBJECT, decode_records, encode_record
-from ratinglake.operators.shaping import explode_categories, keep_located, shape_records, with_decimals, with_state_names
+from ratinglake.operators.shaping import (
+    explode_categories,
+    keep_located,
+    shape_records,
+    with_decimals,
+    with_state_names,
+)
 from ratinglake.operators.typed_json import decode_items, encode_item
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.topics import POSITION

@@ -31,7 +31,7 @@ class CatalogTable:
         rows.write.mode("append").saveAsTable(self.name)
 
     def replace(self, rows: DataFrame) -> None:
-        """All or nothing. A Parquet or ORC table is pointed to a new folder once that is complete; the old one stays."""
+        """All or nothing. A Parquet or ORC table is pointed to a new, complete folder; the old one stays."""
         if not self.spark.catalog.tableExists(self.name):
             return self.append(rows)
         rows = rows.to(self.read().schema)
