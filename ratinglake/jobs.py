@@ -21,6 +21,7 @@ from ratinglake.analytics.sketches import (
 from ratinglake.analytics.star import dashboard_cube, star_join
 from ratinglake.analytics.timelines import business_rating_movers, business_rolling_rating, review_bursts
 from ratinglake.models.closure import closure_risk_model
+from ratinglake.models.fake_accounts import fake_account_model
 from ratinglake.models.forecast import category_volume_forecast
 from ratinglake.models.ratings import bias_adjusted_ratings, rating_prediction
 from ratinglake.models.recommendations import business_recommendations
@@ -227,6 +228,7 @@ JOBS = {
         business_recommendations,
         reviewer_segments,
         suspicious_reviewer_detection,
+        fake_account_model,
         review_usefulness_model,
     )
 }

@@ -23,6 +23,7 @@ CHANGE_SCHEMA = (
 REPAIR_SCHEMA = (
     "repair_seq bigint, repaired_at timestamp, topic string, topic_offset bigint, topic_partition int, payload binary"
 )
+VERDICT_SCHEMA = "verdict_seq bigint, decided_at timestamp, user_id string, verdict string"
 STATE_SCHEMA = "state string, state_name string"
 
 
@@ -83,6 +84,14 @@ class Dataset:
     def users(self) -> DataFrame:
         return self.current(USER)
 
+    def held_reviews(self) -> DataFrame:
+        """The latest version of every review that a filter held back for moderation."""
+        return current_rows(self._read("held_reviews", record_schema(REVIEW)), REVIEW.key)
+
+    def account_verdicts(self) -> DataFrame:
+        """Every decision of the moderators on a user with held reviews."""
+        return self._read("account_verdicts", VERDICT_SCHEMA)
+
     def snapshot_entries(self) -> DataFrame:
         """The items of all archived exports of the keyed tables."""
         return self._read("snapshot_entries", ENTRY_SCHEMA)

@@ -23,6 +23,7 @@ from ratinglake.sources.dataset import (
     LINE_SCHEMAS,
     REPAIR_SCHEMA,
     STATE_SCHEMA,
+    VERDICT_SCHEMA,
     record_schema,
 )
 from ratinglake.sources.topics import ENVELOPE
@@ -197,7 +198,16 @@ def write_awkward_folder(folder: Path, empty: bool = False, seed: int = 11) -> s
     repairs = []
     for entity in ENTITIES:
         repairs += maker.repairs(entity, tables[f"{entity.name}_messages"][0], len(repairs) - 20)
-    tables["message_repairs"] = repairs, REPAIR_SCHEMA
+    held = maker.records(REVIEW, 200)
+    verdicts = [
+        (seq, review["arrived_at"], review.get("user_id"), maker.pick(["fake", "genuine", "undecided", None]))
+        for seq, review in enumerate(held)
+    ]
+    tables |= {
+        "message_repairs": (repairs, REPAIR_SCHEMA),
+        "held_reviews": (held, record_schema(REVIEW)),
+        "account_verdicts": (verdicts, VERDICT_SCHEMA),
+    }
     for name, (rows, schema) in tables.items():
         maker.random.shuffle(rows)
         (folder / f"{name}.parquet").mkdir()

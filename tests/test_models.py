@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratinglake.entities import BUSINESS, REVIEW, USER
 from ratinglake.functions.text import category_set
 from ratinglake.models.closure import closure_risks
+from ratinglake.models.fake_accounts import fake_account_model
 from ratinglake.models.forecast import FORECAST_START, forecast_volumes
 from ratinglake.models.ratings import adjusted_ratings, predict_ratings
 from ratinglake.models.recommendations import recommend
@@ -208,3 +209,11 @@ def test_a_planted_ring_tops_the_suspicion_scores(spark, at_both_sizes):
     assert set(result.user_id) == {*honest, *ring, "one_off"} and result.score.between(0, 1).all()
     assert set(result.user_id[:6]) == set(ring)
     assert set(result.main_signal[:6]) <= {"in_burst", "with_friends"}
+
+
+def test_fake_accounts_are_recognised_without_their_own_verdicts(spark, large_sample_dir):
+    scores = fake_account_model(spark, large_sample_dir).toPandas()
+    assert scores.user_id.is_unique and scores.score.between(0, 1).all() and scores.verdict.isna().any()
+    decided = scores[scores.verdict.isin(["fake", "genuine"])]
+    assert ((decided.score > 0.5) == (decided.verdict == "fake")).mean() > 0.88
+    assert area_under_curve(decided.verdict == "fake", decided.score) > 0.92
