@@ -21,7 +21,9 @@ _BLOCK_TAGS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
-_UNREAD_TAGS = "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+_UNREAD_TAGS = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # The tags whose start ends an open one without an end tag.
 _ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}

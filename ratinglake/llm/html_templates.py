@@ -30,7 +30,7 @@ from ratinglake.llm.documents import text_or_empty
 from ratinglake.llm.html_pages import Page
 from ratinglake.llm.html_slots import CONTAINER_TAGS, Template, article_text, furniture_of, prose_chars
 from ratinglake.llm.urls import host_of
-from ratinglake.llm.workers import byte_slices, ship_package
+from ratinglake.llm.workers import byte_slices, prepare_workers
 from ratinglake.operators.dedup import latest_per_key
 from ratinglake.operators.skew import balanced_join
 from ratinglake.scratch import materialize, scratch_scope
@@ -71,7 +71,7 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add ``text``, the article of each row's ``html``. By default the ``templates`` are deduced from ``pages``."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     templates = deduce_templates(pages) if templates is None else templates
 
     @F.arrow_udf("string")
@@ -91,7 +91,7 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """``(host, template)`` for the hosts among the ``(url, html)`` rows that have enough different pages."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     hosted = pages.select(host_of(F.col("url")).alias("host"), F.col("html").cast("string")).dropna()
     with scratch_scope() as scope:
         layouts = hosted.mapInArrow(_layouts, from_arrow_schema(_LAYOUTS))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ratinglake.llm.documents import ROW_KEY, beside_results, keyed_texts
 from ratinglake.llm.ragged import text_bytes
 from ratinglake.llm.set_sketch import REGISTER, JointEstimate, shingle_sets, sketch
-from ratinglake.llm.workers import byte_slices, ship_package
+from ratinglake.llm.workers import byte_slices, prepare_workers
 from ratinglake.operators.graphs import connected_components
 from ratinglake.operators.skew import balanced_join, spread
 from ratinglake.scratch import materialize, scratch_scope
@@ -60,7 +60,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     ``component_id`` is the smallest id that can be reached over links, and that document is the one ``kept``.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = keyed_texts(docs)
     with scratch_scope() as scope:
         sketches = materialize(_sketches(texts, similarity))

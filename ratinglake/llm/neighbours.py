@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ratinglake.llm.centroids import CentroidGraph, balanced_centroids, distance_ratios, squared_distances
 from ratinglake.llm.ragged import offsets_of
-from ratinglake.llm.workers import ship_package
+from ratinglake.llm.workers import prepare_workers
 from ratinglake.operators.skew import spread
 from ratinglake.scratch import materialize
 
@@ -74,7 +74,7 @@ class PostingIndex:
     def build(cls, vectors: DataFrame, layout: IndexLayout = IndexLayout()) -> PostingIndex:
         """Index all rows of ``(vec_id, embedding)``."""
         spark = vectors.sparkSession
-        ship_package(spark)
+        prepare_workers(spark)
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ratinglake.llm.byte_pairs import PairTable, merge_pieces
 from ratinglake.llm.documents import text_or_empty
 from ratinglake.llm.ragged import binary_array, index_ranges, offsets_of, text_bytes
-from ratinglake.llm.workers import byte_slices, ship_package
+from ratinglake.llm.workers import byte_slices, prepare_workers
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,7 +96,7 @@ class Tokenizer:
     """A vocabulary that has been sent to the executors. Its size doesn't depend on the corpus."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary) -> None:
-        ship_package(spark)
+        prepare_workers(spark)
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def encode(self, docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from ratinglake.llm.documents import labelled_sample, text_or_empty
 from ratinglake.llm.noisy_or import Bags, NoisyOr
 from ratinglake.llm.ragged import offsets_of, owners_of
 from ratinglake.llm.sentences import Sentences
-from ratinglake.llm.workers import byte_slices, ship_package
+from ratinglake.llm.workers import byte_slices, prepare_workers
 from ratinglake.operators.skew import spread
 from ratinglake.scratch import materialize, scratch_scope
 
@@ -49,7 +49,7 @@ class ToxicityModel:
         Copies of a text count once. Spark chooses the ``max_cues`` most telling cues; their weights are then
         fitted in memory, on nothing but the cues' places in the sample.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         verdicts = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
         sample = labelled_sample(docs.select("doc_id", text_or_empty().alias("text")), verdicts, max_rows)
         with scratch_scope():
@@ -81,7 +81,7 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([scores, located], ["score", "sentences"])
 
     def _verdict(self, spark: SparkSession, locate_from: float) -> Column:
-        ship_package(spark)
+        prepare_workers(spark)
 
         @F.arrow_udf(_VERDICT)
         def judge_texts(texts: pa.Array) -> pa.Array:

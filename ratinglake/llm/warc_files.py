@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglake.llm.workers import SLICE_BYTES, ship_package
+from ratinglake.llm.workers import SLICE_BYTES, prepare_workers
 
 # The columns of a record that come from its WARC header, with the name of their field there.
 WARC_FIELDS = {
@@ -42,7 +42,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Absent or unreadable fields are null. ``payload`` is the stored body, with any content coding still on it.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     pieces = spark.read.text(path, lineSep=_MAGIC, recursiveFileLookup=True).select(
         "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
     )

@@ -24,7 +24,7 @@ _ARCHIVE = f"{_PACKAGE.name}-modules.zip"
 _shipping = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Make this package importable on all executors, present and future, through the shared folder."""
     context = spark.sparkContext
     with _shipping:
