@@ -19,12 +19,20 @@ from ratinglake.sources.folders import hadoop_path
 # Working arrays are some twenty times the size of their text, so a batch is worked off in slices of this size.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-modules.zip"
 _shipping = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the executors, and have Spark hand them small batches unless the session says otherwise."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES // 2)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on all executors, present and future, through the shared folder."""
     context = spark.sparkContext
     with _shipping:
