@@ -90,11 +90,12 @@ def test_only_one_complete_object_is_decoded(spark):
 
 
 def test_long_and_deep_values_cost_only_their_own_field(spark):
-    long_text, deep = "f" * 21_000_000, "[" * 1100 + "]" * 1100
+    long_text, deep = "f" * 21_000_000, '[{"]": ' * 50_000 + "1" + "}]" * 50_000
     cases = {
         f'{{"id": 1, "text": "{long_text}"}}': (True, 1, long_text, None),
         f'{{"id": {"7" * 1200}, "text": "a"}}': (True, None, "a", None),
         f'{{"id": 1, "text": {deep}, "other": {deep}}}': (True, 1, None, None),
+        f'{{"id": 1, "other": {deep.replace("1", "oops")}}}': (False, None, None, None),
     }
     assert decode(spark, [payload.encode() for payload in cases]) == list(cases.values())
 
