@@ -16,6 +16,8 @@ CONTAINER_TAGS = frozenset(("", "article", "center", "div", "form", "main", "sec
 _HEADLINE_LEVELS = 2
 # A slot's text counts this many times if it is marked as an article, and again if it follows the main heading.
 _HINT_FACTOR = 3
+# More characters than this beside a headline are the article itself, and not just its lead.
+_LONGEST_LEAD = 500
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,7 @@ def furniture_of(page: Page, fixed: frozenset[int] = frozenset()) -> set[Element
 
 
 def _column_of(headline: Block, frame: Element, prose: list[int]) -> Element:
-    """The innermost unnamed box around ``headline`` with a third or more of the frame's other text; else ``frame``.
+    """The innermost unnamed box around ``headline`` with a good part of the frame's other text; else ``frame``.
 
     Where the columns of a layout have no names, they look like one repeated element and share a slot.
     """
@@ -113,7 +115,7 @@ def _column_of(headline: Block, frame: Element, prose: list[int]) -> Element:
 
     around = takewhile(lambda element: element is not frame, _upwards(headline.element))
     boxes = (element for element in around if element.kind.tag in ("div", "td") and not element.kind.name)
-    return next((box for box in boxes if 3 * held(box) >= held(frame) > 0), frame)
+    return next((box for box in boxes if held(box) >= min(held(frame) / 3, _LONGEST_LEAD) > 0), frame)
 
 
 def _inside_articles(page: Page) -> set[Element]:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from types import SimpleNamespace
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -69,6 +69,25 @@ _TEMPLATES = pa.schema(
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
+class _Token(NamedTuple):
+    """A frequent element, or text if it has no ``tag``: on how many ``pages`` it is, and how often at ``most``.
+
+    The last three describe the texts right in an element. ``new_prose`` counts each different one once.
+    """
+
+    token: int
+    parent: int | None
+    tag: str | None
+    is_named: bool | None
+    vector: int
+    is_ordered: bool
+    pages: int
+    most: int
+    texts: int
+    different_texts: int
+    new_prose: int
+
+
 def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add ``text``, the article of each row's ``html``. By default the ``templates`` are deduced from ``pages``."""
     prepare_workers(pages.sparkSession)
@@ -100,7 +119,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         occurrences = layouts.select("host", "page", F.posexplode("tokens").alias("place", "entry"))
         occurrences = occurrences.select("host", "page", "place", "entry.*")
         tokens = materialize(_frequent_tokens(occurrences, layouts))
-        classified = tokens.join(_orderliness(occurrences, tokens), ["host", "vector"])
+        classified = tokens.join(_orderliness(occurrences, tokens), ["host", "siblings"])
         return scope.export(classified.groupBy("host").applyInArrow(_nest, from_arrow_schema(_TEMPLATES)))
 
 
@@ -160,31 +179,35 @@ def _frequent_tokens(occurrences: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     sizes = materialize(layouts.groupBy("host").agg(F.count("*").alias("host_pages")))
     sized = balanced_join(summed, sizes, ["host"], ["token"], "inner", count_in=sizes, count=F.sum("host_pages"))
-    return sized.where(F.col("pages") >= MIN_SHARE * F.col("host_pages"))
+    frequent = sized.where(F.col("pages") >= MIN_SHARE * F.col("host_pages"))
+    return frequent.withColumn("siblings", F.xxhash64("vector", "parent"))
 
 
 def _orderliness(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
-    """``(host, vector, is_ordered)`` for each class."""
-    keys = ["host", "token"]
+    """``(host, siblings, is_ordered)`` for the tokens of each class that lie right in one element.
+
+    A class is ordered if all of these runs are. Judging each by itself costs a class only its unordered runs.
+    """
+    keys, run = ["host", "token"], ["host", "siblings"]
     members = balanced_join(
-        occurrences, tokens.select(*keys, "vector"), keys, ["page"], "inner", count_in=tokens, count=F.sum("pages")
+        occurrences, tokens.select(*keys, "siblings"), keys, ["page"], "inner", count_in=tokens, count=F.sum("pages")
     )
     order = F.xxhash64(F.sort_array(F.collect_list(F.struct("place", "token")))["token"])
-    on_pages = members.groupBy("host", "vector", "page").agg(order.alias("order"))
-    is_ordered = F.max("count") >= MIN_ORDERED_SHARE * F.sum("count")
-    orders = on_pages.groupBy("host", "vector", "order").count()
-    return orders.groupBy("host", "vector").agg(is_ordered.alias("is_ordered"))
+    orders = members.groupBy(*run, "page").agg(order.alias("order")).groupBy(*run, "order").count()
+    return orders.groupBy(*run).agg((F.max("count") >= MIN_ORDERED_SHARE * F.sum("count")).alias("is_ordered"))
 
 
 def _nest(frequent: pa.Table) -> pa.Table:
     """Build one host's template from its frequent tokens, from the root inwards."""
-    tokens = {row["token"]: SimpleNamespace(**row) for row in frequent.to_pylist()}
+    tokens = {row["token"]: _Token(**row) for row in frequent.select(_Token._fields).to_pylist()}
     classes, children = defaultdict(list), defaultdict(list)
     for token in tokens.values():
-        classes[token.vector].append(token)
         children[token.parent].append(token)
-    valid = {vector for vector, members in classes.items() if _is_valid(members, tokens)}
-    records = {vector for vector in valid if _is_record_list(classes[vector])}
+        if token.is_ordered:
+            classes[token.vector].append(token)
+    valid_classes = [members for members in classes.values() if _is_valid(members, tokens)]
+    valid = {token for members in valid_classes for token in members}
+    records = {token for members in valid_classes if _is_record_list(members) for token in members}
 
     fixed, slots, repeated = [], {}, []
     pending = [(root, None) for root in children[None]]
@@ -192,15 +215,15 @@ def _nest(frequent: pa.Table) -> pa.Table:
         token, slot = pending.pop()
         if token.tag is None:
             # Text that varies along with no element is content, however common it is.
-            if token.vector in valid:
+            if token in valid:
                 fixed.append(token.token)
-        elif token.vector in records or _is_stock_slot(token, children[token.token]):
+        elif token in records or _is_stock_slot(token, children[token.token]):
             fixed.append(token.token)
         else:
             if token.most > 1:
                 repeated.append(token.token)
             elif token.tag in CONTAINER_TAGS:
-                slot = token if token.vector in valid else None
+                slot = token if token in valid else None
             if slot is not None:
                 slots[slot.token] = slots.get(slot.token, 0) + token.new_prose / slot.pages
             pending += [(child, slot) for child in children[token.token]]
@@ -208,14 +231,20 @@ def _nest(frequent: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([{"host": frequent["host"][0].as_py(), "template": template}], _TEMPLATES)
 
 
-def _is_valid(members: list[SimpleNamespace], tokens: dict[int, SimpleNamespace]) -> bool:
-    """Whether a class has an element, keeps its order, and lies within a single other class."""
-    vector = members[0].vector
-    around = {tokens[token.parent].vector for token in members if token.parent is not None} - {vector}
-    return members[0].is_ordered and any(token.tag is not None for token in members) and len(around) <= 1
+def _is_valid(members: list[_Token], tokens: dict[int, _Token]) -> bool:
+    """Whether a class has an element, and its outermost tokens all lie within a single other class."""
+
+    def classes_around(token: _Token) -> Iterator[int]:
+        while token.parent is not None:
+            token = tokens[token.parent]
+            yield token.vector
+
+    outermost = (token for token in members if token.vector not in classes_around(token))
+    around = {next(classes_around(token), None) for token in outermost}
+    return any(token.tag is not None for token in members) and len(around) <= 1
 
 
-def _is_record_list(members: list[SimpleNamespace]) -> bool:
+def _is_record_list(members: list[_Token]) -> bool:
     """Whether a class prints repeated records of several fields, as comments and teasers are.
 
     The sections of an article repeat too, but they have headings that aren't links. Tables have their own tags.
@@ -227,7 +256,7 @@ def _is_record_list(members: list[SimpleNamespace]) -> bool:
     return members[0].most > 1 and is_framed and len(fields) > 1 and not has_heading
 
 
-def _is_stock_slot(element: SimpleNamespace, children: list[SimpleNamespace]) -> bool:
+def _is_stock_slot(element: _Token, children: list[_Token]) -> bool:
     """Whether an element exists only to show one of a few texts, as adverts and notices do."""
     is_leaf = all(child.tag is None for child in children)
     is_own_place = (element.is_named or element.tag == "div") and element.tag not in _HEADINGS

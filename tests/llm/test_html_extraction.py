@@ -34,7 +34,8 @@ def unmarked_page(seed: int) -> tuple[str, str]:
     remarks = [(words(2), words(90)) for _ in range(generator.randint(0, 5))]
     comments = "".join(f'<div class="k"><div class="w">{writer}</div><p>{text}</p></div>' for writer, text in remarks)
     html = (
-        f'<div class="t"><a href="/">Home</a> <a href="/n">News</a></div><div class="c"><p>{prose(1, 300)}</p></div>'
+        f'<ul><li>{"<li>".join(generator.sample(["Home", "News", "Shop"], 3))}</ul>'
+        f'<div class="c"><p>{prose(1, 300)}</p><p>{prose(2, 30)}</p></div>'
         f'<div class="m"><h1>{article[0]}</h1><div class="box{seed}"><p>{article[1]}</p>'
         f'<div class="z">{prose(seed % 3, 10)}</div>{"".join(f"<p>{text}</p>" for text in article[2:])}'
         f'<p>Tell your friends about us.</p></div><div class="d">{comments}</div></div>'
