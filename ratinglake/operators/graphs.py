@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = scratch.save(edges.select(*ends).distinct())
     levels: list[DataFrame] = []
     while not levels or not edges.isEmpty():
-        levels.append(scratch.save(_first_within_two_steps(edges, seed=len(levels))))
+        levels.append(_first_within_two_steps(edges, scratch, seed=len(levels)))
         finer, edges = edges, scratch.save(merge_nodes(edges, levels[-1]).select(*ends).distinct())
         scratch.release(finer)
 
@@ -65,9 +65,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _first_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
+def _first_within_two_steps(edges: DataFrame, scratch: Scratch, seed: int) -> DataFrame:
     own, other = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in ("node", "neighbour"))
     links = both_ways(edges)
-    adjacent = links.groupBy("neighbour").agg(F.min(F.least(own, other)).alias("first"))
+    # Once written down, this side has a known size, and Spark can split the join's large partitions by itself.
+    adjacent = scratch.save(links.groupBy("neighbour").agg(F.min(F.least(own, other)).alias("first")))
     two_steps = balanced_join(links, adjacent, ["neighbour"], ["node"], "inner")
-    return two_steps.groupBy("node").agg(F.min("first")["id"].alias("group"))
+    groups = scratch.save(two_steps.groupBy("node").agg(F.min("first")["id"].alias("group")))
+    scratch.release(adjacent)
+    return groups
