@@ -34,6 +34,7 @@ _log = logging.getLogger(__name__)
 _FOUND = "query_id bigint, vec_id bigint, score double, lists array<int>"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _BLOCK_ROWS = 1024
+_FIRST_LISTS = 4
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ class PostingIndex:
 
         ``score`` is the exact distance, and a query never finds its own id. Lists are read up to ``ratio`` times the
         distance of the nearest centroid. By default the ratio is calibrated to give ``recall``. A query that finds
-        fewer than ``k`` vectors that way reads all lists.
+        fewer than ``k`` vectors in its nearest lists reads all of them.
         """
         if self.graph is None:
             return queries.sparkSession.createDataFrame([], _RESULT)
@@ -108,13 +109,21 @@ class PostingIndex:
             calibration = self.calibrate(queries, k, recall)
             _log.info("Pruning lists at ratio %.4f, with a recall of %.3f.", calibration.ratio, calibration.recall)
             ratio = calibration.ratio
-        found = materialize(self._probe(queries, k, ratio))
-        served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-        wanting = materialize(queries.join(served, "vec_id", "left_anti"))
-        if wanting.isEmpty():
-            return found
-        complete = found.join(wanting.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
-        return complete.unionByName(self._probe(wanting, k, math.inf))
+        routed = self._routed(queries, ratio)
+        nearest_lists = routed.withColumns({"lists": F.slice("lists", 1, _FIRST_LISTS), "bound": F.lit(math.inf)})
+        first = materialize(_ranked(self._compared(nearest_lists, k), k))
+
+        # The other lists report only what can displace these finds.
+        bounds = first.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bound")
+        other_lists = F.slice("lists", _FIRST_LISTS + 1, F.size("lists"))
+        all_lists = F.sequence(F.lit(0), F.lit(len(self.graph.value.centroids) - 1))
+        rest = routed.join(bounds, "vec_id", "left").withColumns(
+            {
+                "lists": F.when(F.isnull("bound"), all_lists).otherwise(other_lists),
+                "bound": F.coalesce("bound", F.lit(math.inf)),
+            }
+        )
+        return _ranked(first.drop("rank").unionByName(self._compared(rest, k)), k).drop("lists")
 
     def calibrate(self, queries: DataFrame, k: int = 10, recall: float = 0.98, trials: int = 256) -> Calibration:
         """The least ratio at which ``recall`` of the true neighbours lie in lists that are read.
@@ -142,7 +151,7 @@ class PostingIndex:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _nearest(queries, pa.table(batch), k).to_batches()
+                yield from _nearest(queries, pa.table(batch), k, np.full(len(queries), np.inf)).to_batches()
 
         truth = _ranked(self.entries.mapInArrow(scan, _FOUND), k).collect()
         centroids = self.graph.value.centroids
@@ -150,7 +159,8 @@ class PostingIndex:
         ratios = {key: distance_ratios(row, row.min()) for key, row in zip(queries["vec_id"].to_pylist(), distances)}
         return np.array([ratios[row.query_id][row.lists].min() for row in truth])
 
-    def _probe(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
+    def _routed(self, queries: DataFrame, ratio: float) -> DataFrame:
+        """Add the ``lists`` that each query reads, nearest first."""
         graph = self.graph
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +168,15 @@ class PostingIndex:
                 lists = graph.value.lists_to_probe(_matrix(rows), ratio)
                 yield _with_lists(rows, [len(probed) for probed in lists], np.concatenate(lists))
 
+        return materialize(queries.mapInArrow(route, _schema_with_lists(queries)))
+
+    def _compared(self, queries: DataFrame, k: int) -> DataFrame:
+        """The best ``k`` within its ``bound`` that each query finds in each tile of its ``lists``."""
+
         def compare(asked: pa.Table, listed: pa.Table) -> pa.Table:
-            return _nearest(asked, listed, k)
+            return _nearest(asked, listed, k, asked["bound"].to_numpy())
 
-        routed = materialize(queries.mapInArrow(route, _schema_with_lists(queries)))
-        probes = routed.select("vec_id", "embedding", F.explode("lists").alias("list"))
+        probes = queries.select("vec_id", "embedding", "bound", F.explode("lists").alias("list"))
         postings = self.entries.withColumn("list", F.explode("lists"))
         # A row per list, and the sample bounds their number.
         grid = materialize(
@@ -173,7 +187,7 @@ class PostingIndex:
         tile = "list", "rows", "columns"
         probes = spread(_in_tiles(probes, grid, "rows", "columns"), *tile).groupBy(*tile)
         postings = spread(_in_tiles(postings, grid, "columns", "rows"), *tile).groupBy(*tile)
-        return _ranked(probes.cogroup(postings).applyInArrow(compare, _FOUND), k).drop("lists")
+        return probes.cogroup(postings).applyInArrow(compare, _FOUND)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -220,8 +234,8 @@ def _in_tiles(members: DataFrame, grid: DataFrame, own: str, across: str) -> Dat
     return sized.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
 
 
-def _nearest(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` nearest among ``entries``.
+def _nearest(queries: pa.Table, entries: pa.Table, k: int, bounds: np.ndarray) -> pa.Table:
+    """Each query's ``k`` nearest among the ``entries`` that may be within its bound.
 
     A matrix product finds all that can be among them, allowing for its rounding. Those are then measured exactly.
     """
@@ -229,11 +243,13 @@ def _nearest(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     askers, rows, scores = [], [], []
     if len(queries) and len(entries):
         asked, vectors = _matrix(queries), _matrix(entries)
-        norms = (vectors**2).sum(axis=1)
+        rough = squared_distances(asked, vectors)
+        slacks = 1e-12 * ((asked**2).sum(axis=1) + (vectors**2).sum(axis=1).max())
         last = min(k + len(ids) - len(np.unique(ids)), len(ids) - 1)
-        for query_id, query, products in zip(query_ids, asked, asked @ vectors.T):
-            rough, slack = norms - 2 * products, 1e-12 * (norms + query @ query)
-            near = np.flatnonzero((rough - slack <= np.partition(rough + slack, last)[last]) & (ids != query_id))
+        for at in np.flatnonzero(rough.min(axis=1) <= bounds**2 + slacks):
+            query_id, query = query_ids[at], asked[at]
+            limit = min(np.partition(rough[at], last)[last], bounds[at] ** 2) + slacks[at]
+            near = np.flatnonzero((rough[at] <= limit) & (ids != query_id))
             exact = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
             order = np.lexsort((ids[near], exact))
             order = order[np.sort(np.unique(ids[near[order]], return_index=True)[1])[:k]]
