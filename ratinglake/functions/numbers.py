@@ -8,6 +8,9 @@ from pyspark.sql.types import DecimalType
 
 # Plain or scientific notation. Spark's own casts would also take "NaN", "inf", "1d" and hexadecimal.
 _NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})? *\z"
+# Numbers with at least one significant digit, and with more than ten.
+_NOT_ZERO = r"\A[-+ 0.]*+[1-9]"
+_ELEVEN_DIGITS = rf"{_NOT_ZERO}(?:\.?[0-9]){{9}}[0.]*+[1-9]"
 
 
 def nan_to_null(number: Column | str) -> Column:
@@ -30,8 +33,7 @@ def rounds_to_whole(text: Column) -> Column:
 
     That takes more significant digits than such an integer has, or an exponent so low that nothing is left.
     """
-    digits = F.btrim(F.replace(F.substring_index(F.lower(text), "e", 1), F.lit(".")), F.lit(" +-0"))
-    return (F.length(digits) > 10) | ((digits != "") & (text.try_cast("double") == 0))
+    return text.rlike(_ELEVEN_DIGITS) | (text.rlike(_NOT_ZERO) & (text.try_cast("double") == 0))
 
 
 def to_decimal(number: Column, decimal_type: DecimalType) -> Column:

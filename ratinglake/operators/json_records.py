@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from ratinglake.functions.json_depth import VARIANT_DEPTH, cut_down_if_deep
 from ratinglake.functions.numbers import finite, rounds_to_whole, whole_int
 from ratinglake.operators.frames import computed_once
 
@@ -24,14 +25,8 @@ NO_PARSER_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"
 # With NaN the parser also allows INF and Infinity. Nothing else puts a capital I outside a string.
 _BARE_INFINITY = r'\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
 # A double can turn a fraction into an integer only by losing a run of nines or zeros, or through an exponent.
-_MAY_ROUND = r"[0-9][eE]|\.(?:0000|9999)"
+_MAY_ROUND = r":\s*+-?[0-9]++(?:\.0000|\.9999|[.0-9]*+[eE])"
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|([-0-9][-+.0-9eE]*+)'
-_BRACKET_OR_RUN = r'[\[\]{}]|(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")++'
-
-# A variant is built by recursion, so a deeper value could overflow an executor's stack.
-_VARIANT_DEPTH = 1_000
-# No field is read below this depth.
-_READ_DEPTH = 8
 
 _SEAL = "_seal"
 _OPTIONS = {
@@ -78,15 +73,17 @@ def with_json_object(rows: DataFrame, source: str, name: str, fields: Mapping[st
     # The text is parsed inside a list whose second item is the text's own hash. The parser reaches that
     # seal in second place only if the text is one value with nothing missing and nothing after it.
     seal = F.hash(source)
-    sealed = F.concat(F.lit('{"items":['), utf8_text(source), F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
-    text = F.col(source).cast("string")
-    options = _OPTIONS | {"maxNestingDepth": str(_VARIANT_DEPTH)}
-    shallow = F.when(_may_be_deep(text), _emptied_if_deep(sealed)).otherwise(sealed)
-    parsed = F.from_json(shallow, f"items array<{object_type}>, error string", options)
+    opening, closing = F.lit('{"items":['), F.concat(F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
+    text, cut_down = utf8_text(source), cut_down_if_deep(source)
+    parsed = F.from_json(
+        F.concat(opening, F.coalesce(cut_down, text), closing),
+        f"items array<{object_type}>, error string",
+        _OPTIONS | {"maxNestingDepth": str(VARIANT_DEPTH)},
+    )
 
     # The parser reports a mistyped field and bad syntax alike. Reading no fields tells them apart, at any depth.
-    is_flawless = F.col(f"{name}.error").isNull() & ~_may_be_deep(text)
-    is_well_formed = is_flawless | F.from_json(sealed, "error string", _OPTIONS)["error"].isNull()
+    syntax_error = F.from_json(F.concat(opening, text, closing), "error string", _OPTIONS)["error"]
+    is_well_formed = (F.col(f"{name}.error").isNull() & cut_down.isNull()) | syntax_error.isNull()
     items = F.col(f"{name}.items")
     intact = (F.array_size(items) == 2) & (F.get(items, 1)[_SEAL].try_cast("int") == seal) & is_well_formed
     has_infinity = (text.contains("INF") | text.contains("Infinity")) & text.rlike(_BARE_INFINITY)
@@ -94,32 +91,6 @@ def with_json_object(rows: DataFrame, source: str, name: str, fields: Mapping[st
     return rows.withColumn(name, computed_once(parsed)).withColumn(name, computed_once(record))
 
 
-def _may_be_deep(text: Column) -> Column:
-    unopened = F.replace(F.replace(text, F.lit("[")), F.lit("{"))
-    return (F.octet_length(text) > _VARIANT_DEPTH) & (F.length(text) - F.length(unopened) > _VARIANT_DEPTH // 2)
-
-
-def _emptied_if_deep(text: Column) -> Column:
-    """``text``, but if it is nested too deeply for a variant, with the lists and objects far inside it emptied."""
-
-    def depth_after(state: Column, piece: Column) -> Column:
-        return state["depth"] + F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
-
-    def measure(state: Column, piece: Column) -> Column:
-        most = F.greatest(state["depth"], state["most"])
-        return F.struct(depth_after(state, piece).alias("depth"), most.alias("most"))
-
-    def copy(state: Column, piece: Column) -> Column:
-        is_read = F.least(depth_after(state, piece), state["depth"]) <= _READ_DEPTH
-        kept = F.when(is_read, F.concat(state["kept"], piece)).otherwise(state["kept"])
-        return F.struct(depth_after(state, piece).alias("depth"), kept.alias("kept"))
-
-    pieces, outside = F.regexp_extract_all(text, F.lit(_BRACKET_OR_RUN), 0), F.lit(0).alias("depth")
-    deepest = F.aggregate(pieces, F.struct(outside, F.lit(0).alias("most")), measure)["most"]
-    emptied = F.aggregate(pieces, F.struct(outside, F.lit("").alias("kept")), copy)["kept"]
-    return F.when(deepest > _VARIANT_DEPTH, emptied).otherwise(text)
-
-
 def json_kind(value: Column) -> Column:
     """``string``, ``number``, ``nan``, ``boolean``, ``null``, ``array`` or ``object``, for a variant."""
     kinds = F.map_from_arrays(F.lit(list(_JSON_KINDS)), F.lit(list(_JSON_KINDS.values())))
@@ -168,10 +139,10 @@ def decode_records(
     """
     types = {field.name: _parsed_type(field, strict_ints) for field in schema}
     values = {field.name: _field_value(F.col(f"_record.`{field.name}`"), field, nan_as_null) for field in schema}
-    has_integers = any(isinstance(field.dataType, IntegerType) for field in schema)
+    if any(isinstance(field.dataType, IntegerType) for field in schema):
+        rows = rows.withColumn("_rounded", _rounded_fields(source))
     return (
         with_json_object(rows, source, "_record", types)
-        .withColumn("_rounded", computed_once(_rounded_fields(source) if has_integers else F.array()))
         .withColumns({IS_OBJECT: F.isnotnull("_record"), **values})
         .drop("_record", "_rounded")
     )
