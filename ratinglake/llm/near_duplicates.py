@@ -5,7 +5,7 @@
    a *crowd*, so that a text travels once per crowd and not once per band.
 3. A crowd is cut into blocks of bounded size. In a block, pairs that share a band are estimated by likelihood
    and then verified, likeliest first. Pairs that are already connected are skipped, so only a spanning forest
-   is ever emitted, and a million near copies cost about a million comparisons.
+   is ever emitted, and the work for a group of near copies grows only with their number.
 4. Where a crowd was cut and still holds several components, the members outside its largest one meet all other
    members, in tiles of two blocks. No candidate is lost to the cut.
 
@@ -23,7 +23,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglake.llm.documents import ROW_KEY, beside_results, keyed_texts
