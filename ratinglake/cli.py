@@ -16,6 +16,7 @@ from ratinglake.functions.times import utc
 from ratinglake.jobs import JOBS
 from ratinglake.operators.shaping import ShapingRules
 from ratinglake.plans.end_to_end import run_flow
+from ratinglake.plans.erasure import Erasure
 from ratinglake.plans.ingest import lake_consumer, start_consumers
 from ratinglake.plans.loads import load_snapshot
 from ratinglake.plans.maintenance import restore_table
@@ -70,7 +71,7 @@ ARGUMENTS = {
     "--feed": dict(required=True, help="the folder of the table's change feed"),
     "--replica": dict(required=True, help="the folder of the table's replica"),
     "--repairs": dict(required=True, help="Parquet files of corrected payloads, as in message_repairs"),
-    "--outcomes": dict(required=True, help="the folder for what became of each message and repair"),
+    "--outcomes": dict(required=True, help="the folder for the record of what was repaired or erased"),
     "--checkpoint": dict(required=True, help="the folder of this consumer's saved progress"),
     "--quarantine": dict(required=True, help="the folder for what is set aside"),
     "--snapshots": dict(required=True, help="the folder of the table's snapshots"),
@@ -210,6 +211,16 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     open_entity_table(spark, args.table, args.entity).compact()
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase deleted users from stored snapshots and their feed, and print the old folders that must be expired."""
+    erasure = Erasure(spark, args.snapshots, args.feed, args.outcomes)
+    if not any(table.is_written() for table in erasure.snapshots.tables()):
+        raise FileNotFoundError(f"{args.snapshots} is no store of archived snapshots.")
+    erasure.run()
+    for folder in erasure.superseded_folders():
+        print(folder)
+
+
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of any stored table that its readers no longer use."""
     for folder in Table(spark, args.table).superseded_folders():
@@ -247,6 +258,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     report_live: f"--lake --time --brokers --option --output {_RULES}",
     restore: f"entity --snapshots --topic --table --format --option {_RULES}",
     compact: "entity --table",
+    erase: "--snapshots --feed --outcomes",
     superseded: "--table",
     sql: "statement --lake --output",
     run: "job --data --root --at --interval --output",

@@ -49,6 +49,7 @@ from ratinglake.plans.backfills import (
 from ratinglake.plans.change_capture import change_feed_apply, snapshot_catalog, snapshot_change_capture
 from ratinglake.plans.daily_clean import dimension_daily_clean, review_daily_clean
 from ratinglake.plans.end_to_end import files_to_dashboard
+from ratinglake.plans.erasure import user_erasure
 from ratinglake.plans.exports import business_snapshot_export, review_snapshot_export, user_snapshot_export
 from ratinglake.plans.history import business_history, review_business_as_of
 from ratinglake.plans.ingest import (
@@ -152,6 +153,7 @@ JOBS = {
         snapshot_catalog,
         snapshot_change_capture,
         change_feed_apply,
+        user_erasure,
         review_daily_clean,
         dimension_daily_clean,
         business_history,
