@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -21,18 +22,19 @@ _BLOCK_TAGS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
-_UNREAD_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+_RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
+_EMBEDDED_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
+_PHRASE_TAGS = frozenset("a b em font i ins label small span strong sub sup u".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # The tags whose start ends an open one without an end tag.
 _ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDS["tr"] = ("td", "th", "tr")
 # Words in class names, ids and roles that mark a part of the page around the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar "
+    "social subscribe widget".split()
 )
 
 _MARKUP = re.compile(
@@ -40,12 +42,16 @@ _MARKUP = re.compile(
     r"""|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
-_UNREAD_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE) for tag in _UNREAD_TAGS}
+_END_TAGS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE) for tag in _RAW_TAGS | _EMBEDDED_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
+_TELLING_ATTRIBUTE = re.compile(r"\s(?:class|hidden|id|style)\b", re.IGNORECASE)
 # The number in a name such as "post-1234". In one such as "c12", it is what tells the parts of a layout apart.
 _SERIAL_NUMBER = re.compile(r"(?<=[A-Za-z]{3})[-_]?\d+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 
+# The text before a tag, the tag's name, its attributes, and whether it is an end tag.
+_Tag = tuple[str, str, str, bool]
+
 
 class Kind(NamedTuple):
     """What a start tag says about its element."""
@@ -54,6 +60,7 @@ class Kind(NamedTuple):
     name: str
     is_furniture: bool
     is_article: bool
+    is_hidden_or_advert: bool = False
 
 
 @dataclass(slots=True, eq=False)
@@ -84,22 +91,36 @@ class Page:
         self._pieces: list[str] = []
         self._link_chars, self._in_link, self._after_break = 0, False, False
 
-        position = 0
-        while markup := _MARKUP.search(html, position):
-            self._add_text(html[position : markup.start()])
-            position = markup.end()
-            is_end, tag, attributes = markup.groups("")
-            tag = tag.lower()
-            if tag in _UNREAD_ENDS and not is_end and not attributes.endswith("/"):
-                end = _UNREAD_ENDS[tag].search(html, position)
-                position = end.end() if end else len(html)
-            else:
-                self._add_tag(tag, attributes, bool(is_end))
-        self._add_text(html[position:])
+        tags, is_ever_ended = _tags_of(html), {}
+        for text, tag, attributes, is_end in tags:
+            self._add_text(text)
+            has_content = not is_end and not attributes.endswith("/")
+            if has_content and tag in _EMBEDDED_TAGS:
+                if tag not in is_ever_ended:
+                    is_ever_ended[tag] = bool(_END_TAGS[tag].search(html))
+                _, tag, attributes, is_end = self._skip(tag, tags, may_hold_blocks=is_ever_ended[tag])
+            elif has_content and tag in _PHRASE_TAGS and _is_unread_phrase(tag, attributes):
+                _, tag, attributes, is_end = self._skip(tag, tags, may_hold_blocks=self._current.kind.tag != "p")
+            self._add_tag(tag, attributes, is_end)
         self._end_block()
         while self._current is not None:
             self._close()
 
+    def _skip(self, name: str, tags: Iterator[_Tag], may_hold_blocks: bool) -> _Tag:
+        """Pass over an element's content, up to the tag that ends it: its own, or that of a block around it."""
+        inside = Counter([name])
+        for found in tags:
+            _, tag, attributes, is_end = found
+            if is_end and inside[tag]:
+                inside[tag] -= 1
+                if not inside[name]:
+                    return found
+            elif tag in _BLOCK_TAGS and (self._open[tag] if is_end else not may_hold_blocks):
+                return found
+            elif not is_end and not attributes.endswith("/"):
+                inside[tag] += 1
+        return "", "", "", False
+
     def _add_text(self, text: str) -> None:
         if not text:
             return
@@ -145,6 +166,24 @@ class Page:
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
+def _tags_of(html: str) -> Iterator[_Tag]:
+    """All tags in order, and a nameless one at the end. What scripts and the like hold is neither text nor markup."""
+    position = 0
+    while markup := _MARKUP.search(html, position):
+        is_end, tag, attributes = markup.groups("")
+        tag = tag.lower()
+        yield html[position : markup.start()], tag, attributes, bool(is_end)
+        position = markup.end()
+        if tag in _RAW_TAGS and not is_end and not attributes.endswith("/"):
+            end = _END_TAGS[tag].search(html, position)
+            position = end.end() if end else len(html)
+    yield html[position:], "", "", False
+
+
+def _is_unread_phrase(tag: str, attributes: str) -> bool:
+    return bool(_TELLING_ATTRIBUTE.search(attributes)) and _kind_of(tag, attributes).is_hidden_or_advert
+
+
 def _token(content: str, parent: Element) -> int:
     return xxh3_64_intdigest(content, parent.token) >> 1
 
@@ -162,4 +201,5 @@ def _kind_of(tag: str, attributes: str) -> Kind:
         _SERIAL_NUMBER.sub("", names[0]) if names else "",
         tag in _FURNITURE_TAGS or is_hidden or not words.isdisjoint(_FURNITURE_WORDS),
         tag == "article" or values.get("role") == "article",
+        is_hidden or not words.isdisjoint(_ADVERT_WORDS),
     )

@@ -103,6 +103,14 @@ def test_tokens_in_changing_order_are_no_template(spark):
         ("<table><tr><td>side column<td><h1>Title</h1>the text<br><br>goes on</table>", "Title\n\nthe text\n\ngoes on"),
         ("<div class=c1><h1>Title</h1><p>the text</div><div class=c2><p>a rather longer remark", "Title\n\nthe text"),
         ("<header><h1>Site</h1><p>and its motto</header><main></main>", ""),
+        ("<div><button>Menu</div><article><p>the text</article><button>Top</button>", "the text"),
+        ("<article><p>one<video src=a.mp4>no player<p>two</article>", "one\n\ntwo"),
+        ("<article><p>one</p><video><p>no player</p></video><p>two</article>", "one\n\ntwo"),
+        ("<p>one<svg><svg></svg><svg/><text>label</text></svg> two", "one two"),
+        ("<p>one<template><template></template><p>unused</template><p>two", "one\n\ntwo"),
+        ("<p>one<object><script>'</object>code'</script></object> two", "one two"),
+        ("<p>one <span hidden>spam <span>and</span> more</span>two <a class=ad href=x>Buy</a>", "one two"),
+        ("<p>one<span style='display: none'>spam<p>two <span class=comment>three</span>", "one\n\ntwo three"),
         ("plain text", "plain text"),
         ("</div></p><p>cut <a href='x", "cut"),
     ],
@@ -111,7 +119,9 @@ def test_single_pages(html, text):
     assert by_itself(html) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<", "<a b='", "<!--", "<script>", "</p>", "&#1", "1"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<", "<a b='", "<!--", "<script>", "</p>", "&#1", "1", "<p><video>", "<svg>", "<p><i hidden>"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     assert by_itself("<article>start &#" + piece * 100_000).startswith("start")
 
