@@ -32,6 +32,7 @@ _MIN_TOXIC_DOCUMENTS = 3
 _MIN_LIFT = 3
 
 _VERDICT = "score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
+_STORED = "cues array<string>, weights array<double>, bias double, leak double"
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,17 @@ class ToxicityModel:
         used = np.flatnonzero(combiner.weights)
         return cls(tuple(cues[at] for at in used), NoisyOr(combiner.weights[used], combiner.bias, combiner.leak))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that ``save`` wrote."""
+        cues, weights, bias, leak = spark.read.schema(_STORED).parquet(path).first()
+        return cls(tuple(cues), NoisyOr(np.array(weights, np.float64), bias, leak))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that it can score corpora that have no labels."""
+        row = list(self.cues), self.combiner.weights.tolist(), self.combiner.bias, self.combiner.leak
+        spark.createDataFrame([row], _STORED).coalesce(1).write.parquet(path)
+
     def score(self, docs: DataFrame, locate_from: float = 0.1) -> DataFrame:
         """Add ``score``, and the ``sentences`` that score ``locate_from`` or more as spans of code points."""
         judged = docs.select(F.struct("*").alias("doc"), self._verdict(docs.sparkSession, locate_from).alias("verdict"))

@@ -50,6 +50,12 @@ def test_sentences_combine_by_noisy_or(model):
     assert 1 - both["score"] == pytest.approx((1 - nothing["score"]) * all_harmless)
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    texts = pa.array([made_up(seed)[0] for seed in range(400, 430)])
+    assert ToxicityModel.load(spark, str(tmp_path / "model")).judge(texts, 0.1) == model.judge(texts, 0.1)
+
+
 def test_held_out_accuracy(spark, large_sample_dir):
     labels = read_table(spark, large_sample_dir, "labels")
     rows = toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id").toPandas()
