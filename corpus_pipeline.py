@@ -19,6 +19,7 @@ from ratinglake.llm.near_duplicates import drop_near_duplicates
 from ratinglake.llm.queries import DOMAIN_WEIGHTS, domain_examples, encoded_and_checked, read_table, toxicity_model
 from ratinglake.scratch import Scratch, scratch_scope
 from ratinglake.session import build_session
+from ratinglake.sources.tables import Table
 
 # Copies have just been removed, so the mix only thins out the domains that are too large and repeats nothing.
 RECIPE = Recipe(DOMAIN_WEIGHTS, size=0.7, max_rate=1.0)
@@ -68,9 +69,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, stage_dir: str) -> DataFrame:
+    """``run``, but every stage's output stays below ``stage_dir``, and a later call skips the finished stages.
+
+    A stage that stopped part way is done again from its start. New data or settings need a new ``stage_dir``.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        output = Table(spark, f"{stage_dir}/{name}")
+        if not output.is_written():
+            with scratch_scope():
+                output.replace(stage(spark, docs, sf_dir))
+        docs = output.read()
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the token ids")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    parser.add_argument("--stages", help="a folder that keeps each stage's output, so that a stopped run can resume")
+    arguments, session = parser.parse_args(), build_session()
+    if arguments.stages:
+        run_resumably(session, arguments.data, arguments.stages).write.parquet(arguments.output)
+    else:
+        run(session, arguments.data).write.parquet(arguments.output)

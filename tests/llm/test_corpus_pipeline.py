@@ -44,6 +44,19 @@ def test_a_run_that_keeps_losing_its_executors_gives_the_same(spark, sample_dir,
     assert_same_rows(corpus_pipeline.run(spark, sample_dir), outputs[-1])
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, sample_dir, outputs, tmp_path, monkeypatch):
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    working = corpus_pipeline.STAGES
+    failing = [(name, fail_while_writing) for name, _ in working]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + failing[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, sample_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + working[2:])
+    assert_same_rows(corpus_pipeline.run_resumably(spark, sample_dir, str(tmp_path)), outputs[-1])
+
+
 def test_odd_rows_pass_every_stage(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").where("doc_id < 100")
     rows = [{}, {"doc_id": -1, "text": ""}, {"doc_id": -2, "text": prose(1, 200_000, "xyz")}]
