@@ -15,12 +15,12 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratinglake.llm.centroids import CentroidGraph, balanced_centroids, distance_ratios, squared_distances
@@ -85,8 +85,7 @@ class PostingIndex:
 
         sample = _matrix(_sample(usable, layout.sample_rows, commonest["count"]))
         n_lists = min(math.ceil(commonest["count"] / layout.list_rows), len(sample) // 4)
-        rng = np.random.default_rng(0)
-        graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(sample, n_lists, rng), rng))
+        graph = _shared_graph(spark, balanced_centroids(sample, n_lists, np.random.default_rng(0)))
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _blocks(batches):
@@ -95,6 +94,24 @@ class PostingIndex:
 
         return cls(materialize(usable.mapInArrow(assign, _schema_with_lists(usable))), graph, layout)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PostingIndex:
+        """The index that ``save`` wrote. Its graph is built anew from the centroids, and comes out the same."""
+        prepare_workers(spark)
+        layout = IndexLayout(**spark.read.parquet(f"{path}/layout").first().asDict())
+        centroids = spark.read.parquet(f"{path}/centroids").toArrow()
+        graph = _shared_graph(spark, _matrix(centroids)) if len(centroids) else None
+        return cls(spark.read.parquet(f"{path}/entries"), graph, layout)
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. Until then it lies in working files, which end with the application."""
+        spark = self.entries.sparkSession
+        centroids = pa.array([] if self.graph is None else list(self.graph.value.centroids), pa.list_(pa.float64()))
+        self.entries.write.parquet(f"{path}/entries")
+        spark.createDataFrame(pa.table({"embedding": centroids})).write.parquet(f"{path}/centroids")
+        # The layout comes last, so an index that was saved only in part can't be loaded.
+        spark.createDataFrame(pa.Table.from_pylist([asdict(self.layout)])).write.parquet(f"{path}/layout")
+
     def search(self, queries: DataFrame, k: int = 10, ratio: float | None = None, recall: float = 0.98) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each ``(vec_id, embedding)`` of ``queries``.
 
@@ -190,6 +207,10 @@ class PostingIndex:
         return probes.cogroup(postings).applyInArrow(compare, _FOUND)
 
 
+def _shared_graph(spark: SparkSession, centroids: np.ndarray) -> Broadcast:
+    return spark.sparkContext.broadcast(CentroidGraph(centroids, np.random.default_rng(0)))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_zero = F.forall("embedding", lambda value: value == 0)

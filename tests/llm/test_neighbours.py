@@ -79,6 +79,16 @@ def test_a_query_with_too_few_finds_reads_all_lists(spark):
     assert_same_rows(index.search(table.where("vec_id % 100 = 0"), k=80, ratio=1.0), brute_force(vectors, 80))
 
 
+@pytest.mark.parametrize("count", [0, 1500])
+def test_a_saved_index_finds_the_same(spark, tmp_path, count):
+    table = frame(spark, enumerate(clustered(count).tolist()), VECTORS)
+    index, queries = PostingIndex.build(table, IndexLayout(list_rows=10)), table.where("vec_id % 100 = 0")
+    index.save(str(tmp_path / "index"))
+    loaded = PostingIndex.load(spark, str(tmp_path / "index"))
+    assert loaded.layout == index.layout
+    assert_same_rows(loaded.search(queries, ratio=1.1), index.search(queries, ratio=1.1))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(0, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (1, [1.0, -3.0]), (1, [1.0, 9.0]), (None, [1.0, 0.0])]
