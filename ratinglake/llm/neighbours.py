@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -165,12 +165,7 @@ class PostingIndex:
 
     def _ratios_needed(self, queries: pa.Table, k: int) -> np.ndarray:
         """For each true neighbour of a query, the ratio from which one of its lists is read."""
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _nearest(queries, pa.table(batch), k, np.full(len(queries), np.inf)).to_batches()
-
-        truth = _ranked(self.entries.mapInArrow(scan, _FOUND), k).collect()
+        truth = _ranked(self.entries.mapInArrow(lambda batches: exact_scan(queries, batches, k), _FOUND), k).collect()
         centroids = self.graph.value.centroids
         distances = (((centroids - vector) ** 2).sum(axis=1) for vector in _matrix(queries))
         ratios = {key: distance_ratios(row, row.min()) for key, row in zip(queries["vec_id"].to_pylist(), distances)}
@@ -207,6 +202,25 @@ class PostingIndex:
         return probes.cogroup(postings).applyInArrow(compare, _FOUND)
 
 
+def exact_scan(queries: pa.Table, entries: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Finds that include each query's ``k`` nearest entries.
+
+    A block reports only what is as near as the best ``k`` before it, so the finds grow with the logarithm of the
+    number of entries and not in proportion to it.
+    """
+    query_ids = queries["vec_id"].to_pylist()
+    best: dict[int, dict[int, float]] = {query_id: {} for query_id in query_ids}
+    for block in _blocks(entries):
+        bounds = [max(best[key].values()) if len(best[key]) == k else math.inf for key in query_ids]
+        found = _nearest(queries, pa.table(block), k, np.array(bounds))
+        for query_id, vec_id, score in zip(*(found[name].to_pylist() for name in ("query_id", "vec_id", "score"))):
+            scores = best[query_id]
+            scores[vec_id] = min(score, scores.get(vec_id, math.inf))
+            if len(scores) > k:
+                del scores[max(scores, key=scores.get)]
+        yield from found.to_batches()
+
+
 def _shared_graph(spark: SparkSession, centroids: np.ndarray) -> Broadcast:
     return spark.sparkContext.broadcast(CentroidGraph(centroids, np.random.default_rng(0)))
 
@@ -228,7 +242,7 @@ def _sample(vectors: DataFrame, most: int, total: int | None = None) -> pa.Table
     return sample if len(sample) else vectors.select("vec_id", "embedding").orderBy(draw).limit(most).toArrow()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, _BLOCK_ROWS) for batch in batches for start in range(0, len(batch), _BLOCK_ROWS))
 
 

@@ -3,11 +3,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ratinglake.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from ratinglake.llm.neighbours import IndexLayout, PostingIndex
+from ratinglake.llm.neighbours import IndexLayout, PostingIndex, exact_scan
 from ratinglake.llm.queries import nearest_embeddings, read_table
 from tests.builders import frame
 from tests.comparing import assert_same_rows
@@ -79,6 +80,15 @@ def test_a_query_with_too_few_finds_reads_all_lists(spark):
     assert_same_rows(index.search(table.where("vec_id % 100 = 0"), k=80, ratio=1.0), brute_force(vectors, 80))
 
 
+def test_the_exact_scan_finds_the_truth_and_little_else():
+    vectors = clustered(10_000)
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors), "lists": [[0]] * len(vectors)})
+    found = pa.Table.from_batches(exact_scan(table[::100], table.to_batches(100), k=10))
+    truth = {(query, other) for query, _, other, _ in brute_force(vectors)}
+    assert truth <= set(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist()))
+    assert len(found) < 7 * len(truth)
+
+
 @pytest.mark.parametrize("count", [0, 1500])
 def test_a_saved_index_finds_the_same(spark, tmp_path, count):
     table = frame(spark, enumerate(clustered(count).tolist()), VECTORS)
