@@ -34,9 +34,13 @@ def load_snapshot(
     a snapshot, ``MissingSnapshotError`` is raised before anything is written.
     """
     snapshot = snapshots.latest(as_of)
+    write = target.append if append else target.replace
     if snapshot.is_json:
-        Table(target.spark, f"{set_aside}/{snapshot.label}").replace(snapshot.unreadable)
-    (target.append if append else target.replace)(snapshot.rows)
+        with snapshot.parsed_once() as parsed:
+            Table(target.spark, f"{set_aside}/{snapshot.label}").replace(parsed.unreadable)
+            write(parsed.rows)
+    else:
+        write(snapshot.rows)
     return snapshot.label
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,6 +17,7 @@ from ratinglake.functions.times import label_of, parse_label
 from ratinglake.operators.frames import union_all
 from ratinglake.operators.json_records import IS_OBJECT, NO_PARSER_LIMITS
 from ratinglake.operators.typed_json import decode_items, encode_item
+from ratinglake.session import cached
 from ratinglake.sources.bulk_csv import read_csv, write_csv
 from ratinglake.sources.folders import child_names, is_complete
 
@@ -59,6 +62,12 @@ class Snapshot:
         """The key and text of the items of a JSON snapshot that aren't objects."""
         return self.entries.where(~F.col(IS_OBJECT)).select(self.schema.names[0], "item")
 
+    @contextmanager
+    def parsed_once(self) -> Iterator[Snapshot]:
+        """This JSON snapshot, cached inside the block. Only the unreadable items keep their text."""
+        with cached(self.entries.withColumn("item", F.when(~F.col(IS_OBJECT), F.col("item")))) as entries:
+            yield Snapshot(self.label, self.schema, entries)
+
 
 def _from_items(label: str, items: DataFrame, schema: StructType) -> Snapshot:
     """Decode the ``item`` column. Fields of ``schema`` that are already columns aren't read from it."""
