@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratinglake.entities import BUSINESS, REVIEW, USER, VOTES, Entity
 from ratinglake.operators.cleaning import REJECT_REASON, accepted, clean_rows, rejected
-from ratinglake.session import side_by_side
+from ratinglake.session import at_once, side_by_side
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.lake import Lake
 from ratinglake.sources.tables import store, store_by_month
@@ -16,8 +16,12 @@ from ratinglake.sources.tables import store, store_by_month
 def clean_into(lake: Lake, records: DataFrame, entity: Entity) -> DataFrame:
     """Store the entity's accepted and rejected rows apart, and return both as stored."""
     cleaned = clean_rows(records, entity)
-    good = store_by_month(accepted(cleaned), lake.table(f"clean_{entity.name}"))
-    bad = store(rejected(cleaned), lake.quarantine(f"{entity.name}_records"))
+    # Cleaning a row again costs less than caching it, so each write reads the records by itself.
+    good, bad = at_once(
+        lake.spark,
+        lambda: store_by_month(accepted(cleaned), lake.table(f"clean_{entity.name}")),
+        lambda: store(rejected(cleaned), lake.quarantine(f"{entity.name}_records")),
+    )
     return good.unionByName(bad, allowMissingColumns=True)
 
 

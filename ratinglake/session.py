@@ -65,3 +65,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor() as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in pending]
+
+
+def at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``side_by_side`` for jobs that differ."""
+    return side_by_side(spark, lambda job: job(), jobs)
