@@ -18,6 +18,8 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = ("doc_id", "text_hash")
 
+_SPARE_IDS = 100
+
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -65,6 +67,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     Null ids and labels are ignored, and an id with several labels gets the greatest. The bound lets the labels
     be broadcast, so no text is shuffled.
     """
-    known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    known, draw = labels.dropna(subset=["doc_id", "label"]), F.xxhash64("doc_id")
+    n_ids = known.agg(F.approx_count_distinct("doc_id")).first()[0]
+    # Every task sends its best ``max_rows`` to a single one. Only about twice that number of ids can be among the
+    # best of all, so the others are dropped before any shuffle.
+    likely = known.where((draw / 2.0**64 + 0.5) * n_ids <= 2 * max_rows + _SPARE_IDS)
+    chosen = likely.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(draw, "doc_id").limit(max_rows)
     return docs.drop("label").join(F.broadcast(chosen), "doc_id")
