@@ -36,6 +36,8 @@ from ratinglake.scratch import materialize, scratch_scope
 
 # The chance that the likelihood test spares a pair at the threshold its verification.
 _ESTIMATE_RISK = 1e-8
+# A text that goes to very many tiles is copied in runs of this length, which different tasks make.
+_COPIES_PER_RUN = 1024
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,8 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     candidates = materialize(sets.drop("set_digest").join(crowds, "doc_id").join(texts, list(ROW_KEY)))
     load = F.greatest(F.lit(1 / similarity.block_documents), F.col("n_shingles") / similarity.block_shingles)
     members = candidates.withColumns({"crowd": F.explode("crowds"), "load": F.least(load, F.lit(1.0))}).drop("crowds")
-    sizes = members.groupBy("crowd").agg(F.ceil(F.sum("load")).alias("blocks"))
+    anchor_hash = F.min(F.when(F.col("doc_id") == F.col("crowd"), F.col("text_hash"))).alias("anchor_hash")
+    sizes = members.groupBy("crowd").agg(F.ceil(F.sum("load")).alias("blocks"), anchor_hash)
     cut_crowds = materialize(sizes.where(F.col("blocks") > 1))
 
     components = _connect(_links(_blocks(members, cut_crowds), similarity))
@@ -120,8 +123,7 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     cut_members = balanced_join(members, cut_crowds, ["crowd"], ["doc_id"], "left_semi")
     labelled = cut_members.join(components, "doc_id", "left").withColumn("component", _component())
     places = _places_across_blocks(materialize(labelled.select("crowd", *ROW_KEY, "component", "load")))
-    tiles = candidates.join(places, list(ROW_KEY)).select("*", F.inline("places"))
-    further_links = _links(tiles, similarity)
+    further_links = _links(_block_pairs(candidates.join(places, list(ROW_KEY))), similarity)
     if further_links.isEmpty():
         return components
     return _connect(components.toDF("node", "neighbour").union(further_links))
@@ -146,20 +148,30 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64(*ROW_KEY), blocks)
 
 
+def _copies(rows: DataFrame, count: str, number: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, numbered from 0. No task makes all of a great many copies."""
+    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_PER_RUN))
+    runs = spread(rows.withColumn("start", F.explode(starts)), *ROW_KEY, "start")
+    numbers = F.sequence("start", F.least(F.col("start") + _COPIES_PER_RUN, count) - 1)
+    return runs.withColumn(number, F.explode(numbers)).drop("start")
+
+
 def _blocks(members: DataFrame, cut_crowds: DataFrame) -> DataFrame:
-    """A tile for each block. A crowd's smallest member is in all of its blocks, and ties near copies together."""
-    sized = balanced_join(members, cut_crowds, ["crowd"], ["doc_id"])
-    blocks = F.coalesce("blocks", F.lit(1))
-    is_smallest = F.col("doc_id") == F.col("crowd")
-    own = F.when(is_smallest, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
-    return sized.withColumn("tile", F.explode(own)).withColumns({"component": F.col("doc_id"), "asks": F.lit(True)})
+    """A tile for each block. A crowd's smallest member, its *anchor*, is in all, and ties near copies together."""
+    has_smallest_id = F.col("doc_id") == F.col("crowd")
+    is_anchor = has_smallest_id & F.col("text_hash").eqNullSafe(F.col("anchor_hash"))
+    others = balanced_join(members, cut_crowds, ["crowd"], ROW_KEY).where(~is_anchor)
+    others = others.withColumn("tile", _block_among(F.coalesce("blocks", F.lit(1))))
+    anchors = balanced_join(members.where(has_smallest_id), cut_crowds, ["crowd"], ROW_KEY, "inner").where(is_anchor)
+    tiles = others.unionByName(_copies(anchors, "blocks", "tile"))
+    return tiles.withColumns({"component": F.col("doc_id"), "asks": F.lit(True)})
 
 
 def _places_across_blocks(members: DataFrame) -> DataFrame:
-    """``(doc_id, text_hash, component, crowd, places)``: the tiles in which the members of cut crowds have yet to meet.
+    """``(doc_id, text_hash, component, crowd, block, partners)`` for the members of cut crowds that have yet to meet.
 
-    Crowds with the same largest component become one. Its outsiders fill the first blocks, and each of those has
-    a tile with itself and with every later block. Two blocks of the largest component never meet.
+    Crowds with the same largest component become one, whose outsiders fill the first blocks. A member is to meet
+    the first ``partners`` blocks: all of them if it is an outsider, and else those of the outsiders.
     """
     sizes = members.groupBy("crowd", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
@@ -174,14 +186,16 @@ def _places_across_blocks(members: DataFrame) -> DataFrame:
     )
     outer, blocks = F.col("outer"), F.col("outer") + F.col("inner")
     own = F.when(is_outsider, _block_among(outer)).otherwise(outer + _block_among(F.col("inner")))
+    partners = F.when(is_outsider, blocks).otherwise(outer)
+    placed = balanced_join(merged, materialize(layouts), ["crowd"], ROW_KEY, "inner")
+    return placed.select(*ROW_KEY, "component", "crowd", own.alias("block"), partners.alias("partners"))
 
-    def place(other: Column) -> Column:
-        tile = F.least(own, other) * blocks + F.greatest(own, other)
-        return F.struct(tile.alias("tile"), (own <= other).alias("asks"))
 
-    partners = F.sequence(F.lit(0), F.when(is_outsider, blocks).otherwise(outer) - 1)
-    placed = balanced_join(merged, materialize(layouts), ["crowd"], ["doc_id"], "inner")
-    return placed.select(*ROW_KEY, "component", "crowd", F.transform(partners, place).alias("places"))
+def _block_pairs(placed: DataFrame) -> DataFrame:
+    """A tile for each pair of blocks that are to meet, in which the members of the earlier block ask."""
+    earlier, later = F.least("block", "partner"), F.greatest("block", "partner")
+    tile = F.shiftleft(earlier, 32) + later
+    return _copies(placed, "partners", "partner").withColumns({"tile": tile, "asks": F.col("block") == earlier})
 
 
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:

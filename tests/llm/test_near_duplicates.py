@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ratinglake.llm import near_duplicates
@@ -77,17 +79,43 @@ def test_links_between_blocks_of_a_crowd_are_found(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, texts), cut), expected)
 
 
-def test_large_groups_of_copies_reach_no_task_whole(spark, as_if_large, monkeypatch):
-    tile_sizes, links = [], near_duplicates._links
+@pytest.fixture
+def passes(monkeypatch) -> list[list[Row]]:
+    """For each pass of comparisons, the rows of its tiles and the task that made each."""
+    seen, links = [], near_duplicates._links
 
-    def measured_links(tiles, similarity):
-        tile_sizes.append(tiles.groupBy("crowd", "tile").count().agg(F.max("count")).first()[0] or 0)
+    def watched_links(tiles, similarity):
+        seen.append(tiles.select("doc_id", "crowd", "tile", F.spark_partition_id().alias("task")).collect())
         return links(tiles, similarity)
 
-    monkeypatch.setattr(near_duplicates, "_links", measured_links)
+    monkeypatch.setattr(near_duplicates, "_links", watched_links)
+    return seen
+
+
+def largest_tile(passes: list[list[Row]]) -> int:
+    return max(Counter((at, row.crowd, row.tile) for at, rows in enumerate(passes) for row in rows).values())
+
+
+def test_large_groups_of_copies_reach_no_task_whole(spark, as_if_large, passes):
     texts = [*(f"{prose(1, 100)} {number}" for number in range(1500)), *[prose(2, 50)] * 1500]
     assert_same_rows(drop_near_duplicates(documents(spark, texts)).select("doc_id"), [(0,), (1500,)])
-    assert max(tile_sizes) < 350
+    assert largest_tile(passes) < 350
+
+
+def test_near_copies_under_one_id_reach_no_task_whole(spark, passes):
+    docs = frame(spark, [(number // 200, f"{prose(1, 100)} {number}") for number in range(201)], DOCUMENTS)
+    groups = near_duplicate_groups(docs, Similarity(block_documents=20))
+    assert_same_rows(groups.select("doc_id", "component_id"), [*[(0, 0)] * 200, (1, 0)])
+    assert largest_tile(passes) < 50
+
+
+def test_a_text_that_meets_a_whole_crowd_is_copied_by_several_tasks(spark, passes, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_COPIES_PER_RUN", 2)
+    texts = [*(f"{prose(1, 100)} {number}" for number in range(120)), f"{prose(1, 100)} {prose(2, 40)}"]
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(block_documents=4))
+    assert_same_rows(groups.drop("text_hash"), brute_force(dict(enumerate(texts))))
+    for rows, doc_id in zip(passes, (0, 120), strict=True):
+        assert len({row.task for row in rows if row.doc_id == doc_id}) > 1
 
 
 def test_odd_rows(spark):
