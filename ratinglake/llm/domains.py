@@ -51,7 +51,8 @@ class DomainModel:
     def memberships(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, text_hash, n_tokens, posteriors)``, where tokens are words and posteriors follow ``domains``.
 
-        A null or empty text gets the priors. Rows equal in id and text, null ids included, give one row.
+        A null or empty text gets the priors. Rows equal in id and text, null ids included, give one row with the
+        tokens of them all.
         """
         texts = keyed_texts(docs)
         words = texts.select(*ROW_KEY, F.posexplode_outer(words_of(F.col("text"))).alias("position", "word"))
@@ -59,10 +60,11 @@ class DomainModel:
         places = range(len(self.domains))
         # A text's words lie side by side, so they are reduced to one row before the shuffle.
         means = weighted.groupBy(*ROW_KEY).agg(
-            F.zeroifnull(F.max("position") + 1).cast("bigint").alias("n_tokens"),
+            F.count("word").alias("n_tokens"),
+            F.zeroifnull(F.max("position") + 1).alias("text_words"),
             F.array(*(F.avg(F.zeroifnull(F.col("weights")[place])) for place in places)).alias("means"),
         )
-        evidence = F.least("n_tokens", F.lit(EVIDENCE_WORDS))
+        evidence = F.least("text_words", F.lit(EVIDENCE_WORDS))
         odds = [self.priors[at] * F.exp(evidence * (F.col("means")[at] - F.array_max("means"))) for at in places]
         total = sum(F.col("odds")[place] for place in places)
         posteriors = F.array(*(F.col("odds")[place] / total for place in places))

@@ -6,7 +6,8 @@ descent fits the rates to the targets by least squares. Each step is one aggrega
 only one number per domain leaves the executors. Nothing is grouped by domain or source, so none can be hot.
 
 Odd input: a null or empty text has no tokens and gets the rate of an average document. Rows equal in id and
-text count once and share their outcome. Null ids are ids like any other. An empty table gives an empty mix.
+text all add their tokens to the totals, and share their outcome. Null ids are ids like any other. An empty table
+gives an empty mix.
 """
 
 from __future__ import annotations

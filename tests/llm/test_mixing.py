@@ -70,11 +70,19 @@ def test_the_sample_meets_the_weights_and_unlabelled_languages_are_recognised(sp
     assert np.mean([row[f"p_{row.lang}"] > 0.5 for row in unseen]) > 0.97
 
 
+def test_repeated_rows_all_count_towards_their_domain(spark, labelled):
+    repeated, single = (1, prose(3, 50, "ab")), (2, prose(4, 250, "yz"))
+    docs = frame(spark, [*[repeated] * 10, single], DOCUMENTS)
+    mixture = fit_mixture(docs, labelled, Recipe({"first": 1, "last": 1}, size=4 / 3))
+    assert_same_rows(mixture.resample(docs), [repeated] * 10 + [single] * 2)
+    assert list(mixture.expected_tokens.values()) == pytest.approx([500, 500], rel=1e-3)
+
+
 def test_odd_rows(spark, labelled):
     text = prose(3, 20, "ab")
     docs = with_clashes(frame(spark, [(1, text), (1, text), (None, text), (2, None), (3, "aba " * 200_000)], DOCUMENTS))
     mixture = fit_mixture(docs, labelled, Recipe({"first": 1}, size=2))
-    assert_same_rows(mixture.rates.select("doc_id", "n_tokens"), [(1, 20), (None, 20), (2, 0), (3, 200_000)])
+    assert_same_rows(mixture.rates.select("doc_id", "n_tokens"), [(1, 40), (None, 20), (2, 0), (3, 200_000)])
     assert_same_rows(mixture.resample(docs), docs.union(docs))
 
 
