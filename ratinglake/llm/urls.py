@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ _PARTS = r"^\s*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]+)
 _DEFAULT_PORTS = ["http:80", "https:443"]
 # Query parameters that only tell where a visitor came from.
 _TRACKING = r"(?i)^(utm_\w*|gclid|fbclid|msclkid)(=|$)"
+# The escapes of the characters that mean the same without one.
+_NEEDLESS_ESCAPES = [f"%{ord(character):02X}" for character in f"{ascii_letters}{digits}-._~"]
 
 
 def host_of(url: Column) -> Column:
@@ -21,12 +25,14 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a page; null unless ``url`` is absolute.
 
     Scheme and host are put in lower case. User name, default port, fragment and tracking parameters go, the other
-    parameters are sorted, and an empty path becomes ``/``. Otherwise path and parameters stay as they are.
+    parameters are sorted, and an empty path becomes ``/``. Escapes and the path's ``.`` and ``..`` are normalized
+    as in RFC 3986, section 6.2.2.
     """
     scheme, port, path, query = (F.trim(F.regexp_extract(url, _PARTS, group)) for group in (1, 3, 4, 5))
     scheme = F.lower(scheme)
     has_own_port = (port != "") & ~F.concat_ws(":", scheme, port).isin(_DEFAULT_PORTS)
-    parameters = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
+    parameters = F.split(_with_plain_escapes(query), "&")
+    parameters = F.filter(parameters, lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
     return F.concat(
         scheme,
         F.lit("://"),
@@ -34,7 +40,33 @@ def canonical_url(url: Column) -> Column:
         F.when(has_own_port, F.concat(F.lit(":"), port)).otherwise(""),
         F.concat_ws(
             "?",
-            F.when(path == "", "/").otherwise(path),
+            # As the argument of a lambda, each form of the path is computed once.
+            F.transform(F.transform(F.array(path), _with_plain_escapes), _resolved_path)[0],
             F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit("")),
         ),
     )
+
+
+def _with_plain_escapes(text: Column) -> Column:
+    """``text`` with needless escapes decoded and the others in upper case. A stray ``%`` stays."""
+
+    def normalized(piece: Column) -> Column:
+        escape = F.upper(F.substring(piece, 1, 3))
+        decoded = F.unhex(F.substring(piece, 2, 2)).cast("string")
+        plain = F.when(escape.isin(_NEEDLESS_ESCAPES), decoded).otherwise(escape)
+        return F.when(piece.rlike(r"^%\p{XDigit}{2}"), F.concat(plain, F.substr(piece, F.lit(4)))).otherwise(piece)
+
+    return F.when(text.contains("%"), F.array_join(F.transform(F.split(text, "(?=%)"), normalized), "")).otherwise(text)
+
+
+def _resolved_path(path: Column) -> Column:
+    """``path`` without ``.`` and ``..``, which never lead above the root."""
+
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.concat(kept, F.array(segment)))
+
+    # A path that ends in dots names a folder, and so keeps a final slash.
+    segments = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+    return F.when(path == "", "/").when(path.contains("/."), resolved).otherwise(path)

@@ -85,6 +85,12 @@ def test_canonical_urls(spark):
         " HTTP://user@Example.COM.:80?b=2&utm_source=x&a=1#top": "http://example.com/?a=1&b=2",
         "https://example.com:443/Path/?": "https://example.com/Path/",
         "https://[::1]:80/a?utmost=1": "https://[::1]:80/a?utmost=1",
+        "http://a.example/%7euser/%41%2d%2f%c3%a9?%62=%3d&a=%5F": "http://a.example/~user/A-%2F%C3%A9?a=_&b=%3D",
+        "http://a.example/100%/%zz/%2541/%4": "http://a.example/100%/%zz/%2541/%4",
+        "http://a.example/a/b/c/./../../g?to=/../x": "http://a.example/a/g?to=/../x",
+        "http://a.example/../%2e%2E/a//b/..": "http://a.example/a//",
+        "http://a.example/.well-known/.../a./.": "http://a.example/.well-known/.../a./",
+        "http://a.example/..": "http://a.example/",
         "/relative": None,
         None: None,
     }
