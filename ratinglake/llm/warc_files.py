@@ -1,7 +1,8 @@
 """Reading and writing web archives (WARC 1.0 and 1.1, ISO 28500), plain or gzipped, on any storage Spark can read.
 
-Files are streamed, so memory is bounded by the largest record. A record whose length or ending is wrong becomes
-a row that is marked ``damaged`` and has its bytes as the payload; reading resumes at the next record.
+Files are streamed, so memory is bounded by the greatest length that a record declares, and at worst by the file.
+A record whose length or ending is wrong becomes a row that is marked ``damaged`` and has its bytes as the payload;
+reading resumes at the next record.
 """
 
 from __future__ import annotations
