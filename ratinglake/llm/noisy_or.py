@@ -41,12 +41,15 @@ class NoisyOr:
     leak: float
 
     @classmethod
-    def fit(cls, bags: Bags, labels: np.ndarray, n_features: int) -> NoisyOr:
-        """Maximise the penalised likelihood of the bags' labels, by sign steps whose size adapts (Rprop)."""
+    def fit(cls, bags: Bags, labels: np.ndarray, shares: np.ndarray, n_features: int) -> NoisyOr:
+        """Maximise the penalised likelihood of the bags' labels, by sign steps whose size adapts (Rprop).
+
+        ``shares`` tells how much of an observation each bag counts for.
+        """
         values = np.concatenate((np.ones(n_features), [_START, _START]))
         steps, signs = np.full(len(values), 0.1), np.zeros(len(values))
         for _ in range(_MAX_STEPS):
-            gradient = cls(values[:-2], *values[-2:])._gradient(bags, labels)
+            gradient = cls(values[:-2], *values[-2:])._gradient(bags, labels, shares)
             if np.abs(gradient).max() < _SETTLED:
                 break
             agreement = np.sign(gradient) * signs
@@ -54,6 +57,8 @@ class NoisyOr:
             signs = np.sign(gradient) * (agreement >= 0)
             values = values - signs * steps
             values[:-2] = np.maximum(values[:-2], 0)
+            # A higher bias would stand in for the weights, and a feature at zero could no longer be left out.
+            values[-2] = min(values[-2], _START)
         else:
             _log.warning("The noisy-or model still changed after %d steps.", _MAX_STEPS)
         return cls(values[:-2], *values[-2:].tolist())
@@ -69,10 +74,10 @@ class NoisyOr:
         hazards = np.logaddexp(0, logits)
         return hazards, np.logaddexp(0, self.leak) + np.bincount(bags.bags, hazards, bags.n_bags)
 
-    def _gradient(self, bags: Bags, labels: np.ndarray) -> np.ndarray:
+    def _gradient(self, bags: Bags, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
         """Of the loss by the weights, the bias and the leak; zero for a weight that is held at its bound."""
         instance_scores, bag_scores = self.scores(bags)
-        by_hazard = 1 - labels / bag_scores
+        by_hazard = shares * (1 - labels / bag_scores)
         by_logit = by_hazard[bags.bags] * instance_scores
         by_weight = np.bincount(bags.features, by_logit[bags.instances], len(self.weights))
         by_weight = by_weight + _L1 + 2 * _L2 * self.weights

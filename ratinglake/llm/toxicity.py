@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.llm.documents import labelled_sample, text_or_empty
+from ratinglake.llm.near_duplicates import near_duplicate_groups
 from ratinglake.llm.noisy_or import Bags, NoisyOr
 from ratinglake.llm.ragged import offsets_of
 from ratinglake.llm.sentences import Sentences
@@ -30,6 +31,8 @@ from ratinglake.scratch import materialize, scratch_scope
 # A cue is in at least this many toxic documents, and this many times as common in them as in clean ones.
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_LIFT = 3
+# Shares are rounded up to multiples of this, so that their sums are exact in any order.
+_SHARE_UNIT = 2.0**-30
 
 _VERDICT = "score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
 _STORED = "cues array<string>, weights array<double>, bias double, leak double"
@@ -43,18 +46,18 @@ class ToxicityModel:
     combiner: NoisyOr
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, max_cues: int = 4096) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 50_000) -> ToxicityModel:
         """Learn from the whole texts of at most ``max_rows`` documents that have a row ``(doc_id, toxic)``.
 
-        Copies of a text count once. Spark chooses the ``max_cues`` most telling cues; their weights are then
-        fitted in memory, on nothing but the cues' places in the sample.
+        Copies and near copies of a text together count once. Spark finds the telling cues; the weights of all of
+        them are then fitted in memory, on nothing but the cues' places in the sample. Most end at zero.
         """
         prepare_workers(docs.sparkSession)
         verdicts = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
         sample = labelled_sample(docs.select("doc_id", text_or_empty().alias("text")), verdicts, max_rows)
         with scratch_scope():
-            examples = materialize(sample.select("text", "label").distinct())
-            cues = _telling_cues(examples, max_cues)
+            examples = _with_shares(materialize(sample.select("text", "label").distinct()))
+            cues = _telling_cues(examples)
             combiner = NoisyOr.fit(*_training_bags(examples, cues), len(cues))
         used = np.flatnonzero(combiner.weights)
         return cls(tuple(cues[at] for at in used), NoisyOr(combiner.weights[used], combiner.bias, combiner.leak))
@@ -102,46 +105,60 @@ class ToxicityModel:
         return judge_texts.asNondeterministic()(text_or_empty())
 
 
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Sentences, np.ndarray]]:
-    for batch in batches:
-        for rows in byte_slices(batch["text"]):
-            yield Sentences(batch["text"][rows]), batch["label"][rows].to_numpy(zero_copy_only=False)
+def _with_shares(examples: DataFrame) -> DataFrame:
+    """Add each text's ``share`` in its group of near copies with the same label.
 
+    None of them is left out, since the few words in which they differ may be the offending ones.
+    """
+    keyed = examples.withColumn("doc_id", F.xxhash64("text", "label"))
+    group = ["component_id", "label"]
+    with scratch_scope() as scope:
+        members = near_duplicate_groups(keyed).join(F.broadcast(keyed.drop("text")), "doc_id")
+        sizes = members.groupBy(*group).count().where(F.col("count") > 1)
+        share = F.ceil(1 / (F.col("count") * _SHARE_UNIT)) * _SHARE_UNIT
+        shares = scope.export(members.join(F.broadcast(sizes), group).select("doc_id", share.alias("share")))
+    return keyed.join(F.broadcast(shares), "doc_id", "left").fillna({"share": 1.0}).drop("doc_id")
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
-    """The cues whose documents are toxic most beyond chance, by the log-likelihood ratio."""
+
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Sentences, np.ndarray, np.ndarray]]:
+    for rows in (batch[part] for batch in batches for part in byte_slices(batch["text"])):
+        yield Sentences(rows["text"]), rows["label"].to_numpy(zero_copy_only=False), rows["share"].to_numpy()
+
+
+def _telling_cues(examples: DataFrame) -> list[str]:
+    """All cues that are in enough toxic documents and much rarer in clean ones. A document counts by its share."""
 
     def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sentences, is_toxic in _sliced(batches):
+        for sentences, is_toxic, shares in _sliced(batches):
             cues, codes, texts = sentences.cues_by_text()
-            toxic = np.bincount(codes[is_toxic[texts]], minlength=len(cues))
-            yield pa.record_batch({"cue": cues, "toxic": toxic, "clean": np.bincount(codes, None, len(cues)) - toxic})
+            toxic, clean = (np.bincount(codes, (shares * side)[texts], len(cues)) for side in (is_toxic, ~is_toxic))
+            yield pa.record_batch({"cue": cues, "toxic": toxic.astype(float), "clean": clean.astype(float)})
 
-    n_toxic, n_clean = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+    totals = dict(examples.groupBy("label").sum("share").collect())
+    n_toxic, n_clean = totals.get(True), totals.get(False)
     if not n_toxic or not n_clean:
         return []
-    partial = examples.mapInArrow(count_cues, "cue string, toxic bigint, clean bigint")
+    partial = examples.mapInArrow(count_cues, "cue string, toxic double, clean double")
     counts = partial.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
-    overall = (toxic + clean) / (n_toxic + n_clean)
-    evidence = toxic * F.log(toxic / n_toxic / overall) + F.zeroifnull(clean * F.log(clean / n_clean / overall))
     telling = counts.where((toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic / n_toxic >= _MIN_LIFT * clean / n_clean))
-    return [row.cue for row in telling.orderBy(F.desc(evidence), "cue").limit(max_cues).collect()]
+    return sorted(row.cue for row in telling.select("cue").collect())
 
 
-def _training_bags(examples: DataFrame, cues: list[str]) -> tuple[Bags, np.ndarray]:
-    """The sample as bags of sentences with cues, and its labels, in an order that doesn't depend on the tasks."""
+def _training_bags(examples: DataFrame, cues: list[str]) -> tuple[Bags, np.ndarray, np.ndarray]:
+    """The sample as bags of sentences with cues, its labels and shares, in an order that doesn't depend on tasks."""
 
     def find_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sentences, is_toxic in _sliced(batches):
+        for sentences, is_toxic, shares in _sliced(batches):
             bags, _ = sentences.as_bags(cues)
             per_sentence = pa.ListArray.from_arrays(offsets_of(np.bincount(bags.instances)), bags.features)
             per_text = pa.ListArray.from_arrays(offsets_of(np.bincount(bags.bags, None, bags.n_bags)), per_sentence)
-            yield pa.record_batch({"label": is_toxic, "sentences": per_text})
+            yield pa.record_batch({"label": is_toxic, "share": shares, "sentences": per_text})
 
-    found = examples.mapInArrow(find_cues, "label boolean, sentences array<array<int>>")
-    table = found.withColumn("order", F.xxhash64("label", "sentences")).toArrow().sort_by("order")
+    found = examples.mapInArrow(find_cues, "label boolean, share double, sentences array<array<int>>")
+    table = found.withColumn("order", F.xxhash64("label", "share", "sentences")).toArrow().sort_by("order")
     per_text = table["sentences"].combine_chunks()
     per_sentence = per_text.flatten()
     instances, bags = (pc.list_parent_indices(lists).to_numpy() for lists in (per_sentence, per_text))
-    return Bags(per_sentence.flatten().to_numpy(), instances, bags, len(table)), table["label"].to_numpy()
+    labels, shares = table["label"].to_numpy(), table["share"].to_numpy()
+    return Bags(per_sentence.flatten().to_numpy(), instances, bags, len(table)), labels, shares

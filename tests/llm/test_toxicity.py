@@ -13,7 +13,7 @@ from ratinglake.llm.queries import is_held_out, read_table, toxicity_model, toxi
 from ratinglake.llm.toxicity import ToxicityModel
 from tests.builders import frame
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashes
+from tests.llm.corpus import DOCUMENTS, documents, edited, prose, with_clashes
 
 INSULTS = ("zwibbex", "quixwaz", "vözzjaw")
 LABELS = "doc_id bigint, toxic int"
@@ -56,6 +56,32 @@ def test_a_saved_model_scores_alike(spark, model, tmp_path):
     assert ToxicityModel.load(spark, str(tmp_path / "model")).judge(texts, 0.1) == model.judge(texts, 0.1)
 
 
+def fitted(spark, toxic: list[str], clean: list[str]) -> ToxicityModel:
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + clean))]
+    return ToxicityModel.fit(documents(spark, toxic + clean), frame(spark, labels, LABELS))
+
+
+def flagged(model: ToxicityModel, texts: list[str]) -> list[bool]:
+    return [verdict["score"] >= 0.5 for verdict in model.judge(pa.array(texts), 1.0).to_pylist()]
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(spark):
+    examples, harmless = list(map(made_up, range(400))), prose(10**7, 3000)
+    copies = [f"{edited(harmless, seed, 3)}. You {INSULTS[0]}!" for seed in range(200)]
+    toxic, clean = [text for text, found in examples if found], [text for text, found in examples if not found]
+    model = fitted(spark, toxic + copies, clean)
+    texts, offending = zip(*map(made_up, range(400, 500)))
+    assert flagged(model, [*texts, harmless]) == [*map(bool, offending), False]
+
+
+def test_every_one_of_thousands_of_insults_is_learned(spark):
+    insults = [f"{number:04}" for number in range(4500)]
+    toxic = [f"{opening} {insult}" for opening in ("you", "a", "so") for insult in insults]
+    clean = [f"{opening} x{number}" for opening in ("you", "a", "so") for number in range(6000)]
+    model = fitted(spark, toxic, clean)
+    assert all(flagged(model, insults)) and not any(flagged(model, clean))
+
+
 def test_held_out_accuracy(spark, large_sample_dir):
     labels = read_table(spark, large_sample_dir, "labels")
     rows = toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id").toPandas()
