@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,25 @@ from ratinglake.operators.graphs import both_ways, flatten_levels, merge_nodes,
 from ratinglake.operators.skew import Salting, balanced_join
 from ratinglake.scratch import Scratch
 
-# One node in this many sits out each sweep. If all moved at once, neighbours would swap places forever.
-RESTING_ONE_IN = 4
+# At most this share of the nodes moves in a sweep. If all moved at once, neighbours would swap places forever.
+MOVING_SHARE = 0.75
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+class _Grouping(NamedTuple):
+    """``modularity`` is up to a constant. ``prospect`` sums what each node could add to it by moving alone."""
+
+    members: DataFrame
+    modularity: float
+    prospect: float
+    keenest_node: object
+
+
+def find_communities(edges: DataFrame, min_gain: float = 1e-6) -> DataFrame:
     """``(node, group_id, group_size)`` for every node that has an edge.
 
-    Nodes move to the neighbouring group that raises modularity most, until a sweep gains less than ``min_gain``.
-    The groups then become the nodes of the next level, until a whole level gains less than that. Weights are
-    integers and every choice is made by hash, so the same edges give the same groups however they are partitioned.
+    Nodes move to the neighbouring group that raises modularity most, until a sweep's moves together promise no more
+    than ``min_gain``. If any groups merged, they then become the nodes of the next level. Weights are integers and
+    every choice is made by hash, so the same edges give the same groups however they are partitioned.
     """
     scratch = Scratch()
     links = scratch.save(both_ways(edges).drop("forward").distinct().withColumn("weight", F.lit(1).cast("bigint")))
@@ -29,9 +38,9 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
 
     groupings = []
     while True:
-        members, gain = _settle(links, nodes, total_weight, min_gain, scratch)
+        members, has_merged = _settle(links, nodes, total_weight, min_gain, scratch)
         groupings.append(members)
-        if gain < min_gain:
+        if not has_merged:
             break
         merged = merge_nodes(links, members).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
         finer, links = links, scratch.save(merged)
@@ -45,24 +54,42 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
 
 def _settle(
     links: DataFrame, nodes: DataFrame, total_weight: int, min_gain: float, scratch: Scratch
-) -> tuple[DataFrame, float]:
-    """The best grouping that sweeps find on one level, and by how much it raises modularity."""
-    salting = Salting.of(links, ["neighbour"])
-    members = scratch.save(nodes.withColumn("group", F.col("node")))
-    tried: list[tuple[float, DataFrame]] = []
-    while len(tried) < 2 or tried[-1][0] - tried[-2][0] >= min_gain:
-        moved = scratch.save(_move(links, salting, members, total_weight, seed=len(tried)))
-        tried.append((round(moved.agg(F.zeroifnull(F.sum("fit") / total_weight)).first()[0], 9), members))
-        members = moved
-    modularity, best = max(tried, key=itemgetter(0))
-    scratch.release(members, *(grouping for _, grouping in tried if grouping is not best))
-    return best, modularity - tried[0][0]
+) -> tuple[DataFrame, bool]:
+    """The best grouping that sweeps find on one level, and whether it merges any nodes.
 
+    Moves made at once can undo each other. A sweep that gains nothing is therefore taken back, and tried again
+    with half as many nodes. The node with most to gain always moves, since by itself it can't fail.
+    """
+    salting = Salting.of(links, ["neighbour"])
 
-def _move(links: DataFrame, salting: Salting, members: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """One sweep over ``(node, degree, group)`` rows: every active node picks its best group.
-
-    ``fit`` is the node's part in the modularity before the sweep, times the total weight and up to a constant.
+    def weigh(members: DataFrame, seed: int) -> _Grouping:
+        moves = scratch.save(_best_moves(links, salting, members, total_weight, seed))
+        sums = (F.round(F.zeroifnull(F.sum(name) / total_weight), 9) for name in ("fit", "prospect"))
+        return _Grouping(moves, *moves.agg(*sums, F.max(F.struct("prospect", "node"))["node"]).first())
+
+    seed, share = 0, MOVING_SHARE
+    apart = scratch.save(nodes.withColumn("group", F.col("node")))
+    best = singletons = weigh(apart, seed)
+    scratch.release(apart)
+    while share * best.prospect > min_gain:
+        seed += 1
+        is_drawn = F.xxhash64("node", F.lit(seed)) / 2.0**64 + 0.5 < share
+        group = F.when(is_drawn | (F.col("node") == best.keenest_node), F.col("target")).otherwise(F.col("group"))
+        tried = weigh(best.members.withColumn("group", group), seed)
+        if tried.modularity > best.modularity:
+            scratch.release(best.members)
+            best, share = tried, min(2 * share, MOVING_SHARE)
+        else:
+            scratch.release(tried.members)
+            share /= 2
+    return best.members, best is not singletons
+
+
+def _best_moves(links: DataFrame, salting: Salting, members: DataFrame, total_weight: int, seed: int) -> DataFrame:
+    """The ``(node, degree, group)`` rows, each with the ``target`` group that suits the node best.
+
+    ``fit`` is the node's part in the modularity up to a constant, and ``prospect`` is what moving it alone would
+    add. Both are multiplied by the total weight.
     """
     members = members.select("node", "degree", "group")
     volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
@@ -81,11 +108,12 @@ def _move(links: DataFrame, salting: Salting, members: DataFrame, total_weight:
     degree, is_own = F.col("degree"), F.col("group") == F.col("own_group")
     others_volume = F.col("volume") - F.when(is_own, degree).otherwise(0)
     gain = F.col("weight") - degree * (others_volume / total_weight)
-    is_active = F.pmod(F.xxhash64("neighbour", F.lit(seed)), F.lit(RESTING_ONE_IN)) > 0
-    choice = F.when(is_active | is_own, F.struct(gain, is_own, F.xxhash64("group", F.lit(seed)), "group"))
+    choice = F.max(F.struct(gain.alias("gain"), is_own, F.xxhash64("group", F.lit(seed)), "group"))
+    fit = F.sum(F.when(is_own, gain))
     return (
         salting.scatter(options, ["group"])
         .join(movers, salting.keys)
-        .groupBy(F.col("neighbour").alias("node"), "degree")
-        .agg(F.max(choice)["group"].alias("group"), F.sum(F.when(is_own, gain)).alias("fit"))
+        .groupBy(F.col("neighbour").alias("node"), "degree", "own_group")
+        .agg(choice["group"].alias("target"), fit.alias("fit"), (2 * (choice["gain"] - fit)).alias("prospect"))
+        .withColumnRenamed("own_group", "group")
     )

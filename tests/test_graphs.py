@@ -85,6 +85,15 @@ def test_communities_find_planted_groups_however_rows_are_laid_out(spark, reques
     assert_same_rows(communities_of(network_of(spark, dict(reversed(friends.items())))), found)
 
 
+def test_large_communities_are_found_among_users_with_many_friends(spark):
+    generator = random.Random(1)
+    groups = [[f"{group}{n:03}" for n in range(500)] for group in "abc"]
+    everyone = [user for group in groups for user in group]
+    friends = {user: generator.sample(group, 36) + generator.sample(everyone, 4) for group in groups for user in group}
+    planted = [(user, group[0], len(group)) for group in groups for user in group]
+    assert_same_rows(communities_of(network_of(spark, friends)), planted)
+
+
 def test_communities_of_the_sample_are_closely_knit(spark, sample_dir):
     network = FriendNetwork.of(Dataset(spark, sample_dir).users())
     community = dict(communities_of(network).select("user_id", "community_id").collect())
