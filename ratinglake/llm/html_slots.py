@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import accumulate, islice, pairwise, takewhile
 
@@ -73,8 +73,18 @@ def article_text(page: Page, template: Template) -> str:
     def belongs(block: Block) -> bool:
         return is_free(block) and (prose_chars(block) > 0 or block.element in marked and block.element.kind.tag == "p")
 
-    blocks = enumerate(page.blocks[start : frame.stop], start)
-    return "\n\n".join(block.text for at, block in blocks if at == headline or belongs(block))
+    # Beside an article in paragraphs, text that lies right in a container is a label, such as a date.
+    label_tags = CONTAINER_TAGS - {block.element.kind.tag for block in free if slot_of[block.element] is body}
+
+    def is_new_prose(block: Block) -> bool:
+        is_prose = belongs(block) and block.element.kind.tag not in label_tags
+        return is_prose and template.slots.get(slot_of[block.element].token, 0) > 0
+
+    places = set(range(start, frame.stop))
+    if frame not in marked:
+        for part in _further_parts(page, frame, headline, is_new_prose):
+            places.update(range(part.start, part.stop))
+    return "\n\n".join(page.blocks[at].text for at in sorted(places) if at == headline or belongs(page.blocks[at]))
 
 
 def prose_chars(block: Block) -> int:
@@ -118,6 +128,29 @@ def _column_of(headline: Block, frame: Element, prose: list[int]) -> Element:
     return next((box for box in boxes if held(box) >= min(held(frame) / 3, _LONGEST_LEAD) > 0), frame)
 
 
+def _further_parts(
+    page: Page, frame: Element, headline: int | None, is_new_prose: Callable[[Block], bool]
+) -> Iterator[Element]:
+    """The elements beside ``frame``, or beside its wrapper, that hold the rest of an unmarked article.
+
+    Sections side by side are parts of one text. Other elements are if they follow it under the same headline or in
+    the same ``main``, and the template shows that they hold new prose.
+    """
+    for own in islice(_upwards(frame), _HEADLINE_LEVELS):
+        if own.parent is None or own.kind.tag == "main":
+            return
+        may_go_on = own.parent.kind.tag == "main" or headline is not None and headline < own.start
+        for other in page.elements:
+            if other.parent is not own.parent or other is own:
+                continue
+            if other.kind.tag == own.kind.tag == "section":
+                if headline is None or other.stop > headline:
+                    yield other
+            elif may_go_on and other.start >= own.stop:
+                if any(map(is_new_prose, page.blocks[other.start : other.stop])):
+                    yield other
+
+
 def _inside_articles(page: Page) -> set[Element]:
     inside = set()
     for element in page.elements:

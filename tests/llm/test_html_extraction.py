@@ -69,6 +69,26 @@ def test_a_stored_template_serves_later_pages_of_its_host_only(spark):
     assert_same_rows(extracted, zip((url for url, _ in later), (article, "", by_itself(html))))
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<h1>{}</h1><section class=lead><p>{}</section><section class=body><p>{}</section>"
+        "<div class=ad>Buy</div><section class=conclusion><p>{}</section>",
+        "<section class=lead><h2>{}</h2><p>{}</section><section class=body><div class=inner><p>{}</div></section>"
+        "<section class=conclusion><p>{}</section>",
+        "<div class=m><h1>{}</h1><div class=lead><p>{}</div><div class=body><p>{}</div><div class=end><p>{}</div></div>"
+        "<div class=s><p>{}</div>",
+    ],
+)
+def test_an_article_in_several_containers_is_whole(spark, layout):
+    rows, expected = [], []
+    for seed in range(12):
+        texts = [prose(10 * seed + place, count) for place, count in enumerate((5, 20, 200, 30, 25))]
+        rows.append((f"http://a.example/{seed}", f"{layout.format(*texts)}<div class=f>Printed on day {seed}</div>"))
+        expected.append((rows[-1][0], "\n\n".join(texts[:4])))
+    assert_same_rows(extract_articles(frame(spark, rows, PAGES)).select("url", "text"), expected)
+
+
 def test_copies_and_common_lines_are_not_taken_for_the_template(spark):
     def page(*blocks: str) -> str:
         return f"<div class=ad>{prose(len(rows), 5)}</div><article><p>{'<p>'.join(blocks)}</article>"
