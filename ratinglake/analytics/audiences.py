@@ -1,10 +1,11 @@
 """Businesses that are reviewed by the same people.
 
-Pairing up the businesses of each user is hopeless for users who review nearly everything. Three exact
-shortcuts keep such users from forming all their pairs, while they still count in every pair's overlap:
+Most pairs of businesses that have a user in common have too few, so pairs are counted before any is shuffled:
+businesses are numbered, and each receives from each of its users the list of that user's larger businesses.
+
+That is hopeless for users who review nearly everything. Two exact shortcuts keep such users from forming all their
+pairs, while they still count in every pair's overlap:
 
-* Two businesses with three users in common still have one after each sets its two most active users aside
-  (the prefix filter of Chaudhuri et al., 2006).
 * A business's *prolific* users, however many, are its *circle*. Businesses that share nobody else differ only in
   circle and audience size, so circles are compared in their place, and only the smallest few businesses of each
   can be anybody's best match.
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ratinglake.operators.dedup import top_per_key
 from ratinglake.operators.frames import computed_once, union_all
-from ratinglake.operators.skew import balanced_join, hot_pairing_rows, spread, tiled_join
+from ratinglake.operators.sequences import Sequences
+from ratinglake.operators.skew import balanced_join, hot_key_rows, hot_pairing_rows, spread, spread_for, tiled_join
 from ratinglake.scratch import materialize
 from ratinglake.sources.dataset import Dataset
 
@@ -30,8 +32,22 @@ _SHARED = "shared_reviewers"
 
 def similar_audiences(reviews: DataFrame, places: int = 10, min_shared: int = 3) -> DataFrame:
     """For each business, the others with the highest Jaccard similarity of audience."""
-    visits = _ranked_visits(reviews)
-    profiles = _profiles(visits, min_shared)
+    visits = materialize(reviews.select("business_id", "user_id").dropna().distinct())
+    prolific = visits.groupBy("user_id").count().where(F.col("count") > hot_pairing_rows(reviews.sparkSession))
+    prolific = materialize(prolific.withColumn("number", F.monotonically_increasing_id()))
+    profiles = _profiles(visits, prolific, min_shared)
+    pairs = _pairs_through_ordinary_users(visits, prolific, profiles, min_shared)
+
+    best = named = materialize(_best_of_all(pairs, profiles.drop("name"), places, min_shared))
+    for end, far_end in (_PAIR, reversed(_PAIR)):
+        names = profiles.select("business_id", "name").toDF(end, "name")
+        named = balanced_join(named, names, [end], [far_end], "inner", count_in=best)
+        named = named.withColumn(end, F.col("name")).drop("name")
+    return named.select(*best.columns)
+
+
+def _best_of_all(pairs: DataFrame, profiles: DataFrame, places: int, min_shared: int) -> DataFrame:
+    """Each business's best matches among ``pairs``, and among those that share only prolific users with it."""
 
     def best_of(*pair_sets: DataFrame) -> DataFrame:
         pairs = union_all(pairs.select(*_PAIR, _SHARED) for pairs in pair_sets)
@@ -40,7 +56,7 @@ def similar_audiences(reviews: DataFrame, places: int = 10, min_shared: int = 3)
         return _best_matches(materialize(pairs), profiles.select("business_id", "size"), places)
 
     either_way = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR)
-    pairs = _pairs_through_ordinary_users(visits, profiles, min_shared).select(either_way, _SHARED)
+    pairs = pairs.select(either_way, _SHARED)
     members = profiles.where(F.size("circle") >= min_shared)
     if members.isEmpty():
         return best_of(pairs)
@@ -61,71 +77,69 @@ def _best_matches(pairs: DataFrame, sizes: DataFrame, places: int) -> DataFrame:
     return best.select("business_id", "place", "other_business_id", _SHARED, "similarity")
 
 
-def _ranked_visits(reviews: DataFrame) -> DataFrame:
-    """Who has reviewed what, with the user's ``rank`` by activity and, if they are prolific, a ``number``."""
-    visits = materialize(reviews.select("business_id", "user_id").dropna().distinct())
-    number = F.when(F.col("count") > hot_pairing_rows(reviews.sparkSession), F.monotonically_increasing_id())
-    activity = visits.groupBy("user_id").count()
-    users = materialize(activity.select("user_id", F.struct("count", "user_id").alias("rank"), number.alias("number")))
-    return materialize(balanced_join(visits, users, ["user_id"], ["business_id"], "inner"))
-
-
-def _profiles(visits: DataFrame, min_shared: int) -> DataFrame:
-    """Per business with enough users: its ``size``, ``circle``, the users it has ``set_aside``, and ``cutoff``.
+def _profiles(visits: DataFrame, prolific: DataFrame, min_shared: int) -> DataFrame:
+    """Per business with enough users: its ``size`` and ``circle``.
 
-    The cutoff is the rank of its most active user who isn't set aside.
+    Its id becomes its ``name``, and ``business_id`` is from here on a number that sorts as the names do.
     """
-    is_cutoff = F.col("place") == min_shared
-    leaders = (
-        top_per_key(visits, ["business_id"], [F.desc("rank")], min_shared)
-        .groupBy("business_id")
-        .agg(
-            F.max(F.when(is_cutoff, F.col("rank"))).alias("cutoff"),
-            F.collect_list(F.when(~is_cutoff, F.col("user_id"))).alias("set_aside"),
-        )
-        .where(F.col("cutoff").isNotNull())
-    )
+    sizes = visits.groupBy(F.col("business_id").alias("name")).agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.where(F.col("size") >= min_shared))
+    numbered = Sequences.of(sizes, [], ["name"]).with_position("business_id").to_frame()
+    business_id = F.col("business_id").cast("int" if sizes.count() < 2**31 else "bigint")
     # A circle lists its least active users first. Prolific users are few, as each has over a thousand visits.
-    prolific = F.when(F.col("number").isNotNull(), F.struct("rank.count", "number"))
-    circle = F.sort_array(F.collect_list(prolific))["number"]
-    totals = visits.groupBy("business_id").agg(F.count("*").alias("size"), circle.alias("circle"))
-    return materialize(leaders.join(totals, "business_id"))
+    circles = (
+        balanced_join(visits, prolific, ["user_id"], ["business_id"], "inner")
+        .groupBy(F.col("business_id").alias("name"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "number")))["number"].alias("circle"))
+    )
+    circle = F.coalesce("circle", F.array()).alias("circle")
+    return materialize(numbered.join(circles, "name", "left").select(business_id, "name", "size", circle))
 
 
-def _pairs_through_ordinary_users(visits: DataFrame, profiles: DataFrame, min_shared: int) -> DataFrame:
+def _pairs_through_ordinary_users(
+    visits: DataFrame, prolific: DataFrame, profiles: DataFrame, min_shared: int
+) -> DataFrame:
     """Once, each pair with ``min_shared`` or more users in common, unless all of those are prolific."""
-    ordinary = visits.where(F.col("number").isNull() & (F.col("rank.count") > 1))
-    proposing = materialize(
-        balanced_join(ordinary, profiles.select("business_id", "cutoff"), ["business_id"], ["user_id"], "inner")
-        .where(F.col("rank") <= F.col("cutoff"))
-        .select("user_id", "business_id", "cutoff")
-    )
-    proposed = materialize(
-        tiled_join(proposing, proposing.toDF("user_id", "other_business_id", "other_cutoff"), ["user_id"], *_PAIR)
-        .where(F.struct("cutoff", "business_id") < F.struct("other_cutoff", "other_business_id"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias(_SHARED))
+    business = F.struct("size", "business_id", F.size("circle").alias("prolific")).alias("business")
+    businesses = profiles.select(business, F.col("name").alias("business_id"))
+    ordinary = balanced_join(visits, prolific, ["user_id"], ["business_id"], "left_anti")
+    lists = materialize(
+        balanced_join(ordinary, businesses, ["business_id"], ["user_id"], "inner", count_in=visits)
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("business")).alias("businesses"))
+        .where(F.size("businesses") > 1)
+        .select("businesses")
     )
+    pairs = _count_pairs(lists).where(F.col(_SHARED) + F.col("prolific") >= min_shared).select(*_PAIR, _SHARED)
     circles = profiles.where(F.size("circle") > 0).select("business_id", "circle")
-    if not circles.isEmpty():
-        both = balanced_join(proposed, circles, _PAIR[:1], _PAIR[1:])
-        both = balanced_join(both, circles.toDF(_PAIR[1], "other_circle"), _PAIR[1:], _PAIR[:1], count_in=proposed)
-        in_both = F.zeroifnull(F.array_size(F.array_intersect("circle", "other_circle")))
-        proposed = materialize(both.select(*_PAIR, (F.col(_SHARED) + in_both).alias(_SHARED)))
-
-    # The first business of a pair has the lower cutoff, so the common users not yet counted are all among
-    # those that it set aside. Pairs that can no longer reach the minimum are dropped after each lookup.
-    pairs = balanced_join(proposed, profiles.select("business_id", "set_aside"), _PAIR[:1], _PAIR[1:], "inner")
-    other_visits = ordinary.select("user_id", "business_id", F.lit(1)).toDF("user_id", "other_business_id", "found")
-    for index in range(min_shared - 1):
-        pairs = (
-            pairs.withColumn("user_id", F.col("set_aside")[index])
-            .join(other_visits, ["user_id", "other_business_id"], "left")
-            .withColumn(_SHARED, F.col(_SHARED) + F.zeroifnull("found"))
-            .where(F.col(_SHARED) > index + 1)
-            .drop("user_id", "found")
-        )
-    return pairs
+    if circles.isEmpty():
+        return pairs
+
+    pairs, circles = materialize(pairs), materialize(circles)
+    both = balanced_join(pairs, circles, _PAIR[:1], _PAIR[1:])
+    both = balanced_join(both, circles.toDF(_PAIR[1], "other_circle"), _PAIR[1:], _PAIR[:1], count_in=pairs)
+    in_both = F.zeroifnull(F.array_size(F.array_intersect("circle", "other_circle")))
+    return both.select(*_PAIR, (F.col(_SHARED) + in_both).alias(_SHARED)).where(F.col(_SHARED) >= min_shared)
+
+
+def _count_pairs(lists: DataFrame) -> DataFrame:
+    """In how many of the lists, which are sorted by audience size, each business comes before each other."""
+    length = F.size("businesses").cast("bigint")
+    pair_count = int(lists.agg(F.zeroifnull(F.sum(length * (length - 1) / 2))).first()[0])
+    larger = F.slice("ids", F.col("index") + 2, F.size("ids")).alias("larger")
+    visits = (
+        lists.withColumn("ids", F.col("businesses.business_id"))
+        .select("ids", F.posexplode(F.slice("businesses", 1, F.size("ids") - 1)).alias("index", "business"))
+        .select("business.*", larger)
+    )
+
+    def count(visits: DataFrame) -> DataFrame:
+        pairs = visits.select("business_id", "prolific", F.explode("larger").alias("other_business_id"))
+        return pairs.groupBy(*_PAIR, "prolific").agg(F.count("*").alias(_SHARED))
+
+    # A business with too many users for one task has few larger ones, so its pairs add up wherever they are.
+    is_hot = F.col("size") > hot_key_rows(lists.sparkSession)
+    return count(spread_for(visits.where(~is_hot), pair_count, "business_id")).unionByName(count(visits.where(is_hot)))
 
 
 def _overlapping_circles(members: DataFrame, last_places: DataFrame, min_shared: int) -> DataFrame:

@@ -12,6 +12,7 @@ from ratinglake.analytics.audiences import similar_audiences
 from ratinglake.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.builders import frame
 from tests.comparing import assert_same_rows
+from tests.metering import metered
 
 
 def brute_force(visits: list[tuple[str, str]], places: int) -> list[tuple]:
@@ -44,6 +45,17 @@ def test_the_best_matches_are_exact(spark, hot_key_rows):
         spark.conf.unset(HOT_KEY_ROWS_SETTING)
 
 
+def test_pairs_with_too_few_users_in_common_are_never_shuffled(spark, tmp_path):
+    # Each user reviews one line of a 31 by 31 grid, and two lines meet at most once. Three more users share a pair.
+    lines = [(slope, start) for slope in range(16) for start in range(31)]
+    visits = [(f"b{x}-{(slope * x + start) % 31}", f"u{slope}-{start}") for slope, start in lines for x in range(31)]
+    visits += [(business, user) for business in ("b0-0", "b1-1") for user in "xyz"]
+    with metered(spark, tmp_path / "log") as cost:
+        best = similar_audiences(frame(spark, visits, "business_id string, user_id string"))
+        assert_same_rows(best, brute_force(visits, places=10))
+    assert 0 < cost.shuffled_rows < 6 * len(visits)
+
+
 def test_hundreds_of_prolific_users_form_no_pairs_either(spark):
     # Each of the 200 users has two million pairs of businesses.
     business = F.format_string("b%04d", F.floor(F.col("id") / 200)).alias("business_id")
