@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.entities import BUSINESS, ENTITIES, REVIEW, USER, Entity
@@ -13,7 +13,7 @@ from ratinglake.functions.times import instant, label_of, time_of_label, utc
 from ratinglake.operators.frames import union_all
 from ratinglake.operators.reviews import with_review_time
 from ratinglake.operators.sequences import Sequences
-from ratinglake.operators.skew import balanced_join
+from ratinglake.operators.skew import balanced_join, shuffled_join
 from ratinglake.scratch import materialize, scratch_scope
 from ratinglake.session import side_by_side
 from ratinglake.sources.dataset import Dataset, record_schema
@@ -55,9 +55,16 @@ class Dimension(KeyedTable):
 
     def members(self, run: str) -> DataFrame:
         """The key, id, name and status of each member after a run."""
+        return self.read(before=self.number_of(run) + 1).select(self.surrogate, self.entity.key, *self._described())
+
+    def histories(self, befores: Sequence[int]) -> DataFrame:
+        """The key and id of each member, and its names and statuses with the ``runs`` of ``read_each`` they held in."""
+        history = F.collect_list(F.struct("runs", *self._described())).alias(f"{self.entity.name}_history")
+        return self.read_each(befores, "runs").groupBy(self.surrogate, self.entity.key).agg(history)
+
+    def _described(self) -> tuple[Column, Column]:
         status = F.when(F.isnull(self.entity.key), "none").when(F.isnull("seq"), "placeholder").otherwise("known")
-        described = F.col("name").alias(f"{self.entity.name}_name"), status.alias(f"{self.entity.name}_status")
-        return self.read(before=self.number_of(run) + 1).select(self.surrogate, self.entity.key, *described)
+        return F.col("name").alias(f"{self.entity.name}_name"), status.alias(f"{self.entity.name}_status")
 
 
 class StarSchema:
@@ -91,22 +98,35 @@ class StarSchema:
             for dimension in self.dimensions:
                 key, surrogate = dimension.entity.key, dimension.surrogate
                 keys = dimension.members(run).select(key, surrogate)
-                facts = balanced_join(facts, keys, [key], ["seq"], count_in=reviews)
+                facts = shuffled_join(facts, keys, [key], ["seq"], count_in=reviews)
                 facts = facts.withColumn(surrogate, F.when(F.isnull(key), NO_MEMBER).otherwise(F.col(surrogate)))
-            facts = materialize(facts)
+            facts = materialize(facts.select(*(name for name in facts.columns if name in self.facts.schema.names)))
             side_by_side(self.facts.spark, lambda dimension: _check_references(facts, dimension, run), self.dimensions)
             self.facts.upsert(facts, run)
         for table in (self.facts, *self.dimensions):
             table.compact_recent()
 
-    def wide_facts(self, run_time: datetime) -> DataFrame:
-        """Each fact beside its members, as they were stored after the run at ``run_time``."""
-        run = label_of(run_time)
-        wide = facts = self.facts.read(before=self.facts.number_of(run) + 1)
-        columns = [REVIEW.key, "stars", "date_key"]
-        for members in (dimension.members(run) for dimension in self.dimensions):
-            wide = balanced_join(wide, members, members.columns[:1], [REVIEW.key], count_in=facts)
-            columns += members.columns
+    def state_after(self, run_time: datetime) -> dict[str, int]:
+        """By path, how many writes each table had after the run at ``run_time``, or has now if there was none."""
+        run, tables = label_of(run_time), (self.facts, *self.dimensions)
+        return {table.path: min(table.number_of(run) + 1, table.next_batch()) for table in tables}
+
+    def wide_facts(self, states: Sequence[Mapping[str, int]]) -> DataFrame:
+        """Each fact beside its members, as they were stored in each ``state_after`` a run, numbered by ``run_no``.
+
+        A fact is joined once however many runs it lasts, and only then repeated for each of them.
+        """
+        wide = self.facts.read_each([state[self.facts.path] for state in states], "runs")
+        for dimension in self.dimensions:
+            members = dimension.histories([state[dimension.path] for state in states])
+            wide = shuffled_join(wide, members, [dimension.surrogate], [REVIEW.key], count_in=self.facts.versions())
+        wide = wide.withColumn("run_no", F.explode("runs"))
+        columns = ["run_no", REVIEW.key, "stars", "date_key"]
+        for dimension in self.dimensions:
+            name = dimension.entity.name
+            in_run = F.filter(f"{name}_history", lambda member: F.array_contains(member["runs"], F.col("run_no")))
+            wide = wide.withColumn(name, F.get(in_run, 0))
+            columns += [dimension.surrogate, dimension.entity.key, f"{name}.{name}_name", f"{name}.{name}_status"]
         return wide.select(*columns)
 
 
@@ -130,8 +150,8 @@ def star_schema_load(
         arrivals = union_all(rows.select("arrived_at") for rows in records.values())
         end = arrivals.agg(F.unix_seconds(F.greatest(F.max("arrived_at"), instant(BACKFILL_TIMES[-1])))).first()[0]
         run_times = [*BACKFILL_TIMES, datetime.fromtimestamp(end + 1, timezone.utc)]
-    results = []
-    for run_no, run_time in enumerate(sorted(run_times), start=1):
+    states = []
+    for run_time in sorted(run_times):
         star.load(records, run_time)
-        results.append(star.wide_facts(run_time).select(F.lit(run_no).alias("run_no"), "*"))
-    return union_all(results)
+        states.append(star.state_after(run_time))
+    return star.wide_facts(states)

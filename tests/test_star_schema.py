@@ -5,8 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ratinglake.entities import BUSINESS, REVIEW, USER
+from ratinglake.functions.times import utc
 from ratinglake.plans.star_schema import BACKFILL_TIMES, BrokenReferenceError, Dimension, star_schema_load
+from ratinglake.sources.tables import KeyedTable
+from tests.builders import frame, records
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.metering import metered
 from tests.test_live_reports import crash_after_first_write
 
 WIDE_FACTS = """
@@ -59,3 +64,27 @@ def test_facts_without_a_member_are_not_stored(spark, sample_dir, tmp_path, monk
     with pytest.raises(BrokenReferenceError):
         star_schema_load(spark, sample_dir, str(tmp_path), BACKFILL_TIMES)
     assert not list(tmp_path.rglob("batches-*"))
+
+
+def test_a_fact_is_joined_once_however_many_runs_it_lasts(spark, tmp_path, as_if_large):
+    early = {"arrived_at": utc("2021-01-01"), "business_id": "id0", "user_id": "id0"}
+    late = [{"arrived_at": utc("2023-06-01"), "name": "Late"}]
+    for entity, rows in ((REVIEW, [early] * 2_000), (BUSINESS, late), (USER, late)):
+        records(spark, entity, rows).write.parquet(f"{tmp_path}/{entity.name}_records.parquet")
+    wide = star_schema_load(spark, str(tmp_path)).select("run_no", "business_name", "user_status")
+    with metered(spark, tmp_path / "log") as cost:
+        assert_same_rows(wide, [(1, None, "placeholder"), (2, None, "placeholder"), (3, "Late", "known")] * 2_000)
+    assert 0 < cost.shuffled_rows < 4 * 2_000
+
+
+def test_reading_several_states_at_once_equals_reading_each(spark, tmp_path):
+    schema = "id string, seq int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], ["seq"])
+    assert table.read_each([0], "reads").isEmpty()
+    table.upsert(frame(spark, [("a", 5), ("b", 1), (None, 1)], schema))
+    table.upsert(frame(spark, [("a", 4), ("b", 2), (None, 2)], schema), delete_if=F.col("id") == "b")
+    table.compact()
+    table.upsert(frame(spark, [("a", 5), ("b", 3)], schema))
+    table.replace(frame(spark, [("a", 1)], schema))
+    expected = [(before + 1, *row) for before in range(5) for row in rows_of(table.read(before))]
+    assert_same_rows(table.read_each(range(5), "reads").select(F.explode("reads"), "id", "seq"), expected)
