@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.entities import BUSINESS, REVIEW, USER, Entity
-from ratinglake.functions.times import instant, utc
+from ratinglake.functions.times import as_utc, instant, utc
 from ratinglake.operators.dedup import current_rows
 from ratinglake.operators.shaping import ShapingRules, shape_records
+from ratinglake.scratch import materialize, scratch_scope
 from ratinglake.session import side_by_side
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.lake import Lake
@@ -19,18 +21,50 @@ from ratinglake.sources.snapshots import SnapshotFolder
 
 YEAR_END_EXPORTS = (utc("2020-12-31 02:00"), utc("2022-12-31 02:00"), utc("2023-12-31 02:00"))
 
+# One pass over the archive serves so many moments. Each adds a column as wide as a record.
+_MOMENTS_PER_PASS = 8
+
 
 def table_at(records: DataFrame, entity: Entity, moment: datetime) -> DataFrame:
     """The entity's keyed table as it stood at ``moment``, rebuilt from the archived records."""
     return current_rows(records.where(F.col("arrived_at") <= instant(moment)), entity.key)
 
 
+def tables_at(records: DataFrame, entity: Entity, moments: Sequence[datetime]) -> dict[datetime, DataFrame]:
+    """``table_at`` for each of ``moments``, less ``arrived_at``, without shuffling the archive again for each."""
+    moments, tables = sorted(set(moments), key=as_utc), {}
+    for start in range(0, len(moments), _MOMENTS_PER_PASS):
+        some = moments[start : start + _MOMENTS_PER_PASS]
+        tables.update(zip(some, _tables_in_one_pass(records, entity, some)))
+    return tables
+
+
+def _tables_in_one_pass(records: DataFrame, entity: Entity, moments: Sequence[datetime]) -> list[DataFrame]:
+    """Keep each id's latest record of each period between the moments. A table takes the latest of those so far."""
+    columns = records.drop("arrived_at").columns
+    if len(moments) == 1:
+        return [table_at(records, entity, moments[0]).select(*columns)]
+    arrived = [F.lit(False), *(F.col("arrived_at") <= instant(moment) for moment in moments)]
+    record = F.struct("seq", *(name for name in columns if name not in ("seq", entity.key)))
+    latest = [F.max(F.when(now & ~before, record)).alias(f"_{n}") for n, (before, now) in enumerate(pairwise(arrived))]
+    versions = materialize(records.where(arrived[-1] & F.isnotnull(entity.key)).groupBy(entity.key).agg(*latest))
+    return [
+        versions.select(entity.key, current.alias("_record"))
+        .where(F.isnotnull("_record"))
+        .select(entity.key, "_record.*")
+        .select(*columns)
+        for current in accumulate(map(F.col, versions.columns[1:]), F.greatest)
+    ]
+
+
 def backfill_snapshots(records: DataFrame, entity: Entity, folder: str, times: Sequence[datetime]) -> DataFrame:
     """Export the table as it stood at each of ``times``, and return all of the folder's snapshots."""
     spark = records.sparkSession
     snapshots = SnapshotFolder(spark, folder, entity.stored_schema)
     shaped = shape_records(records, entity, ShapingRules(state_names={}))
-    side_by_side(spark, lambda moment: snapshots.export(table_at(shaped, entity, moment), moment), set(times))
+    with scratch_scope():
+        tables = tables_at(shaped, entity, times)
+        side_by_side(spark, lambda moment: snapshots.export(tables[moment], moment), tables)
     return snapshots.all_rows()
 
 

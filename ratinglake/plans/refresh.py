@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratinglake.entities import ENTITIES, Entity
+from ratinglake.entities import ENTITIES, ENTITY_BY_NAME, Entity
 from ratinglake.functions.times import label_of, utc
 from ratinglake.operators.cleaning import accepted, clean_rows, rejected
 from ratinglake.operators.frames import count_rows
-from ratinglake.plans.exports import table_at
+from ratinglake.plans.exports import tables_at
+from ratinglake.scratch import scratch_scope
 from ratinglake.session import side_by_side
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.entity_tables import open_entity_table
@@ -53,7 +55,7 @@ def refresh_entity(
         bad = store(bad, quarantine)
     # A load is named after its snapshot, so the table itself tells which day it holds.
     if roll_back or snapshot.label > (Table(lake.spark, warehouse).last_name() or ""):
-        good = store_by_month(good, warehouse, snapshot.label)
+        good = store_by_month(good, warehouse, snapshot.label, gather=False)
     return Refresh(exported=snapshot.rows, rejected=bad, loaded=good)
 
 
@@ -85,7 +87,12 @@ def daily_refresh(
     """Run the daily batch for past days from the archive, and count the rows exported, rejected and loaded."""
     data = Dataset(spark, data_dir)
 
+    @cache
+    def past_tables(name: str) -> dict[datetime, DataFrame]:
+        return tables_at(data.records(ENTITY_BY_NAME[name]), ENTITY_BY_NAME[name], run_times)
+
     def past_table(entity: Entity, run_time: datetime) -> DataFrame:
-        return table_at(data.records(entity), entity, run_time).select(*entity.fields)
+        return past_tables(entity.name)[run_time].select(*entity.fields)
 
-    return refresh_days(Lake.at(spark, root), run_times, past_table)
+    with scratch_scope():
+        return refresh_days(Lake.at(spark, root), run_times, past_table)

@@ -19,7 +19,7 @@ from ratinglake.operators.json_records import IS_OBJECT, NO_PARSER_LIMITS
 from ratinglake.operators.typed_json import decode_items, encode_item
 from ratinglake.session import cached
 from ratinglake.sources.bulk_csv import read_csv, write_csv
-from ratinglake.sources.folders import child_names, is_complete
+from ratinglake.sources.folders import BULK_COMPRESSION, child_names, is_complete
 
 FORMATS = ("json", "parquet", "csv")
 
@@ -113,7 +113,7 @@ class SnapshotFolder:
         elif self.file_format == "csv":
             write_csv(rows, folder)
         else:
-            rows.write.parquet(folder)
+            rows.write.option("compression", BULK_COMPRESSION).parquet(folder)
         return label
 
     def folders(self) -> dict[str, str]:
