@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.entities import REVIEW, VOTES
 from ratinglake.functions.numbers import nan_to_null, or_zero
 from ratinglake.operators.reviews import mean_stars, rated_and_dated
-from ratinglake.operators.skew import balanced_join
+from ratinglake.operators.skew import balanced_join, spread_for
 from ratinglake.sources.dataset import Dataset
 from ratinglake.sources.lake import Lake
 from ratinglake.sources.tables import store
@@ -66,6 +66,7 @@ def review_cube(reviews: DataFrame, businesses: DataFrame, count_in: DataFrame |
 
     One ``cube`` with two distinct counts would turn each review into 24 rows. Instead the reviews are
     first reduced to a row per cell and business, and a row per cell and user, and only those are cubed.
+    All cells of a business or user are cubed by one task, and the number of tasks grows with the reviews.
     """
     sums = {"reviews": F.lit(1), "star_sum": F.col("stars"), **{f"{vote}_sum": or_zero(vote) for vote in VOTES}}
     facts = with_state(rated_and_dated(reviews), businesses, count_in).withColumn("review_year", F.year("review_date"))
@@ -78,11 +79,18 @@ def review_cube(reviews: DataFrame, businesses: DataFrame, count_in: DataFrame |
     )
     totals = [F.sum(name).alias(name) for name in sums]
     subsets = [subset for size in range(4) for subset in combinations(CUBE_DIMENSIONS, size)]
-    in_subset = [F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS]
-    grouped_by = F.coalesce(F.nullif(F.concat_ws(",", *in_subset), F.lit("")), F.lit("total"))
+    most_rows = 2 * len(subsets) * (reviews if count_in is None else count_in).count()
+
+    def cell(subset: Sequence[str]) -> Column:
+        values = (F.when(F.lit(name in subset), F.col(name)).alias(name) for name in CUBE_DIMENSIONS)
+        return F.struct(F.lit(",".join(subset) or "total").alias("grouped_by"), *values)
+
+    # Unlike grouping sets, a generator keeps the partitioning, so the multiplied rows aren't shuffled.
     return (
-        members.groupingSets([(*subset, "role", "member") for subset in subsets], *CUBE_DIMENSIONS, "role", "member")
-        .agg(grouped_by.alias("grouped_by"), *totals)
+        spread_for(members, most_rows, "role", "member")
+        .select(F.inline(F.array(*map(cell, subsets))), "role", "member", *sums)
+        .groupBy("grouped_by", *CUBE_DIMENSIONS, "role", "member")
+        .agg(*totals)
         .groupBy("grouped_by", *CUBE_DIMENSIONS)
         .agg(
             F.count(F.when(~is_business, F.col("member"))).alias("reviewers"),
