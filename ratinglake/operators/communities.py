@@ -1,27 +1,50 @@
-"""Closely knit groups of a graph, by a parallel form of the Louvain method (Blondel et al., 2008)."""
+"""Closely knit groups of a graph, by a parallel form of the Louvain method (Blondel et al., 2008).
+
+A search takes dozens of sweeps, so a sweep sends as little as it can. Nodes are numbered, a level's links stay in
+their partitions, and only a group's number travels along each link. Volumes and names are looked up afterwards, for
+the few groups that could win a node over.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratinglake.operators.graphs import both_ways, flatten_levels, merge_nodes, name_groups
-from ratinglake.operators.skew import Salting, balanced_join
-from ratinglake.scratch import Scratch
+from ratinglake.operators.graphs import both_ways, flatten_levels, merge_nodes, name_groups, rename_nodes
+from ratinglake.operators.sequences import Sequences
+from ratinglake.operators.skew import Salting, hot_key_rows
+from ratinglake.scratch import Scratch, materialize, scratch_scope
+from ratinglake.session import cached, shuffle_partitions
 
 # At most this share of the nodes moves in a sweep. If all moved at once, neighbours would swap places forever.
 MOVING_SHARE = 0.75
 
+# Once every core has a task, fewer links than this aren't worth another.
+_TASK_LINKS = 20_000
+
 
 class _Grouping(NamedTuple):
     """``modularity`` is up to a constant. ``prospect`` sums what each node could add to it by moving alone."""
 
     members: DataFrame
+    saved: tuple[DataFrame, ...]
     modularity: float
     prospect: float
-    keenest_node: object
+    keenest_node: int | None
+
+
+class _Level(NamedTuple):
+    """What all sweeps of a level share. Each frame is cached in ``tasks`` partitions, by the key it is joined on."""
+
+    links: DataFrame
+    degrees: DataFrame
+    names: DataFrame
+    salting: Salting
+    tasks: int
 
 
 def find_communities(edges: DataFrame, min_gain: float = 1e-6) -> DataFrame:
@@ -32,13 +55,20 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-6) -> DataFrame:
     every choice is made by hash, so the same edges give the same groups however they are partitioned.
     """
     scratch = Scratch()
-    links = scratch.save(both_ways(edges).drop("forward").distinct().withColumn("weight", F.lit(1).cast("bigint")))
+    with scratch_scope():
+        ends = materialize(both_ways(edges).select(F.col("node").alias("name")).distinct())
+        names = scratch.save(Sequences.of(ends, [], ["name"]).with_position("node").to_frame())
+    numbered = rename_nodes(edges, names.select("name", "node").toDF("node", "group"))
+    links = scratch.save(both_ways(numbered).drop("forward").distinct().withColumn("weight", F.lit(1).cast("bigint")))
     total_weight = links.count()
     nodes = links.groupBy("node").agg(F.sum("weight").alias("degree"))
 
     groupings = []
     while True:
-        members, has_merged = _settle(links, nodes, total_weight, min_gain, scratch)
+        apart = scratch.save(nodes.withColumn("group", F.col("node")))
+        with _laid_out(links, apart, names) as level:
+            members, has_merged = _settle(level, apart, total_weight, min_gain, scratch)
+        scratch.release(apart)
         groupings.append(members)
         if not has_merged:
             break
@@ -47,73 +77,134 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-6) -> DataFrame:
         scratch.release(finer)
         nodes = members.groupBy(F.col("group").alias("node")).agg(F.sum("degree").alias("degree"))
 
-    communities = name_groups(flatten_levels(groupings))
-    scratch.release(links, *groupings)
+    final = flatten_levels(groupings).join(names, "node")
+    communities = name_groups(final.select(F.col("name").alias("node"), "group"))
+    scratch.release(links, names, *groupings)
     return communities
 
 
+@contextmanager
+def _laid_out(links: DataFrame, nodes: DataFrame, names: DataFrame) -> Iterator[_Level]:
+    """The level, in which each node also has a link of weight 0 to itself that marks its own group."""
+    spark, salting = links.sparkSession, Salting.of(links, ["neighbour"])
+    tasks = min(max(links.count() // _TASK_LINKS, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
+    def in_place(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
+    degrees = salting.repeat(nodes.select(F.col("node").alias("neighbour"), "degree"))
+    with (
+        cached(in_place(salting.scatter(links.unionByName(loops), ["node"]), *salting.keys)) as links,
+        cached(in_place(degrees, *salting.keys)) as degrees,
+        cached(in_place(names.join(nodes, "node", "left_semi"), "node")) as names,
+    ):
+        yield _Level(links.hint("merge"), degrees.hint("merge"), names.hint("merge"), salting, tasks)
+
+
 def _settle(
-    links: DataFrame, nodes: DataFrame, total_weight: int, min_gain: float, scratch: Scratch
+    level: _Level, apart: DataFrame, total_weight: int, min_gain: float, scratch: Scratch
 ) -> tuple[DataFrame, bool]:
     """The best grouping that sweeps find on one level, and whether it merges any nodes.
 
     Moves made at once can undo each other. A sweep that gains nothing is therefore taken back, and tried again
     with half as many nodes. The node with most to gain always moves, since by itself it can't fail.
     """
-    salting = Salting.of(links, ["neighbour"])
-
-    def weigh(members: DataFrame, seed: int) -> _Grouping:
-        moves = scratch.save(_best_moves(links, salting, members, total_weight, seed))
-        sums = (F.round(F.zeroifnull(F.sum(name) / total_weight), 9) for name in ("fit", "prospect"))
-        return _Grouping(moves, *moves.agg(*sums, F.max(F.struct("prospect", "node"))["node"]).first())
-
     seed, share = 0, MOVING_SHARE
-    apart = scratch.save(nodes.withColumn("group", F.col("node")))
-    best = singletons = weigh(apart, seed)
-    scratch.release(apart)
+    best = singletons = _weigh(level, apart, total_weight, seed, scratch)
     while share * best.prospect > min_gain:
         seed += 1
-        is_drawn = F.xxhash64("node", F.lit(seed)) / 2.0**64 + 0.5 < share
-        group = F.when(is_drawn | (F.col("node") == best.keenest_node), F.col("target")).otherwise(F.col("group"))
-        tried = weigh(best.members.withColumn("group", group), seed)
+        is_drawn = F.xxhash64("name", F.lit(seed)) / 2.0**64 + 0.5 < share
+        group = F.coalesce(F.when(is_drawn | (F.col("node") == best.keenest_node), F.col("target")), "group")
+        tried = _weigh(level, best.members.select("node", "degree", group.alias("group")), total_weight, seed, scratch)
         if tried.modularity > best.modularity:
-            scratch.release(best.members)
+            scratch.release(*best.saved)
             best, share = tried, min(2 * share, MOVING_SHARE)
         else:
-            scratch.release(tried.members)
+            scratch.release(*tried.saved)
             share /= 2
-    return best.members, best is not singletons
+    members = scratch.save(best.members.select("node", "degree", "group"))
+    scratch.release(*best.saved)
+    return members, best is not singletons
+
 
+def _weigh(level: _Level, members: DataFrame, total_weight: int, seed: int, scratch: Scratch) -> _Grouping:
+    """Rate the ``(node, degree, group)`` rows. A node that would rather move gets its ``target`` and its ``name``."""
+    degree = F.col("degree").cast("double")
+    volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
+    largest, squares = volumes.agg(F.zeroifnull(F.max("volume")), F.zeroifnull(F.sum(F.pow("volume", 2)))).first()
+    # A group is an option of at most as many nodes as its volume, besides its own.
+    is_hot = largest > hot_key_rows(members.sparkSession)
+    salting = Salting.of(members, ["group"], F.sum("degree")) if is_hot else Salting(["group"], None)
+
+    options = scratch.save(_options(level, members, largest / max(total_weight, 1)))
+    moves = scratch.save(_best_moves(level, options.where("is_open"), volumes, salting, total_weight, seed))
+    staying = options.where("NOT is_open").select("node", "degree", "group", "weight")
+    weighed = moves.unionByName(staying, allowMissingColumns=True)
+
+    fit = F.sum("weight") - (squares - F.sum(degree * degree)) / total_weight
+    sums = (F.round(F.zeroifnull(total / total_weight), 9) for total in (fit, F.sum("prospect")))
+    keenest = F.max(F.when(F.isnotnull("target"), F.struct("prospect", "node")))["node"]
+    return _Grouping(weighed, (options, moves), *weighed.agg(*sums, keenest).first())
 
-def _best_moves(links: DataFrame, salting: Salting, members: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """The ``(node, degree, group)`` rows, each with the ``target`` group that suits the node best.
 
-    ``fit`` is the node's part in the modularity up to a constant, and ``prospect`` is what moving it alone would
-    add. Both are multiplied by the total weight.
+def _options(level: _Level, members: DataFrame, largest_share: float) -> DataFrame:
+    """The ``weight`` of each node's links into its own group, and into every other that might suit it better.
+
+    The volume of its own group costs a node at most its degree times ``largest_share``, so a group whose weight
+    falls short by more than that can't win. A node is open if another group is left.
     """
-    members = members.select("node", "degree", "group")
-    volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
-    placed = balanced_join(members, volumes, ["group"], ["node"], "inner")
-    neighbours = placed.select(F.col("node").alias("neighbour"), "group", "volume")
-    offers = salting.scatter(links, ["node"]).join(salting.repeat(neighbours), salting.keys)
-    options = (
-        offers.select("node", "group", "volume", "weight")
-        .unionByName(placed.select("node", "group", "volume", F.lit(0).alias("weight")))
-        .groupBy(F.col("node").alias("neighbour"), "group", "volume")
-        .agg(F.sum("weight").alias("weight"))
+    salting = level.salting
+    neighbours = salting.repeat(members.select(F.col("node").alias("neighbour"), "group"))
+    offers = level.links.join(neighbours.repartition(level.tasks, *salting.keys), salting.keys)
+    # Links go both ways, so the nodes with many options are the ones that are salted as neighbours.
+    offers = salting.scatter(offers.select(F.col("node").alias("neighbour"), "group", "weight"), ["group"])
+    of_node = Window.partitionBy(*salting.keys)
+    # No task sees all options of a salted node, so none can tell that it stays.
+    is_open = F.lit(True) if salting.hot else F.count("*").over(of_node) > 1
+    return (
+        offers.repartition(level.tasks, *salting.keys)
+        .groupBy(*salting.keys, "group")
+        .agg(F.sum("weight").alias("weight"), (F.min("weight") == 0).alias("is_own"))
+        .join(level.degrees, salting.keys)
+        .withColumn("inside", F.max(F.when(F.col("is_own"), F.col("weight")).otherwise(0)).over(of_node))
+        .where(F.col("weight") >= F.col("inside") - F.col("degree") * largest_share)
+        .withColumn("is_open", is_open)
+        .select(F.col("neighbour").alias("node"), "degree", "group", "weight", "is_own", "is_open")
     )
 
-    # Links go both ways, so the nodes with many options are the ones that are salted as neighbours.
-    movers = salting.repeat(members.toDF("neighbour", "degree", "own_group"))
-    degree, is_own = F.col("degree"), F.col("group") == F.col("own_group")
+
+def _best_moves(
+    level: _Level, options: DataFrame, volumes: DataFrame, salting: Salting, total_weight: int, seed: int
+) -> DataFrame:
+    """Each node of ``options`` with the ``target`` group that suits it best, or null if that is its own.
+
+    ``prospect`` is what moving it alone would add to the modularity, multiplied by the total weight.
+    """
+    lots = level.names.select(F.col("node").alias("group"), F.xxhash64("name", F.lit(seed)).alias("lot"))
+    groups = salting.repeat(volumes.repartition(level.tasks, "group").join(lots, "group"))
+
+    degree, is_own = F.col("degree"), F.col("is_own")
     others_volume = F.col("volume") - F.when(is_own, degree).otherwise(0)
     gain = F.col("weight") - degree * (others_volume / total_weight)
-    choice = F.max(F.struct(gain.alias("gain"), is_own, F.xxhash64("group", F.lit(seed)), "group"))
-    fit = F.sum(F.when(is_own, gain))
+    choice = F.max(F.struct(gain.alias("gain"), is_own, F.when(~is_own, F.col("lot")), "group"))
+    own = F.max(F.when(is_own, F.struct(gain.alias("gain"), "group", "weight", "degree")))
+    moves = ~F.col("choice.is_own")
     return (
-        salting.scatter(options, ["group"])
-        .join(movers, salting.keys)
-        .groupBy(F.col("neighbour").alias("node"), "degree", "own_group")
-        .agg(choice["group"].alias("target"), fit.alias("fit"), (2 * (choice["gain"] - fit)).alias("prospect"))
-        .withColumnRenamed("own_group", "group")
+        salting.scatter(options, ["node"])
+        .repartition(level.tasks, *salting.keys)
+        .join(groups.hint("merge"), salting.keys)
+        .groupBy("node")
+        .agg(choice.alias("choice"), own.alias("own"))
+        .repartition(level.tasks, "node")
+        .join(level.names, "node")
+        .select(
+            "node",
+            "own.degree",
+            "own.group",
+            "own.weight",
+            F.when(moves, F.col("name")).alias("name"),
+            F.when(moves, F.col("choice.group")).alias("target"),
+            (2 * (F.col("choice.gain") - F.col("own.gain"))).alias("prospect"),
+        )
     )

@@ -17,14 +17,19 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(ends.alias("node", "neighbour", "forward"))
 
 
-def merge_nodes(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The edges between different ``(node, group)`` groups, each end replaced by its group."""
+def rename_nodes(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The edges with each end replaced by its group in the ``(node, group)`` rows."""
     renamed = edges
     for end, far_end in (("node", "neighbour"), ("neighbour", "node")):
         labels = groups.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group"))
         renamed = balanced_join(renamed, labels, [end], [far_end], "inner", count_in=edges)
-    renamed = renamed.withColumns({end: F.col(f"{end}_group") for end in ("node", "neighbour")})
-    return renamed.where(F.col("node") != F.col("neighbour")).select(*edges.columns)
+        renamed = renamed.withColumn(end, F.col(f"{end}_group"))
+    return renamed.select(*edges.columns)
+
+
+def merge_nodes(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The edges between different ``(node, group)`` groups, each end replaced by its group."""
+    return rename_nodes(edges, groups).where(F.col("node") != F.col("neighbour"))
 
 
 def flatten_levels(levels: Sequence[DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections.abc import Iterable
 from datetime import timedelta
 
@@ -30,6 +31,11 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: StructType
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def long_id(seed: object, length: int = 2_000) -> str:
+    """A text so long and random that the bytes a job moves tell how often it was copied."""
+    return random.Random(str(seed)).randbytes(length // 2).hex()
+
+
 def records(spark: SparkSession, entity: Entity, rows: Iterable[dict]) -> DataFrame:
     """Archived records, numbered in the order given. Each has an id of its own unless it names one."""
     filled = ({"seq": seq, "arrived_at": START, entity.key: f"id{seq}", **row} for seq, row in enumerate(rows))

@@ -14,10 +14,12 @@ from ratinglake.entities import BUSINESS, USER
 from ratinglake.network.groups import communities_of, components_of
 from ratinglake.network.influence import page_rank
 from ratinglake.network.links import FriendNetwork
+from ratinglake.operators import communities
 from ratinglake.quality.listings import listing_clusters
 from ratinglake.sources.dataset import Dataset
-from tests.builders import records
+from tests.builders import long_id, records
 from tests.comparing import assert_same_rows
+from tests.metering import metered
 
 
 def network_of(spark, friends: dict[str, list[str] | None]) -> FriendNetwork:
@@ -94,6 +96,23 @@ def test_large_communities_are_found_among_users_with_many_friends(spark):
     assert_same_rows(communities_of(network_of(spark, friends)), planted)
 
 
+def test_sweeps_send_no_ids_along_the_links(spark, tmp_path, monkeypatch):
+    groups = [[long_id((group, n)) for n in range(25)] for group in range(3)]
+    friends = {user: group for group in groups for user in group}
+    settle, costs = communities._settle, []
+
+    def metered_settle(*arguments):
+        with metered(spark, tmp_path / str(len(costs))) as cost:
+            costs.append(cost)
+            return settle(*arguments)
+
+    monkeypatch.setattr(communities, "_settle", metered_settle)
+    planted = [(user, min(group), len(group)) for group in groups for user in group]
+    assert_same_rows(communities_of(network_of(spark, friends)), planted)
+    # All sweeps together shuffle less than a single id for each link.
+    assert 0 < sum(cost.shuffled_bytes for cost in costs) < sum(len(user) for user, _ in links_of(friends))
+
+
 def test_communities_of_the_sample_are_closely_knit(spark, sample_dir):
     network = FriendNetwork.of(Dataset(spark, sample_dir).users())
     community = dict(communities_of(network).select("user_id", "community_id").collect())
