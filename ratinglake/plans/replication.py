live_table_replication: read tables and feed once per step

Symptom: Every run of the replication read the same stored rows several times.
Evidence: Comparing a replica scanned both tables twice, each micro-batch reread its own write twice for the keys, the feed was scanned only to learn its last number, and the net changes were shuffled twice.
Fix: Merge-join table and replica from one scan of each, take the keys from the cached micro-batch and the last number from the folder names, and let both windows of the net changes share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1250 -> 1149 s, shuffle 3.23 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 4.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 352 -> 109 MB; at 6 GB of input CPU 4453 -> 3124 s, shuffle 19.35 -> 17.35 GB, spill 0.00 -> 0.00 GB, read 24.87 -> 27.44 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 1514 -> 1047 s, shuffle 3.22 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.60 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 352 -> 109 MB.

@@ -28,21 +28,23 @@ REPLICATION_PAUSES = (utc("2024-01-05"), utc("2024-01-10"))
 def replicate(consumer: CapturingConsumer, messages: DataFrame, checkpoint: str, replica: Replica) -> None:
     """Let the consumer catch up with its topic and the replica with the feed, and check that the two agree."""
     await_all(consumer.start(messages, checkpoint))
-    replica.catch_up(consumer.feed.read())
+    replica.catch_up(consumer.feed.read(), consumer.last_change_seq())
     replica.verify(consumer.table)
 
 
 def net_changes(feed: DataFrame, entity: Entity, run_starts: Sequence[int]) -> DataFrame:
     """What each run changed in the end, from one table's feed and the first ``change_seq`` of every run."""
     run_no = sum((F.col("change_seq") >= start).cast("int") for start in run_starts)
-    ends = latest_per_key(feed.withColumn("run_no", run_no), ["item_key", "run_no"], ["change_seq"])
     # The first category is derived from the list, so it isn't reported as a change of its own.
     fields = [field for field in entity.full_schema[1:] if field.name != "category"]
     names = [field.name for field in fields]
     old, new = F.col("old"), F.col("new")
+    events = decode_items(feed, "new_item", fields).select(
+        "source_table", "item_key", "change_seq", run_no.alias("run_no"), F.struct(*names).alias("new")
+    )
+    # Both windows share this shuffle and one sort. No key is hot, as a micro-batch gives it one event at most.
     return (
-        decode_items(ends, "new_item", fields)
-        .withColumn("new", F.struct(*names))
+        latest_per_key(events.repartition("item_key"), ["item_key", "run_no"], ["change_seq"])
         .withColumn("old", F.lag(new).over(Window.partitionBy("item_key").orderBy("run_no")))
         .where(~old.eqNullSafe(new))
         .select(

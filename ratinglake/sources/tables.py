@@ -286,6 +286,16 @@ class KeyedTable(Table):
         return matching(base, touched, "left_anti").unionByName(self._fold(contested))
 
 
+class ShuffledTable(KeyedTable):
+    """A keyed table for readers that go on to join or group all its rows by key.
+
+    They shuffle the first folder in any case, so it isn't scanned a second time to spare it that.
+    """
+
+    def _combined(self, spans: Sequence[_Span]) -> DataFrame:
+        return Table._combined(self, spans)
+
+
 class TotalsTable(Table):
     """A table of sums, minima or maxima per key. Appended rows are folded into their key's row.
 

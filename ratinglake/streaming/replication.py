@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglake.entities import Entity
+from ratinglake.operators.changes import capture_changes
 from ratinglake.operators.shaping import ShapingRules
 from ratinglake.operators.typed_json import decode_items, encode_item
 from ratinglake.sources.dataset import CHANGE_SCHEMA
 from ratinglake.sources.entity_tables import EntityTable
-from ratinglake.sources.tables import KeyedTable, Table
+from ratinglake.sources.tables import ShuffledTable, Table
 from ratinglake.sources.topics import MESSAGE_ORDER
-from ratinglake.streaming.consumers import Consumer
+from ratinglake.streaming.consumers import REASON, Consumer
 
 
 class ReplicaMismatchError(RuntimeError):
     """A replica that has caught up differs from its table."""
 
 
+class CapturedTable(EntityTable, ShuffledTable):
+    """An entity table as its capturing consumer opens it, which reads it whole only to compare it with a replica."""
+
+
 class CapturingConsumer(Consumer):
     """A consumer that also appends an INSERT or MODIFY event, with the whole new row, for each row it changes.
 
@@ -36,9 +41,14 @@ class CapturingConsumer(Consumer):
         rules: ShapingRules = ShapingRules(),
     ) -> None:
         super().__init__(spark, entity, table, quarantine, rules)
-        self.table = EntityTable(spark, table, entity, clustered=True)
+        self.table = CapturedTable(spark, table, entity, clustered=True)
         self.feed = Table(spark, feed, CHANGE_SCHEMA)
 
+    def last_change_seq(self) -> int | None:
+        """The ``change_seq`` of the micro-batch that reached the feed last, if the folder names still tell it."""
+        batch = self.feed.last_name()
+        return self.table.number_of(batch) if batch and self.table.has_write(batch) else None
+
     def _tables(self) -> list[Table]:
         return [*super()._tables(), self.feed]
 
@@ -47,7 +57,9 @@ class CapturingConsumer(Consumer):
         key = self.entity.key
         version = F.struct(F.struct(*MESSAGE_ORDER).alias("order"), encode_item(self.entity.full_schema).alias("item"))
         written = self.table.written_in(batch).select(key, version.alias("new"))
-        stored = self.table.lookup(written.select(key), before=batch).select(key, version.alias("old"))
+        # A lookup goes through its keys twice, and the micro-batch is cached already.
+        arrived = decoded.where(F.col(REASON).isNull()).select(key)
+        stored = self.table.lookup(arrived, before=batch).select(key, version.alias("old"))
         is_new = F.col("old").isNull()
         is_modified = (F.col("new.order") > F.col("old.order")) & (F.col("new.item") != F.col("old.item"))
         changed = written.join(stored, key, "left").where(is_new | is_modified)
@@ -62,24 +74,32 @@ class CapturingConsumer(Consumer):
         self.feed.append(events, batch)
 
 
-class Replica(KeyedTable):
+class Replica(ShuffledTable):
     """A copy of an entity's keyed table that is kept current from its feed alone."""
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity) -> None:
         super().__init__(spark, path, entity.full_schema.add("change_seq", "long"), [entity.key], ["change_seq"])
         self.entity = entity
 
-    def catch_up(self, feed: DataFrame) -> None:
-        """Apply the events that are new to it. Each write is named after the last event it holds."""
+    def catch_up(self, feed: DataFrame, last: int | None = None) -> None:
+        """Apply the events that are new to it. Each write is named after the ``change_seq`` that it reaches.
+
+        A caller that knows the ``last`` one in the feed saves a scan of the new events.
+        """
         applied = int(self.last_name() or -1)
         events = feed.where((F.col("source_table") == self.entity.table) & (F.col("change_seq") > applied))
-        if (last := events.agg(F.max("change_seq")).first()[0]) is not None:
+        if last is None or last <= applied:
+            last = events.agg(F.max("change_seq")).first()[0]
+        if last is not None:
             self.upsert(decode_items(events, "new_item", self.entity.full_schema), str(last))
             self.compact_recent()
 
     def verify(self, table: EntityTable) -> None:
         """Raise ``ReplicaMismatchError`` unless the replica has exactly the rows of ``table``."""
-        columns = self.entity.full_schema.names
-        sightings = table.full_rows().union(self.read().select(*columns)).groupBy(*columns).count()
-        if stray := sightings.where(F.col("count") != 2).first():
+        key, columns = self.entity.key, self.entity.full_schema.names
+        # Reading several folders leaves both sides sorted by key, so this join only has to merge them.
+        changes = capture_changes(table.full_rows(), self.read().select(*columns), [key])
+        unmatched = changes.select(key, F.coalesce("old", "new")).orderBy(key).take(3)
+        # Null keys never join. A row without a key comes twice if both sides hold it, and a third is a true stray.
+        if stray := next((row for row in unmatched if unmatched.count(row) == 1), None):
             raise ReplicaMismatchError(f"{self.path} differs from {table.path} at {stray[0]!r}.")

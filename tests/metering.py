@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 class Cost:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
@@ -40,3 +41,4 @@ def metered(spark: SparkSession, folder: Path) -> Iterator[Cost]:
             if metrics := event.get("Task Metrics"):
                 cost.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 cost.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                cost.rows_read += metrics["Input Metrics"]["Records Read"]

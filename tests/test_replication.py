@@ -9,13 +9,14 @@ from ratinglake.entities import USER
 from ratinglake.operators.typed_json import decode_items
 from ratinglake.plans.change_capture import apply_change_feed, item_table
 from ratinglake.plans.repairs import replay_repairs
-from ratinglake.plans.replication import replicate
-from ratinglake.sources.dataset import REPAIR_SCHEMA
+from ratinglake.plans.replication import net_changes, replicate
+from ratinglake.sources.dataset import CHANGE_SCHEMA, REPAIR_SCHEMA
 from ratinglake.sources.tables import KeyedTable
 from ratinglake.sources.topics import FolderTopic
-from ratinglake.streaming.replication import CapturingConsumer, Replica, ReplicaMismatchError
+from ratinglake.streaming.replication import CapturedTable, CapturingConsumer, Replica, ReplicaMismatchError
 from tests.builders import START, frame, message, messages
 from tests.comparing import assert_same_rows
+from tests.metering import metered
 from tests.test_consumers import Harness, user
 
 
@@ -44,6 +45,56 @@ def test_the_feed_has_each_real_change_once_and_rebuilds_the_table(spark, tmp_pa
     assert_same_rows(rebuilt, consumer.table.full_rows())
 
 
+def test_a_run_reads_its_rows_once_for_each_step(spark, tmp_path):
+    topic, replica = FolderTopic(spark, f"{tmp_path}/topic"), Replica(spark, f"{tmp_path}/replica", USER)
+    consumer = CapturingConsumer(spark, USER, f"{tmp_path}/table", f"{tmp_path}/bad", f"{tmp_path}/feed")
+    for run in range(2):
+        topic.replay(messages(spark, *(user(500 * run + number, f"id{number}", run) for number in range(500))))
+        with metered(spark, tmp_path / f"log{run}") as cost:
+            replicate(consumer, topic.subscribe(), f"{tmp_path}/checkpoint", replica)
+    # The messages, the new and the old rows, the events, and two folders each of the table and the replica.
+    assert 8 * 500 <= cost.rows_read < 9 * 500
+    with metered(spark, tmp_path / "log") as cost:
+        replica.verify(consumer.table)
+    assert cost.rows_read == 4 * 500 and cost.shuffled_rows <= 4 * 500
+
+
+def test_batches_without_events_make_no_replica_miss_later_ones(spark, tmp_path):
+    topic, replica = FolderTopic(spark, f"{tmp_path}/topic"), Replica(spark, f"{tmp_path}/replica", USER)
+    consumer = CapturingConsumer(spark, USER, f"{tmp_path}/table", f"{tmp_path}/bad", f"{tmp_path}/feed")
+    first = user(1, "a", 1)
+    for rows in ([], [first, first], [first, user(2, None, 2), message(3, None)], [user(4, "a", None)]):
+        topic.replay(messages(spark, *rows))
+        replicate(consumer, topic.subscribe(), f"{tmp_path}/checkpoint", replica)
+    late = Replica(spark, f"{tmp_path}/late", USER)
+    late.catch_up(consumer.feed.read())
+    for copy in (replica, late):
+        assert_same_rows(copy.read().select("user_id", "fans", "change_seq"), [("a", None, 2)])
+
+
+def test_a_replica_is_compared_in_null_keys_and_fields_too(spark, tmp_path):
+    table, replica = CapturedTable(spark, f"{tmp_path}/table", USER), Replica(spark, f"{tmp_path}/replica", USER)
+    keyless, blank = {"fans": 1}, {"user_id": "blank"}
+    table.upsert(frame(spark, [keyless, blank, blank], table.read().schema))
+    replica.upsert(frame(spark, [keyless, blank], replica.read().schema))
+    replica.verify(table)
+    for stray, rows in (("None", [{"fans": 2}, blank]), ("blank", [keyless]), ("'a'", [keyless, {"user_id": "a"}])):
+        replica.replace(frame(spark, rows, replica.read().schema))
+        with pytest.raises(ReplicaMismatchError, match=stray):
+            replica.verify(table)
+
+
+def test_net_changes_shuffle_each_event_once(spark, tmp_path):
+    one, two = '{"fans": {"N": "1"}}', '{"fans": {"N": "2"}}'
+    items = {"undone": [one, two, one], "changed": [one, None, two], None: [one, two], "unreadable": [None, "{"]}
+    events = [(seq, START, USER.table, "MODIFY", key, item) for key in items for seq, item in enumerate(items[key])]
+    changes = net_changes(frame(spark, [*events, events[0]], CHANGE_SCHEMA), USER, [0, 1]).drop("source_table")
+    expected = [(1, key, "INSERT", None) for key in items] + [(2, key, "MODIFY", "fans") for key in ("changed", None)]
+    with metered(spark, tmp_path / "log") as cost:
+        assert_same_rows(changes, expected)
+    assert 0 < cost.shuffled_rows <= len(events) + 1
+
+
 def test_a_repair_is_published_once_and_reaches_the_table(spark, tmp_path, monkeypatch):
     users = Harness(spark, tmp_path)
     users.deliver(message(0, b"{"), message(1, b""), user(2, "sound", 1))
