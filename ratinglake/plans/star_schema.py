@@ -13,7 +13,7 @@ from ratinglake.functions.times import instant, label_of, time_of_label, utc
 from ratinglake.operators.frames import union_all
 from ratinglake.operators.reviews import with_review_time
 from ratinglake.operators.sequences import Sequences
-from ratinglake.operators.skew import balanced_join, shuffled_join
+from ratinglake.operators.skew import balanced_join, hot_key_rows, shuffled_join
 from ratinglake.scratch import materialize, scratch_scope
 from ratinglake.session import side_by_side
 from ratinglake.sources.dataset import Dataset, record_schema
@@ -41,17 +41,36 @@ class Dimension(KeyedTable):
         schema = record_schema(entity).add(self.surrogate, "long")
         super().__init__(spark, f"{folder}/{entity.warehouse_table}", schema, [entity.key], ["seq"])
 
-    def load(self, records: DataFrame, reviews: DataFrame, run: str) -> None:
-        """Take in a run's ``records``, and give placeholders to the unknown ids that its ``reviews`` name."""
-        key, stored = self.entity.key, self.read(before=run)
-        ids = records.select(key).union(reviews.select(key)).dropna().distinct()
-        members = materialize(ids.join(stored.select(key, self.surrogate), key, "left"))
-        last_key = stored.agg(F.max(self.surrogate)).first()[0] or NO_MEMBER
-        numbered = Sequences.of(members.where(F.isnull(self.surrogate)), [], [key]).with_position("place").to_frame()
-        added = materialize(numbered.select(key, (F.col("place") + last_key).alias(self.surrogate)))
-        keyed = balanced_join(records, members.dropna().union(added), [key], ["seq"], "inner")
-        placeholders = added.union(self.spark.range(1).select(F.lit(None), F.lit(NO_MEMBER)))
-        self.upsert(keyed.unionByName(placeholders, allowMissingColumns=True), run)
+    def load(self, records: DataFrame, reviews: DataFrame, run: str) -> DataFrame | None:
+        """Take in a run's ``records``, and give placeholders to the unknown ids that its ``reviews`` name.
+
+        Returns each id with its ``n_reviews``, or None if the run was loaded before and so nothing is read.
+        """
+        if self.has_write(run):
+            return None
+        key, surrogate = self.entity.key, self.surrogate
+        mentions = records.select(key, F.lit(False).alias("is_review")).union(reviews.select(key, F.lit(True)))
+        ids = mentions.groupBy(key).agg(F.count("*").alias("n_rows"), F.count_if("is_review").alias("n_reviews"))
+        ids = ids.select(key, "n_reviews", (F.col("n_rows") - F.col("n_reviews")).alias("n_records"))
+        counted = materialize(ids.join(self.read().select(key, surrogate), key, "left"))
+        members = counted.where(F.isnotnull(key)).select(key, surrogate)
+        # All versions of a member have the same key, so the latest needn't be picked out.
+        last_key = self.versions().agg(F.max(surrogate)).first()[0] or NO_MEMBER
+        numbered = Sequences.of(members.where(F.isnull(surrogate)), [], [key]).with_position("place").to_frame()
+        added = materialize(numbered.select(key, (F.col("place") + last_key).alias(surrogate)))
+
+        # The placeholders go through the join too, so that the upsert finds all rows grouped by id already.
+        placeholders = added.select(key).union(self.spark.range(1, numPartitions=1).select(F.lit(None)))
+        rows = records.where(F.isnotnull(key)).unionByName(placeholders, allowMissingColumns=True)
+        keys, hot = members.dropna().union(added), _hot(counted, "n_records")
+        keyed = balanced_join(rows, keys, [key], ["seq"], count_in=hot, count=F.sum("n_records"))
+        self.upsert(self.with_no_member(keyed), run)
+        return counted.select(key, "n_reviews")
+
+    def with_no_member(self, rows: DataFrame) -> DataFrame:
+        """Give the rows without an id the key ``NO_MEMBER``."""
+        key = F.when(F.isnull(self.entity.key), NO_MEMBER).otherwise(F.col(self.surrogate))
+        return rows.withColumn(self.surrogate, key)
 
     def members(self, run: str) -> DataFrame:
         """The key, id, name and status of each member after a run."""
@@ -88,20 +107,21 @@ class StarSchema:
             is_new &= F.col("arrived_at") >= instant(time_of_label(last_run))
         reviews = records[REVIEW.name].where(is_new & F.isnotnull(REVIEW.key))
 
-        def load_dimension(dimension: Dimension) -> None:
-            dimension.load(records[dimension.entity.name].where(is_new), reviews, run)
+        def load_dimension(dimension: Dimension) -> DataFrame | None:
+            return dimension.load(records[dimension.entity.name].where(is_new), reviews, run)
 
         with scratch_scope():
-            side_by_side(self.facts.spark, load_dimension, self.dimensions)
+            counts = side_by_side(self.facts.spark, load_dimension, self.dimensions)
             date_key = F.zeroifnull(F.replace(F.col("review_date").cast("string"), F.lit("-")).cast("int"))
             facts = with_review_time(reviews).withColumn("date_key", date_key)
-            for dimension in self.dimensions:
+            for dimension, counted in zip(self.dimensions, counts):
                 key, surrogate = dimension.entity.key, dimension.surrogate
                 keys = dimension.members(run).select(key, surrogate)
-                facts = shuffled_join(facts, keys, [key], ["seq"], count_in=reviews)
-                facts = facts.withColumn(surrogate, F.when(F.isnull(key), NO_MEMBER).otherwise(F.col(surrogate)))
+                sizes = reviews.withColumn("n_reviews", F.lit(1)) if counted is None else _hot(counted, "n_reviews")
+                facts = shuffled_join(facts, keys, [key], ["seq"], count_in=sizes, count=F.sum("n_reviews"))
+                facts = dimension.with_no_member(facts)
             facts = materialize(facts.select(*(name for name in facts.columns if name in self.facts.schema.names)))
-            side_by_side(self.facts.spark, lambda dimension: _check_references(facts, dimension, run), self.dimensions)
+            _check_references(facts, self.dimensions, run)
             self.facts.upsert(facts, run)
         for table in (self.facts, *self.dimensions):
             table.compact_recent()
@@ -117,9 +137,12 @@ class StarSchema:
         A fact is joined once however many runs it lasts, and only then repeated for each of them.
         """
         wide = self.facts.read_each([state[self.facts.path] for state in states], "runs")
-        for dimension in self.dimensions:
+        references = _references(self.facts.versions(), self.dimensions)
+        hot = materialize(_hot(references.groupBy("dimension", "key").count(), "count"))
+        for place, dimension in enumerate(self.dimensions):
             members = dimension.histories([state[dimension.path] for state in states])
-            wide = shuffled_join(wide, members, [dimension.surrogate], [REVIEW.key], count_in=self.facts.versions())
+            sizes = hot.where(F.col("dimension") == place).withColumnRenamed("key", dimension.surrogate)
+            wide = shuffled_join(wide, members, [dimension.surrogate], [REVIEW.key], sizes, F.sum("count"))
         wide = wide.withColumn("run_no", F.explode("runs"))
         columns = ["run_no", REVIEW.key, "stars", "date_key"]
         for dimension in self.dimensions:
@@ -130,11 +153,27 @@ class StarSchema:
         return wide.select(*columns)
 
 
-def _check_references(facts: DataFrame, dimension: Dimension, run: str) -> None:
-    key = dimension.surrogate
-    members = dimension.members(run).groupBy(key).count()
-    if broken := facts.select(key).distinct().join(members, key, "left").where("count IS DISTINCT FROM 1").first():
-        raise BrokenReferenceError(f"{dimension.path} has {broken['count'] or 0} members with key {broken[key]}.")
+def _hot(counts: DataFrame, count: str) -> DataFrame:
+    """The rows whose ``count`` makes their key hot. Parquet's statistics skip the files that hold none."""
+    return counts.where(F.col(count) > hot_key_rows(counts.sparkSession))
+
+
+def _references(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Each fact's ``key`` in each ``dimension``, which is given by its place in the list."""
+    keys = F.array(*(dimension.surrogate for dimension in dimensions))
+    return facts.select(F.posexplode(keys).alias("dimension", "key"))
+
+
+def _check_references(facts: DataFrame, dimensions: Sequence[Dimension], run: str) -> None:
+    keys = _references(facts, dimensions).withColumn("is_member", F.lit(False))
+    for place, dimension in enumerate(dimensions):
+        keys = keys.union(dimension.members(run).select(F.lit(place), dimension.surrogate, F.lit(True)).dropna())
+    found = keys.groupBy("dimension", "key").agg(
+        F.count_if("is_member").alias("members"), F.bool_or(~F.col("is_member")).alias("has_facts")
+    )
+    if broken := found.where("has_facts AND members != 1").orderBy("dimension", "key").first():
+        path = dimensions[broken.dimension].path
+        raise BrokenReferenceError(f"{path} has {broken.members} members with key {broken.key}.")
 
 
 def star_schema_load(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ratinglake.entities import BUSINESS, REVIEW, USER
 from ratinglake.functions.times import utc
-from ratinglake.plans.star_schema import BACKFILL_TIMES, BrokenReferenceError, Dimension, star_schema_load
+from ratinglake.operators.skew import HotKeys
+from ratinglake.plans.star_schema import BACKFILL_TIMES, BrokenReferenceError, Dimension, StarSchema, star_schema_load
 from ratinglake.sources.tables import KeyedTable
 from tests.builders import frame, records
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -37,6 +38,12 @@ FROM review LEFT JOIN business USING (run_no, business_id) LEFT JOIN "user" USIN
 )
 
 
+def load_once(star: StarSchema, reviews: list[dict], members: list[dict]) -> dict[str, int]:
+    tables = ((REVIEW, reviews), (BUSINESS, members), (USER, members))
+    star.load({entity.name: records(star.facts.spark, entity, rows) for entity, rows in tables}, utc("2025-01-01"))
+    return star.state_after(utc("2025-01-01"))
+
+
 def test_every_run_matches_a_rebuild_and_keys_never_change(spark, sample_dir):
     wide = star_schema_load(spark, sample_dir)
     assert_matches_sql(wide.drop("business_key", "user_key"), WIDE_FACTS, sample_dir)
@@ -77,6 +84,43 @@ def test_a_fact_is_joined_once_however_many_runs_it_lasts(spark, tmp_path, as_if
     assert 0 < cost.shuffled_rows < 4 * 2_000
 
 
+def test_reviews_are_not_scanned_again_for_each_dimension(spark, tmp_path):
+    for entity, rows in ((REVIEW, [{"business_id": "id0", "user_id": "id0"}] * 2_000), (BUSINESS, [{}]), (USER, [])):
+        records(spark, entity, rows).write.parquet(f"{tmp_path}/{entity.name}_records.parquet")
+    with metered(spark, tmp_path / "log") as cost:
+        assert len(star_schema_load(spark, str(tmp_path), run_times=[utc("2025-01-01")]).collect()) == 2_000
+    # The ids for either dimension, the facts, their check and their merge, then the result's hot keys and rows.
+    assert 0 < cost.rows_read < 8 * 2_000
+
+
+def test_hot_repeated_and_null_ids_are_split_and_get_one_member(spark, tmp_path, monkeypatch, as_if_large):
+    marked, mark = {}, HotKeys.mark
+
+    def note_and_mark(hot, *args):
+        marked.setdefault(hot.keys[0], set()).update(hot.listed)
+        return mark(hot, *args)
+
+    monkeypatch.setattr(HotKeys, "mark", note_and_mark)
+    star = StarSchema(spark, str(tmp_path))
+    members = [{"business_id": key, "user_id": key, "name": f"v{seq}"} for seq, key in enumerate([*"aaaa", None])]
+    state = load_once(star, [{"business_id": "b"}] * 4, members)
+    wide = star.wide_facts([state]).select("business_key", "business_status", "user_key", "user_status")
+    assert_same_rows(wide, [(2, "placeholder", 0, "none")] * 4)
+    stored = star.dimensions[0].versions().select("business_key", "business_id", "name")
+    assert_same_rows(stored, [(0, None, None), (1, "a", "v3"), (2, "b", None)])
+    hot_keys = {column: len(hashes) for column, hashes in marked.items()}
+    assert hot_keys == {"business_id": 2, "user_id": 2, "business_key": 1, "user_key": 1}
+
+
+def test_a_shared_key_is_refused_where_a_fact_refers_to_it(spark, tmp_path):
+    star = StarSchema(spark, str(tmp_path))
+    for dimension in star.dimensions:
+        twins = [{dimension.entity.key: record_id, dimension.surrogate: 7} for record_id in "ab"]
+        dimension.upsert(frame(spark, twins, dimension.read().schema))
+    with pytest.raises(BrokenReferenceError, match="dim_user has 2 members with key 7"):
+        load_once(star, [{"user_id": "a"}], [])
+
+
 def test_reading_several_states_at_once_equals_reading_each(spark, tmp_path):
     schema = "id string, seq int"
     table = KeyedTable(spark, str(tmp_path), schema, ["id"], ["seq"])
