op2_nearest_neighbours: spend less CPU on each vector

Symptom: The neighbour search took 1,331 CPU seconds a GB, 866 of them in Python.
Evidence: Every step of the graph walk sorted links and unchanged beams again and copied megabytes of vectors, and finds were ranked in a Python loop per query. The queries' table was scanned three times behind an interpreted filter.
Fix: Sort links once, merge only beams that gain a centroid, measure distances in small pieces and rank blocks of queries together. Read the queries once, filter with compiled array functions, and keep list memberships out of the search's shuffles.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 270 -> 246 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.17 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8985 -> 2903 s, shuffle 2.90 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 1.90 GB, longest task 692 -> 180 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 248 -> 248 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -6,6 +6,7 @@ It is fitted on a bounded sample and copied to every executor. All distances her
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -15,11 +16,24 @@ _DEGREE = 24
 _ENTRY_POINTS = 32
 _BEAM = 32
 _SEARCH_ROWS = 128
+_WALK_ROWS = 512
+_GAP_VALUES = 32_768
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """From every row of ``left`` to every row of ``right``."""
-    return np.maximum((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T, 0)
+    distances = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
+    distances -= 2 * left @ right.T
+    return np.maximum(distances, 0, out=distances)
+
+
+def gaps_between(left: np.ndarray, rows: np.ndarray, right: np.ndarray, partners: np.ndarray) -> Iterator[np.ndarray]:
+    """``left[rows] - right[partners]``, in one or more pieces that are small enough for the processor's cache."""
+    step = math.ceil(_GAP_VALUES / left.shape[1])
+    for start in range(0, max(len(rows), 1), step):
+        gaps = left.take(rows[start : start + step], axis=0).astype(np.float64, copy=False)
+        gaps -= right.take(partners[start : start + step], axis=0)
+        yield gaps
 
 
 def balanced_centroids(vectors: np.ndarray, n_clusters: int, rng: np.random.Generator) -> np.ndarray:
@@ -60,8 +74,10 @@ class CentroidGraph:
         distances = (squared_distances(rows, self.centroids) for rows in blocks)
         nearest = [np.argpartition(block, degree)[:, :degree].copy() for block in distances]
         ring = (np.arange(size) + 1) % size
-        self._links = np.column_stack((np.concatenate(nearest), rng.integers(size, size=(size, 3)), ring))
-        self._entries = rng.permutation(size)[:_ENTRY_POINTS]
+        links = np.sort(np.column_stack((np.concatenate(nearest), rng.integers(size, size=(size, 3)), ring)))
+        # A repeated link leads back to its own centroid instead, which a walk has seen by then.
+        self._links = np.where(np.diff(links, prepend=-1) > 0, links, np.arange(size)[:, None])
+        self._entries = np.sort(rng.permutation(size)[:_ENTRY_POINTS])
 
     def lists_to_join(self, vectors: np.ndarray, ratio: float, replicas: int) -> np.ndarray:
         """For each vector its nearest list and the further ones it is replicated to, padded with -1.
@@ -78,7 +94,7 @@ class CentroidGraph:
             chosen[:, replica] = np.where(is_open[rows, best], lists[rows, best], -1)
             is_open[rows, best] = False
             row, column = np.nonzero(is_open)
-            apart = self._distances(self.centroids[chosen[row, replica]], lists[row, column])
+            apart = self._distances(self.centroids, chosen[row, replica], lists[row, column])
             is_open[row, column] = apart > distances[row, column]
         return chosen
 
@@ -97,13 +113,13 @@ class CentroidGraph:
             pending, beam = pending[~is_settled], 4 * beam
         return [probes[query] for query in range(len(queries))]
 
-    def _distances(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
-        gaps = vectors - self.centroids[lists]
-        return np.einsum("ij,ij->i", gaps, gaps)
+    def _distances(self, vectors: np.ndarray, rows: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        pieces = gaps_between(vectors, rows, self.centroids, lists)
+        return np.concatenate([np.einsum("ij,ij->i", gaps, gaps) for gaps in pieces])
 
     def _search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` nearest centroids that a best-first walk finds for each vector, and their distances."""
-        blocks = np.array_split(vectors, math.ceil(len(vectors) / _SEARCH_ROWS))
+        blocks = np.array_split(vectors, math.ceil(len(vectors) / _WALK_ROWS))
         found = [self._walk(block, min(beam, len(self.centroids))) for block in blocks]
         return tuple(np.concatenate(parts) for parts in zip(*found))
 
@@ -113,15 +129,20 @@ class CentroidGraph:
         seen = np.zeros((len(vectors), len(self.centroids)), bool)
         rows, reached = np.arange(len(vectors)), np.tile(self._entries, (len(vectors), 1))
         while len(rows):
-            reached = np.sort(reached, axis=1)
-            is_new = ~seen[rows[:, None], reached] & (np.diff(reached, axis=1, prepend=-1) > 0)
-            seen[rows[:, None], reached] = True
+            cells = rows[:, None] * len(self.centroids) + reached
+            is_new = ~seen.take(cells)
+            new = np.flatnonzero(is_new)
+            seen.put(cells.take(new), True)
             gaps = np.full(reached.shape, np.inf)
-            gaps[is_new] = self._distances(vectors[rows[np.nonzero(is_new)[0]]], reached[is_new])
+            gaps.put(new, self._distances(vectors, rows.take(new // reached.shape[1]), reached.take(new)))
 
-            order = np.argsort(np.hstack((distances[rows], gaps)), axis=1, kind="stable")[:, :beam]
+            # Only a beam that gains a centroid is sorted again.
+            gains = np.flatnonzero((gaps < distances[rows, -1:]).any(axis=1))
+            gainers = rows[gains]
+            order = np.argsort(np.hstack((distances[gainers], gaps[gains])), axis=1, kind="stable")[:, :beam]
+            order = order + np.arange(len(gains))[:, None] * (beam + reached.shape[1])
             for kept, added in ((nodes, reached), (distances, gaps), (unexpanded, is_new)):
-                kept[rows] = np.take_along_axis(np.hstack((kept[rows], added)), order, axis=1)
+                kept[gainers] = np.hstack((kept[gainers], added[gains])).take(order)
 
             rows = rows[unexpanded[rows].any(axis=1)]
             best = unexpanded[rows].argmax(axis=1)

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratinglake.llm.centroids import CentroidGraph, balanced_centroids, distance_ratios, squared_distances
+from ratinglake.llm.centroids import CentroidGraph, balanced_centroids, distance_ratios, gaps_between, squared_distances
 from ratinglake.llm.ragged import offsets_of
 from ratinglake.llm.workers import prepare_workers
 from ratinglake.operators.skew import spread
@@ -31,9 +31,10 @@ from ratinglake.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
-_FOUND = "query_id bigint, vec_id bigint, score double, lists array<int>"
+_FOUND = "query_id bigint, vec_id bigint, score double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _BLOCK_ROWS = 1024
+_BLOCK_PAIRS = 65_536
 _FIRST_LISTS = 4
 
 
@@ -123,6 +124,8 @@ class PostingIndex:
             return queries.sparkSession.createDataFrame([], _RESULT)
         queries = self._fitting(queries)
         if ratio is None:
+            # Calibrating reads the queries twice more, and they may be few rows of a large table.
+            queries = materialize(queries)
             calibration = self.calibrate(queries, k, recall)
             _log.info("Pruning lists at ratio %.4f, with a recall of %.3f.", calibration.ratio, calibration.recall)
             ratio = calibration.ratio
@@ -140,7 +143,7 @@ class PostingIndex:
                 "bound": F.coalesce("bound", F.lit(math.inf)),
             }
         )
-        return _ranked(first.drop("rank").unionByName(self._compared(rest, k)), k).drop("lists")
+        return _ranked(first.drop("rank").unionByName(self._compared(rest, k)), k)
 
     def calibrate(self, queries: DataFrame, k: int = 10, recall: float = 0.98, trials: int = 256) -> Calibration:
         """The least ratio at which ``recall`` of the true neighbours lie in lists that are read.
@@ -165,7 +168,8 @@ class PostingIndex:
 
     def _ratios_needed(self, queries: pa.Table, k: int) -> np.ndarray:
         """For each true neighbour of a query, the ratio from which one of its lists is read."""
-        truth = _ranked(self.entries.mapInArrow(lambda batches: exact_scan(queries, batches, k), _FOUND), k).collect()
+        found = self.entries.mapInArrow(lambda batches: exact_scan(queries, batches, k), f"{_FOUND}, lists array<int>")
+        truth = _ranked(found, k, "lists").collect()
         centroids = self.graph.value.centroids
         distances = (((centroids - vector) ** 2).sum(axis=1) for vector in _matrix(queries))
         ratios = {key: distance_ratios(row, row.min()) for key, row in zip(queries["vec_id"].to_pylist(), distances)}
@@ -189,7 +193,7 @@ class PostingIndex:
             return _nearest(asked, listed, k, asked["bound"].to_numpy())
 
         probes = queries.select("vec_id", "embedding", "bound", F.explode("lists").alias("list"))
-        postings = self.entries.withColumn("list", F.explode("lists"))
+        postings = self.entries.select("vec_id", "embedding", F.explode("lists").alias("list"))
         # A row per list, and the sample bounds their number.
         grid = materialize(
             _pieces(probes, self.layout.tile_queries, "rows").join(
@@ -208,16 +212,14 @@ def exact_scan(queries: pa.Table, entries: Iterable[pa.RecordBatch], k: int) ->
     A block reports only what is as near as the best ``k`` before it, so the finds grow with the logarithm of the
     number of entries and not in proportion to it.
     """
-    query_ids = queries["vec_id"].to_pylist()
-    best: dict[int, dict[int, float]] = {query_id: {} for query_id in query_ids}
+    query_ids, bounds, best = queries["vec_id"].to_numpy(), np.full(len(queries), math.inf), None
     for block in _blocks(entries):
-        bounds = [max(best[key].values()) if len(best[key]) == k else math.inf for key in query_ids]
-        found = _nearest(queries, pa.table(block), k, np.array(bounds))
-        for query_id, vec_id, score in zip(*(found[name].to_pylist() for name in ("query_id", "vec_id", "score"))):
-            scores = best[query_id]
-            scores[vec_id] = min(score, scores.get(vec_id, math.inf))
-            if len(scores) > k:
-                del scores[max(scores, key=scores.get)]
+        found = _nearest(queries, pa.table(block), k, bounds, "lists")
+        best = found if best is None else pa.concat_tables([best, found])
+        best = best.take(_best(*(best[name].to_numpy() for name in ("query_id", "vec_id", "score")), k))
+        starts, ends = (best["query_id"].to_numpy().searchsorted(query_ids, side) for side in ("left", "right"))
+        is_full = ends - starts == k
+        bounds[is_full] = best["score"].to_numpy()[ends[is_full] - 1]
         yield from found.to_batches()
 
 
@@ -226,8 +228,10 @@ def _shared_graph(spark: SparkSession, centroids: np.ndarray) -> Broadcast:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    is_zero = F.forall("embedding", lambda value: value == 0)
+    # These functions are compiled, unlike forall. A search that finds nothing gives null if it met a null component.
+    low, high, nan = F.array_min("embedding"), F.array_max("embedding"), F.lit(math.nan).cast("float")
+    is_finite = ~F.array_contains("embedding", nan) & (low > -math.inf) & (high < math.inf)
+    is_zero = (low == 0) & (high == 0)
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
     return rows.where(F.col("vec_id").isNotNull() & is_finite & ~is_zero)
 
@@ -269,38 +273,51 @@ def _in_tiles(members: DataFrame, grid: DataFrame, own: str, across: str) -> Dat
     return sized.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
 
 
-def _nearest(queries: pa.Table, entries: pa.Table, k: int, bounds: np.ndarray) -> pa.Table:
-    """Each query's ``k`` nearest among the ``entries`` that may be within its bound.
+def _nearest(queries: pa.Table, entries: pa.Table, k: int, bounds: np.ndarray, *carried: str) -> pa.Table:
+    """Each query's ``k`` nearest among the ``entries`` that may be within its bound, with their ``carried`` columns.
 
     A matrix product finds all that can be among them, allowing for its rounding. Those are then measured exactly.
     """
     query_ids, ids = queries["vec_id"].to_numpy(), entries["vec_id"].to_numpy()
-    askers, rows, scores = [], [], []
+    finds = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(entries):
         asked, vectors = _matrix(queries), _matrix(entries)
         rough = squared_distances(asked, vectors)
         slacks = 1e-12 * ((asked**2).sum(axis=1) + (vectors**2).sum(axis=1).max())
         last = min(k + len(ids) - len(np.unique(ids)), len(ids) - 1)
-        for at in np.flatnonzero(rough.min(axis=1) <= bounds**2 + slacks):
-            query_id, query = query_ids[at], asked[at]
-            limit = min(np.partition(rough[at], last)[last], bounds[at] ** 2) + slacks[at]
-            near = np.flatnonzero((rough[at] <= limit) & (ids != query_id))
-            exact = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
-            order = np.lexsort((ids[near], exact))
-            order = order[np.sort(np.unique(ids[near[order]], return_index=True)[1])[:k]]
-            askers += [query_id] * len(order)
-            rows += near[order].tolist()
-            scores += exact[order].tolist()
-    found = entries.select(["vec_id", "lists"]).take(pa.array(rows, pa.int64()))
-    columns = [pa.array(askers, pa.int64()), found["vec_id"], pa.array(scores, pa.float64()), found["lists"]]
-    return pa.table(columns, ["query_id", "vec_id", "score", "lists"])
-
-
-def _ranked(found: DataFrame, k: int) -> DataFrame:
+        in_reach = np.flatnonzero(rough.min(axis=1) <= bounds**2 + slacks)
+        # Among equal vectors every pair has to be measured, so the queries take turns in blocks.
+        step = math.ceil(_BLOCK_PAIRS / len(ids))
+        for start in range(0, len(in_reach), step):
+            at = in_reach[start : start + step]
+            limits = np.minimum(np.partition(rough[at], last)[:, last], bounds[at] ** 2) + slacks[at]
+            near = np.flatnonzero((rough[at] <= limits[:, None]) & (ids != query_ids[at, None]))
+            askers, rows = at[near // len(ids)], near % len(ids)
+            squares = [(gaps**2).sum(axis=1) for gaps in gaps_between(vectors, rows, asked, askers)]
+            scores = np.sqrt(np.concatenate(squares))
+            best = _best(askers, ids[rows], scores, k)
+            finds.append((askers[best], rows[best], scores[best]))
+    askers, rows, scores = map(np.concatenate, zip(*finds))
+    columns = {"query_id": query_ids[askers], "vec_id": ids[rows], "score": scores}
+    return pa.table(columns | {name: entries[name].take(rows) for name in carried})
+
+
+def _best(askers: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each asker's ``k`` best finds, in order of asker, score and id. An id counts once."""
+    order = np.lexsort((scores, ids, askers))
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = (np.diff(askers[order]) != 0) | (np.diff(ids[order]) != 0)
+    order = order[is_first]
+    order = order[np.lexsort((scores[order], askers[order]))]
+    askers = askers[order]
+    return order[np.arange(len(order)) - askers.searchsorted(askers) < k]
+
+
+def _ranked(found: DataFrame, k: int, *carried: str) -> DataFrame:
     """The best ``k`` of each query. A vector found in several lists has one rank and is kept once."""
     by_nearness = Window.partitionBy("query_id").orderBy("score", "vec_id")
     once = found.groupBy("query_id", "vec_id").agg(
-        F.min("score").alias("score"), F.min_by("lists", "score").alias("lists")
+        F.min("score").alias("score"), *(F.min_by(name, "score").alias(name) for name in carried)
     )
     ranked = once.withColumn("rank", F.row_number().over(by_nearness)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score", "lists")
+    return ranked.select("query_id", "rank", "vec_id", "score", *carried)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from ratinglake.llm.queries import nearest_embeddings, read_table
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import with_clashes
+from tests.metering import metered
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -64,6 +66,40 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroid():
     assert (graph.lists_to_join(vectors, 1.2, 4)[:, 0] == nearest).mean() > 0.98
 
 
+def test_walking_together_equals_walking_alone_even_among_ties():
+    generator = np.random.default_rng(2)
+    points = generator.integers(3, size=(330, 6)).astype(np.float64)
+    graph, vectors = CentroidGraph(points[:300], generator), points[300:]
+    for vector, found in zip(vectors, graph._search(vectors, 8)[0]):
+        distances = ((graph.centroids - vector) ** 2).sum(axis=1)
+        seen, expanded = sorted(graph._entries), set()
+        while waiting := [node for node in sorted(seen, key=distances.item)[:8] if node not in expanded]:
+            expanded.add(waiting[0])
+            seen += sorted(set(graph._links[waiting[0]]) - set(seen))
+        assert found.tolist() == sorted(seen, key=distances.item)[:8]
+
+
+def test_choosing_lists_does_not_copy_each_vector_for_all_its_candidates():
+    generator = np.random.default_rng(3)
+    graph, vectors = CentroidGraph(generator.normal(size=(200, 256)), generator), generator.normal(size=(500, 256))
+    tracemalloc.start()
+    try:
+        graph.lists_to_join(vectors, 1.2, 4)
+        assert tracemalloc.get_traced_memory()[1] < 8 * vectors.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_search_scans_its_queries_once(spark, tmp_path):
+    vectors = clustered(20_000)
+    frame(spark, enumerate(vectors.tolist()), VECTORS).write.parquet(f"{tmp_path}/vectors")
+    index = PostingIndex.build(frame(spark, enumerate(vectors[:100].tolist()), VECTORS))
+    queries = spark.read.parquet(f"{tmp_path}/vectors").where("vec_id % 20000 = 0")
+    with metered(spark, tmp_path / "log") as cost:
+        assert_same_rows(index.search(queries), brute_force(vectors[:100]))
+    assert len(vectors) <= cost.rows_read < 2 * len(vectors)
+
+
 def test_reading_all_lists_is_exact_even_with_a_third_of_equal_vectors_in_small_tiles(spark):
     vectors = clustered(900)
     vectors[::3] = vectors[0]
@@ -99,6 +135,15 @@ def test_a_saved_index_finds_the_same(spark, tmp_path, count):
     assert_same_rows(loaded.search(queries, ratio=1.1), index.search(queries, ratio=1.1))
 
 
+@pytest.mark.parametrize("component", ["float", "double"])
+def test_a_vector_needs_finite_components_that_are_not_all_zero(spark, component):
+    finite, other = [0.0, -0.0, 2.0, -2.0], [None, math.nan, math.inf, -math.inf]
+    rows = list(enumerate([x, y] for x in finite + other for y in finite + other))
+    index = PostingIndex.build(frame(spark, rows, f"vec_id bigint, embedding array<{component}>"))
+    usable = [(key,) for key, vector in rows if set(vector) <= set(finite) and any(vector)]
+    assert_same_rows(index.entries.select("vec_id"), usable)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(0, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (1, [1.0, -3.0]), (1, [1.0, 9.0]), (None, [1.0, 0.0])]
